@@ -1,5 +1,7 @@
 """Normalising and judging the postal codes typed on invoices."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,11 +43,12 @@ RULE_STRUCTURAL = "RULE_STRUCTURAL_PATTERN"
 RULE_FOUR_DIGITS = "RULE_4DIGIT_US_SUSPICIOUS"
 
 
-def normalize_postal(code: Column | str) -> Column:
+def normalize_postal(code: Column) -> Column:
     """Trim and upper-case a code, undo `75001.0` and ZIP+4, and space a Canadian code."""
-    code = F.upper(trimmed(code))
-    code = F.regexp_replace(code, _whole(r"(\d+)\.0", r"(\d{5})-\d{4}"), "$1$2")
-    return F.regexp_replace(code, _whole(r"([A-Z]\d[A-Z])(\d[A-Z]\d)"), "$1 $2")
+    tidied = F.regexp_replace(F.upper(trimmed(code)), _whole(r"(\d+)\.0", r"(\d{5})-\d{4}"), "$1$2")
+    tidied = F.regexp_replace(tidied, _whole(r"([A-Z]\d[A-Z])(\d[A-Z]\d)"), "$1 $2")
+    # Most codes are plain digits, which need none of this.
+    return F.when(F.btrim(code, F.lit(digits)) == "", code).otherwise(tidied)
 
 
 def country_iso(country: Column | str) -> Column:
@@ -56,14 +59,16 @@ def country_iso(country: Column | str) -> Column:
 
 def postal_rule(code: Column, iso: Column) -> Column:
     """The first rule that a normalised code breaks, or PASS. Unknown countries have no format."""
-    rule = (
-        F.when(code.isNull() | (code == ""), RULE_BLANK)
+    # The only junk that has a country's format is all zeros, so one match clears the usual code.
+    formats = _whole(*(rf"{country}(?!0+\z){shape}" for country, _, shape in COUNTRIES))
+    return (
+        F.when(F.concat(iso, code).rlike(formats), PASS)
+        .when(code.isNull() | (code == ""), RULE_BLANK)
         .when(code.rlike(_whole(*NAMED_JUNK.values(), *OTHER_JUNK)), RULE_STRUCTURAL)
+        .when(iso.isNull(), PASS)
         .when((iso == "US") & code.rlike(_whole(r"\d{4}")), RULE_FOUR_DIGITS)
+        .otherwise(F.concat(F.lit("FORMAT_"), iso))
     )
-    formats = _whole(*(f"{country}:{shape}" for country, _, shape in COUNTRIES))
-    has_format = F.concat(iso, F.lit(":"), code).rlike(formats)
-    return rule.when(~has_format, F.concat(F.lit("FORMAT_"), iso)).otherwise(PASS)
 
 
 def postal_status(rule: Column) -> Column:

@@ -25,7 +25,7 @@ class Feature:
     """One feature: what replaces its nulls and, if it is categorical, the levels that it knows."""
 
     name: str
-    fill: float | str
+    fill: float | str | None
     levels: tuple[str, ...] | None = None
 
 
@@ -91,14 +91,18 @@ class Encoder:
         }
 
     def encode(self, rows: DataFrame) -> Column:
-        """The inputs of each row as an array without nulls. An unseen level gives a block of zeros."""
+        """The inputs of each row as an array. An unseen level gives a block of zeros."""
         require_columns("The panel", rows, self.names)
-        numbers = (f"coalesce(double(`{f.name}`), {f.fill!r}D)" for f in self.features if f.levels is None)
+        numbers = (
+            f"double(`{f.name}`)" if f.fill is None else f"coalesce(double(`{f.name}`), {float(f.fill)!r}D)"
+            for f in self.features
+            if f.levels is None
+        )
         blocks = [F.expr(f"array({', '.join(numbers)})").cast("array<double>")]
         for feature in self.features:
             if feature.levels:
                 value = F.coalesce(feature.name, F.lit(feature.fill))
-                blocks.append(F.array(*(value == level for level in feature.levels)).cast("array<double>"))
+                blocks.append(F.array(*(value.eqNullSafe(level) for level in feature.levels)).cast("array<double>"))
         return F.concat(*blocks)
 
     def input_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -74,7 +74,9 @@ def _applied(function: Callable[[np.ndarray], np.ndarray], inputs: Column) -> Co
 
     @F.arrow_udf("array<double>")
     def apply_trees(arrays: pa.Array) -> pa.Array:
-        batch = np.ascontiguousarray(arrays.flatten().to_numpy().reshape(len(arrays), -1).T)
+        # An input that the encoder has no fill for is below no threshold.
+        values = arrays.flatten().fill_null(np.finfo(float).max).to_numpy()
+        batch = np.ascontiguousarray(values.reshape(len(arrays), -1).T)
         result = function(batch)
         return pa.ListArray.from_arrays(np.arange(len(arrays) + 1) * len(result), result.T.ravel())
 

@@ -83,7 +83,8 @@ class Tree:
             yield node.value, path
             return
         low, high, share = path.get(node.input_no, _Condition())
-        for child, bounds in ((node.yes, (low, min(high, node.threshold))), (node.no, (max(low, node.threshold), high))):
+        below, above = (low, min(high, node.threshold)), (max(low, node.threshold), high)
+        for child, bounds in ((node.yes, below), (node.no, above)):
             condition = _Condition(*bounds, share * self.nodes[child].cover / node.cover)
             yield from self._paths(child, path | {node.input_no: condition})
 

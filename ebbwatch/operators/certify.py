@@ -5,6 +5,8 @@ Apart from `location_attrs`, every step works line by line, so it also applies t
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +23,10 @@ from ebbwatch.functions.postal import (
 )
 from ebbwatch.functions.text import is_any_of, is_junk, trimmed, trimmed_or_null
 from ebbwatch.grains import LOCATION, SERIES
-from ebbwatch.operators.dimensions import current_rows, lookup
+from ebbwatch.operators.dimensions import lookup
+from ebbwatch.operators.joins import as_lookup
 from ebbwatch.settings import DEFAULTS, Settings
-from ebbwatch.sources.schemas import CUSTOMERS, PRODUCTS, WAREHOUSES
+from ebbwatch.sources.schemas import CUSTOMERS, INVOICES, PRODUCTS, WAREHOUSES
 
 CONFORMED_COLUMNS = """invoiceid customerkey customer intercompanyflag productkey productname itemid
     category primaryvendorgroup business_unit bulevel2 bulevel3 purchase_dt salesorder_dt amount quantity
@@ -115,7 +118,7 @@ def conformed(matched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def with_postal_verdict(rows: DataFrame) -> DataFrame:
     """Add `postal_code`, `country_iso` and `rule`, from each row's own `zipcode` and `country`."""
     address = F.struct(
-        normalize_postal("zipcode").alias("postal_code"), country_iso("country").alias("country_iso")
+        normalize_postal(F.col("zipcode")).alias("postal_code"), country_iso("country").alias("country_iso")
     )
     # A filter on `rule` would be pushed through a plain projection and then repeat the normalising
     # in each branch of the rule. It stops at this one-row generator, which normalises once.
@@ -140,35 +143,29 @@ def postal_anomalies(lines: DataFrame, processing_date: date) -> DataFrame:
     )
 
 
-def location_attrs(lines: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def location_attrs(sources: Mapping[str, DataFrame], lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
     """One set of attributes for each location in scope, chosen by revenue.
 
     A customer name can own keys in several groups. At each location the group with the most revenue
-    wins, and its best-selling key supplies credit limit, rep and branch. Lines of all dates count.
+    wins, and its best-selling key supplies credit limit, rep and branch. Conformed lines of all dates
+    count. They are summed per key and typed address first, so no line is shuffled or judged by itself.
     """
     tests = LineTests.of(settings)
-    revenue = (
-        _located(lines)
+    addresses = (
+        sources[INVOICES]
+        .withColumn("amount", money("netamountextended"))
         .where(tests.positive_amount & tests.positive_quantity & tests.own_entity)
-        .groupBy(*LOCATION, "customerkey")
-        .agg(F.expr("sum(amount) AS revenue"))
+        .join(lookups.products, "productkey")
+        .join(lookups.warehouses, "warehouselocationkey")
+        .groupBy(F.expr("invoiceaccountcustomerkey AS customerkey"), "zipcode", "country")
+        .agg(F.expr("sum(amount) AS amount"))
     )
-    versions = customers.where(tests.external).select(
-        "rowseq",
-        "customerkey",
-        F.expr("customergroupname AS customer_group"),
-        trimmed_or_null("customerid").alias("customerid"),
-        F.struct(
-            trimmed_or_null("customergroup").alias("group_code"),
-            finite("creditmax").alias("creditmax"),
-            trimmed_or_null("salesrep").alias("salesrep"),
-            trimmed_or_null("inventsiteid").alias("servicingbranch"),
-        ).alias("details"),
-    )
-    keys = current_rows(versions, "customerkey").where(is_any_of("customer_group", settings.customer_groups))
     groups = (
-        revenue.join(keys, "customerkey")
+        _located(with_postal_verdict(addresses))
+        .join(_keys_in_scope(sources[CUSTOMERS], tests, settings), "customerkey")
         .repartition(*LOCATION)
+        .groupBy(*LOCATION, "customer_group", "customerkey", "customerid", "details")
+        .agg(F.expr("sum(amount) AS revenue"))
         .groupBy(*LOCATION, "customer_group")
         .agg(
             F.expr("sum(revenue) AS group_revenue"),
@@ -190,15 +187,35 @@ def valid_sales(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     Whoever goes on to aggregate should do so first and join `location_attrs` afterwards. The join
     then sees a few rows per location, however many lines the largest one has.
     """
-    sales = _located(lines)
-    for test in LineTests.of(settings):
-        sales = sales.where(test)
-    return sales
+    return _located(lines).where(reduce(and_, LineTests.of(settings)))
 
 
 def certified_lines(sales: DataFrame, attrs: DataFrame) -> DataFrame:
     """The valid sales of locations in scope, with the location's group, credit limit and rep."""
-    return sales.join(attrs, LOCATION).selectExpr(*CERTIFIED_COLUMNS, "dataareaid")
+    return sales.join(as_lookup(attrs, LOCATION), LOCATION).selectExpr(*CERTIFIED_COLUMNS, "dataareaid")
+
+
+def _keys_in_scope(customers: DataFrame, tests: LineTests, settings: Settings) -> DataFrame:
+    """Customer keys with the name of their current row and the attributes of their first external one."""
+    attributes = "customergroupname, customerid, customergroup, creditmax, salesrep, inventsiteid"
+    keys = customers.groupBy("customerkey").agg(
+        trimmed(F.expr("min_by(harmonizedsoldtocustomername, rowseq)")).alias("customer"),
+        F.min_by(F.expr(f"struct({attributes})"), F.when(tests.external, F.col("rowseq"))).alias("external"),
+    )
+    described = keys.select(
+        "customerkey",
+        "customer",
+        F.expr("external.customergroupname AS customer_group"),
+        trimmed_or_null("external.customerid").alias("customerid"),
+        F.struct(
+            trimmed_or_null("external.customergroup").alias("group_code"),
+            finite("external.creditmax").alias("creditmax"),
+            trimmed_or_null("external.salesrep").alias("salesrep"),
+            trimmed_or_null("external.inventsiteid").alias("servicingbranch"),
+        ).alias("details"),
+    )
+    in_scope = is_any_of("customer_group", settings.customer_groups) & ~is_junk("customer", settings.junk_names)
+    return as_lookup(described.where(in_scope), ["customerkey"])
 
 
 def _located(lines: DataFrame) -> DataFrame:

@@ -1,15 +1,11 @@
-"""Matching invoice lines with dimensions that hold several versions per key.
-
-No join here carries a broadcast hint. Customers and addresses grow with the business, so Spark
-broadcasts a dimension only while it is under its size threshold. Beyond it, adaptive execution
-splits the partitions of a customer key that holds a large share of the lines.
-"""
+"""Matching invoice lines with dimensions that hold several versions per key."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.joins import as_lookup
 from ebbwatch.sources.schemas import CUSTOMERS, FOREIGN_KEYS, INVOICES, PRODUCTS, SHIP_TOS, WAREHOUSES
 
 _SHIP_TO_COLUMNS = """customername city state zipcode country territory salesrep salesregion
@@ -42,7 +38,7 @@ def lookup(dimension: DataFrame, name: str, columns: list[str]) -> DataFrame:
     """Expressions over a dimension's current rows, keyed by the invoice column that points to them."""
     foreign_key, key = FOREIGN_KEYS[name]
     narrow = dimension.selectExpr(f"{key} AS {foreign_key}", "rowseq", *columns)
-    return current_rows(narrow, foreign_key).drop("rowseq", "version_count")
+    return as_lookup(current_rows(narrow, foreign_key).drop("rowseq", "version_count"), [foreign_key])
 
 
 def master_table(sources: Mapping[str, DataFrame]) -> DataFrame:

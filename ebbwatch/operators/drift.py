@@ -89,7 +89,8 @@ def distributions(observed: DataFrame, baseline: DataFrame) -> DataFrame:
     bins = baseline.selectExpr("*", "max(bin_index) OVER (PARTITION BY feature_name) AS last_bin")
     levels = bins.where("bin_index < last_bin - 1").selectExpr("feature_name", "category_value AS level", "bin_index")
     last_bins = bins.where("bin_index = last_bin").select("feature_name", "last_bin")
-    bin_index = "CASE WHEN slot IS NULL THEN last_bin WHEN level IS NULL THEN slot ELSE coalesce(bin_index, last_bin - 1) END"
+    bin_index = """CASE WHEN slot IS NULL THEN last_bin WHEN level IS NULL THEN slot
+        ELSE coalesce(bin_index, last_bin - 1) END"""
     histograms = (
         _slot_counts(_scored(observed), ["snapshot_dt"], MONITORED, edges)
         .join(levels, ["feature_name", "level"], "left")
@@ -127,7 +128,8 @@ def stability(current: DataFrame, baseline: DataFrame, settings: Settings = DEFA
 
 def status_of(psi: str, settings: Settings = DEFAULTS) -> str:
     """SQL for the status of an index. A threshold belongs to the worse status."""
-    return f"CASE WHEN {psi} >= {settings.psi_act}D THEN 'ACT' WHEN {psi} >= {settings.psi_watch}D THEN 'WATCH' ELSE 'STABLE' END"
+    return f"""CASE WHEN {psi} >= {settings.psi_act}D THEN 'ACT'
+        WHEN {psi} >= {settings.psi_watch}D THEN 'WATCH' ELSE 'STABLE' END"""
 
 
 def summarize(psi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -136,11 +138,11 @@ def summarize(psi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     Retraining is advised when one and the same critical feature is ACT on `confirming_mondays`
     monitored Mondays in a row, which need not be a week apart. It is never started from here.
     """
-    acting = "is_critical AND status = 'ACT'"
+    acting = "collect_set(feature_name) FILTER (WHERE status = 'ACT')"
     mondays = psi.groupBy("snapshot_dt").agg(
         F.expr("max(psi) AS max_psi"),
         *(F.expr(f"count_if(status = '{name}') AS {name.lower()}_count") for name in ("ACT", "WATCH", "STABLE")),
-        F.expr(f"array_intersect(array({_listed(CRITICAL)}), collect_set(feature_name) FILTER (WHERE {acting})) AS acting"),
+        F.expr(f"array_intersect(array({_listed(CRITICAL)}), {acting}) AS acting"),
     )
     # One row per Monday is left, so a single window can see them all.
     confirmed = F.col("acting")
@@ -196,7 +198,8 @@ def _slot_counts(
     A number counts by its `slot`, the number of edges at or below it. A text has slot 0 and counts by
     its `level`. A null has neither.
     """
-    rows = rows.withColumns({name: denoised(name) for name, kind in rows.dtypes if name in features and kind == "double"})
+    doubles = [name for name, kind in rows.dtypes if name in features and kind == "double"]
+    rows = rows.withColumns({name: denoised(name) for name in doubles})
     slots, levels = [], []
     for name in features:
         passed = [] if name in CATEGORICAL else [f"int({name} >= {edge!r}D)" for edge in edges[name]]

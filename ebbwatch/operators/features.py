@@ -86,7 +86,7 @@ _SECOND_STEP = {
 _ACCOUNT_CONTEXT = """
     recency_days ratio_recency_to_cycle median_cycle_days n_gaps_running active_months_12
     order_to_invoice_days_3m net_price_per_unit_3m net_price_per_unit_ratio_3m tenure_days
-    distinct_mgrl1_365 avg_order_value_365 spend_volatility_6m spend_logratio_3m freq_logratio_3m
+    avg_order_value_365 spend_volatility_6m spend_logratio_3m freq_logratio_3m
     spend_365 spend_3m spend_prev3m freq_365
 """.split()
 
@@ -140,6 +140,7 @@ def category_features(
         *_suffixed(rows.drop("creditmax_current", "salesrep_current"), "_g", _PLAIN_FOR_SERIES),
         *(f"max(if(category IS NULL, {name}, NULL)) {same_monday} AS {alias}" for name, alias in of_account.items()),
         f"max(if(category IS NULL, NULL, spend_365)) {same_monday} AS top_category_spend",
+        f"int(count(if(spend_365 > 0, category, NULL)) {same_monday}) AS distinct_mgrl1_365_all",
     )
     shares = (f"coalesce(try_divide({part}, {whole}), 0) AS {name}" for name, (part, whole) in _SHARES.items())
     return (

@@ -58,8 +58,7 @@ class Panels:
         """
         cycles = None
         if fallback_cycles:
-            in_scope = self.weekly.where("category IS NOT NULL").join(self.attrs, LOCATION, "left_semi")
-            cycles = purchases.category_cycles(purchases.purchase_days(in_scope))
+            cycles = purchases.category_cycles(purchases.purchase_days(self._in_scope.where("category IS NOT NULL")))
         rows = features.category_features(self._totals, cycles, self.settings)
         return labels.with_gates(rows, self.panel_end, labels.SERIES_INPUTS, self.settings)
 
@@ -73,10 +72,16 @@ class Panels:
 
     @cached_property
     def _totals(self) -> DataFrame:
-        ledger = purchases.purchase_ledger(self.weekly, self.attrs)
+        # Purchases without a business unit belong to no account. They only count towards fallback cycles.
+        weekly = self._in_scope.where("business_unit IS NOT NULL")
         if self.only_monday:
-            return trailing.one_monday(ledger, self.only_monday).where(f"snapshot_dt <= DATE'{self.panel_end}'")
-        return trailing.every_monday(ledger, self.panel_end, self.first_monday)
+            totals = trailing.one_monday(weekly, self.only_monday)
+            return totals if self.only_monday <= self.panel_end else totals.limit(0)
+        return trailing.every_monday(weekly, self.panel_end, self.first_monday)
+
+    @cached_property
+    def _in_scope(self) -> DataFrame:
+        return purchases.by_location(self.weekly).join(self.attrs, LOCATION)
 
     @cached_property
     def _calendars(self) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.dates import business_days, visible_monday
 from ebbwatch.functions.numbers import UNITS_PER_DOLLAR
 from ebbwatch.grains import ACCOUNT, LOCATION, SERIES
+from ebbwatch.session import shuffle_width
 
 # Bands of purchase age in days, both ends included.
 AGE_BANDS = {"0_30": (0, 29), "31_90": (30, 89), "91_180": (90, 179), "181_365": (180, 364)}
@@ -30,6 +31,15 @@ BY_SERIES = f"{BY_ACCOUNT}, category"
 
 _BY_DAY = f"OVER ({BY_SERIES} ORDER BY purchase_dt)"
 _SO_FAR = f"OVER ({BY_SERIES} ORDER BY purchase_dt ROWS UNBOUNDED PRECEDING)"
+_NEIGHBOURS = (
+    f"datediff(purchase_dt, lag(purchase_dt) {_BY_DAY}) AS gap_days",
+    f"lead(purchase_dt) {_BY_DAY} AS next_purchase_dt",
+)
+_RHYTHM = (
+    f"count(gap_days) {_SO_FAR} AS n_gaps_running",
+    f"percentile(gap_days, 0.5) {_SO_FAR} AS median_gap",
+    f"min(purchase_dt) {_SO_FAR} AS first_purchase_dt",
+)
 
 # What `purchase_ledger` keeps a running total of.
 MEASURES = """amount quantity invoice_count orders lead_days_sum lead_days_count active_weeks
@@ -46,19 +56,16 @@ def daily_purchases(sales: DataFrame, keys: list[str] = SERIES) -> DataFrame:
 
 
 def with_gaps(days: DataFrame) -> DataFrame:
-    """Add to each purchase day of a series the gap since the last, and the gaps' count and median so far."""
-    whole = f"OVER ({BY_SERIES} ORDER BY purchase_dt ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    return days.selectExpr(
-        "*",
-        f"datediff(purchase_dt, lag(purchase_dt) {_BY_DAY}) AS gap_days",
-        f"lead(purchase_dt) {_BY_DAY} AS next_purchase_dt",
-        f"min(purchase_dt) {whole} AS first_purchase_dt",
-        f"max(purchase_dt) {whole} AS final_purchase_dt",
-    ).selectExpr(
-        "*",
-        f"count(gap_days) {_SO_FAR} AS n_gaps_running",
-        f"percentile(gap_days, 0.5) {_SO_FAR} AS median_gap",
-    )
+    """Add to each purchase day of a series its gap, the gaps' count and median so far, and the days around it."""
+    final = f"max(purchase_dt) OVER ({BY_SERIES}) AS final_purchase_dt"
+    return days.selectExpr("*", *_NEIGHBOURS).selectExpr("*", *_RHYTHM, final)
+
+
+def with_median_gap(rows: DataFrame, name: str) -> DataFrame:
+    """Add the median gap of each row's `days`, a sorted array of distinct dates; null with fewer than two."""
+    gaps = "sort_array(transform(slice(days, 2, size(days)), (day, i) -> datediff(day, days[i])))"
+    middle = "get(gaps, int((size(gaps) - 1) / 2)) + get(gaps, int(size(gaps) / 2))"
+    return rows.selectExpr("*", f"{gaps} AS gaps").selectExpr("* EXCEPT (gaps)", f"({middle}) / 2 AS {name}")
 
 
 def weekly_purchases(sales: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def weekly_purchases(sales: DataFrame) -> DataFrame:
     says that there was a purchase n days before the Monday, and a column ending in `_aged_n` holds
     the part of its measure that is at least n days old on that Monday.
     """
-    lines = sales.where("business_unit IS NOT NULL").withColumns(
+    lines = sales.withColumns(
         {
             "week": visible_monday("purchase_dt"),
             "age": F.expr("(7 - weekday(purchase_dt)) % 7"),
@@ -98,9 +105,22 @@ def weekly_purchases(sales: DataFrame) -> DataFrame:
 
 
 def purchase_days(weekly: DataFrame) -> DataFrame:
-    """Each weekly row once for every day, `purchase_dt`, on which it had a purchase."""
+    """Each weekly row once for every day, `purchase_dt`, on which it had a purchase.
+
+    `ends_week` marks the last of them, which is the one on which to count the week's measures.
+    """
     ages = weekly.selectExpr("*", "explode(sequence(6, 0)) AS age").where("getbit(day_mask, age) = 1")
-    return ages.selectExpr("* EXCEPT (age)", "date_sub(week, age) AS purchase_dt")
+    return ages.selectExpr(
+        "* EXCEPT (age)", "date_sub(week, age) AS purchase_dt", "day_mask % shiftleft(1, age) = 0 AS ends_week"
+    )
+
+
+def by_location(rows: DataFrame) -> DataFrame:
+    """The one shuffle that serves every join, aggregate and window from weekly rows to a finished panel.
+
+    Its width is explicit, because adaptive execution cannot foresee that the rows will multiply.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), *LOCATION)
 
 
 def category_cycles(days: DataFrame) -> DataFrame:
@@ -111,41 +131,33 @@ def category_cycles(days: DataFrame) -> DataFrame:
     return with_gaps(days).groupBy("category").agg(F.median("gap_days").alias("category_cycle_days"))
 
 
-def purchase_ledger(weekly: DataFrame, attrs: DataFrame) -> DataFrame:
-    """The state of every series and account in scope after each week in which it bought.
+def purchase_ledger(weekly: DataFrame) -> DataFrame:
+    """The state of every series and account after each week in which it bought.
 
-    A row holds the week's own measures, their running totals (`total_*`), the buying rhythm so far
-    and the location's attributes. It stays true until `next_purchase_dt` becomes visible.
-    """
-    # One shuffle serves the join and every window from here to the finished panel. Its width is
-    # explicit because the rows multiply later on, which adaptive execution could not foresee.
-    width = int(weekly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    located = weekly.repartition(width, *LOCATION).join(
-        attrs.select(*LOCATION, "customer_group", "creditmax", "salesrep"), LOCATION
-    )
-    weeks = with_gaps(purchase_days(located)).where("next_purchase_dt IS NULL OR next_purchase_dt > week")
-    totals = (f"sum({measure}) {_SO_FAR} AS total_{measure}" for measure in MEASURES)
-    return _with_spells(weeks).selectExpr("*", *totals)
+    A row holds the week's own measures, their running totals (`total_*`) and the buying rhythm so far.
+    It stays true until `next_purchase_dt` becomes visible.
 
-
-def _with_spells(weeks: DataFrame) -> DataFrame:
-    """Mark where spells of activity open and close, which makes distinct counts additive.
-
-    A month's spell runs from its first to its last week with an invoice, and a category's spell goes
-    on while it is bought at least yearly. The spells that touch the trailing year are those opened
-    by now less those closed a year ago, so no window has to hold a set.
+    Distinct counts are made additive through spells. A month's spell runs from its first to its last
+    week with an invoice, and a category's goes on while it is bought at least yearly. The spells that
+    touch the trailing year are those opened by now less those closed a year ago.
     """
-    month = "if(invoice_count > 0, trunc(week, 'month'), NULL)"
-    marked = weeks.selectExpr("*", f"{month} AS month").selectExpr(
-        "*",
-        "if(invoice_count > 0, 1, 0) AS active_weeks",
-        f"if(month IS NULL OR month = lag(month) IGNORE NULLS {_BY_DAY}, 0, 1) AS months_opened",
-        f"if(month IS NULL OR month = lead(month) IGNORE NULLS {_BY_DAY}, 0, 1) AS months_closed",
-        f"if(category IS NULL OR datediff(week, lag(week) {_BY_DAY}) <= {YEAR_DAYS}, 0, 1) AS opens",
-        f"if(category IS NULL OR datediff(lead(week) {_BY_DAY}, week) <= {YEAR_DAYS}, 0, 1) AS closes",
-    )
-    return marked.selectExpr(
-        "* EXCEPT (month, opens, closes)",
-        f"sum(opens) OVER ({BY_ACCOUNT}, week) AS categories_opened",
-        f"sum(closes) OVER ({BY_ACCOUNT}, week) AS categories_closed",
+    weeks_apart = f"datediff(week, lag(week) {_BY_DAY})", f"datediff(lead(week) {_BY_DAY}, week)"
+    marked = (
+        purchase_days(weekly)
+        .selectExpr("*", "if(ends_week AND invoice_count > 0, trunc(week, 'month'), NULL) AS month")
+        .selectExpr(
+            *("*", *_NEIGHBOURS),
+            "if(month IS NULL, 0, 1) AS active_weeks",
+            f"if(month IS NULL OR month = lag(month) IGNORE NULLS {_BY_DAY}, 0, 1) AS months_opened",
+            f"if(month IS NULL OR month = lead(month) IGNORE NULLS {_BY_DAY}, 0, 1) AS months_closed",
+            f"if(category IS NULL OR {weeks_apart[0]} <= {YEAR_DAYS}, 0, 1) AS opens",
+            f"if(category IS NULL OR {weeks_apart[1]} <= {YEAR_DAYS}, 0, 1) AS closes",
+        )
+        .selectExpr(
+            "* EXCEPT (month, opens, closes)",
+            f"sum(opens) OVER ({BY_ACCOUNT}, week) AS categories_opened",
+            f"sum(closes) OVER ({BY_ACCOUNT}, week) AS categories_closed",
+        )
     )
+    totals = (f"sum(if(ends_week, {measure}, 0)) {_SO_FAR} AS total_{measure}" for measure in MEASURES)
+    return marked.selectExpr("*", *_RHYTHM, *totals).where("ends_week")

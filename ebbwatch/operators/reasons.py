@@ -9,6 +9,7 @@ from ebbwatch.functions.numbers import denoised
 from ebbwatch.functions.wording import reason_label, reason_text, value_text
 from ebbwatch.grains import SERIES, SERIES_WEEK
 from ebbwatch.operators.features import CATEGORICAL_FEATURES, NUMERIC_CATEGORY_FEATURES
+from ebbwatch.operators.reports import matching
 
 BIAS = "__BIAS__"
 REASON_COLUMNS = ["reason_rank", "feature_name", "feature_value", "shap_value", "direction", "reason_text"]
@@ -100,9 +101,7 @@ def signals(reasons: DataFrame) -> DataFrame:
 
 def series_reasons(reasons: DataFrame, series: Sequence[str], count: int = 12) -> DataFrame:
     """The strongest reasons of one series, given as customer, business unit, category and postal code."""
-    for name, value in zip(SERIES, series, strict=True):
-        reasons = reasons.where(F.col(name) == F.lit(value))
-    return reasons.where(F.col("reason_rank") <= count).select(*SERIES, *REASON_COLUMNS)
+    return matching(reasons, SERIES, series).where(F.col("reason_rank") <= count).select(*SERIES, *REASON_COLUMNS)
 
 
 def _numbers(features: Sequence[str]) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import money_sum
 from ebbwatch.functions.risk import RISK_TIERS, displayed_score
 from ebbwatch.grains import ACCOUNT, SERIES, SERIES_WEEK
+from ebbwatch.operators.joins import as_lookup
 from ebbwatch.operators.ranking import first_ranked, with_rank, with_small_rank
 
 _OUTLOOK = ["risk_score", "risk_tier", "category_action", "spend_365", "category_revenue_at_risk"]
@@ -42,6 +43,13 @@ def latest(rows: DataFrame, column: str = "snapshot_dt") -> DataFrame:
     return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
 
 
+def matching(rows: DataFrame, keys: Sequence[str], values: Sequence[str | None]) -> DataFrame:
+    """The rows whose first few keys have exactly these values."""
+    for name, value in zip(keys[: len(values)], values, strict=True):
+        rows = rows.where(F.col(name) == F.lit(value))
+    return rows
+
+
 def headline_figures(scores: DataFrame) -> DataFrame:
     """One row with coverage, spend, revenue at risk and the number of urgent cases."""
     return scores.agg(
@@ -94,16 +102,14 @@ def working_list_totals(scores: DataFrame, selection: Selection) -> DataFrame:
     )
 
 
-def portfolios(scores: DataFrame, panel: DataFrame, charted: int = 12) -> DataFrame:
-    """Each account's categories by risk, and the first `charted` by exposure, with their buying rhythm."""
-    rhythm = panel.select(*SERIES_WEEK, "recency_days", "median_cycle_days")
+def portfolios(scores: DataFrame, charted: int = 12) -> DataFrame:
+    """Each account's categories by risk, and the first `charted` by exposure. Scores need recency and cycle."""
     account = Window.partitionBy(*ACCOUNT)
     by_risk = account.orderBy(F.desc("p_14"), F.desc("spend_365"), "category")
     by_exposure = account.orderBy(F.desc("category_revenue_at_risk"), "category")
     return (
         _with_displayed_score(scores)
         .withColumns({"risk_rank": F.row_number().over(by_risk), "place": F.row_number().over(by_exposure)})
-        .join(rhythm, SERIES_WEEK, "left")
         .selectExpr(
             *(*SERIES, "risk_rank", f"if(place <= {charted}, place, NULL) AS exposure_rank"),
             *(*_OUTLOOK, "recency_days", "median_cycle_days"),
@@ -134,8 +140,10 @@ def category_exposure(scores: DataFrame) -> DataFrame:
     )
 
 
-def category_drilldown(scores: DataFrame, count: int = 100) -> DataFrame:
-    """The riskiest series of every category. Each task passes on only its own first `count` of each."""
+def category_drilldown(scores: DataFrame, category: str | None = None, count: int = 100) -> DataFrame:
+    """The riskiest series of one category, or of each. A task passes on only its own first `count` of each."""
+    if category is not None:
+        scores = scores.where(F.col("category") == category)
     order = Window.partitionBy("category").orderBy(F.desc("p_14"), F.desc("spend_365"), *ACCOUNT)
     ranked = scores.withColumn("category_rank", F.row_number().over(order)).where(F.col("category_rank") <= count)
     return _with_displayed_score(ranked).selectExpr("category_rank", *SERIES, "customer_group", *_OUTLOOK)
@@ -152,7 +160,7 @@ def filter_options(scores: DataFrame) -> DataFrame:
     )
     # The list of all customers is one group, so places come from a global rank and not from a window.
     ranked = with_rank(values, columns, "place")
-    starts = ranked.groupBy(*columns[:2]).agg(F.min("place").alias("start"))
+    starts = as_lookup(ranked.groupBy(*columns[:2]).agg(F.min("place").alias("start")), columns[:2])
     return ranked.join(starts, columns[:2]).selectExpr(*columns, "place - start + 1 AS sort_order")
 
 

@@ -3,7 +3,8 @@
 Each trailing total is the difference between two totals to date, so its cost does not depend on the
 length of its period. `every_monday` finds those by looking back along a gap-free calendar.
 `one_monday` gives the same columns for a single Monday by aggregating, without any calendar.
-Neither looks at a purchase after its Monday.
+Both take weekly purchases with their location's attributes, and neither counts a purchase made
+after its Monday.
 """
 
 from collections.abc import Callable
@@ -14,7 +15,17 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import UNITS_PER_DOLLAR
 from ebbwatch.grains import SERIES
-from ebbwatch.operators.purchases import AGE_BANDS, BY_SERIES, MEASURES, WEEK_CUTS, YEAR_DAYS
+from ebbwatch.operators.purchases import (
+    AGE_BANDS,
+    BY_ACCOUNT,
+    BY_SERIES,
+    MEASURES,
+    WEEK_CUTS,
+    YEAR_DAYS,
+    purchase_days,
+    purchase_ledger,
+    with_median_gap,
+)
 
 # Periods of whole weeks, as purchase ages in days with both ends included.
 _QUARTERS = {"3m": (0, 90), "prev3m": (91, 181)}
@@ -45,7 +56,7 @@ _WEEKLY = ["quantity", "invoice_count", "lead_days_sum", "lead_days_count"]
 _VOLATILITY_WEEKS = 26
 
 
-def every_monday(ledger: DataFrame, panel_end: date, since: date | None = None) -> DataFrame:
+def every_monday(weekly: DataFrame, panel_end: date, since: date | None = None) -> DataFrame:
     """One row per Monday, from the one on or before the first purchase through `panel_end`.
 
     Rows also show what became visible on that very Monday. With `since`, earlier Mondays are left
@@ -56,7 +67,8 @@ def every_monday(ledger: DataFrame, panel_end: date, since: date | None = None)
         since += timedelta(days=-since.weekday() % 7)
         start = f"greatest({start}, DATE'{since - timedelta(days=YEAR_DAYS)}')"
     mondays = (
-        ledger.selectExpr("*", f"{start} AS from_dt", f"least(next_purchase_dt - 1, DATE'{panel_end}') AS to_dt")
+        purchase_ledger(weekly)
+        .selectExpr("*", f"{start} AS from_dt", f"least(next_purchase_dt - 1, DATE'{panel_end}') AS to_dt")
         .where("from_dt <= to_dt")
         .selectExpr("*", "explode(sequence(0, datediff(to_dt, from_dt), 7)) AS days_on")
         .selectExpr("*", "from_dt + days_on AS snapshot_dt")
@@ -78,62 +90,85 @@ def every_monday(ledger: DataFrame, panel_end: date, since: date | None = None)
         *(f"if(snapshot_dt = week, {name}, 0) AS {name}" for name in _WEEKLY),
         *to_date,
     )
-    calendar = f"{BY_SERIES} ORDER BY snapshot_dt"
+    calendar, lags = f"{BY_SERIES} ORDER BY snapshot_dt", {}
 
     def aged(measure: str, days: int) -> str:
         weeks, cut = divmod(days, 7)
-        column = f"{measure}_to_date_{cut}"
-        return f"lag({column}, {weeks}, 0) OVER ({calendar})" if weeks else column
+        column, name = f"{measure}_to_date_{cut}", f"{measure}_aged_{days}"
+        lags[name] = f"lag({column}, {weeks}, 0) OVER ({calendar})" if weeks else column
+        return name
 
-    totals = state.selectExpr(
-        *(*SERIES, "snapshot_dt", *_CONSTANT, *_CARRIED, "amount", *_WEEKLY),
+    totals = [
         *_trailing_totals(aged),
+        f"int({aged('months_opened', 0)} - {aged('months_closed', YEAR_DAYS)}) AS active_months_12",
+        f"int({aged('categories_opened', 0)} - {aged('categories_closed', YEAR_DAYS)}) AS distinct_mgrl1_365",
+    ]
+    looked_back = state.selectExpr(
+        "*",
+        *(f"{lag} AS {name}" for name, lag in lags.items()),
         f"stddev_samp(amount) OVER ({calendar} ROWS {_VOLATILITY_WEEKS - 1} PRECEDING) AS spend_volatility_6m",
     )
-    return totals.where(f"snapshot_dt >= DATE'{since}'") if since else totals
+    if since:
+        looked_back = looked_back.where(f"snapshot_dt >= DATE'{since}'")
+    return looked_back.selectExpr(
+        *(*SERIES, "snapshot_dt", *_CONSTANT, *_CARRIED, "amount", *_WEEKLY, *totals, "spend_volatility_6m")
+    )
 
 
-def one_monday(ledger: DataFrame, monday: date) -> DataFrame:
+def one_monday(weekly: DataFrame, monday: date) -> DataFrame:
     """The rows that `every_monday` has for one Monday, without that week's own measures."""
+    day, sums = f"DATE'{monday}'", {}
 
     def aged(measure: str, days: int) -> str:
         weeks, cut = divmod(days, 7)
-        cut_week = f"{measure}_aged_{cut}" if cut else measure
-        return f"sum(CASE WHEN weeks_ago > {weeks} THEN {measure} WHEN weeks_ago = {weeks} THEN {cut_week} ELSE 0 END)"
+        cut_week, name = f"{measure}_aged_{cut}" if cut else measure, f"{measure}_before_{days}"
+        sums[name] = f"sum(if(weeks_ago > {weeks}, {measure}, if(weeks_ago = {weeks}, {cut_week}, 0)))"
+        return name
 
-    day = f"DATE'{monday}'"
-    recent_spend = f"if(weeks_ago BETWEEN 0 AND {_VOLATILITY_WEEKS - 1}, amount / {UNITS_PER_DOLLAR}, NULL)"
+    totals = _trailing_totals(aged)
+    busy = f"if(weeks_ago BETWEEN 0 AND {_VOLATILITY_WEEKS - 1}, amount / {UNITS_PER_DOLLAR}, NULL)"
+    month_bit = f"shiftleft(1, {monday.year * 12 + monday.month} - year(week) * 12 - month(week))"
     aggregates = [
-        *(f"max_by({source}, week) FILTER (WHERE weeks_ago >= 0) AS {name}" for name, source in _CARRIED.items()),
-        *(f"any_value({name}) AS {name}" for name in _CONSTANT),
-        *_trailing_totals(aged),
-        f"count({recent_spend}) AS busy",
-        f"coalesce(avg({recent_spend}), 0) AS busy_mean",
-        f"coalesce(var_pop({recent_spend}), 0) AS busy_variance",
+        *(f"{total} AS {name}" for name, total in sums.items()),
+        "min(purchase_dt) AS first_purchase_dt",
+        f"sort_array(collect_list(if(purchase_dt <= {day}, purchase_dt, NULL))) AS days",
+        f"bit_or(if(weeks_ago >= 0 AND weeks_ago * 7 < {YEAR_DAYS} AND active_weeks = 1, {month_bit}, 0)) AS months",
+        f"count({busy}) AS busy",
+        f"coalesce(avg({busy}), 0) AS busy_mean",
+        f"coalesce(var_pop({busy}), 0) AS busy_variance",
     ]
-    # The ledger has no rows for idle weeks, so their zeros are pooled with the busy weeks' moments.
-    weeks = f"least({_VOLATILITY_WEEKS}, datediff({day}, trunc(first_purchase_dt, 'week')) / 7 + 1)"
-    squares = "busy * busy_variance + busy * (weeks - busy) / weeks * busy_mean * busy_mean"
-    return (
-        ledger.where(f"trunc(first_purchase_dt, 'week') <= {day}")
-        .selectExpr("*", f"datediff({day}, week) DIV 7 AS weeks_ago")
-        .groupBy("customer", "zipcode", "business_unit", "category")
-        .agg(*map(F.expr, aggregates))
-        .selectExpr("*", f"{day} AS snapshot_dt", f"{weeks} AS weeks")
+    entities = (
+        purchase_days(weekly.where(f"week <= {day} + 7"))
         .selectExpr(
-            "* EXCEPT (weeks, busy, busy_mean, busy_variance)",
-            f"sqrt(try_divide({squares}, weeks - 1)) AS spend_volatility_6m",
+            "*",
+            f"if(ends_week, datediff({day}, week) DIV 7, NULL) AS weeks_ago",
+            "if(invoice_count > 0, 1, 0) AS active_weeks",
         )
+        .groupBy("customer", "zipcode", "business_unit", "category", "customer_group", "creditmax", "salesrep")
+        .agg(*map(F.expr, aggregates))
+        .where(f"trunc(first_purchase_dt, 'week') <= {day}")
+    )
+    # Idle weeks have no rows, so their zeros are pooled with the moments of the busy weeks.
+    weeks = f"least({_VOLATILITY_WEEKS}, datediff({day}, trunc(first_purchase_dt, 'week')) / 7 + 1)"
+    squares = f"busy * busy_variance + busy * (1 - busy / {weeks}) * busy_mean * busy_mean"
+    rows = with_median_gap(entities, "observed_cycle_days").selectExpr(
+        *(*SERIES, f"{day} AS snapshot_dt", *_CONSTANT, "observed_cycle_days", *totals),
+        "array_max(days) AS last_purchase_dt",
+        "nullif(size(days), 0) - 1L AS n_gaps_running",
+        "if(size(days) > 0, creditmax, NULL) AS creditmax_current",
+        "if(size(days) > 0, salesrep, NULL) AS salesrep_current",
+        "bit_count(months) AS active_months_12",
+        f"sqrt(try_divide({squares}, {weeks} - 1)) AS spend_volatility_6m",
     )
+    breadth = f"count(if(spend_365 > 0, category, NULL)) OVER ({BY_ACCOUNT})"
+    return rows.selectExpr("*", f"int({breadth}) AS distinct_mgrl1_365")
 
 
 def _trailing_totals(aged: Callable[[str, int], str]) -> list[str]:
-    """SQL for all trailing totals, given SQL for a measure's total over purchases at least so many days old."""
+    """SQL for all trailing totals. `aged` names a measure's total over purchases at least so many days old."""
     totals = []
     for prefix, measure, periods in _TOTALS:
         scale = f" / {UNITS_PER_DOLLAR}" if measure == "amount" else ""
         for period, (newest, oldest) in periods.items():
             totals.append(f"({aged(measure, newest)} - {aged(measure, oldest + 1)}){scale} AS {prefix}_{period}")
-    for name, spells in (("active_months_12", "months"), ("distinct_mgrl1_365", "categories")):
-        totals.append(f"CAST({aged(f'{spells}_opened', 0)} - {aged(f'{spells}_closed', YEAR_DAYS)} AS INT) AS {name}")
     return totals

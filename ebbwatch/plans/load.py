@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ebbwatch.plans.snapshot import read_snapshot
 from ebbwatch.quality.checks import load_checks
 from ebbwatch.quality.report import require
 from ebbwatch.session import concurrently
-from ebbwatch.sources.schemas import CUSTOMERS, INVOICES, LOAD_SOURCES
+from ebbwatch.sources.schemas import INVOICES, LOAD_SOURCES
 from ebbwatch.sources.scratch import materialize
 
 STAGE = "load_data"
@@ -29,30 +30,29 @@ def run_load(run: Run) -> dict[str, DataFrame]:
 def certify_sources(run: Run, sources: Mapping[str, DataFrame], week: date) -> dict[str, DataFrame]:
     """Store certified lines, location attributes, postal anomalies and the funnel, and return them by name."""
     store, settings = run.store, run.settings
-    # The joins and postal verdicts are worked out once for all four outputs.
     lookups = certify.Lookups.of(sources, settings)
+    # The joins and postal verdicts of the lines are worked out once for the three tables that need them.
     matched = certify.with_postal_verdict(certify.match_dimensions(sources[INVOICES], lookups))
-    matched = materialize(matched.drop("productname", "itemid", "primaryvendorgroup", "bulevel2", "bulevel3"))
+    matched, attrs = concurrently(
+        run.spark,
+        partial(materialize, matched.drop("productname", "itemid", "primaryvendorgroup", "bulevel2", "bulevel3")),
+        lambda: store.table("location_attrs").replace(certify.location_attrs(sources, lookups, settings)),
+    )
     lines = certify.conformed(matched, settings)
-
-    attrs, anomalies = concurrently(
+    sales = certify.valid_sales(lines, settings)
+    certified, funnel, anomalies = concurrently(
         run.spark,
-        lambda: store.table("location_attrs").replace(certify.location_attrs(lines, sources[CUSTOMERS], settings)),
+        lambda: store.table("certified_lines").replace(certify.certified_lines(sales, attrs)),
+        lambda: store.table("load_funnel").replace(load_funnel(matched, attrs, settings)),
         lambda: store.table("postal_anomalies").replace_day(
             certify.postal_anomalies(lines, run.as_of), "processing_date", run.as_of
         ),
     )
-    stored = {"location_attrs": attrs, "postal_anomalies": anomalies} | store.replace_all(
-        {
-            "certified_lines": certify.certified_lines(certify.valid_sales(lines, settings), attrs),
-            "load_funnel": load_funnel(matched, attrs, settings),
-        }
-    )
 
-    certified = stored["certified_lines"]
+    stored = dict(certified_lines=certified, location_attrs=attrs, postal_anomalies=anomalies, load_funnel=funnel)
     report, counts, last_purchase = concurrently(
         run.spark,
-        lambda: store.table("load_checks").replace(load_checks(certified, attrs, stored["load_funnel"], settings)),
+        lambda: store.table("load_checks").replace(load_checks(certified, attrs, funnel, settings)),
         lambda: row_counts(stored),
         lambda: certified.agg(F.max("purchase_dt")).first()[0],
     )

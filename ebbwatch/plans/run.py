@@ -68,9 +68,9 @@ class Run:
         log = self.store.read_optional(RUN_LOG)
         if log is None:
             return {}
-        newest = log.groupBy("stage").agg(F.max("entry_id").alias("id"), F.max_by("payload", "entry_id").alias("report"))
-        finished = newest.where(F.get_json_object("report", "$.finished") == str(self.monday))
-        return dict(finished.select("stage", "id").collect())
+        newest = log.groupBy("stage").agg(F.expr("max(struct(entry_id, payload)) AS entry"))
+        finished = newest.where(F.get_json_object("entry.payload", "$.finished") == str(self.monday))
+        return dict(finished.select("stage", "entry.entry_id").collect())
 
     def _log(self, stage: str, report: dict) -> None:
         table = self.store.table(RUN_LOG)

@@ -1,6 +1,5 @@
 """Stage 1: freeze the warehouse sources as they are this week."""
 
-from collections.abc import Mapping
 from datetime import date
 from functools import partial
 

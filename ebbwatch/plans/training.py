@@ -65,7 +65,7 @@ def train_and_save(run: Run, labelled: DataFrame, target: Target = CATEGORY_LOSS
     scored = score(with_split(population, splits), model).select(*target.keys, "split", "label", "p_14")
     predictions, _ = concurrently(spark, lambda: materialize(scored), lambda: model.save(spark, folder))
 
-    evaluation = Store(spark, f"{folder}/evaluation", run.store.file_format)
+    evaluation = evaluation_of(run, folder)
     stored = evaluation.replace_all(
         {
             "metrics": classification_metrics(predictions, "split", target.keys, settings),
@@ -85,6 +85,11 @@ def train_and_save(run: Run, labelled: DataFrame, target: Target = CATEGORY_LOSS
     return Trained(folder, predictions)
 
 
+def evaluation_of(run: Run, model_folder: str) -> Store:
+    """The tables that a trained model was saved with: metrics, checks, test predictions and metadata."""
+    return Store(run.spark, f"{model_folder}/evaluation", run.store.file_format)
+
+
 def _metadata(run: Run, model: Model, splits: dict[str, Split]) -> DataFrame:
     facts = {
         "trained_at timestamp_ntz": run.started_at,

@@ -126,7 +126,7 @@ def log_reconciliation(score_log: DataFrame, gated: DataFrame) -> DataFrame:
     series = (
         logged.unionByName(gated.select(*SERIES_WEEK, "score_eligible"), allowMissingColumns=True)
         .groupBy(*SERIES_WEEK)
-        .agg(F.expr("count(valid) AS logged"), F.expr("count_if(valid) AS valid"), F.expr("max(score_eligible) AS gate"))
+        .agg(*map(F.expr, ("count(valid) AS logged", "count_if(valid) AS valid", "max(score_eligible) AS gate")))
     )
     counts = (
         "sum(logged) AS logged_rows",
@@ -194,13 +194,13 @@ def publication_checks(objects: Mapping[str, DataFrame]) -> DataFrame:
     scores = objects["latest_category_scores"]
     figures = side_by_side(
         objects["dashboard_metadata"],
-        scores.selectExpr("count(*) AS scores_shown", "max(snapshot_dt) AS scores_monday"),
-        objects["latest_customer_rollup"].selectExpr("count(*) AS accounts_shown", "max(snapshot_dt) AS accounts_monday"),
+        scores.selectExpr("count(*) AS scores_shown", "max(snapshot_dt) AS scores_dt"),
+        objects["latest_customer_rollup"].selectExpr("count(*) AS accounts_shown", "max(snapshot_dt) AS accounts_dt"),
         objects["reject_log"].selectExpr("count(*) AS rejects_shown"),
-        objects["score_feed"].selectExpr("count(*) AS feed_rows", "max(snapshot_dt) AS feed_monday"),
+        objects["score_feed"].selectExpr("count(*) AS feed_rows", "max(snapshot_dt) AS feed_dt"),
     )
     on_metadata = {
-        "same_monday": every("snapshot_dt = scores_monday AND snapshot_dt = accounts_monday AND snapshot_dt = feed_monday"),
+        "same_monday": every("snapshot_dt = scores_dt AND snapshot_dt = accounts_dt AND snapshot_dt = feed_dt"),
         "score_count": every("score_rows = scores_shown AND score_rows = feed_rows"),
         "rollup_count": every("rollup_rows = accounts_shown"),
         "reject_count": every("reject_rows = rejects_shown"),

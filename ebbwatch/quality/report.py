@@ -58,8 +58,10 @@ def combine(*reports: DataFrame) -> DataFrame:
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], position: str | None = None) -> DataFrame:
     """The keys that occur more than once, with their count and, if given, their first and last `position`."""
-    extremes = [F.min(position).alias(f"first_{position}"), F.max(position).alias(f"last_{position}")] if position else []
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *extremes).where("row_count > 1")
+    figures = [F.count("*").alias("row_count")]
+    if position:
+        figures += [F.min(position).alias(f"first_{position}"), F.max(position).alias(f"last_{position}")]
+    return rows.groupBy(*keys).agg(*figures).where("row_count > 1")
 
 
 def require(report: DataFrame) -> None:

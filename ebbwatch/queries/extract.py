@@ -15,7 +15,7 @@ from ebbwatch.plans.run import Run
 from ebbwatch.session import concurrently
 from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources.readers import read_source, read_sources
-from ebbwatch.sources.schemas import CUSTOMERS, INVOICES, LOAD_SOURCES
+from ebbwatch.sources.schemas import INVOICES, LOAD_SOURCES
 from ebbwatch.sources.scratch import materialize, scratch_folder
 from ebbwatch.sources.store import Store
 
@@ -52,10 +52,15 @@ class Extract:
         """The deployed model."""
         return Model.load(self.spark, self.folder)
 
+    @cached_property
+    def lookups(self) -> certify.Lookups:
+        """The current rows of the dimensions."""
+        return certify.Lookups.of(self.sources, self.settings)
+
     @cached_property
     def matched(self) -> DataFrame:
         """Every invoice line with whatever its dimensions know of it."""
-        return certify.match_dimensions(self.sources[INVOICES], certify.Lookups.of(self.sources, self.settings))
+        return certify.match_dimensions(self.sources[INVOICES], self.lookups)
 
     @cached_property
     def judged(self) -> DataFrame:
@@ -70,7 +75,7 @@ class Extract:
     @cached_property
     def attrs(self) -> DataFrame:
         """The locations in scope, with their attributes."""
-        return certify.location_attrs(self.judged, self.sources[CUSTOMERS], self.settings)
+        return certify.location_attrs(self.sources, self.lookups, self.settings)
 
     @cached_property
     def panels(self) -> Panels:

@@ -1,11 +1,11 @@
 """Reports on the latest Monday of the score log."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ebbwatch.grains import ACCOUNT
+from ebbwatch.grains import ACCOUNT, SERIES_WEEK
 from ebbwatch.operators import calls, profiles, reports, rollup
 from ebbwatch.operators.panels import Panels
 from ebbwatch.plans.outputs import store_feed
@@ -53,23 +53,24 @@ def workbench_totals(spark: SparkSession, folder: str, selection: reports.Select
     return reports.working_list_totals(_latest(spark, folder).feed, selection)
 
 
-def account_profiles(spark: SparkSession, folder: str, as_of: date = AS_OF, account: tuple[str, ...] = ()) -> DataFrame:
+def account_profiles(spark: SparkSession, folder: str, as_of: date = AS_OF, account: Sequence[str] = ()) -> DataFrame:
     """Risk, attributes, peak months and leading categories of every scored account, or of the one given."""
     latest = LoggedScores(Extract(spark, folder, as_of))
     extract, attrs = latest.extract, latest.attrs
     accounts, days = concurrently(spark, lambda: latest.accounts, lambda: materialize(extract.daily_spend(attrs)))
     peaks, top = profiles.peak_months(days, extract.monday), profiles.top_categories(days)
-    return profiles.account_profiles(_of_account(accounts, account), attrs, peaks, top)
+    return profiles.account_profiles(reports.matching(accounts, ACCOUNT, account), attrs, peaks, top)
 
 
-def account_portfolios(spark: SparkSession, folder: str, as_of: date = AS_OF, account: tuple[str, ...] = ()) -> DataFrame:
+def account_portfolios(spark: SparkSession, folder: str, as_of: date = AS_OF, account: Sequence[str] = ()) -> DataFrame:
     """The scored categories of every account, or of the one given, by risk and by exposure."""
     latest = LoggedScores(Extract(spark, folder, as_of))
     extract = latest.extract
     panels = Panels.of(extract.sales, latest.attrs, extract.monday)
     feed, panels = concurrently(spark, lambda: latest.feed, panels.materialized)
     panel = panels.on(latest.monday or extract.monday).categories(fallback_cycles=True)
-    return reports.portfolios(_of_account(feed, account), panel)
+    rhythm = panel.select(*SERIES_WEEK, "recency_days", "median_cycle_days")
+    return reports.portfolios(reports.matching(feed, ACCOUNT, account).join(rhythm, SERIES_WEEK, "left"))
 
 
 def category_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +80,7 @@ def category_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_drilldown(spark: SparkSession, folder: str, category: str | None = None, count: int = 100) -> DataFrame:
     """The riskiest series within every product category, or within the one given."""
-    feed = _latest(spark, folder).feed
-    return reports.category_drilldown(feed if category is None else feed.where(F.col("category") == category), count)
+    return reports.category_drilldown(_latest(spark, folder).feed, category, count)
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,10 +105,3 @@ def run_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFr
 
 def _latest(spark: SparkSession, folder: str) -> LoggedScores:
     return LoggedScores(Extract(spark, folder))
-
-
-def _of_account(rows: DataFrame, account: tuple[str, ...]) -> DataFrame:
-    """The rows of an account, given as customer, business unit and postal code, or as their first few."""
-    for name, value in zip(ACCOUNT, account, strict=False):
-        rows = rows.where(F.col(name) == value)
-    return rows

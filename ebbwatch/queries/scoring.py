@@ -1,4 +1,4 @@
-"""What the deployed model says of this week, why, and what the sales team is handed."""
+"""What the deployed model says of this week, and why."""
 
 from datetime import date
 
@@ -9,30 +9,16 @@ from ebbwatch.functions.risk import risk_tier
 from ebbwatch.grains import SERIES, SERIES_WEEK
 from ebbwatch.model.scoring import explain, score
 from ebbwatch.operators import reasons
-from ebbwatch.operators.labels import GATE_COLUMNS
-from ebbwatch.plans.features import STORED_CATEGORY_COLUMNS, store_profiles
-from ebbwatch.plans.outputs import run_outputs
-from ebbwatch.plans.run import Run
-from ebbwatch.plans.scoring import backfill, run_scoring
+from ebbwatch.plans.scoring import backfill
+from ebbwatch.queries import upstream
 from ebbwatch.queries.extract import AS_OF, Extract
-from ebbwatch.session import concurrently
 from ebbwatch.sources.scratch import materialize
 
 
 def weekly_scoring(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Run the scoring job and return each score with its account's risk, the actions and three reasons."""
     extract = Extract(spark, folder, as_of)
-    return store_scores(extract.scratch_run(), extract, extract.this_week)["score_view"]
-
-
-def call_list(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Score this week, run the output job, and return the ranked call list."""
-    extract = Extract(spark, folder, as_of)
-    run, this_week = extract.scratch_run(), extract.this_week
-    concurrently(
-        spark, lambda: store_scores(run, extract, this_week), lambda: store_locations(run, extract, extract.attrs)
-    )
-    return run_outputs(run, audit=False)["call_list"]
+    return upstream.store_scores(extract.scratch_run(), extract, extract.this_week)["score_view"]
 
 
 def encode_features(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -71,6 +57,11 @@ def ranked_reasons(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
     return reasons.ranked_reasons(explain(extract.scorable, extract.model), extract.model.encoder.names, SERIES)
 
 
+def top_reasons(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each score's three strongest reasons, as columns and in one line."""
+    return reasons.top_reasons(ranked_reasons(spark, folder, as_of), SERIES)
+
+
 def signal_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each score's two leading risk signals and three lines of context."""
     return reasons.signals(ranked_reasons(spark, folder, as_of))
@@ -87,15 +78,3 @@ def series_reasons(
         series = rows.orderBy(F.desc("p_14"), *SERIES).select(*SERIES).first() or (None,) * len(SERIES)
     ranked = reasons.ranked_reasons(explain(rows, extract.model), extract.model.encoder.names, SERIES)
     return reasons.series_reasons(ranked, series)
-
-
-def store_scores(run: Run, extract: Extract, this_week: DataFrame) -> dict[str, DataFrame]:
-    """Give a scratch store the one Monday of the panel that scoring reads, and run the scoring job on it."""
-    run.store.table("labelled_categories").replace(this_week.selectExpr(*STORED_CATEGORY_COLUMNS, *GATE_COLUMNS))
-    return run_scoring(run, extract.folder)
-
-
-def store_locations(run: Run, extract: Extract, attrs: DataFrame) -> None:
-    """Give a scratch store the location attributes and profiles that the call list reads."""
-    attrs = run.store.table("location_attrs").replace(attrs)
-    store_profiles(run, materialize(extract.daily_spend(attrs)))

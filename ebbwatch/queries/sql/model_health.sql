@@ -1,4 +1,4 @@
--- needs: retraining_decisions, classification_report
+-- needs: drift_psi, retraining_decisions, classification_report
 SELECT p.snapshot_dt, (row_number() OVER (ORDER BY round(psi, 9) DESC, feature_name))::INT AS psi_rank,
        feature_name, psi, status, is_critical, arg_max(status, psi) OVER () AS overall_status, decision,
        trigger_features, m.snapshot_dt AS matured_dt, auc AS matured_auc,

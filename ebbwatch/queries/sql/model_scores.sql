@@ -1,6 +1,6 @@
 -- needs: leaf_conditions
 WITH margins AS (
-    SELECT $series, sum(leaf_value::DECIMAL(18, 15))::DOUBLE AS margin
+    SELECT $series, sum(leaf_value) AS margin
     FROM (SELECT $series, tree_no, leaf_no, leaf_value, min(met) AS reached FROM leaf_conditions GROUP BY ALL)
     WHERE reached = 1
     GROUP BY ALL

@@ -15,7 +15,7 @@ WITH wanted AS (
 ), step_3 AS (
     SELECT * REPLACE (if(inputs[input_at[n]] < cut[n], below[n], above[n]) AS n) FROM step_2
 ), margins AS (
-    SELECT row_id, sum(leaf[if(inputs[input_at[n]] < cut[n], below[n], above[n])]::DECIMAL(18, 15)) AS total
+    SELECT row_id, sum(leaf[if(inputs[input_at[n]] < cut[n], below[n], above[n])]) AS total
     FROM step_3 GROUP BY row_id
 )
 SELECT $series, snapshot_dt, score_eligible, split, label, coalesce(total, 0)::DOUBLE AS margin,

@@ -11,6 +11,9 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next operator would like to keep the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The panels have many columns, so planning and compiling them is a cost of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -22,6 +25,11 @@ def start_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle before any are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results in order.
 

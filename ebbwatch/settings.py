@@ -1,6 +1,7 @@
 """Business rules and thresholds, with their production defaults."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, replace
 from datetime import date
 
 MAX_TREES = 1000
@@ -68,6 +69,18 @@ class Settings:
     confirming_mondays: int = 2
     min_matured_rows: int = 100
 
+    @classmethod
+    def from_toml(cls, path: str) -> "Settings":
+        """The defaults, changed by a TOML file whose keys are these fields; `boosting` is a table."""
+        with open(path, "rb") as file:
+            values = tomllib.load(file)
+        boosting = Boosting(**values.pop("boosting", {}))
+        return cls(boosting=boosting, **{name: tuple(v) if isinstance(v, list) else v for name, v in values.items()})
+
+    def with_max_rounds(self, max_rounds: int) -> "Settings":
+        """The same settings with another limit on the number of trees."""
+        return replace(self, boosting=replace(self.boosting, max_rounds=max_rounds))
+
     @property
     def maturity_days(self) -> int:
         """Days after a Monday until its label is known."""

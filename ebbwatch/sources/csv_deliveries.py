@@ -17,7 +17,7 @@ from ebbwatch.sources.schemas import INVOICES, SCHEMAS
 # A quote opens a field only at its start, so a stray one cannot swallow the records after it.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_TIMESTAMP = r"\A\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
+_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

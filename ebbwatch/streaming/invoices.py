@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.dates import visible_monday
 from ebbwatch.grains import SERIES, SERIES_WEEK
 from ebbwatch.operators import certify
+from ebbwatch.operators.purchases import with_median_gap
 from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources.scratch import materialize_all
 
@@ -73,13 +74,12 @@ def buying_rhythm(certified: DataFrame) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_set("purchase_dt")).alias("days"))
     )
-    gaps = "sort_array(transform(slice(days, 2, size(days)), (day, i) -> datediff(day, days[i])))"
-    return days.selectExpr("*", f"{gaps} AS gaps").selectExpr(
+    return with_median_gap(days, "median_gap").selectExpr(
         *SERIES,
         "bigint(size(days)) AS purchase_days",
         "array_min(days) AS first_purchase_dt",
         "array_max(days) AS last_purchase_dt",
-        "(get(gaps, int((size(gaps) - 1) / 2)) + get(gaps, int(size(gaps) / 2))) / 2 AS median_gap",
+        "median_gap",
     )
 
 
