@@ -1,0 +1,71 @@
+"""Every query that SQL can state must return what its statement returns, on damaged tables."""
+
+import json
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from ebbwatch.model.bundle import Model
+from ebbwatch.queries import learning, loading, sql
+from ebbwatch.queries.catalog import QUERIES
+from tests.by_hand import expected_value, metrics_by_hand
+from tests.comparing import Statements, assert_same_rows
+
+STATED = [name for name in QUERIES if name in sql.names()]
+KEYS = "customer, business_unit, category, zipcode, snapshot_dt"
+
+
+@pytest.fixture(scope="module")
+def statements(rough_folder):
+    return Statements(rough_folder)
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark, rough_folder):
+    """The selected queries, run four at a time: at this size they mostly wait for the planner."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "answers" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, rough_folder).toArrow(), QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+def with_sorted_json(table):
+    """The order of keys in JSON text carries no meaning."""
+    if "rows_json" not in table.column_names:
+        return table
+    texts = [json.dumps(json.loads(text), sort_keys=True) for text in table["rows_json"].to_pylist()]
+    return table.set_column(table.column_names.index("rows_json"), "rows_json", pa.array(texts))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_the_query_returns_what_its_statement_does(answers, statements, name):
+    expected = statements.result(name)
+    assert expected.num_rows > 0
+    assert_same_rows(with_sorted_json(answers[name].result()), with_sorted_json(expected))
+
+
+def test_the_estimated_funnel_is_within_five_percent(spark, rough_folder, statements):
+    exact = statements.result("load_funnel").sort_by("stage_no").to_pylist()
+    estimated = loading.approx_load_funnel(spark, rough_folder).toArrow().sort_by("stage_no").to_pylist()
+    for ours, theirs in zip(estimated, exact, strict=True):
+        for name in ("customers", "zipcodes"):
+            estimate, count = ours.pop(name), theirs.pop(name)
+            assert estimate == (None if count is None else pytest.approx(count, rel=0.05, abs=2))
+        assert ours == theirs
+
+
+def test_the_best_boosting_round_is_found_by_adding_trees_by_hand(spark, rough_folder, statements):
+    statements.result("temporal_split")
+    select = f"SELECT label, inputs FROM {{}} JOIN temporal_split USING ({KEYS}) WHERE split = 'valid' ORDER BY {KEYS}"
+    labels, inputs = statements.result("encoded_rows", select).to_pydict().values()
+    margins, expected = np.zeros(len(labels)), []
+    for tree in Model.load(spark, rough_folder).trees:
+        margins += [expected_value(tree, row, range(len(row))) for row in inputs]
+        expected.append(metrics_by_hand(labels, margins)["average_precision"])
+        if len(expected) - 1 - np.argmax(expected) == 50:
+            break
+    found = sorted(learning.best_round_search(spark, rough_folder).collect())
+    assert [row.valid_ap for row in found] == pytest.approx(expected, abs=1e-12)
+    assert [row.tree_no for row in found if row.is_best] == [np.argmax(expected)]
