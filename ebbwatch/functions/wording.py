@@ -12,14 +12,17 @@ VALUE_WORDINGS = (
     ("recency_days", "whole", "%s days since last purchase"),
     ("ratio_recency", "tenths", "%sx typical buying cycle"),
     ("active_months", "whole", "active in %s of last 12 months"),
-    ("spend_share|mix_shift", "points", "%s percentage points/share"),
+    ("spend_share", "points", "%s percentage points/share"),
+    ("mix_shift", "points", "%s percentage points/share"),
     ("spend_logratio", "log_change", "spend %s versus comparison period"),
     ("freq_logratio", "log_change", "order frequency %s versus comparison period"),
     ("net_price_per_unit_ratio", "ratio_change", "unit price %s versus prior period"),
     ("order_to_invoice", "tenths", "%s average order-to-invoice days"),
     ("avg_order", "dollars", "annual average order value %s"),
-    ("spend_0_30|spend_181", "dollars", "%s"),
-    ("freq_0_30|freq_181", "whole", "%s orders"),
+    ("spend_0_30", "dollars", "%s"),
+    ("spend_181", "dollars", "%s"),
+    ("freq_0_30", "whole", "%s orders"),
+    ("freq_181", "whole", "%s orders"),
     ("median_cycle", "whole", "%s-day typical buying cycle"),
     ("recency_delta", "whole", "%s-day category/account recency gap"),
 )
@@ -52,8 +55,8 @@ def value_text(feature_name: Column, value: Column) -> Column:
         "ratio_change": _change(value),
     }
     text = F.when(value.isNull(), "missing")
-    for prefixes, style, sentence in VALUE_WORDINGS:
-        text = text.when(feature_name.rlike(f"^({prefixes})"), F.format_string(sentence, styles[style]))
+    for prefix, style, sentence in VALUE_WORDINGS:
+        text = text.when(feature_name.startswith(prefix), F.format_string(sentence, styles[style]))
     return text.otherwise(printed(steady, 3))
 
 

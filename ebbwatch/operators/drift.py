@@ -1,7 +1,9 @@
 """Whether the customers being scored still look like those that the model learned from."""
 
+import math
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from datetime import date
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,26 +28,27 @@ CATEGORICAL = ["customergroupname_current", "mgrl1"]
 CRITICAL = ["recency_days", "median_cycle_days", "spend_0_30_g"]
 MONITORED = [*NUMERIC, *CATEGORICAL, SCORE]
 
+PANEL_COLUMNS = [*SERIES_WEEK, *NUMERIC, *CATEGORICAL, "label"]
 BASELINE_COLUMNS = "feature_name bin_index lower_bound upper_bound category_value row_count proportion".split()
 
 
-def observations(labelled: DataFrame, history: DataFrame) -> DataFrame:
-    """The panel rows that monitoring needs: those with a `label`, a stored score `p_14`, or both."""
-    panel = labelled.selectExpr(*SERIES_WEEK, *NUMERIC, *CATEGORICAL, "label")
-    scored = panel.join(history.select(*SERIES_WEEK, "p_14"), SERIES_WEEK, "left")
-    return scored.where("label IS NOT NULL OR p_14 IS NOT NULL")
+def observations(labelled: DataFrame, history: DataFrame, mondays: Sequence[date]) -> DataFrame:
+    """The scores `p_14` of some Mondays that have a panel row, with its monitored features and its label."""
+    panel = labelled.where(F.col("snapshot_dt").isin(list(mondays))).selectExpr(*PANEL_COLUMNS)
+    return panel.join(history.select(*SERIES_WEEK, "p_14"), SERIES_WEEK)
 
 
-def build_baseline(observed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def build_baseline(labelled: DataFrame, observed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Bins and proportions of every monitored feature at training time, with a `baseline_id`.
 
-    Features come from the labelled rows before the validation split, and the score from the test
-    split. Numbers are cut at their distinct inner quantiles. `observed` is read several times.
+    Features come from the labelled rows before the validation split, and the score from the observations
+    of the test split. Numbers are cut at their distinct inner quantiles. Both inputs should be stored.
     """
-    splits = find_splits(training_population(observed, settings), settings)
-    labelled, nothing = observed.where("label IS NOT NULL"), F.lit(False)
-    features = labelled.where(F.col("snapshot_dt") < splits["valid"].first if "valid" in splits else nothing)
-    scores = _scored(labelled.where(splits["test"].holds() if "test" in splits else nothing))
+    splits, nothing = find_splits(training_population(labelled, settings), settings), F.lit(False)
+    before_valid = F.col("snapshot_dt") < splits["valid"].first if "valid" in splits else nothing
+    in_test = splits["test"].holds() if "test" in splits else nothing
+    features = labelled.where(F.isnotnull("label") & before_valid)
+    scores = observed.where(F.isnotnull("label") & in_test).withColumnRenamed("p_14", SCORE)
 
     numbers = features.select(*NUMERIC).unionByName(scores.select(SCORE), allowMissingColumns=True)
     quantiles = exact_quantiles(numbers, numbers.columns, settings.drift_bins, decimals=9)
@@ -79,7 +82,7 @@ def build_baseline(observed: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def distributions(observed: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Each Monday's scored rows counted into the bins of a stored baseline, empty bins included."""
+    """Each Monday's observations counted into the bins of a stored baseline, empty bins included."""
     cuts = baseline.groupBy("feature_name").agg(F.sort_array(F.collect_list("upper_bound")))
     edges = dict(cuts.where(F.col("feature_name").isin(MONITORED)).collect())
     if absent := [name for name in MONITORED if name not in edges]:
@@ -92,7 +95,7 @@ def distributions(observed: DataFrame, baseline: DataFrame) -> DataFrame:
     bin_index = """CASE WHEN slot IS NULL THEN last_bin WHEN level IS NULL THEN slot
         ELSE coalesce(bin_index, last_bin - 1) END"""
     histograms = (
-        _slot_counts(_scored(observed), ["snapshot_dt"], MONITORED, edges)
+        _slot_counts(observed.withColumnRenamed("p_14", SCORE), ["snapshot_dt"], MONITORED, edges)
         .join(levels, ["feature_name", "level"], "left")
         .join(last_bins, "feature_name")
         .groupBy("snapshot_dt", "feature_name", F.expr(f"{bin_index} AS bin_no"))
@@ -186,10 +189,6 @@ def model_health(psi: DataFrame, summary: DataFrame, performance: DataFrame | No
     )
 
 
-def _scored(observed: DataFrame) -> DataFrame:
-    return observed.where("p_14 IS NOT NULL").withColumnRenamed("p_14", SCORE)
-
-
 def _slot_counts(
     rows: DataFrame, groups: list[str], features: Sequence[str], edges: Mapping[str, Sequence[float]]
 ) -> DataFrame:
@@ -198,20 +197,20 @@ def _slot_counts(
     A number counts by its `slot`, the number of edges at or below it. A text has slot 0 and counts by
     its `level`. A null has neither.
     """
-    doubles = [name for name, kind in rows.dtypes if name in features and kind == "double"]
-    rows = rows.withColumns({name: denoised(name) for name in doubles})
-    slots, levels = [], []
-    for name in features:
-        passed = [] if name in CATEGORICAL else [f"int({name} >= {edge!r}D)" for edge in edges[name]]
-        slots.append(f"if({name} IS NULL, NULL, {' + '.join(passed) or 0})")
-        levels.append(name if name in CATEGORICAL else "string(NULL)")
+    numbers = (f"if({name} IS NULL, NULL, 0D)" if name in CATEGORICAL else f"double({name})" for name in features)
+    levels = (f"if(i = {i}, {name}, NULL)" for i, name in enumerate(features) if name in CATEGORICAL)
+    # The first edge of every feature, then the second, and so on. No value reaches an edge that is absent.
+    cuts = zip_longest(*(edges.get(name) or [math.inf] for name in features), fillvalue=math.inf)
+    passed = (f"int(value >= CAST(array({_listed(cut)}) AS ARRAY<DOUBLE>)[i])" for cut in cuts)
     return (
-        rows.selectExpr("*", f"posexplode(array({', '.join(slots)})) AS (i, slot)")
-        .groupBy(*groups, "i", "slot", F.expr(f"elt(i + 1, {', '.join(levels)}) AS level"))
+        rows.selectExpr("*", f"posexplode(array({', '.join(numbers)})) AS (i, value)")
+        .withColumn("value", denoised("value"))
+        .selectExpr(*groups, "i", f"{' + '.join(passed)} AS slot", f"coalesce({', '.join([*levels, 'NULL'])}) AS level")
+        .groupBy(*groups, "i", "slot", F.expr("string(level) AS level"))
         .count()
         .selectExpr(*groups, f"array({_listed(features)})[i] AS feature_name", "slot", "level", "count AS row_count")
     )
 
 
-def _listed(names: Sequence[str]) -> str:
+def _listed(names: Sequence[str | float]) -> str:
     return ", ".join(f"'{name}'" for name in names)

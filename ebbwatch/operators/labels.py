@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.grains import ACCOUNT, SERIES, SERIES_WEEK
-from ebbwatch.operators.purchases import BY_ACCOUNT
+from ebbwatch.grains import ACCOUNT, LOCATION, SERIES, SERIES_WEEK
+from ebbwatch.operators.purchases import by_location
 from ebbwatch.settings import DEFAULTS, Settings
 
 GATE_COLUMNS = ["train_eligible", "train_ineligible_reason", "score_eligible", "score_ineligible_reason"]
@@ -53,24 +53,22 @@ def with_gates(
 
 
 def purchase_calendars(days: DataFrame) -> DataFrame:
-    """The purchase days of every series and of its account, as bitmaps; from any rows with `purchase_dt`.
+    """One row per location, with the purchase days of its series and accounts; from any rows with `purchase_dt`.
 
-    A calendar maps day number DIV 64 to a word with one bit per day, under 100 bytes a year. Joined to
-    a panel, it answers each row's forward-looking count on the spot, with no range join.
+    A calendar has one byte per day from its `start`: an x for a purchase, else a space. Joined to a
+    panel, it answers each row's forward-looking count on the spot, with no range join. A panel that is
+    still partitioned by location is not even shuffled.
     """
-    words = (
-        days.where("business_unit IS NOT NULL AND category IS NOT NULL")
-        .selectExpr(*SERIES, "unix_date(purchase_dt) AS day", "shiftright(unix_date(purchase_dt), 6) AS word")
-        .groupingSets([[*SERIES, "word"], [*ACCOUNT, "word"]], *SERIES, "word")
-        .agg(F.expr("bit_or(shiftleft(1L, day & 63)) AS bits"))
-    )
+    distinct_days = days.where("business_unit IS NOT NULL AND category IS NOT NULL").select(*SERIES, "purchase_dt")
+    marks = "array_join(transform(days, (day, i) -> lpad('x', coalesce(datediff(day, get(days, i - 1)), 1))), '')"
     return (
-        words.repartition(*ACCOUNT)
+        by_location(distinct_days.distinct())
+        .selectExpr("* EXCEPT (category)", "explode(array(category, NULL)) AS category")
         .groupBy(*SERIES)
-        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS calendar"))
-        .selectExpr(
-            "*", f"first(calendar) OVER ({BY_ACCOUNT} ORDER BY category NULLS FIRST) AS account_calendar"
-        )
+        .agg(F.expr("sort_array(collect_set(purchase_dt)) AS days"))
+        .selectExpr(*SERIES, f"struct(get(days, 0) AS start, binary({marks}) AS marks) AS calendar")
+        .groupBy(*LOCATION)
+        .agg(F.expr("map_from_entries(collect_list(struct(struct(business_unit, category), calendar))) AS calendars"))
     )
 
 
@@ -84,25 +82,14 @@ def label_categories(gated: DataFrame, calendars: DataFrame, settings: Settings
         WHEN category_future_days > 0 THEN 'CATEGORY_RETAINED'
         ELSE 'CATEGORY_LOSS_ACTIVE_ACCOUNT' END"""
     label = "if(train_eligible = 1 AND account_future_days > 0, if(category_future_days > 0, 0, 1), NULL)"
-    return (
-        gated.join(calendars, SERIES, "left")
-        .selectExpr(
-            "* EXCEPT (calendar, account_calendar)",
-            f"{_outcome_days('calendar', settings)} AS category_future_days",
-            f"{_outcome_days('account_calendar', settings)} AS account_future_days",
-        )
-        .selectExpr("*", f"{label} AS label", f"{status} AS label_status")
-    )
+    outcomes = _with_future_days(gated, calendars, {"category": "category", "account": "NULL"}, settings)
+    return outcomes.selectExpr("*", f"{label} AS label", f"{status} AS label_status")
 
 
 def label_accounts(gated: DataFrame, calendars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Label 1 where the whole account bought nothing in the outcome period, else 0."""
-    whole_accounts = calendars.where("category IS NULL").select(*ACCOUNT, "calendar")
-    return (
-        gated.join(whole_accounts, ACCOUNT, "left")
-        .selectExpr("* EXCEPT (calendar)", f"{_outcome_days('calendar', settings)} AS account_future_days")
-        .selectExpr("*", "if(train_eligible = 1, if(account_future_days > 0, 0, 1), NULL) AS label")
-    )
+    outcomes = _with_future_days(gated, calendars, {"account": "NULL"}, settings)
+    return outcomes.selectExpr("*", "if(train_eligible = 1, if(account_future_days > 0, 0, 1), NULL) AS label")
 
 
 def gate_funnel(labelled: DataFrame, panel_end: date, settings: Settings = DEFAULTS) -> DataFrame:
@@ -142,13 +129,18 @@ def _gate_tests(panel_end: date, inputs: GateInputs, settings: Settings) -> dict
     }
 
 
+def _with_future_days(panel: DataFrame, calendars: DataFrame, owners: dict[str, str], settings: Settings) -> DataFrame:
+    """Add `<owner>_future_days` for each owner of a calendar, given with SQL for its category."""
+    chosen = (
+        f"calendars[struct(business_unit, string({category}) AS category)] AS {owner}_calendar"
+        for owner, category in owners.items()
+    )
+    counts = (f"{_outcome_days(f'{owner}_calendar', settings)} AS {owner}_future_days" for owner in owners)
+    return panel.join(calendars, LOCATION, "left").selectExpr("*", *chosen).selectExpr(*panel.columns, *counts)
+
+
 def _outcome_days(calendar: str, settings: Settings) -> str:
-    """SQL that counts a calendar's days in the outcome period of the row's Monday, 64 days at a time."""
-    counts = []
-    for offset in range(0, settings.outcome_days, 64):
-        first = f"(unix_date(snapshot_dt) + {settings.horizon_days + 1 + offset})"
-        low, high = (f"coalesce({calendar}[shiftright({first}, 6) + {step}], 0)" for step in (0, 1))
-        days = f"(shiftrightunsigned({low}, {first} & 63) | shiftleft(shiftleft({high}, 1), ~{first} & 63))"
-        surplus = max(offset + 64 - settings.outcome_days, 0)
-        counts.append(f"bit_count(shiftleft({days}, {surplus}))")
-    return f"CAST({' + '.join(counts)} AS BIGINT)"
+    """SQL that counts a calendar's purchases in the outcome period of the row's Monday."""
+    first = f"datediff(snapshot_dt, {calendar}.start) + {settings.horizon_days + 2}"
+    period = f"substring({calendar}.marks, greatest({first}, 1), {settings.outcome_days - 1} + least({first}, 1))"
+    return f"bigint(coalesce(regexp_count(string({period}), 'x'), 0))"

@@ -1,11 +1,12 @@
 """The weekly panels, put together from the operators that each do one step."""
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from ebbwatch.functions.dates import monday_of
 from ebbwatch.grains import LOCATION
 from ebbwatch.operators import features, labels, purchases, trailing
 from ebbwatch.settings import DEFAULTS, Settings
@@ -25,7 +26,7 @@ class Panels:
     panel_end: date
     settings: Settings = DEFAULTS
     first_monday: date | None = None
-    only_monday: date | None = None
+    last_monday: date | None = None
 
     @classmethod
     def of(cls, sales: DataFrame, attrs: DataFrame, panel_end: date, settings: Settings = DEFAULTS) -> "Panels":
@@ -40,11 +41,15 @@ class Panels:
 
     def since(self, day: date) -> "Panels":
         """The same panels without the Mondays before a day."""
-        return replace(self, first_monday=day)
+        return self.between(day, self.panel_end)
+
+    def between(self, first: date, last: date) -> "Panels":
+        """The same panels on the Mondays from one day through another."""
+        return replace(self, first_monday=monday_of(first + timedelta(days=6)), last_monday=min(last, self.panel_end))
 
     def on(self, monday: date) -> "Panels":
         """One Monday of the same panels, at a fraction of their cost."""
-        return replace(self, only_monday=monday)
+        return self.between(monday, monday)
 
     def accounts(self) -> DataFrame:
         """Features and gates of every account and Monday."""
@@ -74,10 +79,9 @@ class Panels:
     def _totals(self) -> DataFrame:
         # Purchases without a business unit belong to no account. They only count towards fallback cycles.
         weekly = self._in_scope.where("business_unit IS NOT NULL")
-        if self.only_monday:
-            totals = trailing.one_monday(weekly, self.only_monday)
-            return totals if self.only_monday <= self.panel_end else totals.limit(0)
-        return trailing.every_monday(weekly, self.panel_end, self.first_monday)
+        if self.first_monday and self.first_monday == self.last_monday:
+            return trailing.one_monday(weekly, self.first_monday)
+        return trailing.every_monday(weekly, self.last_monday or self.panel_end, self.first_monday)
 
     @cached_property
     def _in_scope(self) -> DataFrame:

@@ -46,9 +46,9 @@ def exact_quantiles(
     With `decimals`, the values are rounded before interpolating and the quantiles after it. The rows
     are read several times, so they should be stored ones.
     """
-    values = _stacked(rows, columns).where("abs(value) < double('inf')").selectExpr("*", f"{_CELL} AS cell")
     histogram = (
-        values.groupBy("column_no", "cell")
+        _in_cells(rows, dict(enumerate(columns)))
+        .groupBy("column_no", "cell")
         .agg(F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
         .toArrow()
         .to_pandas()
@@ -65,7 +65,7 @@ def exact_quantiles(
     found = {}
     while searches:
         found |= {(s.column_no, s.rank): s.found for s in searches if s.found is not None}
-        searches = _narrowed(values, [s for s in searches if s.found is None])
+        searches = _narrowed(rows, columns, [s for s in searches if s.found is None])
 
     def tidy(number: float) -> float:
         return number if decimals is None else round(number, decimals) + 0.0
@@ -82,7 +82,7 @@ def estimated_deciles(rows: DataFrame, columns: Sequence[str], rank_error: float
     """Deciles 1 to 9 of each column, from mergeable sketches in one pass, with exact counts."""
     deciles = ", ".join(f"{decile / 10}D" for decile in range(1, 10))
     sketches = (
-        _stacked(rows, columns)
+        _stacked(rows, dict(enumerate(columns)))
         .groupBy("column_no")
         .agg(
             F.expr("count(value) AS value_count"),
@@ -104,9 +104,14 @@ def estimated_deciles(rows: DataFrame, columns: Sequence[str], rank_error: float
     )
 
 
-def _stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    numbers = ", ".join(f"CAST({name} AS DOUBLE)" for name in columns)
-    return rows.selectExpr(f"posexplode(array({numbers})) AS (column_no, value)")
+def _stacked(rows: DataFrame, columns: dict[int, str]) -> DataFrame:
+    """The values of the numbered columns, one per row."""
+    values = rows.selectExpr(f"posexplode(array({', '.join(f'double({name})' for name in columns.values())}))")
+    return values.selectExpr(f"array({', '.join(map(str, columns))})[pos] AS column_no", "col AS value")
+
+
+def _in_cells(rows: DataFrame, columns: dict[int, str]) -> DataFrame:
+    return _stacked(rows, columns).where("abs(value) < double('inf')").selectExpr("*", f"{_CELL} AS cell")
 
 
 def _positions(size: int, parts: int) -> list[tuple[int, int, float]]:
@@ -115,23 +120,32 @@ def _positions(size: int, parts: int) -> list[tuple[int, int, float]]:
     return [(below, below + (rest > 0), rest / parts) for below, rest in places]
 
 
-def _narrowed(values: DataFrame, searches: list[_Search]) -> list[_Search]:
+def _narrowed(rows: DataFrame, columns: Sequence[str], searches: list[_Search]) -> list[_Search]:
     """One pass that replaces each search's interval by the part of it that holds the wanted value."""
     if not searches:
         return []
+    numbers: dict[tuple, int] = {}
+    wanted = [
+        (numbers.setdefault((s.column_no, s.cell, s.low, s.high), len(numbers)), search_no, s.offset)
+        for search_no, s in enumerate(searches)
+    ]
+    spark = rows.sparkSession
     intervals = literal_frame(
-        values.sparkSession,
-        [(no, s.column_no, s.cell, s.low, s.high, s.offset) for no, s in enumerate(searches)],
-        "search_no int, column_no int, cell int, low double, high double, wanted bigint",
+        spark, [(*key, no) for key, no in numbers.items()], "column_no int, cell int, low double, high double, span int"
     )
     # At most two intervals per quantile are broadcast, and as many rows come back.
     hits = (
-        values.join(F.broadcast(intervals), ["column_no", "cell"])
+        _in_cells(rows, {s.column_no: columns[s.column_no] for s in searches})
+        .join(F.broadcast(intervals), ["column_no", "cell"])
         .where("value BETWEEN low AND high")
-        .groupBy("search_no", "wanted", F.expr(f"floor((value - low) / (high - low) * {_SPLITS}) AS part"))
+        .groupBy("span", F.expr(f"floor((value - low) / (high - low) * {_SPLITS}) AS part"))
         .agg(F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
-        .selectExpr("*", "wanted - sum(size) OVER (PARTITION BY search_no ORDER BY part) + size AS inside")
-        .where("inside >= 0 AND inside < size")
+        .selectExpr("*", "sum(size) OVER (PARTITION BY span ORDER BY part) - size AS start")
+        .join(F.broadcast(literal_frame(spark, wanted, "span int, search_no int, wanted bigint")), "span")
+        .where("wanted >= start AND wanted < start + size")
         .collect()
     )
-    return [replace(searches[h.search_no], low=h.low, high=h.high, size=h.size, offset=h.inside) for h in hits]
+    return [
+        replace(searches[hit.search_no], low=hit.low, high=hit.high, size=hit.size, offset=hit.wanted - hit.start)
+        for hit in hits
+    ]

@@ -59,12 +59,11 @@ _VOLATILITY_WEEKS = 26
 def every_monday(weekly: DataFrame, panel_end: date, since: date | None = None) -> DataFrame:
     """One row per Monday, from the one on or before the first purchase through `panel_end`.
 
-    Rows also show what became visible on that very Monday. With `since`, earlier Mondays are left
+    Rows also show what became visible on that very Monday. Those before the Monday `since` are left
     out, and laid out only as far back as the longest period reaches.
     """
     start = "if(first_purchase_dt > week - 7, trunc(first_purchase_dt, 'week'), week)"
     if since:
-        since += timedelta(days=-since.weekday() % 7)
         start = f"greatest({start}, DATE'{since - timedelta(days=YEAR_DAYS)}')"
     mondays = (
         purchase_ledger(weekly)

@@ -46,23 +46,24 @@ def monitor(
     """Add the scores, and any log of earlier ones, to the history, and monitor `mondays` or all of it.
 
     The baseline is built by the first run and then frozen. Every other table is upserted by Monday, so
-    a rerun replaces only its own rows. Returns the stored drift summary.
+    a rerun replaces only its own rows. `labelled` should be stored. Returns the stored drift summary.
     """
     store, settings = run.store, run.settings
     incoming = as_history(scores)
     if score_log is not None:
         incoming = incoming.union(score_log.select(*HISTORY_COLUMNS))
     history = upsert_scores(store, incoming)
-    observed = materialize(drift.observations(labelled, history))
+    scored_days = store.table("scoring_history").days()
+    observed = materialize(drift.observations(labelled, history, scored_days))
 
     def grade(monday: date) -> DataFrame:
-        matured = observed.where(F.col("snapshot_dt") == monday).dropna(subset=["label", "p_14"])
+        matured = observed.where(F.col("snapshot_dt") == monday).where("label IS NOT NULL")
         return classification_metrics(matured, "snapshot_dt", settings=settings)
 
     stored, evaluation = concurrently(
         run.spark,
-        lambda: _measure_drift(run, observed, mondays),
-        lambda: evaluate_matured(run, store.table("scoring_history").days(), grade),
+        lambda: _measure_drift(run, labelled, observed, mondays),
+        lambda: evaluate_matured(run, scored_days, grade),
     )
     summary = stored["drift_summary"]
     counts, drift_status, _ = concurrently(
@@ -111,11 +112,13 @@ def evaluate_matured(run: Run, mondays: Iterable[date], grade: Callable[[date],
     return Evaluation("EVALUATED", monday, result.row_count, {name: result[name] for name in METRICS})
 
 
-def _measure_drift(run: Run, observed: DataFrame, mondays: Sequence[date] | None) -> dict[str, DataFrame]:
+def _measure_drift(
+    run: Run, labelled: DataFrame, observed: DataFrame, mondays: Sequence[date] | None
+) -> dict[str, DataFrame]:
     store, settings = run.store, run.settings
     baseline = store.read_optional("drift_baseline")
     if baseline is None:
-        baseline = store.table("drift_baseline").replace(drift.build_baseline(observed, settings))
+        baseline = store.table("drift_baseline").replace(drift.build_baseline(labelled, observed, settings))
     if mondays is not None:
         observed = observed.where(F.col("snapshot_dt").isin(list(mondays)))
 

@@ -23,6 +23,8 @@ class Boosting:
     def __post_init__(self) -> None:
         if not 1 <= self.max_rounds <= MAX_TREES:
             raise ValueError(f"max_rounds must lie between 1 and {MAX_TREES}")
+        if self.patience < 1:
+            raise ValueError("patience must be at least 1")
 
 
 @dataclass(frozen=True)

@@ -39,7 +39,7 @@ def observed(spark):
 
 @pytest.fixture(scope="module")
 def baseline(observed):
-    return materialize(drift.build_baseline(observed))
+    return materialize(drift.build_baseline(observed.drop("p_14"), observed.where("p_14 IS NOT NULL")))
 
 
 def bins_of(rows, feature, *columns):
