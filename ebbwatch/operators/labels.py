@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.grains import ACCOUNT, LOCATION, SERIES, SERIES_WEEK
+from ebbwatch.grains import LOCATION, SERIES, SERIES_WEEK
 from ebbwatch.operators.purchases import by_location
 from ebbwatch.settings import DEFAULTS, Settings
 
@@ -52,17 +52,18 @@ def with_gates(
     return panel.selectExpr("*", *columns)
 
 
-def purchase_calendars(days: DataFrame) -> DataFrame:
+def purchase_calendars(days: DataFrame, panel_end: date, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per location, with the purchase days of its series and accounts; from any rows with `purchase_dt`.
 
     A calendar has one byte per day from its `start`: an x for a purchase, else a space. Joined to a
     panel, it answers each row's forward-looking count on the spot, with no range join. A panel that is
     still partitioned by location is not even shuffled.
     """
-    distinct_days = days.where("business_unit IS NOT NULL AND category IS NOT NULL").select(*SERIES, "purchase_dt")
+    last_day = panel_end + timedelta(days=settings.maturity_days)
+    days = days.where(f"business_unit IS NOT NULL AND category IS NOT NULL AND purchase_dt <= DATE'{last_day}'")
     marks = "array_join(transform(days, (day, i) -> lpad('x', coalesce(datediff(day, get(days, i - 1)), 1))), '')"
     return (
-        by_location(distinct_days.distinct())
+        by_location(days.select(*SERIES, "purchase_dt").distinct())
         .selectExpr("* EXCEPT (category)", "explode(array(category, NULL)) AS category")
         .groupBy(*SERIES)
         .agg(F.expr("sort_array(collect_set(purchase_dt)) AS days"))

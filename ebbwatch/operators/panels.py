@@ -89,4 +89,4 @@ class Panels:
 
     @cached_property
     def _calendars(self) -> DataFrame:
-        return labels.purchase_calendars(purchases.purchase_days(self.weekly))
+        return labels.purchase_calendars(purchases.purchase_days(self.weekly), self.panel_end, self.settings)

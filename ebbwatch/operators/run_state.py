@@ -41,12 +41,15 @@ def stage_status(run_log: DataFrame) -> DataFrame:
         .agg(F.max("entry_id").alias("entry_id"), F.max_by("payload", "entry_id").alias("payload"))
     )
     dates = (f"nullif(fields['{name}'], '')" for name in ("snapshot_dt", "panel_end_dt", "snapshot_week"))
+    # `fields` holds a string without its quotes, so a variant is asked whether `rows` was one.
+    exact_rows = "to_json(from_json(payload, 'map<string, variant>')['rows'])"
+    rows_json = f"""CASE WHEN NOT map_contains_key(fields, 'rows') THEN '{{}}'
+        WHEN startswith({exact_rows}, '"') THEN {exact_rows} ELSE coalesce(fields['rows'], 'null') END"""
     return newest.selectExpr("*", "from_json(payload, 'map<string, string>') AS fields").selectExpr(
         "stage",
         "entry_id",
         "coalesce(fields['status'], 'COMPLETE') AS status",
         f"coalesce({', '.join(dates)}) AS snapshot",
-        """if(map_contains_key(fields, 'rows'),
-            coalesce(to_json(from_json(payload, 'map<string, variant>')['rows']), 'null'), '{}') AS rows_json""",
+        f"{rows_json} AS rows_json",
         "payload AS details_json",
     )

@@ -24,7 +24,7 @@ def label_panels(run: Run, categories: DataFrame, accounts: DataFrame, purchases
     The panels keep all their columns. `purchases` is any table of series and `purchase_dt`.
     """
     monday, settings = run.monday, run.settings
-    calendars = materialize(labels.purchase_calendars(purchases))
+    calendars = materialize(labels.purchase_calendars(purchases, monday, settings))
     categories = labels.with_gates(categories, monday, labels.SERIES_INPUTS, settings)
     accounts = labels.with_gates(accounts, monday, labels.ACCOUNT_INPUTS, settings)
     stored = run.store.replace_all(

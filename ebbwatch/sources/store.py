@@ -176,9 +176,9 @@ class Store:
     path: str
     file_format: str = "parquet"
 
-    def table(self, name: str) -> Table:
-        """The table of that name, whether or not it has been written."""
-        return Table(self.spark, f"{self.path}/{name}", self.file_format)
+    def table(self, name: str, file_format: str | None = None) -> Table:
+        """The table of that name, written or not. One with nested columns has to ask for Parquet."""
+        return Table(self.spark, f"{self.path}/{name}", file_format or self.file_format)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table that must exist."""

@@ -8,10 +8,13 @@ from ebbwatch.sources.readers import conform_schema, read_source
 from ebbwatch.sources.schemas import SCHEMAS
 from ebbwatch.sources.scratch import scratch_folder
 
+# However large the backlog, a batch stays small enough to be redone after a stop.
+MAX_FILES_PER_BATCH = 1000
 
-def arriving(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
+
+def arriving(spark: SparkSession, path: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of table `name`."""
-    files = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    files = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
     return conform_schema(files.parquet(path), SCHEMAS[name])
 
 

@@ -1,10 +1,8 @@
 """Every query that SQL can state must return what its statement returns, on damaged tables."""
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from ebbwatch.model.bundle import Model
@@ -31,19 +29,11 @@ def answers(request, spark, rough_folder):
     pool.shutdown(cancel_futures=True)
 
 
-def with_sorted_json(table):
-    """The order of keys in JSON text carries no meaning."""
-    if "rows_json" not in table.column_names:
-        return table
-    texts = [json.dumps(json.loads(text), sort_keys=True) for text in table["rows_json"].to_pylist()]
-    return table.set_column(table.column_names.index("rows_json"), "rows_json", pa.array(texts))
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_the_query_returns_what_its_statement_does(answers, statements, name):
     expected = statements.result(name)
     assert expected.num_rows > 0
-    assert_same_rows(with_sorted_json(answers[name].result()), with_sorted_json(expected))
+    assert_same_rows(answers[name].result(), expected)
 
 
 def test_the_estimated_funnel_is_within_five_percent(spark, rough_folder, statements):
