@@ -134,11 +134,13 @@ def category_features(
         cycle = f"coalesce({cycle}, if(category IS NULL, NULL, {fallback}))"
     rows = _derived(totals.selectExpr("*", f"{cycle} AS median_cycle_days").drop("category_cycle_days"))
 
-    same_monday = f"OVER ({BY_ACCOUNT}, snapshot_dt)"
+    # The account's own row comes first among those of its Monday.
+    same_monday = f"""OVER ({BY_ACCOUNT}, snapshot_dt ORDER BY category NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
     of_account = {name: f"{name}_all" for name in _ACCOUNT_CONTEXT} | {"creditmax_current": "creditmax_current"}
     in_context = rows.selectExpr(
         *_suffixed(rows.drop("creditmax_current", "salesrep_current"), "_g", _PLAIN_FOR_SERIES),
-        *(f"max(if(category IS NULL, {name}, NULL)) {same_monday} AS {alias}" for name, alias in of_account.items()),
+        *(f"first({name}) {same_monday} AS {alias}" for name, alias in of_account.items()),
         f"max(if(category IS NULL, NULL, spend_365)) {same_monday} AS top_category_spend",
         f"int(count(if(spend_365 > 0, category, NULL)) {same_monday}) AS distinct_mgrl1_365_all",
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ebbwatch.session import concurrently
 from ebbwatch.sources.folders import Folder
+from ebbwatch.sources.formats import reader, writer
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,8 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    writer(rows, "parquet").save(path)
+    return reader(spark, "parquet", rows.schema).load(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -15,30 +15,16 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.errors import MissingInputError
 from ebbwatch.session import concurrently
 from ebbwatch.sources.folders import Folder
+from ebbwatch.sources.formats import FORMATS, reader, writer
 from ebbwatch.sources.scratch import literal_frame
 
-FORMATS = ("parquet", "csv")
-
-# Standard CSV that reads back unchanged: null is an empty field and empty text is "". Spark would
-# read both as null unless it is given a null marker that does not occur.
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
-_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": True, "nullValue": "\uffff"}}
-
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -74,19 +60,14 @@ class Table:
         schema = StructType.fromJson(manifest.schema)
         if not manifest.folders:
             return literal_frame(self.spark, [], schema)
-        rows = self.spark.read.load(
-            [f"{self.path}/{folder}" for folder in manifest.folders],
-            format=manifest.file_format,
-            schema=schema,
-            basePath=self.path,
-            **_READ_OPTIONS[manifest.file_format],
-        )
+        paths = [f"{self.path}/{folder}" for folder in manifest.folders]
+        rows = reader(self.spark, manifest.file_format, schema).load(paths, basePath=self.path)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
         version = self._next_version()
-        self._writer(rows, self.file_format).save(f"{self.path}/version={version}")
+        writer(rows, self.file_format).save(f"{self.path}/version={version}")
         return self._commit(version, rows, self.file_format, [f"version={version}"])
 
     def create(self, rows: DataFrame) -> DataFrame:
@@ -96,7 +77,7 @@ class Table:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return the whole table."""
         version, (file_format, folders) = self._next_version(), self._layout()
-        self._writer(rows, file_format).save(f"{self.path}/version={version}")
+        writer(rows, file_format).save(f"{self.path}/version={version}")
         return self._commit(version, rows, file_format, [*folders, f"version={version}"])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,7 +91,7 @@ class Table:
         """Store the rows, even none, as the partition `column=day`, and return that partition."""
         version, (file_format, folders) = self._next_version(), self._layout()
         partition = f"{column}={day}"
-        self._writer(rows.drop(column), file_format).save(f"{self.path}/version={version}/{partition}")
+        writer(rows.drop(column), file_format).save(f"{self.path}/version={version}/{partition}")
         if column not in rows.columns:
             rows = rows.select(F.lit(day).alias(column), "*")
         folders = [*_without(folders, [partition]), f"version={version}/{partition}"]
@@ -123,8 +104,7 @@ class Table:
         """
         version, (file_format, folders) = self._next_version(), self._layout()
         # Rebalancing gathers each day in few files, but splits a day that is too large for one task.
-        writer = self._writer(rows.hint("rebalance", column), file_format)
-        writer.partitionBy(column).save(f"{self.path}/version={version}")
+        writer(rows.hint("rebalance", column), file_format).partitionBy(column).save(f"{self.path}/version={version}")
         written = [name for name in self._folder.names(f"version={version}") if name.startswith(column)]
         kept = _without(folders, [*written, *(f"{column}={day}" for day in days)])
         return self._commit(version, rows, file_format, kept + [f"version={version}/{p}" for p in written])
@@ -163,10 +143,6 @@ class Table:
         self._folder.create_text(f"_manifest-{version}.json", json.dumps(asdict(manifest)))
         return self.read(version)
 
-    @staticmethod
-    def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-        return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-
 
 @dataclass(frozen=True)
 class Store:

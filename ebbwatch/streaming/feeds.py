@@ -14,8 +14,8 @@ MAX_FILES_PER_BATCH = 1000
 
 def arriving(spark: SparkSession, path: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of table `name`."""
-    files = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
-    return conform_schema(files.parquet(path), SCHEMAS[name])
+    files = spark.readStream.option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
+    return conform_schema(files.schema(SCHEMAS[name]).parquet(path), SCHEMAS[name])
 
 
 def replayed(spark: SparkSession, folder: str, name: str, batches: int) -> DataFrame:

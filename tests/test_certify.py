@@ -75,7 +75,8 @@ def test_only_sound_lines_are_certified(one_fault_each):
 @pytest.mark.parametrize("approximate", [False, True])
 def test_each_funnel_stage_drops_its_own_line(one_fault_each, approximate):
     funnel = load_funnel(matched_of(one_fault_each), attrs_of(one_fault_each), approximate=approximate)
-    stage_no, rows, customers, codes = zip(*values(funnel, "stage_no", "row_count", "customers", "zipcodes"), strict=True)
+    stages = values(funnel, "stage_no", "row_count", "customers", "zipcodes")
+    stage_no, rows, customers, codes = zip(*stages, strict=True)
     assert (stage_no, rows) == (tuple(range(13)), tuple(range(14, 1, -1)))
     assert customers == (None, 3, 3, 3, 2, 2, 1, 1, 1, 1, 1, 1, 1)
     assert codes == (3, 3, 3, 3, 3, 1, 1, 1, 1, 1, 1, 1, 1)

@@ -129,8 +129,8 @@ def test_retraining_needs_the_same_critical_feature_twice_in_a_row(spark):
         for week, names in acting.items()
         for name in ("spend_0_30_g", "recency_days", "mgrl1")
     ]
-    summary = drift.summarize(literal_frame(spark, rows, "snapshot_dt date, feature_name string, psi double, status string"))
-    assert [row[1:] for row in values(drift.decisions(summary))] == [
+    psi = literal_frame(spark, rows, "snapshot_dt date, feature_name string, psi double, status string")
+    assert [row[1:] for row in values(drift.decisions(drift.summarize(psi)))] == [
         ("NO_RETRAIN", "recency_days", ""),
         ("NO_RETRAIN", "spend_0_30_g", ""),
         ("NO_RETRAIN", "recency_days", ""),

@@ -17,6 +17,7 @@ from ebbwatch.operators.features import (
     CATEGORY_FEATURES,
     CATEGORY_PANEL_COLUMNS,
 )
+from ebbwatch.operators.panels import Panels
 from ebbwatch.operators.reports import dormant
 from ebbwatch.settings import DEFAULTS
 from tests.builders import SALES_SCHEMA, days_after, frame, panels_of, sale, values
@@ -127,10 +128,11 @@ def test_shortcuts_give_the_rows_of_the_full_panel(spark, random_sales):
     monday = date(2024, 9, 30)
     newcomers = [sale(days_after(monday, days), zipcode=f"new {days}") for days in (-8, 0, 3, 7)]
     panels = panels_of(spark, random_sales + newcomers, END).materialized()
-    for build, columns in ((type(panels).categories, CATEGORY_PANEL_COLUMNS), (type(panels).accounts, ACCOUNT_PANEL_COLUMNS)):
+    for build, columns in ((Panels.categories, CATEGORY_PANEL_COLUMNS), (Panels.accounts, ACCOUNT_PANEL_COLUMNS)):
         full = build(panels).select(*columns).toArrow()
         days = full["snapshot_dt"].to_pylist()
-        one, recent = (build(part).select(*columns).toArrow() for part in (panels.on(monday), panels.since(date(2024, 9, 25))))
+        one = build(panels.on(monday)).select(*columns).toArrow()
+        recent = build(panels.since(days_after(monday, -5))).select(*columns).toArrow()
         assert_same_rows(one, full.filter([day == monday for day in days]))
         assert_same_rows(recent, full.filter([day >= monday for day in days]))
 
@@ -196,4 +198,5 @@ def test_equal_months_go_to_the_alphabetically_first_label(spark):
 def test_the_core_categories_end_once_80_percent_is_reached(spark):
     sales = [sale(MONDAY, amount, category=name) for name, amount in zip("DCBA", (50, 30, 10, 10), strict=True)]
     sales.append(sale(days_after(MONDAY, -366), 1000, category="too old"))
-    assert values(profiles.top_categories(frame(spark, SALES_SCHEMA, sales))) == [("ACME", "01234", "D, C, A", "D, C", 2)]
+    top = profiles.top_categories(frame(spark, SALES_SCHEMA, sales))
+    assert values(top) == [("ACME", "01234", "D, C, A", "D, C", 2)]

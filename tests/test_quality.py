@@ -26,9 +26,8 @@ def test_a_damaged_load_fails_each_of_its_checks(spark):
     attrs = frame(spark, "customer string, zipcode string, customer_group string", [{}, {"customer_group": " oem"}])
     funnel = literal_frame(spark, [(0, 5), (1, 5), (2, 6)], "stage_no int, row_count bigint")
     found = checks.load_checks(lines, attrs, funnel)
-    assert {name: count for (_, name), count in failures(found).items()} == dict.fromkeys(
-        "entity positive_amount positive_quantity date_valid name_valid unique_location group_in_scope never_grows".split(), 1
-    )
+    broken = "entity positive_amount positive_quantity date_valid name_valid unique_location group_in_scope never_grows"
+    assert {name: count for (_, name), count in failures(found).items()} == dict.fromkeys(broken.split(), 1)
     with pytest.raises(DataQualityError, match=r"load_funnel.never_grows \(1\)"):
         report.require(found)
     assert failures(checks.line_checks("lines", lines.limit(0))) == {("lines", "nonempty"): 1}
@@ -56,7 +55,8 @@ def test_damaged_labels_fail_their_checks(spark):
 
 def test_feature_panels_need_all_features_and_no_labels(spark):
     categories, accounts = (
-        spark.range(0).selectExpr(*(f"0 AS {name}" for name in names)) for names in (CATEGORY_FEATURES, ACCOUNT_FEATURES)
+        spark.range(0).selectExpr(*(f"0 AS {name}" for name in names))
+        for names in (CATEGORY_FEATURES, ACCOUNT_FEATURES)
     )
     checks.require_feature_panels(categories, accounts)
     with pytest.raises(MissingInputError, match="log_ratio"):
@@ -95,7 +95,7 @@ def test_null_keys_equal_each_other_but_not_empty_text(spark):
 
 
 def test_only_a_successful_master_snapshot_is_good(spark):
-    weeks = [("master_weekly", "SUCCESS"), ("master_weekly", "success"), ("master_weekly", "RUNNING"), ("returns", "SUCCESS")]
+    weeks = [("master_weekly", status) for status in ("SUCCESS", "success", "RUNNING")] + [("returns", "SUCCESS")]
     rows = [
         {"dataset_name": dataset, "snapshot_week": days_after(MONDAY, 7 * no), "status": status}
         for no, (dataset, status) in enumerate(weeks)
@@ -113,13 +113,14 @@ def test_stage_status_reads_only_whole_json_objects(spark):
     broken += ['{"a": NaN}', '{"a": "x\ny"}', '{"a": 1,}', '{"a": 01}']
     reports = {
         "bare": " {} ",
-        "nested": '{"inner": {"status": "FAIL"}, "Status": "x", "status": null, "snapshot_dt": "", "snapshot_week": "w"}',
+        "nested": '{"a": {"status": "FAIL"}, "Status": "x", "status": null, "snapshot_dt": "", "snapshot_week": "w"}',
         "odd types": '{"status": 7, "snapshot_dt": null, "panel_end_dt": 20240101, "rows": "few"}',
         "null rows": '{"status": false, "rows": null}',
         "usual": '{"status": "PASS", "snapshot_dt": "d", "rows": {"b": 1.5, "a": [null, "\\u00e9"]}}',
     }
     entries = [*reports.items(), *((f"broken {no}", text) for no, text in enumerate(broken)), ("usual", "[]")]
-    log = literal_frame(spark, [(no, *entry) for no, entry in enumerate(entries)], "entry_id bigint, stage string, payload string")
+    numbered = [(no, *entry) for no, entry in enumerate(entries)]
+    log = literal_frame(spark, numbered, "entry_id bigint, stage string, payload string")
     found = values(run_state.stage_status(log), "stage", "status", "snapshot", "rows_json", "details_json")
     assert [(*row[:3], json.loads(row[3])) for row in found] == [
         ("bare", "COMPLETE", None, {}),

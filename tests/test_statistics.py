@@ -95,7 +95,8 @@ def test_metrics_equal_plain_counting_when_ties_straddle_ranges(spark, many_rang
         "no positives": [(0, 0.1)] * 5,
         "no negatives": [(1, 0.5)] * 3,
     }
-    rows = literal_frame(spark, [(name, i, *row) for name, g in groups.items() for i, row in enumerate(g)], SCORED_SCHEMA)
+    numbered = [(name, i, *row) for name, members in groups.items() for i, row in enumerate(members)]
+    rows = literal_frame(spark, numbered, SCORED_SCHEMA)
     found = {row.split: row.asDict() for row in metrics.classification_metrics(rows, "split", ["id"]).collect()}
     precisions = dict(metrics.average_precision(rows, "split", ["id"]).collect())
     for name, members in groups.items():

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from ebbwatch.errors import MissingInputError
 from ebbwatch.session import concurrently
+from ebbwatch.sources.formats import FORMATS
 from ebbwatch.sources.scratch import checkpoint_root, literal_frame, materialize
-from ebbwatch.sources.store import FORMATS, Table
+from ebbwatch.sources.store import Table
 from tests.builders import values
 
 MONDAYS = [date(2024, 1, 1), date(2024, 1, 8), date(2024, 1, 15)]

@@ -77,7 +77,8 @@ def test_a_late_rerun_changes_the_previous_score_but_not_the_latest(spark, tmp_p
         return {"rowseq": rowseq, "snapshot_dt": date(2024, 1, day), "p_14": probability}
 
     sink, found = KeyedSink(Table(spark, str(tmp_path / "latest")), SERIES), []
-    for rows in ([logged(5, 22, 0.5)], [logged(1, 8, 0.1), logged(4, 22, 0.9)], [logged(7, 8, 0.25), logged(8, 1, 0.7)]):
+    files = [logged(5, 22, 0.5)], [logged(1, 8, 0.1), logged(4, 22, 0.9)], [logged(7, 8, 0.25), logged(8, 1, 0.7)]
+    for rows in files:
         catch_up(scores.track_latest(deliver(spark, tmp_path, "score_log", [*rows, logged(9, 29, None)]), sink))
         found += values(scores.latest_scores(sink.read()), "p_14", "risk_tier", "previous_p_14", "risk_change")
     assert found == [(0.5, "High", None, None), (0.5, "High", 0.1, 40.0), (0.5, "High", 0.25, 25.0)]
