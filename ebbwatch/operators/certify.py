@@ -33,9 +33,9 @@ CONFORMED_COLUMNS = """invoiceid customerkey customer intercompanyflag productke
     dataareaid zipcode country city state""".split()
 
 CERTIFIED_COLUMNS = [
-    *("invoiceid", "customerkey", "productkey"),
+    "invoiceid", "customerkey", "productkey",
     *SERIES,
-    *("purchase_dt", "salesorder_dt", "amount", "quantity", "customer_group", "creditmax", "salesrep"),
+    "purchase_dt", "salesorder_dt", "amount", "quantity", "customer_group", "creditmax", "salesrep",
 ]
 
 
@@ -136,9 +136,9 @@ def postal_anomalies(lines: DataFrame, processing_date: date) -> DataFrame:
     """The audit rows of conformed lines, with verdicts, whose postal code cannot be used."""
     return lines.where(F.col("rule") != PASS).select(
         F.lit(processing_date).alias("processing_date"),
-        *("invoiceid", "purchase_dt", "customerkey", "customer"),
+        "invoiceid", "purchase_dt", "customerkey", "customer",
         F.col("zipcode").alias("zipcode_raw"),
-        *("postal_code", "city", "state", "country", "dataareaid", "rule"),
+        "postal_code", "city", "state", "country", "dataareaid", "rule",
         postal_reason(F.col("postal_code"), F.col("rule")).alias("reason"),
     )
 

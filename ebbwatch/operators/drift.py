@@ -104,7 +104,7 @@ def distributions(observed: DataFrame, baseline: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(bin_no, size))) AS sizes"), F.sum("size").alias("total"))
     )
     return histograms.join(baseline, "feature_name").selectExpr(
-        *("snapshot_dt", "feature_name", "bin_index", "category_value"),
+        "snapshot_dt", "feature_name", "bin_index", "category_value",
         "coalesce(sizes[bin_index], 0) AS row_count",
         "coalesce(sizes[bin_index], 0) / total AS proportion",
     )
@@ -154,7 +154,7 @@ def summarize(psi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return mondays.withColumn("trigger_features", F.concat_ws("|", confirmed)).selectExpr(
         "snapshot_dt",
         "CASE WHEN act_count > 0 THEN 'ACT' WHEN watch_count > 0 THEN 'WATCH' ELSE 'STABLE' END AS overall_status",
-        *("max_psi", "act_count", "watch_count", "stable_count"),
+        "max_psi", "act_count", "watch_count", "stable_count",
         "concat_ws('|', acting) AS critical_act_features",
         "trigger_features",
         "trigger_features != '' AS retrain_recommended",
@@ -181,8 +181,8 @@ def model_health(psi: DataFrame, summary: DataFrame, performance: DataFrame | No
         quality = performance.selectExpr("max(struct(snapshot_dt, auc, average_precision))").scalar()
     ranked = with_small_rank(latest, [denoised("psi").desc(), "feature_name"], "psi_rank")
     return ranked.withColumn("quality", quality).selectExpr(
-        *("snapshot_dt", "psi_rank", "feature_name", "psi", "status", "is_critical"),
-        *("overall_status", "decision", "trigger_features"),
+        "snapshot_dt", "psi_rank", "feature_name", "psi", "status", "is_critical",
+        "overall_status", "decision", "trigger_features",
         "quality.snapshot_dt AS matured_dt",
         "quality.auc AS matured_auc",
         "quality.average_precision AS matured_average_precision",

@@ -45,7 +45,7 @@ CATEGORY_PANEL_COLUMNS = [*SERIES_WEEK, *CATEGORY_FEATURES, "spend_365", "spend_
 ACCOUNT_PANEL_COLUMNS = [
     *ACCOUNT_WEEK,
     *(name for name in ACCOUNT_FEATURES if name not in ACCOUNT_WEEK),
-    *("spend_365_all", "spend_3m_all", "spend_prev3m_all", "freq_365_all"),
+    "spend_365_all", "spend_3m_all", "spend_prev3m_all", "freq_365_all",
 ]
 
 OVERDUE_CAP = 3.0

@@ -1,7 +1,9 @@
 """The scoring history: one score per series and Monday, merged from runs and their reruns."""
 
+from collections.abc import Iterator
 from datetime import date
 from functools import reduce
+from itertools import islice
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -52,10 +54,24 @@ def scored_mondays(scores: DataFrame) -> list[date]:
     return sorted(row[0] for row in scores.where(is_valid_score()).select("snapshot_dt").distinct().collect())
 
 
+def newest_mondays(scores: DataFrame) -> Iterator[date]:
+    """The Mondays that have a valid score, newest first. Only the rows of those taken are examined."""
+    days = scores.select("snapshot_dt").distinct().where(is_monday("snapshot_dt")).collect()
+    for (day,) in sorted(days, reverse=True):
+        if not scores.where((F.col("snapshot_dt") == day) & is_valid_score()).isEmpty():
+            yield day
+
+
+def latest_scores(scores: DataFrame) -> tuple[date | None, DataFrame]:
+    """The newest scored Monday, if there is one, and its rows of the history."""
+    monday = next(newest_mondays(scores), None)
+    return monday, merge_scores(scores.where(F.col("snapshot_dt") == F.lit(monday)))
+
+
 def risk_movement(scores: DataFrame) -> DataFrame:
     """Each series' risk on the two latest scored Mondays, and how it moved; from a history or a raw log."""
-    mondays = scored_mondays(scores)
-    previous, current = (F.lit(day).cast("date") for day in (mondays[-2:] if len(mondays) > 1 else (None, None)))
+    mondays = list(islice(newest_mondays(scores), 2))
+    current, previous = (F.lit(day).cast("date") for day in (mondays if len(mondays) == 2 else (None, None)))
     monday = F.col("snapshot_dt")
     pairs = (
         merge_scores(scores.where(monday.isin(previous, current)))

@@ -88,9 +88,9 @@ def account_profiles(accounts: DataFrame, attrs: DataFrame, peaks: DataFrame, to
         .join(top, LOCATION, "left")
         .selectExpr(
             *ACCOUNT,
-            *("risk_score", "risk_tier", "value_band", "action"),
-            *("spend_365_all", "revenue_at_risk", "category_count"),
-            *("customer_ids", "customer_group", "creditmax", "salesrep", "servicingbranch"),
-            *(*RECENT_PEAKS, "top_3_categories", "top_80pct_categories"),
+            "risk_score", "risk_tier", "value_band", "action",
+            "spend_365_all", "revenue_at_risk", "category_count",
+            "customer_ids", "customer_group", "creditmax", "salesrep", "servicingbranch",
+            *RECENT_PEAKS, "top_3_categories", "top_80pct_categories",
         )
     )

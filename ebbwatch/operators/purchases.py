@@ -146,7 +146,7 @@ def purchase_ledger(weekly: DataFrame) -> DataFrame:
         purchase_days(weekly)
         .selectExpr("*", "if(ends_week AND invoice_count > 0, trunc(week, 'month'), NULL) AS month")
         .selectExpr(
-            *("*", *_NEIGHBOURS),
+            "*", *_NEIGHBOURS,
             "if(month IS NULL, 0, 1) AS active_weeks",
             f"if(month IS NULL OR month = lag(month) IGNORE NULLS {_BY_DAY}, 0, 1) AS months_opened",
             f"if(month IS NULL OR month = lead(month) IGNORE NULLS {_BY_DAY}, 0, 1) AS months_closed",

@@ -78,8 +78,8 @@ def priority_accounts(accounts: DataFrame, count: int = 25) -> DataFrame:
     """The accounts with the highest risk score, then the most revenue at risk."""
     order = [F.desc("risk_score"), F.desc("revenue_at_risk"), *ACCOUNT]
     return first_ranked(accounts, order, count, "priority_rank").selectExpr(
-        *("priority_rank", *ACCOUNT, "risk_score", "risk_tier", "value_band", "action"),
-        *("spend_365_all", "revenue_at_risk", "category_count"),
+        "priority_rank", *ACCOUNT, "risk_score", "risk_tier", "value_band", "action",
+        "spend_365_all", "revenue_at_risk", "category_count",
     )
 
 
@@ -87,8 +87,8 @@ def working_list(scores: DataFrame, selection: Selection) -> DataFrame:
     """All selected series, numbered by risk and then spend."""
     rows = _with_displayed_score(selection.apply(scores))
     return with_rank(rows, [F.desc("p_14"), F.desc("spend_365"), *SERIES], "list_rank").selectExpr(
-        *("list_rank", *SERIES, "customer_ids", "customer_group", "servicingbranch", "salesrep"),
-        *(*_OUTLOOK, "customer_risk_score", "customer_action"),
+        "list_rank", *SERIES, "customer_ids", "customer_group", "servicingbranch", "salesrep",
+        *_OUTLOOK, "customer_risk_score", "customer_action",
     )
 
 
@@ -111,8 +111,8 @@ def portfolios(scores: DataFrame, charted: int = 12) -> DataFrame:
         _with_displayed_score(scores)
         .withColumns({"risk_rank": F.row_number().over(by_risk), "place": F.row_number().over(by_exposure)})
         .selectExpr(
-            *(*SERIES, "risk_rank", f"if(place <= {charted}, place, NULL) AS exposure_rank"),
-            *(*_OUTLOOK, "recency_days", "median_cycle_days"),
+            *SERIES, "risk_rank", f"if(place <= {charted}, place, NULL) AS exposure_rank",
+            *_OUTLOOK, "recency_days", "median_cycle_days",
         )
     )
 
@@ -133,9 +133,9 @@ def category_exposure(scores: DataFrame) -> DataFrame:
     )
     ranked = with_small_rank(categories, [F.desc("revenue_at_risk"), "category"], "exposure_rank")
     return ranked.unionByName(total, allowMissingColumns=True).selectExpr(
-        *("exposure_rank IS NULL AS is_total", "category", "scored_rows", "high_risk"),
+        "exposure_rank IS NULL AS is_total", "category", "scored_rows", "high_risk",
         "100 * try_divide(risk_sum, scored_rows) AS average_risk_score",
-        *("annual_spend", "revenue_at_risk", "exposure_rank"),
+        "annual_spend", "revenue_at_risk", "exposure_rank",
         "(exposure_rank <= 15) IS TRUE AS in_top_15",
     )
 
@@ -168,8 +168,8 @@ def most_overdue(gated: DataFrame, count: int = 100) -> DataFrame:
     """The scorable series of one Monday that are furthest past their own buying cycle."""
     order = [F.desc("ratio_recency_to_cycle"), F.desc("spend_365"), *SERIES]
     return first_ranked(gated.where("score_eligible = 1"), order, count, "overdue_rank").selectExpr(
-        *("overdue_rank", *SERIES, "last_purchase_dt", "recency_days"),
-        *("median_cycle_days", "ratio_recency_to_cycle", "spend_365"),
+        "overdue_rank", *SERIES, "last_purchase_dt", "recency_days",
+        "median_cycle_days", "ratio_recency_to_cycle", "spend_365",
     )
 
 
@@ -204,7 +204,7 @@ def score_spread(scores: DataFrame, accounts: DataFrame) -> DataFrame:
             "max(snapshot_dt) AS snapshot_dt",
             "count(*) AS scored",
             *(f"count_if(risk_tier = '{tier}') AS tier_{tier.lower()}" for tier in RISK_TIERS),
-            *("min(p_14) AS p_min", "avg(p_14) AS p_mean", "max(p_14) AS p_max"),
+            "min(p_14) AS p_min", "avg(p_14) AS p_mean", "max(p_14) AS p_max",
         ),
         accounts.selectExpr(
             "count(*) AS accounts",

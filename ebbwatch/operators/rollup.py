@@ -89,8 +89,8 @@ def with_account_risk(scores: DataFrame, accounts: DataFrame, settings: Settings
     """
     context = accounts.selectExpr(
         *ACCOUNT,
-        *("value_band", "weighted_risk", "revenue_at_risk"),
-        *("risk_score AS customer_risk_score", "action AS customer_action"),
+        "value_band", "weighted_risk", "revenue_at_risk",
+        "risk_score AS customer_risk_score", "action AS customer_action",
     )
     tier = risk_tier(F.col("p_14"), settings)
     return scores.join(context, ACCOUNT, "left").withColumns(

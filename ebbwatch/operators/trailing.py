@@ -7,7 +7,6 @@ Both take weekly purchases with their location's attributes, and neither counts
 after its Monday.
 """
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -31,16 +30,35 @@ from ebbwatch.operators.purchases import (
 _QUARTERS = {"3m": (0, 90), "prev3m": (91, 181)}
 _PERIODS = {**_QUARTERS, "6m": (0, 181), "prev6m": (182, 363), "365": (0, YEAR_DAYS - 1)}
 
-# Trailing totals: the start of the column's name, the measure summed, and the periods.
-_TOTALS = (
-    ("spend", "amount", _PERIODS | AGE_BANDS),
-    ("freq", "invoice_count", _PERIODS),
-    ("freq", "orders", AGE_BANDS),
-    ("quantity", "quantity", _QUARTERS),
-    ("lead_days", "lead_days_sum", _QUARTERS),
-    ("timed_lines", "lead_days_count", _QUARTERS),
-    ("active_weeks", "active_weeks", {"365": _PERIODS["365"]}),
-)
+# Each trailing total: the measure that it sums, and the newest and oldest age that count.
+_TOTALS = {
+    f"{prefix}_{period}": (measure, newest, oldest)
+    for prefix, measure, periods in (
+        ("spend", "amount", _PERIODS | AGE_BANDS),
+        ("freq", "invoice_count", _PERIODS),
+        ("freq", "orders", AGE_BANDS),
+        ("quantity", "quantity", _QUARTERS),
+        ("lead_days", "lead_days_sum", _QUARTERS),
+        ("timed_lines", "lead_days_count", _QUARTERS),
+        ("active_weeks", "active_weeks", {"365": _PERIODS["365"]}),
+    )
+    for period, (newest, oldest) in periods.items()
+}
+
+# The totals to date that they need. `amount_until_91` is all spend until 91 days before the Monday.
+_TO_DATE = sorted({(measure, age) for measure, newest, oldest in _TOTALS.values() for age in (newest, oldest + 1)})
+_TOTAL_FORMULAS = [
+    f"({measure}_until_{newest} - {measure}_until_{oldest + 1})"
+    + (f" / {UNITS_PER_DOLLAR}" if measure == "amount" else "")
+    + f" AS {name}"
+    for name, (measure, newest, oldest) in _TOTALS.items()
+]
+_SPELLS = [
+    ("months_opened", 0),
+    ("months_closed", YEAR_DAYS),
+    ("categories_opened", 0),
+    ("categories_closed", YEAR_DAYS),
+]
 
 # Columns that hold from the latest visible purchase on, and their names in the ledger.
 _CARRIED = {
@@ -50,8 +68,8 @@ _CARRIED = {
     "creditmax_current": "creditmax",
     "salesrep_current": "salesrep",
 }
-_CONSTANT = ["customer_group", "first_purchase_dt"]
-_WEEKLY = ["quantity", "invoice_count", "lead_days_sum", "lead_days_count"]
+_CONSTANT = [*SERIES, "customer_group", "first_purchase_dt"]
+_WEEKLY_COUNTS = ["quantity", "invoice_count", "lead_days_sum", "lead_days_count"]
 
 _VOLATILITY_WEEKS = 26
 
@@ -62,81 +80,95 @@ def every_monday(weekly: DataFrame, panel_end: date, since: date | None = None)
     Rows also show what became visible on that very Monday. Those before the Monday `since` are left
     out, and laid out only as far back as the longest period reaches.
     """
-    start = "if(first_purchase_dt > week - 7, trunc(first_purchase_dt, 'week'), week)"
+    calendar = f"{BY_SERIES} ORDER BY snapshot_dt"
+    looks_back = []
+    for measure, age in _TO_DATE + _SPELLS:
+        weeks, cut = divmod(age, 7)
+        if weeks:
+            looks_back.append(f"lag({measure}_until_{cut}, {weeks}, 0) OVER ({calendar}) AS {measure}_until_{age}")
+    volatility = f"stddev_samp(amount) OVER ({calendar} ROWS {_VOLATILITY_WEEKS - 1} PRECEDING)"
+
+    first = since - timedelta(days=YEAR_DAYS) if since else None
+    rows = _on_calendar(purchase_ledger(weekly), first, panel_end)
+    rows = rows.selectExpr("*", *looks_back, f"{volatility} AS spend_volatility_6m")
     if since:
-        start = f"greatest({start}, DATE'{since - timedelta(days=YEAR_DAYS)}')"
+        rows = rows.where(F.col("snapshot_dt") >= since)
+    return rows.selectExpr(
+        *_CONSTANT, "snapshot_dt", *_CARRIED, "amount", *_WEEKLY_COUNTS, *_TOTAL_FORMULAS, "spend_volatility_6m",
+        f"int(months_opened_until_0 - months_closed_until_{YEAR_DAYS}) AS active_months_12",
+        f"int(categories_opened_until_0 - categories_closed_until_{YEAR_DAYS}) AS distinct_mgrl1_365",
+    )
+
+
+def one_monday(weekly: DataFrame, monday: date) -> DataFrame:
+    """The rows that `every_monday` has for one Monday, without that week's own measures."""
+    day = f"DATE'{monday}'"
+    # Idle weeks have no rows, so their zeros are pooled with the moments of the busy weeks.
+    weeks = f"least({_VOLATILITY_WEEKS}, datediff({day}, trunc(first_purchase_dt, 'week')) / 7 + 1)"
+    squares = f"busy * busy_variance + busy * (1 - busy / {weeks}) * busy_mean * busy_mean"
+    rows = with_median_gap(_summed_until(weekly, monday), "observed_cycle_days").selectExpr(
+        *_CONSTANT, f"{day} AS snapshot_dt", "observed_cycle_days", *_TOTAL_FORMULAS,
+        "array_max(days) AS last_purchase_dt",
+        "nullif(size(days), 0) - 1L AS n_gaps_running",
+        "if(size(days) > 0, creditmax, NULL) AS creditmax_current",
+        "if(size(days) > 0, salesrep, NULL) AS salesrep_current",
+        "size(active_months) AS active_months_12",
+        f"sqrt(try_divide({squares}, {weeks} - 1)) AS spend_volatility_6m",
+    )
+    breadth = f"count(if(spend_365 > 0, category, NULL)) OVER ({BY_ACCOUNT})"
+    return rows.selectExpr("*", f"int({breadth}) AS distinct_mgrl1_365")
+
+
+def _on_calendar(ledger: DataFrame, first: date | None, last: date) -> DataFrame:
+    """Each ledger row repeated for every Monday on which it is the latest, with its totals until then.
+
+    The first row also covers the Monday before it became visible, on which nothing is known yet.
+    """
+    start = "if(first_purchase_dt > week - 7, trunc(first_purchase_dt, 'week'), week)"
+    if first:
+        start = f"greatest({start}, DATE'{first}')"
     mondays = (
-        purchase_ledger(weekly)
-        .selectExpr("*", f"{start} AS from_dt", f"least(next_purchase_dt - 1, DATE'{panel_end}') AS to_dt")
+        ledger.selectExpr("*", f"{start} AS from_dt", f"least(next_purchase_dt - 1, DATE'{last}') AS to_dt")
         .where("from_dt <= to_dt")
         .selectExpr("*", "explode(sequence(0, datediff(to_dt, from_dt), 7)) AS days_on")
         .selectExpr("*", "from_dt + days_on AS snapshot_dt")
     )
-    to_date = [f"if(snapshot_dt < week, 0, total_{name}) AS {name}_to_date_0" for name in MEASURES]
-    to_date += [
+    until_midweek = (
         f"""CASE WHEN snapshot_dt > week THEN total_{name}
             WHEN snapshot_dt = week THEN total_{name} - {name} + {name}_aged_{cut}
-            ELSE 0 END AS {name}_to_date_{cut}"""
+            ELSE 0 END AS {name}_until_{cut}"""
         for name in ("amount", "orders")
         for cut in WEEK_CUTS
-    ]
-    state = mondays.selectExpr(
-        *SERIES,
-        "snapshot_dt",
+    )
+    return mondays.selectExpr(
         *_CONSTANT,
+        "snapshot_dt",
         *(f"if(snapshot_dt < week, NULL, {source}) AS {name}" for name, source in _CARRIED.items()),
         f"if(snapshot_dt = week, amount / {UNITS_PER_DOLLAR}, 0) AS amount",
-        *(f"if(snapshot_dt = week, {name}, 0) AS {name}" for name in _WEEKLY),
-        *to_date,
-    )
-    calendar, lags = f"{BY_SERIES} ORDER BY snapshot_dt", {}
-
-    def aged(measure: str, days: int) -> str:
-        weeks, cut = divmod(days, 7)
-        column, name = f"{measure}_to_date_{cut}", f"{measure}_aged_{days}"
-        lags[name] = f"lag({column}, {weeks}, 0) OVER ({calendar})" if weeks else column
-        return name
-
-    totals = [
-        *_trailing_totals(aged),
-        f"int({aged('months_opened', 0)} - {aged('months_closed', YEAR_DAYS)}) AS active_months_12",
-        f"int({aged('categories_opened', 0)} - {aged('categories_closed', YEAR_DAYS)}) AS distinct_mgrl1_365",
-    ]
-    looked_back = state.selectExpr(
-        "*",
-        *(f"{lag} AS {name}" for name, lag in lags.items()),
-        f"stddev_samp(amount) OVER ({calendar} ROWS {_VOLATILITY_WEEKS - 1} PRECEDING) AS spend_volatility_6m",
-    )
-    if since:
-        looked_back = looked_back.where(f"snapshot_dt >= DATE'{since}'")
-    return looked_back.selectExpr(
-        *(*SERIES, "snapshot_dt", *_CONSTANT, *_CARRIED, "amount", *_WEEKLY, *totals, "spend_volatility_6m")
+        *(f"if(snapshot_dt = week, {name}, 0) AS {name}" for name in _WEEKLY_COUNTS),
+        *(f"if(snapshot_dt < week, 0, total_{name}) AS {name}_until_0" for name in MEASURES),
+        *until_midweek,
     )
 
 
-def one_monday(weekly: DataFrame, monday: date) -> DataFrame:
-    """The rows that `every_monday` has for one Monday, without that week's own measures."""
-    day, sums = f"DATE'{monday}'", {}
-
-    def aged(measure: str, days: int) -> str:
-        weeks, cut = divmod(days, 7)
-        cut_week, name = f"{measure}_aged_{cut}" if cut else measure, f"{measure}_before_{days}"
-        sums[name] = f"sum(if(weeks_ago > {weeks}, {measure}, if(weeks_ago = {weeks}, {cut_week}, 0)))"
-        return name
-
-    totals = _trailing_totals(aged)
+def _summed_until(weekly: DataFrame, monday: date) -> DataFrame:
+    """One row per series and account that has begun by a Monday, with all that the Monday's totals need."""
+    day, sums = f"DATE'{monday}'", []
+    for measure, age in _TO_DATE:
+        weeks, cut = divmod(age, 7)
+        cut_week = f"if(weeks_ago = {weeks}, {measure}{f'_aged_{cut}' if cut else ''}, 0)"
+        sums.append(f"sum(if(weeks_ago > {weeks}, {measure}, {cut_week})) AS {measure}_until_{age}")
+    active = f"active_weeks = 1 AND weeks_ago BETWEEN 0 AND {YEAR_DAYS // 7 - 1}"
     busy = f"if(weeks_ago BETWEEN 0 AND {_VOLATILITY_WEEKS - 1}, amount / {UNITS_PER_DOLLAR}, NULL)"
-    month_bit = f"shiftleft(1, {monday.year * 12 + monday.month} - year(week) * 12 - month(week))"
-    aggregates = [
-        *(f"{total} AS {name}" for name, total in sums.items()),
+    others = (
         "min(purchase_dt) AS first_purchase_dt",
         f"sort_array(collect_list(if(purchase_dt <= {day}, purchase_dt, NULL))) AS days",
-        f"bit_or(if(weeks_ago >= 0 AND weeks_ago * 7 < {YEAR_DAYS} AND active_weeks = 1, {month_bit}, 0)) AS months",
+        f"collect_set(if({active}, trunc(week, 'month'), NULL)) AS active_months",
         f"count({busy}) AS busy",
         f"coalesce(avg({busy}), 0) AS busy_mean",
         f"coalesce(var_pop({busy}), 0) AS busy_variance",
-    ]
-    entities = (
+    )
+    return (
         purchase_days(weekly.where(f"week <= {day} + 7"))
         .selectExpr(
             "*",
@@ -144,30 +176,6 @@ def one_monday(weekly: DataFrame, monday: date) -> DataFrame:
             "if(invoice_count > 0, 1, 0) AS active_weeks",
         )
         .groupBy("customer", "zipcode", "business_unit", "category", "customer_group", "creditmax", "salesrep")
-        .agg(*map(F.expr, aggregates))
+        .agg(*map(F.expr, [*sums, *others]))
         .where(f"trunc(first_purchase_dt, 'week') <= {day}")
     )
-    # Idle weeks have no rows, so their zeros are pooled with the moments of the busy weeks.
-    weeks = f"least({_VOLATILITY_WEEKS}, datediff({day}, trunc(first_purchase_dt, 'week')) / 7 + 1)"
-    squares = f"busy * busy_variance + busy * (1 - busy / {weeks}) * busy_mean * busy_mean"
-    rows = with_median_gap(entities, "observed_cycle_days").selectExpr(
-        *(*SERIES, f"{day} AS snapshot_dt", *_CONSTANT, "observed_cycle_days", *totals),
-        "array_max(days) AS last_purchase_dt",
-        "nullif(size(days), 0) - 1L AS n_gaps_running",
-        "if(size(days) > 0, creditmax, NULL) AS creditmax_current",
-        "if(size(days) > 0, salesrep, NULL) AS salesrep_current",
-        "bit_count(months) AS active_months_12",
-        f"sqrt(try_divide({squares}, {weeks} - 1)) AS spend_volatility_6m",
-    )
-    breadth = f"count(if(spend_365 > 0, category, NULL)) OVER ({BY_ACCOUNT})"
-    return rows.selectExpr("*", f"int({breadth}) AS distinct_mgrl1_365")
-
-
-def _trailing_totals(aged: Callable[[str, int], str]) -> list[str]:
-    """SQL for all trailing totals. `aged` names a measure's total over purchases at least so many days old."""
-    totals = []
-    for prefix, measure, periods in _TOTALS:
-        scale = f" / {UNITS_PER_DOLLAR}" if measure == "amount" else ""
-        for period, (newest, oldest) in periods.items():
-            totals.append(f"({aged(measure, newest)} - {aged(measure, oldest + 1)}){scale} AS {prefix}_{period}")
-    return totals

@@ -1,6 +1,6 @@
 """Stage 6: keep the scoring history, measure drift, and grade scores whose labels have matured."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -15,7 +15,7 @@ from ebbwatch.quality.checks import monitoring_checks
 from ebbwatch.quality.report import require
 from ebbwatch.session import concurrently
 from ebbwatch.sources.scratch import literal_frame, materialize
-from ebbwatch.sources.store import Store
+from ebbwatch.sources.store import Store, Table
 
 STAGE = "monitoring"
 NOT_AVAILABLE = "NOT_AVAILABLE"
@@ -31,38 +31,33 @@ class Evaluation:
     metrics: dict[str, float | None] = field(default_factory=lambda: dict.fromkeys(METRICS))
 
 
-def run_monitoring(run: Run, score_log: DataFrame | None = None, mondays: Sequence[date] | None = None) -> DataFrame:
+def run_monitoring(run: Run, score_log: DataFrame | None = None) -> DataFrame:
     """Monitor with the stored labelled panel and the stored scores of this week."""
-    return monitor(run, run.store.read("labelled_categories"), run.store.read("category_scores"), score_log, mondays)
+    return monitor(run, run.store.read("labelled_categories"), run.store.read("category_scores"), score_log)
 
 
-def monitor(
-    run: Run,
-    labelled: DataFrame,
-    scores: DataFrame,
-    score_log: DataFrame | None = None,
-    mondays: Sequence[date] | None = None,
-) -> DataFrame:
-    """Add the scores, and any log of earlier ones, to the history, and monitor `mondays` or all of it.
+def monitor(run: Run, labelled: DataFrame, scores: DataFrame, score_log: DataFrame | None = None) -> DataFrame:
+    """Add the scores to the history, and monitor the run's Monday and any that was never monitored.
 
-    The baseline is built by the first run and then frozen. Every other table is upserted by Monday, so
-    a rerun replaces only its own rows. `labelled` should be stored. Returns the stored drift summary.
+    The first run starts the history from `score_log`, and builds the baseline, which is then frozen.
+    Every other table is upserted by Monday, so a rerun replaces only its own rows. `labelled` should
+    be stored. Returns the drift summary of all Mondays.
     """
     store, settings = run.store, run.settings
-    incoming = as_history(scores)
-    if score_log is not None:
+    history_table, incoming = store.table("scoring_history"), as_history(scores)
+    if score_log is not None and not history_table.exists():
         incoming = incoming.union(score_log.select(*HISTORY_COLUMNS))
     history = upsert_scores(store, incoming)
-    scored_days = store.table("scoring_history").days()
-    observed = materialize(drift.observations(labelled, history, scored_days))
+    scored_days, monitored = history_table.days(), _mondays_in(store.table("drift_summary"))
+    due = [day for day in scored_days if day == run.monday or day not in monitored]
 
     def grade(monday: date) -> DataFrame:
-        matured = observed.where(F.col("snapshot_dt") == monday).where("label IS NOT NULL")
+        matured = drift.observations(labelled, history, [monday]).where("label IS NOT NULL")
         return classification_metrics(matured, "snapshot_dt", settings=settings)
 
     stored, evaluation = concurrently(
         run.spark,
-        lambda: _measure_drift(run, labelled, observed, mondays),
+        lambda: _measure_drift(run, labelled, materialize(drift.observations(labelled, history, due))),
         lambda: evaluate_matured(run, scored_days, grade),
     )
     summary = stored["drift_summary"]
@@ -98,7 +93,7 @@ def evaluate_matured(run: Run, mondays: Iterable[date], grade: Callable[[date],
     pending, and no older one is tried in its place.
     """
     table, settings = run.store.table("performance_history"), run.settings
-    done = {row.snapshot_dt for row in table.read().select("snapshot_dt").collect()} if table.exists() else set()
+    done = _mondays_in(table)
     pending = [day for day in mondays if day not in done and (run.as_of - day).days >= settings.maturity_days]
     if not pending:
         return Evaluation("BLOCKED_WAITING_FOR_LABELS")
@@ -112,15 +107,16 @@ def evaluate_matured(run: Run, mondays: Iterable[date], grade: Callable[[date],
     return Evaluation("EVALUATED", monday, result.row_count, {name: result[name] for name in METRICS})
 
 
-def _measure_drift(
-    run: Run, labelled: DataFrame, observed: DataFrame, mondays: Sequence[date] | None
-) -> dict[str, DataFrame]:
+def _mondays_in(table: Table) -> set[date]:
+    """The Mondays of a table that has one row for each."""
+    return {row.snapshot_dt for row in table.read().select("snapshot_dt").collect()} if table.exists() else set()
+
+
+def _measure_drift(run: Run, labelled: DataFrame, observed: DataFrame) -> dict[str, DataFrame]:
     store, settings = run.store, run.settings
     baseline = store.read_optional("drift_baseline")
     if baseline is None:
         baseline = store.table("drift_baseline").replace(drift.build_baseline(labelled, observed, settings))
-    if mondays is not None:
-        observed = observed.where(F.col("snapshot_dt").isin(list(mondays)))
 
     stored = {}
 

@@ -18,6 +18,9 @@ from ebbwatch.sources.store import Store
 REGISTRY = "snapshot_registry"
 RUN_LOG = "run_log"
 
+# Each log entry is a file of its own until that many have come together.
+_ENTRIES_PER_COMPACTION = 25
+
 
 def utc_now() -> datetime:
     """The present time in UTC, without a zone, as all stored timestamps are."""
@@ -81,7 +84,9 @@ class Run:
             F.expr(f"TIMESTAMP_NTZ'{utc_now()}' AS logged_at"),
             F.lit(json.dumps({"snapshot_dt": self.monday, **report}, default=str)).alias("payload"),
         )
-        table.append(entry)
+        log = table.append(entry)
+        if table.version() % _ENTRIES_PER_COMPACTION == 0:
+            table.replace(log.coalesce(1))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:

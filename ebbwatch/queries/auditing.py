@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbwatch.grains import SERIES_WEEK
 from ebbwatch.operators import certify, funnel, history, run_state
@@ -55,10 +54,8 @@ def scoring_checks(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
 
 def scores_without_reasons(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The latest logged scores that reports would show without any explanation."""
-    log = read_source(spark, folder, "score_log")
-    monday = F.lit(max(history.scored_mondays(log), default=None))
-    scores = history.merge_scores(log.where(F.col("snapshot_dt") == monday)).drop("rowseq")
-    return checks.unexplained(scores, ranked_reasons(spark, folder, as_of))
+    _, scores = history.latest_scores(read_source(spark, folder, "score_log"))
+    return checks.unexplained(scores.drop("rowseq"), ranked_reasons(spark, folder, as_of))
 
 
 def stage_status(spark: SparkSession, folder: str) -> DataFrame:

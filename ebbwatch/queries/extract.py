@@ -16,7 +16,7 @@ from ebbwatch.session import concurrently
 from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources.readers import read_source, read_sources
 from ebbwatch.sources.schemas import INVOICES, LOAD_SOURCES
-from ebbwatch.sources.scratch import materialize, scratch_folder
+from ebbwatch.sources.scratch import materialize_all, scratch_folder
 from ebbwatch.sources.store import Store
 
 # The day on which queries look at the data unless they are told another.
@@ -103,14 +103,10 @@ class LoggedScores:
 
     def __init__(self, extract: Extract):
         self.extract = extract
-        log, _ = concurrently(extract.spark, lambda: extract.table("score_log"), lambda: extract.sales)
-
-        def price() -> DataFrame:
-            self.monday = max(history.scored_mondays(log), default=None)
-            return materialize(rollup.yearly_spend(extract.sales, self.monday))
-
-        spend, self.attrs = concurrently(extract.spark, price, lambda: materialize(extract.attrs))
-        scores = history.merge_scores(log.where(F.col("snapshot_dt") == F.lit(self.monday)))
+        (self.monday, scores), sales = concurrently(
+            extract.spark, lambda: history.latest_scores(extract.table("score_log")), lambda: extract.sales
+        )
+        spend, self.attrs = materialize_all(rollup.yearly_spend(sales, self.monday), extract.attrs)
         self.scores = rollup.with_spend(scores, spend.join(self.attrs, LOCATION, "left_semi"))
 
     @cached_property

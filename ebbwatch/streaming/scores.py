@@ -32,7 +32,7 @@ def latest_scores(tracked: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """What `track_latest` has stored, as each series' latest score and its change since the one before."""
     scores = tracked.selectExpr(*SERIES, "mondays[0] AS latest", "get(mondays, 1) AS previous")
     return scores.withColumn("risk_tier", risk_tier(F.col("latest.p_14"), settings)).selectExpr(
-        *(*SERIES, "latest.snapshot_dt", "latest.p_14", "risk_tier", "latest.scoring_run_id"),
+        *SERIES, "latest.snapshot_dt", "latest.p_14", "risk_tier", "latest.scoring_run_id",
         "previous.snapshot_dt AS previous_dt",
         "previous.p_14 AS previous_p_14",
         "100 * latest.p_14 - 100 * previous.p_14 AS risk_change",

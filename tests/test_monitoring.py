@@ -143,7 +143,7 @@ def test_monitoring_in_steps_keeps_the_first_baseline_and_earlier_mondays(spark,
     scores = observed.where("p_14 IS NOT NULL").withColumn("scoring_run_id", F.lit("run"))
     monitor(run, panel, scores.where(F.col("snapshot_dt") < WEEKS[42]))
     without_training_rows = panel.where(F.col("snapshot_dt") == WEEKS[42])
-    summary = monitor(run, without_training_rows, scores, mondays=[WEEKS[42]])
+    summary = monitor(run, without_training_rows, scores)
     assert values(summary, "snapshot_dt", "overall_status", "trigger_features", "right(baseline_id, 8)") == [
         (WEEKS[30], "STABLE", "", "20240101"),
         (WEEKS[40], "ACT", "", "20240101"),
