@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import denoised, dollars, printed
+from ebbwatch.functions.numbers import dollars, printed
 
 # How a value is worded: start of the feature's name, style of the number, and the sentence.
 VALUE_WORDINGS = (
@@ -43,21 +43,34 @@ REASON_LABELS = {
 }
 
 
-def value_text(feature_name: Column, value: Column) -> Column:
-    """A feature's value in words, like `45 days since last purchase`."""
-    steady = denoised(value)
-    styles = {
-        "whole": printed(steady),
-        "tenths": printed(steady, 1),
-        "points": printed(denoised(value * 100), 1),
-        "dollars": dollars(steady),
-        "log_change": _change(F.exp(value)),
-        "ratio_change": _change(value),
-    }
-    text = F.when(value.isNull(), "missing")
+def value_wording(feature_name: str) -> tuple[str, str]:
+    """The style in which a feature's value is printed, and the sentence that it goes into."""
     for prefix, style, sentence in VALUE_WORDINGS:
-        text = text.when(feature_name.startswith(prefix), F.format_string(sentence, styles[style]))
-    return text.otherwise(printed(steady, 3))
+        if feature_name.startswith(prefix):
+            return style, sentence
+    return "plain", "%s"
+
+
+def shown_number(style: Column, value: Column) -> Column:
+    """The number that a style shows for a value: shares as points, and ratios as percent change."""
+    return (
+        F.when(style == "points", value * 100)
+        .when(style == "log_change", (F.exp(value) - 1) * 100)
+        .when(style == "ratio_change", (value - 1) * 100)
+        .otherwise(value)
+    )
+
+
+def number_text(style: Column, number: Column) -> Column:
+    """That number in its style, like `1.5`, `$1,250` or `down 20%`."""
+    direction = F.when(number < 0, "down ").otherwise("up ")
+    return (
+        F.when(style == "whole", printed(number))
+        .when(style.isin("tenths", "points"), printed(number, 1))
+        .when(style == "dollars", dollars(number))
+        .when(style.endswith("_change"), F.concat(direction, printed(F.abs(number)), F.lit("%")))
+        .otherwise(printed(number, 3))
+    )
 
 
 def reason_label(feature_name: str) -> str:
@@ -88,9 +101,3 @@ def profile_text(
         F.coalesce(F.nullif(F.concat_ws(", ", *peaks), empty), F.lit("No recent peak-month history")),
         F.coalesce(top, F.lit("unavailable")),
     )
-
-
-def _change(ratio: Column) -> Column:
-    percent = denoised((ratio - 1) * 100)
-    direction = F.when(percent < 0, "down ").otherwise("up ")
-    return F.concat(direction, printed(F.abs(percent)), F.lit("%"))

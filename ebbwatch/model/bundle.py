@@ -42,8 +42,8 @@ class Model:
         """Write the bundle to a folder that does not hold one yet."""
         concurrently(
             spark,
-            lambda: self.encoder.to_table(spark).coalesce(1).write.parquet(f"{folder}/model_encoder.parquet"),
-            lambda: self._tree_table(spark).coalesce(1).write.parquet(f"{folder}/model_trees.parquet"),
+            lambda: self.encoder.to_table(spark).write.parquet(f"{folder}/model_encoder.parquet"),
+            lambda: self._tree_table(spark).write.parquet(f"{folder}/model_trees.parquet"),
         )
 
     @property

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import pairwise, zip_longest
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import MissingInputError
@@ -141,22 +141,24 @@ def summarize(psi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     Retraining is advised when one and the same critical feature is ACT on `confirming_mondays`
     monitored Mondays in a row, which need not be a week apart. It is never started from here.
     """
-    acting = "collect_set(feature_name) FILTER (WHERE status = 'ACT')"
-    mondays = psi.groupBy("snapshot_dt").agg(
-        F.expr("max(psi) AS max_psi"),
-        *(F.expr(f"count_if(status = '{name}') AS {name.lower()}_count") for name in ("ACT", "WATCH", "STABLE")),
-        F.expr(f"array_intersect(array({_listed(CRITICAL)}), {acting}) AS acting"),
+    runs = settings.confirming_mondays
+    streak = f"count_if(status = 'ACT') OVER (PARTITION BY feature_name ORDER BY snapshot_dt ROWS {runs - 1} PRECEDING)"
+
+    def critical_features(condition: str) -> str:
+        found = f"collect_set(feature_name) FILTER (WHERE {condition})"
+        return f"array_join(array_intersect(array({_listed(CRITICAL)}), {found}), '|')"
+
+    figures = (
+        "max(psi) AS max_psi",
+        *(f"count_if(status = '{name}') AS {name.lower()}_count" for name in ("ACT", "WATCH", "STABLE")),
+        critical_features("status = 'ACT'") + " AS critical_act_features",
+        critical_features(f"streak = {runs}") + " AS trigger_features",
     )
-    # One row per Monday is left, so a single window can see them all.
-    confirmed = F.col("acting")
-    for back in range(1, settings.confirming_mondays):
-        confirmed = F.array_intersect(confirmed, F.lag("acting", back).over(Window.orderBy("snapshot_dt")))
-    return mondays.withColumn("trigger_features", F.concat_ws("|", confirmed)).selectExpr(
+    mondays = psi.selectExpr("*", f"{streak} AS streak").groupBy("snapshot_dt").agg(*map(F.expr, figures))
+    return mondays.selectExpr(
         "snapshot_dt",
         "CASE WHEN act_count > 0 THEN 'ACT' WHEN watch_count > 0 THEN 'WATCH' ELSE 'STABLE' END AS overall_status",
-        "max_psi", "act_count", "watch_count", "stable_count",
-        "concat_ws('|', acting) AS critical_act_features",
-        "trigger_features",
+        "* EXCEPT (snapshot_dt)",
         "trigger_features != '' AS retrain_recommended",
         "false AS model_changed",
     )
@@ -172,13 +174,11 @@ def decisions(summary: DataFrame) -> DataFrame:
     )
 
 
-def model_health(psi: DataFrame, summary: DataFrame, performance: DataFrame | None) -> DataFrame:
+def model_health(psi: DataFrame, summary: DataFrame, performance: DataFrame) -> DataFrame:
     """The latest Monday's features by drift, with its advice and the latest matured quality, if any."""
     verdict = summary.join(decisions(summary).select("snapshot_dt", "decision"), "snapshot_dt")
     latest = psi.join(verdict.orderBy(F.desc("snapshot_dt")).limit(1), "snapshot_dt")
-    quality = F.expr("CAST(NULL AS STRUCT<snapshot_dt: DATE, auc: DOUBLE, average_precision: DOUBLE>)")
-    if performance is not None:
-        quality = performance.selectExpr("max(struct(snapshot_dt, auc, average_precision))").scalar()
+    quality = performance.selectExpr("max(struct(snapshot_dt, auc, average_precision))").scalar()
     ranked = with_small_rank(latest, [denoised("psi").desc(), "feature_name"], "psi_rank")
     return ranked.withColumn("quality", quality).selectExpr(
         "snapshot_dt", "psi_rank", "feature_name", "psi", "status", "is_critical",

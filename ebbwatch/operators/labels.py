@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.grains import LOCATION, SERIES, SERIES_WEEK
-from ebbwatch.operators.purchases import by_location
+from ebbwatch.operators.purchases import at_both_grains, by_location
 from ebbwatch.settings import DEFAULTS, Settings
 
 GATE_COLUMNS = ["train_eligible", "train_ineligible_reason", "score_eligible", "score_ineligible_reason"]
@@ -63,8 +63,7 @@ def purchase_calendars(days: DataFrame, panel_end: date, settings: Settings = DE
     days = days.where(f"business_unit IS NOT NULL AND category IS NOT NULL AND purchase_dt <= DATE'{last_day}'")
     marks = "array_join(transform(days, (day, i) -> lpad('x', coalesce(datediff(day, get(days, i - 1)), 1))), '')"
     return (
-        by_location(days.select(*SERIES, "purchase_dt").distinct())
-        .selectExpr("* EXCEPT (category)", "explode(array(category, NULL)) AS category")
+        at_both_grains(by_location(days.select(*SERIES, "purchase_dt").distinct()))
         .groupBy(*SERIES)
         .agg(F.expr("sort_array(collect_set(purchase_dt)) AS days"))
         .selectExpr(*SERIES, f"struct(get(days, 0) AS start, binary({marks}) AS marks) AS calendar")

@@ -12,6 +12,7 @@ from ebbwatch.settings import DEFAULTS, Settings
 
 METRICS = """auc average_precision lift_at_10pct positive_rate
     precision_at_40 recall_at_40 precision_at_20 recall_at_20""".split()
+METRICS_SCHEMA = ", ".join(["row_count bigint", *(f"{name} double" for name in METRICS)])
 
 
 def classification_metrics(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.dates import business_days, visible_monday
 from ebbwatch.functions.numbers import UNITS_PER_DOLLAR
-from ebbwatch.grains import ACCOUNT, LOCATION, SERIES
+from ebbwatch.grains import LOCATION, SERIES
 from ebbwatch.session import shuffle_width
 
 # Bands of purchase age in days, both ends included.
@@ -68,6 +68,11 @@ def with_median_gap(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr("*", f"{gaps} AS gaps").selectExpr("* EXCEPT (gaps)", f"({middle}) / 2 AS {name}")
 
 
+def at_both_grains(rows: DataFrame) -> DataFrame:
+    """Each row twice: for its series, and with a null category for its whole account."""
+    return rows.selectExpr("* EXCEPT (category)", "explode(array(category, NULL)) AS category")
+
+
 def weekly_purchases(sales: DataFrame) -> DataFrame:
     """One row per series, or whole account, and Monday (`week`) on which purchases become visible.
 
@@ -90,8 +95,7 @@ def weekly_purchases(sales: DataFrame) -> DataFrame:
         "lead_days_sum": "sum(coalesce(lead_days, 0))",
         "lead_days_count": "count(lead_days)",
     }
-    invoice = ["week", "invoiceid"]
-    invoices = lines.groupingSets([SERIES + invoice, ACCOUNT + invoice], *SERIES, *invoice).agg(
+    invoices = at_both_grains(lines).groupBy(*SERIES, "week", "invoiceid").agg(
         *(F.expr(f"{total} AS {name}") for name, total in sums.items()),
         F.expr("bit_or(shiftleft(1, age)) AS day_mask"),
     )

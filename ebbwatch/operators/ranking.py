@@ -5,12 +5,13 @@ place plus the sizes of the ranges before it. Range bounds come from a sample, s
 rows is what keeps the two readings consistent when an executor is lost between them.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.scratch import literal_frame, materialize
 
 Order = Sequence[Column | str]
 
@@ -45,18 +46,20 @@ def with_range_offsets(placed: DataFrame, groups: Sequence[str], weights: dict[s
     """Add `first_slot`, and each weight's sum over the group's earlier ranges and over the whole group.
 
     The sums are named `<weight>_before` and `<weight>_total`. The sort order must have begun with
-    `groups`, and there must be few of them, such as Mondays: what is broadcast has one row per
-    group and range, so fewer than their two numbers together.
+    `groups`, and there must be few of them, such as Mondays. What is collected and broadcast has one row
+    for each range that a group touches, so fewer rows than there are groups and ranges together.
     """
-    keys = [*groups, "sort_range"]
+    keys, names = [*groups, "sort_range"], list(weights)
     sums = placed.groupBy(*keys).agg(
         F.min("slot").alias("first_slot"), *(F.sum(weight).alias(name) for name, weight in weights.items())
     )
-    partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    offsets = sums.selectExpr(
-        *keys,
-        "first_slot",
-        *(f"sum(`{name}`) OVER ({partition} ORDER BY sort_range) - `{name}` AS {name}_before" for name in weights),
-        *(f"sum(`{name}`) OVER ({partition}) AS {name}_total" for name in weights),
-    )
-    return placed.join(F.broadcast(offsets), keys)
+    ranges, totals = [], defaultdict(lambda: [0] * len(names))
+    for row in sorted(sums.collect(), key=lambda row: row.sort_range):
+        group = row[: len(groups)]
+        ranges.append((group, row.sort_range, row.first_slot, totals[group]))
+        totals[group] = [total + row[name] for total, name in zip(totals[group], names, strict=True)]
+
+    columns = [f"{name} {kind}" for name, kind in sums.dtypes if name not in names]
+    columns += [f"{name}_{part} bigint" for part in ("before", "total") for name in names]
+    offsets = [(*group, number, first, *before, *totals[group]) for group, number, first, before in ranges]
+    return placed.join(F.broadcast(literal_frame(placed.sparkSession, offsets, ", ".join(columns))), keys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import denoised
-from ebbwatch.functions.wording import reason_label, reason_text, value_text
+from ebbwatch.functions.wording import number_text, reason_label, reason_text, shown_number, value_wording
 from ebbwatch.grains import SERIES, SERIES_WEEK
 from ebbwatch.operators.features import CATEGORICAL_FEATURES, NUMERIC_CATEGORY_FEATURES
 from ebbwatch.operators.reports import matching
@@ -31,8 +31,7 @@ def contribution_rows(explained: DataFrame, features: Sequence[str]) -> DataFram
 def value_texts(rows: DataFrame, features: Sequence[str] = NUMERIC_CATEGORY_FEATURES) -> DataFrame:
     """One row per series and numeric feature, with the value as it is and in words."""
     values = rows.selectExpr(*SERIES, f"posexplode({_numbers(features)}) AS (i, feature_value)")
-    named = values.selectExpr(*SERIES, f"{_texts(features)}[i] AS feature_name", "feature_value")
-    return named.withColumn("value_text", value_text(F.col("feature_name"), F.col("feature_value")))
+    return _worded(values, features).select(*SERIES, "feature_name", "feature_value", "value_text")
 
 
 def ranked_reasons(explained: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES_WEEK) -> DataFrame:
@@ -56,15 +55,13 @@ def ranked_reasons(explained: DataFrame, features: Sequence[str], keys: Sequence
         .selectExpr(
             *keys,
             "place + 1 AS reason_rank",
-            f"{_texts(features)}[entry.i] AS feature_name",
-            "entry.feature_value",
-            "entry.shap_value",
+            "entry.*",
             "if(entry.shap_value > 0, 'risk_up', 'risk_down') AS direction",
             f"{_texts([reason_label(name) for name in features])}[entry.i] AS label",
         )
     )
-    worded = value_text(F.col("feature_name"), F.col("feature_value"))
-    return reasons.withColumn("reason_text", reason_text(F.col("label"), worded, F.col("shap_value"))).drop("label")
+    text = reason_text(F.col("label"), F.col("value_text"), F.col("shap_value"))
+    return _worded(reasons, features).withColumn("reason_text", text).selectExpr(*keys, *REASON_COLUMNS)
 
 
 def top_reasons(reasons: DataFrame, keys: Sequence[str] = SERIES_WEEK, count: int = TOP_REASONS) -> DataFrame:
@@ -104,6 +101,24 @@ def series_reasons(reasons: DataFrame, series: Sequence[str], count: int = 12) -
     return matching(reasons, SERIES, series).where(F.col("reason_rank") <= count).select(*SERIES, *REASON_COLUMNS)
 
 
+def _worded(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add `feature_name` and `value_text` to rows that hold the `feature_value` of the feature at position `i`."""
+    styles, sentences = zip(*map(value_wording, features), strict=True)
+    style, number = F.col("style"), F.col("number")
+    text = F.replace("sentence", F.lit("%s"), number_text(style, number))
+    return (
+        rows.selectExpr(
+            "*",
+            f"{_texts(features)}[i] AS feature_name",
+            f"{_texts(styles)}[i] AS style",
+            f"{_texts(sentences)}[i] AS sentence",
+        )
+        .withColumn("number", shown_number(style, F.col("feature_value")))
+        .withColumn("number", denoised(number))
+        .withColumn("value_text", F.coalesce(text, F.lit("missing")))
+    )
+
+
 def _numbers(features: Sequence[str]) -> str:
     values = ("NULL" if name in CATEGORICAL_FEATURES else name for name in features)
     return f"array({', '.join(f'CAST({value} AS DOUBLE)' for value in values)})"

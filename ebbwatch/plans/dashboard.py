@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.grains import ACCOUNT
 from ebbwatch.operators import drift, history, profiles, reasons, reports, rollup
+from ebbwatch.operators.metrics import METRICS_SCHEMA
 from ebbwatch.plans.publish import open_publication
+from ebbwatch.sources.scratch import literal_frame
 from ebbwatch.sources.store import Store
 
 EVERYTHING = reports.Selection()
@@ -23,6 +25,8 @@ class Dashboard:
         self._tables = open_publication(store)
         self._scores = rollup.with_location(self._tables["latest_category_scores"], self._tables["customer_attrs"])
         self._accounts = self._tables["latest_customer_rollup"]
+        ungraded = literal_frame(store.spark, [], f"snapshot_dt date, {METRICS_SCHEMA}, evaluated_on date")
+        self._performance = self._tables.get("performance_history", ungraded)
 
     def headline_figures(self) -> DataFrame:
         """Coverage, spend, revenue at risk and urgent cases."""
@@ -80,8 +84,15 @@ class Dashboard:
 
     def model_health(self) -> DataFrame:
         """Features by drift, with the advice on retraining and the latest matured quality."""
-        tables = self._tables
-        return drift.model_health(tables["drift_metrics"], tables["drift_summary"], tables.get("performance_history"))
+        return drift.model_health(self._tables["drift_metrics"], self._tables["drift_summary"], self._performance)
+
+    def performance_history(self) -> DataFrame:
+        """The quality of the scores of each Monday that has been graded; no rows until labels mature."""
+        return self._performance.orderBy("snapshot_dt")
+
+    def run_overview(self) -> DataFrame:
+        """The published run's Monday, its numbers of scores, accounts and rejects, and its stage statuses."""
+        return self._tables["dashboard_metadata"]
 
     def reject_reasons(self) -> DataFrame:
         """Why series were left out of the scoring."""

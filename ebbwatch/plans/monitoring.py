@@ -4,9 +4,10 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.dates import week_monday
 from ebbwatch.operators import drift
 from ebbwatch.operators.history import HISTORY_COLUMNS, as_history, is_valid_score, merge_scores, scored_mondays
 from ebbwatch.operators.metrics import METRICS, classification_metrics
@@ -55,17 +56,16 @@ def monitor(run: Run, labelled: DataFrame, scores: DataFrame, score_log: DataFra
         matured = drift.observations(labelled, history, [monday]).where("label IS NOT NULL")
         return classification_metrics(matured, "snapshot_dt", settings=settings)
 
-    stored, evaluation = concurrently(
+    (psi, summary), evaluation = concurrently(
         run.spark,
         lambda: _measure_drift(run, labelled, materialize(drift.observations(labelled, history, due))),
-        lambda: evaluate_matured(run, scored_days, grade),
+        lambda: evaluate_matured(run, scored_days, grade, once_a_week=True),
     )
-    summary = stored["drift_summary"]
     counts, drift_status, _ = concurrently(
         run.spark,
-        lambda: row_counts(stored | {"scoring_history": history}),
+        lambda: row_counts({"scoring_history": history, "drift_metrics": psi, "drift_summary": summary}),
         lambda: summary.selectExpr("max_by(overall_status, snapshot_dt)").first()[0] or NOT_AVAILABLE,
-        lambda: require(monitoring_checks(stored["drift_metrics"], summary, settings)),
+        lambda: require(monitoring_checks(psi, summary, settings)),
     )
     run.log_finished(STAGE, counts, drift_status=drift_status, performance_status=evaluation.status)
     return summary
@@ -76,24 +76,23 @@ def upsert_scores(store: Store, scores: DataFrame) -> DataFrame:
 
     Only Mondays with new rows are rewritten. Invalid rows go to a quarantine table.
     """
+    store.table("invalid_scores").upsert(scores.where(~is_valid_score()), ["rowseq"])
     table = store.table("scoring_history")
     stored = table.read().where(F.col("snapshot_dt").isin(scored_mondays(scores))) if table.exists() else None
-    history, _ = concurrently(
-        store.spark,
-        lambda: table.replace_days(merge_scores(scores, stored), "snapshot_dt"),
-        lambda: store.table("invalid_scores").upsert(scores.where(~is_valid_score()), ["rowseq"]),
-    )
-    return history
+    return table.replace_days(merge_scores(scores, stored), "snapshot_dt")
 
 
-def evaluate_matured(run: Run, mondays: Iterable[date], grade: Callable[[date], DataFrame]) -> Evaluation:
+def evaluate_matured(
+    run: Run, mondays: Iterable[date], grade: Callable[[date], DataFrame], once_a_week: bool = False
+) -> Evaluation:
     """Grade the newest scored Monday whose labels have matured and that no earlier run has graded.
 
     `grade` gives a Monday's classification metrics. With too few labelled rows the Monday stays
-    pending, and no older one is tried in its place.
+    pending, and no older one is tried in its place. With `once_a_week`, a second run in the same week
+    grades the same Monday again instead of going on to an older one.
     """
     table, settings = run.store.table("performance_history"), run.settings
-    done = _mondays_in(table)
+    done = _mondays_in(table, week_monday("evaluated_on") != run.monday if once_a_week else "true")
     pending = [day for day in mondays if day not in done and (run.as_of - day).days >= settings.maturity_days]
     if not pending:
         return Evaluation("BLOCKED_WAITING_FOR_LABELS")
@@ -107,22 +106,22 @@ def evaluate_matured(run: Run, mondays: Iterable[date], grade: Callable[[date],
     return Evaluation("EVALUATED", monday, result.row_count, {name: result[name] for name in METRICS})
 
 
-def _mondays_in(table: Table) -> set[date]:
+def _mondays_in(table: Table, condition: Column | str = "true") -> set[date]:
     """The Mondays of a table that has one row for each."""
-    return {row.snapshot_dt for row in table.read().select("snapshot_dt").collect()} if table.exists() else set()
+    if not table.exists():
+        return set()
+    return {row.snapshot_dt for row in table.read().where(condition).select("snapshot_dt").collect()}
 
 
-def _measure_drift(run: Run, labelled: DataFrame, observed: DataFrame) -> dict[str, DataFrame]:
+def _measure_drift(run: Run, labelled: DataFrame, observed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bring the drift tables up to date, and return those of the indices and of the summary."""
     store, settings = run.store, run.settings
     baseline = store.read_optional("drift_baseline")
     if baseline is None:
         baseline = store.table("drift_baseline").replace(drift.build_baseline(labelled, observed, settings))
 
-    stored = {}
-
     def upsert(name: str, rows: DataFrame) -> DataFrame:
-        stored[name] = store.table(name).upsert(rows, ["snapshot_dt"])
-        return stored[name]
+        return store.table(name).upsert(rows, ["snapshot_dt"])
 
     current = upsert("drift_distributions", drift.distributions(observed, baseline))
     psi = upsert("drift_metrics", drift.stability(current, baseline, settings))
@@ -130,4 +129,4 @@ def _measure_drift(run: Run, labelled: DataFrame, observed: DataFrame) -> dict[s
     baseline_id = baseline.agg(F.max("baseline_id")).scalar().alias("baseline_id")
     summary = upsert("drift_summary", summary.select("snapshot_dt", baseline_id, *summary.columns[1:]))
     upsert("retraining_decisions", drift.decisions(summary))
-    return stored
+    return psi, summary

@@ -45,7 +45,7 @@ def run_outputs(run: Run, audit: bool = True) -> dict[str, DataFrame]:
         spark,
         export_list,
         lambda: store_feed(store, rollup.with_location(scores, attrs)),
-        lambda: export.replace_all({name: rows.coalesce(1) for name, rows in guides.items()}),
+        lambda: export.replace_all(guides),
     )
     checks = export.table("checks").replace(call_list_checks(entries, rejects))
     stored |= {"call_list": entries, "checks": checks}

@@ -46,7 +46,7 @@ def run_publish(run: Run, run_log: DataFrame | None = None) -> DataFrame:
     catalog += [(f"latest_{name}", "view", name, versions[name]) for name in LATEST_VIEWS]
     require(publication_checks(_objects(store, catalog)))
 
-    published = store.table("publication").replace(literal_frame(run.spark, catalog, _CATALOG_SCHEMA).coalesce(1))
+    published = store.table("publication").replace(literal_frame(run.spark, catalog, _CATALOG_SCHEMA))
     run.log_finished(STAGE, {"objects": len(catalog)})
     return published
 

@@ -70,7 +70,7 @@ def train_and_save(run: Run, labelled: DataFrame, target: Target = CATEGORY_LOSS
         {
             "metrics": classification_metrics(predictions, "split", target.keys, settings),
             "test_predictions": predictions.where("split = 'test'"),
-            "validation_curve": curve.to_table(spark).coalesce(1),
+            "validation_curve": curve.to_table(spark),
             "metadata": _metadata(run, model, splits),
         }
     )

@@ -46,11 +46,10 @@ def invoice_records(deliveries: DataFrame) -> DataFrame:
         .withColumn("positions", positions.cast("array<int>"))
         .select("file_name", "positions", F.posexplode("records").alias("record_no", "record"))
         .where("record_no > 0")
-        .withColumn("fields", F.transform(_fields(F.col("record")), _unquoted))
+        .withColumn("fields", F.transform(_fields(F.col("record")), lambda field: _filled(_unquoted(field))))
     )
     cells = records.selectExpr(
-        "file_name",
-        *(f"nullif(get(fields, positions[{i}]), '') AS {name}" for i, name in enumerate(schema.names)),
+        "file_name", *(f"get(fields, get(positions, {i})) AS {name}" for i, name in enumerate(schema.names))
     )
     typed = [field for field in schema if not isinstance(field.dataType, T.StringType)]
     return cells.withColumns({field.name: _parsed(field) for field in typed})
@@ -65,6 +64,10 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _filled(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
 def _parsed(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.TimestampNTZType):
         return F.regexp_extract(trimmed(field.name), _TIMESTAMP, 0).try_cast(field.dataType)

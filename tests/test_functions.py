@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import dates, numbers, postal, risk, text, wording
+from ebbwatch.operators.reasons import value_texts
 from ebbwatch.sources.scratch import literal_frame
-from tests.builders import days_after
+from tests.builders import A_SERIES, SERIES_SCHEMA, days_after, frame, values
 
 
 def evaluate(spark, schema, rows, *columns):
@@ -135,8 +136,9 @@ def test_each_family_of_features_has_its_wording(spark):
         ("creditmax_current", 50000.0, "50000.000"),
         ("log_ratio", None, "missing"),
     ]
-    columns = "name", "value", wording.value_text(F.col("name"), F.col("value"))
-    assert evaluate(spark, "name string, value double", [case[:2] for case in cases], *columns) == cases
+    row = frame(spark, SERIES_SCHEMA, [A_SERIES]).withColumns({name: F.lit(value) for name, value, _ in cases})
+    worded = value_texts(row, [name for name, _, _ in cases])
+    assert values(worded, "feature_name", "feature_value", "value_text") == sorted(cases)
 
 
 def test_reason_labels():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import MissingInputError
 from ebbwatch.operators import drift, history
-from ebbwatch.operators.metrics import METRICS
+from ebbwatch.operators.metrics import METRICS_SCHEMA
 from ebbwatch.plans.monitoring import evaluate_matured, monitor, upsert_scores
 from ebbwatch.plans.run import Run
 from ebbwatch.sources.scratch import literal_frame, materialize
@@ -155,19 +155,21 @@ def test_monitoring_in_steps_keeps_the_first_baseline_and_earlier_mondays(spark,
 
 def test_each_matured_monday_is_graded_once_and_a_small_one_blocks(spark, tmp_path):
     sizes = {WEEKS[0]: 100, WEEKS[1]: 99, WEEKS[2]: 100}
-    schema = ", ".join(["snapshot_dt date, row_count bigint", *(f"{name} double" for name in METRICS)])
+    schema = f"snapshot_dt date, {METRICS_SCHEMA}"
     run = Run(Store(spark, str(tmp_path)), WEEKS[0])
 
-    def attempt(monday, days_later):
+    def attempt(monday, days_later, once_a_week=False):
         result = evaluate_matured(
             replace(run, as_of=days_after(monday, days_later)),
             sizes,
             lambda day: frame(spark, schema, [{"snapshot_dt": day, "row_count": sizes[day], "auc": 0.8}]),
+            once_a_week,
         )
         return result.status, result.snapshot_dt, result.metrics["auc"]
 
     assert attempt(WEEKS[0], 193) == ("BLOCKED_WAITING_FOR_LABELS", None, None)
     assert attempt(WEEKS[2], 194) == ("EVALUATED", WEEKS[2], 0.8)
+    assert attempt(WEEKS[2], 195, once_a_week=True) == ("EVALUATED", WEEKS[2], 0.8)
     assert attempt(WEEKS[2], 194) == ("BLOCKED_INSUFFICIENT_MATURE_ROWS", WEEKS[1], None)
     assert attempt(WEEKS[0], 194) == ("EVALUATED", WEEKS[0], 0.8)
     assert values(run.store.read("performance_history"), "snapshot_dt") == [WEEKS[0], WEEKS[2]]

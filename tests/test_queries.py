@@ -1,4 +1,4 @@
-"""Every query that SQL can state must return what its statement returns, on damaged tables."""
+"""The queries on damaged tables: against their SQL statements or, where there is none, against their purpose."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 
 from ebbwatch.model.bundle import Model
+from ebbwatch.operators.features import NUMERIC_CATEGORY_FEATURES
 from ebbwatch.queries import learning, loading, sql
 from ebbwatch.queries.catalog import QUERIES
+from ebbwatch.settings import DEFAULTS
 from tests.by_hand import expected_value, metrics_by_hand
 from tests.comparing import Statements, assert_same_rows
 
 STATED = [name for name in QUERIES if name in sql.names()]
+CHECK_COUNTS = {"monitoring_checks": 5, "call_list_checks": 7, "reconciliation_checks": 8}
 KEYS = "customer, business_unit, category, zipcode, snapshot_dt"
 
 
@@ -46,6 +49,41 @@ def test_the_estimated_funnel_is_within_five_percent(spark, rough_folder, statem
         assert ours == theirs
 
 
+def test_estimated_deciles_keep_their_rank_error_on_the_train_rows(spark, rough_folder, statements):
+    statements.result("temporal_split")
+    train = statements.result("category_panel", f"FROM {{}} JOIN temporal_split USING ({KEYS}) WHERE split = 'train'")
+    rows = learning.approx_feature_quantiles(spark, rough_folder).collect()
+    assert len(rows) == 42 * 9
+    for row in rows:
+        known, estimate = np.round(train[row.feature_name].drop_null().to_numpy(), 9), np.round(row.estimate, 9)
+        assert (row.value_count, row.null_count) == (len(known), train.num_rows - len(known))
+        assert np.sum(known < estimate) <= (row.decile / 10 + 0.001) * len(known) + 1
+        assert np.sum(known <= estimate) >= (row.decile / 10 - 0.001) * len(known) - 1
+
+
+@pytest.mark.parametrize("query", [learning.model_training, learning.account_churn_model])
+def test_a_trained_model_ranks_the_held_out_mondays_well(spark, rough_folder, query):
+    predictions = query(spark, rough_folder, max_rounds=15)
+    for split in ("valid", "test"):
+        rows = predictions.where(predictions.split == split).select("label", "p_14").toArrow().to_pydict()
+        quality = metrics_by_hand(rows["label"], rows["p_14"])
+        assert quality["auc"] >= DEFAULTS.min_auc and quality["average_precision"] >= DEFAULTS.min_average_precision
+
+
+def test_a_retrained_model_scores_and_explains_every_scorable_series(spark, rough_folder, statements):
+    scored = learning.retrain_and_score(spark, rough_folder, max_rounds=5).toArrow()
+    assert_same_rows(scored.select(KEYS.split(", ")), statements.result("model_scores", f"SELECT {KEYS} FROM {{}}"))
+    for row in scored.to_pylist():
+        assert row["bias"] + row["contribution_sum"] == pytest.approx(np.log(row["p_14"] / (1 - row["p_14"])))
+        assert row["top_feature"] in NUMERIC_CATEGORY_FEATURES
+
+
+@pytest.mark.parametrize("name, checks", CHECK_COUNTS.items())
+def test_a_sound_run_passes_its_checks(answers, name, checks):
+    report = answers[name].result().to_pydict()
+    assert report["passed"] == [True] * checks and min(report["checked"]) > 0
+
+
 def test_the_best_boosting_round_is_found_by_adding_trees_by_hand(spark, rough_folder, statements):
     statements.result("temporal_split")
     select = f"SELECT label, inputs FROM {{}} JOIN temporal_split USING ({KEYS}) WHERE split = 'valid' ORDER BY {KEYS}"
