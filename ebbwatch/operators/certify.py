@@ -184,7 +184,7 @@ def location_attrs(sources: Mapping[str, DataFrame], lookups: Lookups, settings:
 def valid_sales(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The conformed lines, with verdicts, that pass every test but that of the location's scope.
 
-    Whoever goes on to aggregate should do so first and join `location_attrs` afterwards. The join
+    Whoever goes on to aggregate should do so first and apply `in_scope` afterwards. The join
     then sees a few rows per location, however many lines the largest one has.
     """
     return _located(lines).where(reduce(and_, LineTests.of(settings)))
@@ -195,6 +195,11 @@ def certified_lines(sales: DataFrame, attrs: DataFrame) -> DataFrame:
     return sales.join(as_lookup(attrs, LOCATION), LOCATION).selectExpr(*CERTIFIED_COLUMNS, "dataareaid")
 
 
+def in_scope(rows: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Those aggregates of valid sales whose location is in scope, and which are thus of certified lines."""
+    return rows.join(attrs.select(*LOCATION), LOCATION)
+
+
 def _keys_in_scope(customers: DataFrame, tests: LineTests, settings: Settings) -> DataFrame:
     """Customer keys with the name of their current row and the attributes of their first external one."""
     attributes = "customergroupname, customerid, customergroup, creditmax, salesrep, inventsiteid"
@@ -214,8 +219,8 @@ def _keys_in_scope(customers: DataFrame, tests: LineTests, settings: Settings) -
             trimmed_or_null("external.inventsiteid").alias("servicingbranch"),
         ).alias("details"),
     )
-    in_scope = is_any_of("customer_group", settings.customer_groups) & ~is_junk("customer", settings.junk_names)
-    return as_lookup(described.where(in_scope), ["customerkey"])
+    wanted = is_any_of("customer_group", settings.customer_groups) & ~is_junk("customer", settings.junk_names)
+    return as_lookup(described.where(wanted), ["customerkey"])
 
 
 def _located(lines: DataFrame) -> DataFrame:

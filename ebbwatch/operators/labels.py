@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.grains import LOCATION, SERIES, SERIES_WEEK
-from ebbwatch.operators.purchases import at_both_grains, by_location
+from ebbwatch.operators.purchases import by_location
 from ebbwatch.settings import DEFAULTS, Settings
 
 GATE_COLUMNS = ["train_eligible", "train_ineligible_reason", "score_eligible", "score_ineligible_reason"]
@@ -53,17 +53,17 @@ def with_gates(
 
 
 def purchase_calendars(days: DataFrame, panel_end: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per location, with the purchase days of its series and accounts; from any rows with `purchase_dt`.
+    """One row per location, with a calendar for each of its series and accounts, from their purchase `days`.
 
     A calendar has one byte per day from its `start`: an x for a purchase, else a space. Joined to a
     panel, it answers each row's forward-looking count on the spot, with no range join. A panel that is
     still partitioned by location is not even shuffled.
     """
     last_day = panel_end + timedelta(days=settings.maturity_days)
-    days = days.where(f"business_unit IS NOT NULL AND category IS NOT NULL AND purchase_dt <= DATE'{last_day}'")
+    days = days.where(f"business_unit IS NOT NULL AND purchase_dt <= DATE'{last_day}'")
     marks = "array_join(transform(days, (day, i) -> lpad('x', coalesce(datediff(day, get(days, i - 1)), 1))), '')"
     return (
-        at_both_grains(by_location(days.select(*SERIES, "purchase_dt").distinct()))
+        by_location(days)
         .groupBy(*SERIES)
         .agg(F.expr("sort_array(collect_set(purchase_dt)) AS days"))
         .selectExpr(*SERIES, f"struct(get(days, 0) AS start, binary({marks}) AS marks) AS calendar")
@@ -143,4 +143,4 @@ def _outcome_days(calendar: str, settings: Settings) -> str:
     """SQL that counts a calendar's purchases in the outcome period of the row's Monday."""
     first = f"datediff(snapshot_dt, {calendar}.start) + {settings.horizon_days + 2}"
     period = f"substring({calendar}.marks, greatest({first}, 1), {settings.outcome_days - 1} + least({first}, 1))"
-    return f"bigint(coalesce(regexp_count(string({period}), 'x'), 0))"
+    return f"bigint(coalesce(octet_length({period}) - octet_length(replace(string({period}), 'x')), 0))"

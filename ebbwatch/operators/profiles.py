@@ -10,6 +10,7 @@ from ebbwatch.grains import ACCOUNT, LOCATION
 
 PEAKS = 3
 RECENT_PEAKS = [f"recent_peak_{rank}" for rank in range(1, PEAKS + 1)]
+PROFILE_INPUTS = ["customergroupname_current", "tenure_days_all", "creditmax_current"]
 
 
 def peak_months(lines: DataFrame, panel_end: date) -> DataFrame:
@@ -69,13 +70,7 @@ def top_categories(lines: DataFrame) -> DataFrame:
 
 def with_profile_text(rows: DataFrame, peaks: DataFrame, top: DataFrame) -> DataFrame:
     """Add `who_they_are` to rows that carry their account's group, tenure and credit limit."""
-    text = profile_text(
-        F.col("customergroupname_current"),
-        F.col("tenure_days_all"),
-        F.col("creditmax_current"),
-        [F.col(name) for name in RECENT_PEAKS],
-        F.col("top_3_categories"),
-    )
+    text = profile_text(*map(F.col, PROFILE_INPUTS), [F.col(name) for name in RECENT_PEAKS], F.col("top_3_categories"))
     described = rows.join(peaks, LOCATION, "left").join(top, LOCATION, "left")
     return described.withColumn("who_they_are", text).selectExpr(*rows.columns, "who_they_are")
 

@@ -35,7 +35,10 @@ def with_small_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def sort_into_ranges(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
-    """The columns, stored with the number of their sort range and a `slot` that counts up within it."""
+    """The columns, stored with the number of their sort range and a `slot` that counts up within it.
+
+    Finding the ranges reads the rows once more, so costly ones should be stored first.
+    """
     placed = rows.orderBy(*order).selectExpr(
         *columns, "spark_partition_id() AS sort_range", "monotonically_increasing_id() AS slot"
     )

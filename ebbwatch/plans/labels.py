@@ -1,47 +1,61 @@
-"""Stage 4: add eligibility and labels to the panels."""
+"""Stage 4: add eligibility and labels to the panels.
+
+The labelled tables hold no copy of the features, so the widest table of all is not shuffled and
+written a second time. `read_labelled` joins the two for whoever needs both, mostly of one Monday.
+"""
 
 from pyspark.sql import DataFrame
 
-from ebbwatch.grains import ACCOUNT_WEEK, SERIES_WEEK
+from ebbwatch.grains import ACCOUNT_WEEK, SERIES, SERIES_WEEK
 from ebbwatch.operators import labels
+from ebbwatch.operators.purchases import at_both_grains
 from ebbwatch.operators.reports import label_balance
 from ebbwatch.plans.run import Run
 from ebbwatch.quality.report import combine, require, unique
 from ebbwatch.session import concurrently
 from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.store import Store
 
 STAGE = "labels_eligibility"
 
+# For each feature panel, its labelled table and the keys that they share.
+_LABELLED = {
+    "category_panel": ("labelled_categories", SERIES_WEEK),
+    "account_panel": ("labelled_accounts", ACCOUNT_WEEK),
+}
+
 
 def run_labels(run: Run) -> dict[str, DataFrame]:
     """Label the stored panels by the stored certified lines."""
-    return label_panels(run, *map(run.store.read, ("category_panel", "account_panel", "certified_lines")))
-
+    read = run.store.read
+    days = at_both_grains(read("certified_lines").select(*SERIES, "purchase_dt").distinct())
+    return label_panels(run, read("category_panel"), read("account_panel"), days)
 
-def label_panels(run: Run, categories: DataFrame, accounts: DataFrame, purchases: DataFrame) -> dict[str, DataFrame]:
-    """Store both labelled panels and the gate funnel, and return them by name.
 
-    The panels keep all their columns. `purchases` is any table of series and `purchase_dt`.
-    """
+def label_panels(run: Run, categories: DataFrame, accounts: DataFrame, days: DataFrame) -> dict[str, DataFrame]:
+    """Store both labelled panels and the gate funnel, from the purchase `days` of both grains; return them by name."""
     monday, settings = run.monday, run.settings
-    calendars = materialize(labels.purchase_calendars(purchases, monday, settings))
-    categories = labels.with_gates(categories, monday, labels.SERIES_INPUTS, settings)
-    accounts = labels.with_gates(accounts, monday, labels.ACCOUNT_INPUTS, settings)
-    stored = run.store.replace_all(
-        {
-            "labelled_categories": labels.label_categories(categories, calendars, settings),
-            "labelled_accounts": labels.label_accounts(accounts, calendars, settings),
-        }
-    )
-    categories, accounts = stored.values()
-    grain = combine(
-        unique("labelled_categories", categories, SERIES_WEEK), unique("labelled_accounts", accounts, ACCOUNT_WEEK)
-    )
+    calendars = materialize(labels.purchase_calendars(days, monday, settings))
+
+    def gated(panel: DataFrame, keys: list[str], inputs: labels.GateInputs) -> DataFrame:
+        return labels.with_gates(panel.selectExpr(*keys, *inputs), monday, inputs, settings)
+
+    categories = labels.label_categories(gated(categories, SERIES_WEEK, labels.SERIES_INPUTS), calendars, settings)
+    accounts = labels.label_accounts(gated(accounts, ACCOUNT_WEEK, labels.ACCOUNT_INPUTS), calendars, settings)
+    stored = run.store.replace_all({"labelled_categories": categories, "labelled_accounts": accounts})
+
+    categories = stored["labelled_categories"]
     funnel, balance, _ = concurrently(
         run.spark,
         lambda: run.store.table("gate_funnel").replace(labels.gate_funnel(categories, monday, settings)),
         lambda: label_balance(categories).first(),
-        lambda: require(grain),
+        lambda: require(combine(*(unique(name, stored[name], keys) for name, keys in _LABELLED.values()))),
     )
     run.log_finished(STAGE, balance.asDict(), panel_end_dt=monday)
     return stored | {"gate_funnel": funnel}
+
+
+def read_labelled(store: Store, panel: str = "category_panel") -> DataFrame:
+    """A stored feature panel with its gates and labels. Filters on the Monday reach both scans."""
+    name, keys = _LABELLED[panel]
+    return store.read(panel).join(store.read(name).drop(*labels.SERIES_INPUTS, *labels.ACCOUNT_INPUTS), keys)

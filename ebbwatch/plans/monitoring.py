@@ -11,6 +11,7 @@ from ebbwatch.functions.dates import week_monday
 from ebbwatch.operators import drift
 from ebbwatch.operators.history import HISTORY_COLUMNS, as_history, is_valid_score, merge_scores, scored_mondays
 from ebbwatch.operators.metrics import METRICS, classification_metrics
+from ebbwatch.plans.labels import read_labelled
 from ebbwatch.plans.run import Run, row_counts
 from ebbwatch.quality.checks import monitoring_checks
 from ebbwatch.quality.report import require
@@ -34,15 +35,18 @@ class Evaluation:
 
 def run_monitoring(run: Run, score_log: DataFrame | None = None) -> DataFrame:
     """Monitor with the stored labelled panel and the stored scores of this week."""
-    return monitor(run, run.store.read("labelled_categories"), run.store.read("category_scores"), score_log)
+    labelled = read_labelled(run.store).selectExpr(*drift.PANEL_COLUMNS)
+    if not run.store.table("drift_baseline").exists():
+        labelled = materialize(labelled)
+    return monitor(run, labelled, run.store.read("category_scores"), score_log)
 
 
 def monitor(run: Run, labelled: DataFrame, scores: DataFrame, score_log: DataFrame | None = None) -> DataFrame:
     """Add the scores to the history, and monitor the run's Monday and any that was never monitored.
 
-    The first run starts the history from `score_log`, and builds the baseline, which is then frozen.
-    Every other table is upserted by Monday, so a rerun replaces only its own rows. `labelled` should
-    be stored. Returns the drift summary of all Mondays.
+    The first run starts the history from `score_log`, and reads all of `labelled` several times to build
+    the baseline, which is then frozen. Every other table is upserted by Monday, so a rerun replaces only
+    its own rows. Returns the drift summary of all Mondays.
     """
     store, settings = run.store, run.settings
     history_table, incoming = store.table("scoring_history"), as_history(scores)

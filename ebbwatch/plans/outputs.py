@@ -68,7 +68,7 @@ def _audit_tables(run: Run, entries: DataFrame, checks: DataFrame) -> dict[str,
         "owner_review": ids.select(*LOCATION, "customer_ids", "salesrep", "account_owner"),
         "customer_ids": ids.drop("salesrep", "account_owner"),
         "row_flags": calls.row_flags(entries),
-        "dormant": reports.dormant(store.read("labelled_categories").where(F.col("snapshot_dt") == run.monday)),
+        "dormant": reports.dormant(store.read("latest_panel")),
         "rejects": store.read("reject_log"),
         "location_attrs": store.read("location_attrs"),
         "health": _health(run, entries, checks),

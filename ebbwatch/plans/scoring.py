@@ -12,6 +12,7 @@ from ebbwatch.grains import SERIES, SERIES_WEEK
 from ebbwatch.model.bundle import Model
 from ebbwatch.model.scoring import explain, score
 from ebbwatch.operators import labels, reasons, reports, rollup
+from ebbwatch.plans.labels import read_labelled
 from ebbwatch.plans.run import Run
 from ebbwatch.quality.checks import score_checks
 from ebbwatch.quality.report import require, unique
@@ -30,53 +31,52 @@ VIEW_COLUMNS = [
 
 def run_scoring(run: Run, model_folder: str) -> dict[str, DataFrame]:
     """Score the run's Monday of the stored labelled panel with the bundle in `model_folder`."""
-    store, settings = run.store, run.settings
-    model = Model.load(run.spark, model_folder)
-    panel = store.read("labelled_categories").where(F.col("snapshot_dt") == run.monday)
-    run_id = F.lit(run.run_id("SCORE"))
-    eligible = panel.where("score_eligible = 1").withColumn("scoring_run_id", run_id)
+    return score_panel(run, read_labelled(run.store), model_folder)
 
+
+def score_panel(run: Run, gated: DataFrame, model_folder: str) -> dict[str, DataFrame]:
+    """Store scores, roll-up, reasons and rejects of the run's Monday under one run id, and return them by name."""
+    spark, store, run_id = run.spark, run.store, run.run_id("SCORE")
+    model, panel = concurrently(
+        spark,
+        lambda: Model.load(spark, model_folder),
+        lambda: store.table("latest_panel").replace(gated.where(F.col("snapshot_dt") == run.monday)),
+    )
+    stamp = {"scoring_run_id": F.lit(run_id)}
     explained, (panel_rows, scorable), _ = concurrently(
-        run.spark,
-        lambda: materialize(explain(eligible, model)),
+        spark,
+        lambda: materialize(explain(panel.where("score_eligible = 1"), model).withColumns(stamp)),
         lambda: panel.selectExpr("count(*)", "count_if(score_eligible = 1)").first(),
-        lambda: require(unique("labelled_categories", panel, SERIES)),
+        lambda: require(unique("latest_panel", panel, SERIES)),
     )
     if not scorable:
         raise DataQualityError(f"No series is eligible for scoring on {run.monday}")
 
-    def store_reasons() -> dict[str, DataFrame]:
-        keys = [*SERIES_WEEK, "scoring_run_id"]
-        ranked = store.table("reason_long").replace(reasons.ranked_reasons(explained, model.encoder.names, keys))
-        return {"reason_long": ranked} | store.replace_all({"top_reasons": reasons.top_reasons(ranked, keys)})
-
-    def store_risk() -> dict[str, DataFrame]:
-        accounts = store.table("customer_rollup").replace(rollup.account_risk(explained, settings))
-        wide = rollup.with_account_risk(explained.drop("contributions"), accounts, settings)
-        return {"customer_rollup": accounts} | store.replace_all({"category_scores": wide})
-
-    def store_rejects() -> dict[str, DataFrame]:
-        return store.replace_all({"reject_log": labels.rejects(panel).withColumn("scoring_run_id", run_id)})
-
-    parts = concurrently(run.spark, store_reasons, store_risk, store_rejects)
-    stored = {name: rows for part in parts for name, rows in part.items()}
-    view = stored["category_scores"].join(stored["top_reasons"].drop("scoring_run_id"), SERIES_WEEK, "left")
-    view = stored["score_view"] = store.table("score_view").replace(view.selectExpr(*VIEW_COLUMNS))
+    (ranked, top), (scores, accounts), rejects = concurrently(
+        spark,
+        lambda: _store_reasons(run, explained, model),
+        lambda: _store_risk(run, explained),
+        lambda: store.table("reject_log").replace(labels.rejects(panel).withColumns(stamp)),
+    )
+    view = scores.join(top.drop("scoring_run_id"), SERIES_WEEK, "left").selectExpr(*VIEW_COLUMNS)
+    view = store.table("score_view").replace(view)
 
     spread, _ = concurrently(
-        run.spark,
-        lambda: reports.score_spread(view, stored["customer_rollup"]).first(),
-        lambda: require(score_checks(view, stored["customer_rollup"], stored["reject_log"], panel_rows, settings)),
+        spark,
+        lambda: reports.score_spread(view, accounts).first(),
+        lambda: require(score_checks(view, accounts, rejects, panel_rows, run.settings)),
     )
     run.log_finished(
         STAGE,
         {"scored": scorable, "rejected": panel_rows - scorable},
-        scoring_run_id=run.run_id("SCORE"),
+        scoring_run_id=run_id,
         model=model_folder,
         best_iteration=model.best_iteration,
         summary=spread.asDict(),
     )
-    return stored
+    return dict(
+        category_scores=scores, score_view=view, customer_rollup=accounts, reason_long=ranked, reject_log=rejects
+    )
 
 
 def backfill(run: Run, gated: DataFrame, model: Model, mondays: Sequence[date] | None = None) -> DataFrame:
@@ -90,3 +90,15 @@ def backfill(run: Run, gated: DataFrame, model: Model, mondays: Sequence[date] |
     tier = risk_tier(F.col("p_14"), run.settings).alias("risk_tier")
     scores = score(rows, model).select(*SERIES_WEEK, "p_14", tier)
     return run.store.table("backfilled_scores").replace_days(scores, "snapshot_dt", mondays or ())
+
+
+def _store_reasons(run: Run, explained: DataFrame, model: Model) -> tuple[DataFrame, DataFrame]:
+    keys = [*SERIES_WEEK, "scoring_run_id"]
+    ranked = run.store.table("reason_long").replace(reasons.ranked_reasons(explained, model.encoder.names, keys))
+    return ranked, run.store.table("top_reasons").replace(reasons.top_reasons(ranked, keys))
+
+
+def _store_risk(run: Run, explained: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accounts = run.store.table("customer_rollup").replace(rollup.account_risk(explained, run.settings))
+    scores = rollup.with_account_risk(explained.drop("contributions"), accounts, run.settings)
+    return run.store.table("category_scores").replace(scores), accounts

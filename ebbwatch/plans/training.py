@@ -13,6 +13,7 @@ from ebbwatch.model.training import train
 from ebbwatch.operators.features import ACCOUNT_FEATURES, CATEGORY_FEATURES
 from ebbwatch.operators.metrics import classification_metrics, promotion_checks
 from ebbwatch.operators.splits import Split, find_splits, require_trainable, training_population, with_split
+from ebbwatch.plans.labels import read_labelled
 from ebbwatch.plans.run import Run
 from ebbwatch.quality.report import require_columns
 from ebbwatch.session import concurrently
@@ -22,16 +23,16 @@ from ebbwatch.sources.store import Store
 
 @dataclass(frozen=True)
 class Target:
-    """What a model learns: its stage in the run log, its labelled table, and that table's keys and features."""
+    """What a model learns: its stage in the run log, its panel, and that panel's keys and features."""
 
     stage: str
-    table: str
+    panel: str
     keys: list[str]
     features: list[str]
 
 
-CATEGORY_LOSS = Target("model_training", "labelled_categories", SERIES_WEEK, CATEGORY_FEATURES)
-ACCOUNT_CHURN = Target("account_model_training", "labelled_accounts", ACCOUNT_WEEK, ACCOUNT_FEATURES)
+CATEGORY_LOSS = Target("model_training", "category_panel", SERIES_WEEK, CATEGORY_FEATURES)
+ACCOUNT_CHURN = Target("account_model_training", "account_panel", ACCOUNT_WEEK, ACCOUNT_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Trained:
 
 def run_training(run: Run, target: Target = CATEGORY_LOSS) -> Trained:
     """Train on the stored labelled panel."""
-    return train_and_save(run, run.store.read(target.table), target)
+    return train_and_save(run, read_labelled(run.store, target.panel), target)
 
 
 def train_and_save(run: Run, labelled: DataFrame, target: Target = CATEGORY_LOSS) -> Trained:

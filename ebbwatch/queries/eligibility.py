@@ -22,12 +22,8 @@ def category_labels(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
     """Run the label job and return, per series and Monday, whether an active account dropped the category."""
     extract = Extract(spark, folder, as_of)
     panels = extract.panels.materialized()
-    stored = label_panels(
-        extract.scratch_run(),
-        panels.categories().selectExpr(*SERIES_WEEK, *labels.SERIES_INPUTS),
-        panels.accounts().selectExpr(*ACCOUNT_WEEK, *labels.ACCOUNT_INPUTS),
-        purchases.purchase_days(panels.weekly),
-    )
+    days = purchases.purchase_days(panels.weekly)
+    stored = label_panels(extract.scratch_run(), panels.categories(), panels.accounts(), days)
     return stored["labelled_categories"].selectExpr(*CATEGORY_LABEL_COLUMNS)
 
 

@@ -92,10 +92,10 @@ class Extract:
         """The rows of `this_week` that may be scored."""
         return self.this_week.where("score_eligible = 1")
 
-    def daily_spend(self, attrs: DataFrame) -> DataFrame:
-        """Certified `amount` per location, category and day, which is all that profiles need of the lines."""
-        days = self.sales.groupBy(*LOCATION, "category", "purchase_dt").agg(F.sum("amount").alias("amount"))
-        return days.join(attrs.select(*LOCATION), LOCATION)
+    @cached_property
+    def daily_spend(self) -> DataFrame:
+        """The `amount` of the sales per location, category and day, which is all that profiles need of them."""
+        return self.sales.groupBy(*LOCATION, "category", "purchase_dt").agg(F.sum("amount").alias("amount"))
 
 
 class LoggedScores:
@@ -107,7 +107,7 @@ class LoggedScores:
             extract.spark, lambda: history.latest_scores(extract.table("score_log")), lambda: extract.sales
         )
         spend, self.attrs = materialize_all(rollup.yearly_spend(sales, self.monday), extract.attrs)
-        self.scores = rollup.with_spend(scores, spend.join(self.attrs, LOCATION, "left_semi"))
+        self.scores = rollup.with_spend(scores, certify.in_scope(spend, self.attrs))
 
     @cached_property
     def accounts(self) -> DataFrame:

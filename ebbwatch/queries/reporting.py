@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.grains import ACCOUNT, SERIES_WEEK
-from ebbwatch.operators import calls, profiles, reports, rollup
+from ebbwatch.operators import calls, certify, profiles, reports, rollup
 from ebbwatch.operators.panels import Panels
 from ebbwatch.plans.outputs import store_feed
 from ebbwatch.queries.extract import AS_OF, Extract, LoggedScores
@@ -57,7 +57,8 @@ def account_profiles(spark: SparkSession, folder: str, as_of: date = AS_OF, acco
     """Risk, attributes, peak months and leading categories of every scored account, or of the one given."""
     latest = LoggedScores(Extract(spark, folder, as_of))
     extract, attrs = latest.extract, latest.attrs
-    accounts, days = concurrently(spark, lambda: latest.accounts, lambda: materialize(extract.daily_spend(attrs)))
+    spend = certify.in_scope(extract.daily_spend, attrs)
+    accounts, days = concurrently(spark, lambda: latest.accounts, lambda: materialize(spend))
     peaks, top = profiles.peak_months(days, extract.monday), profiles.top_categories(days)
     return profiles.account_profiles(reports.matching(accounts, ACCOUNT, account), attrs, peaks, top)
 

@@ -18,7 +18,7 @@ from ebbwatch.sources.scratch import materialize
 def weekly_scoring(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Run the scoring job and return each score with its account's risk, the actions and three reasons."""
     extract = Extract(spark, folder, as_of)
-    return upstream.store_scores(extract.scratch_run(), extract, extract.this_week)["score_view"]
+    return upstream.score_this_week(extract.scratch_run(), extract, extract.this_week)["score_view"]
 
 
 def encode_features(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
