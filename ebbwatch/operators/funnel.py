@@ -11,8 +11,8 @@ from ebbwatch.sources.scratch import literal_frame
 
 _POSTAL_STAGE = 5
 
-# Relative standard error of estimated counts; an error of 5% is then over four deviations out.
-_ESTIMATE_ERROR = 0.0125
+# A sketch keeps the 2**14 smallest hashes, whatever their order, for a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def load_funnel(
@@ -32,18 +32,18 @@ def load_funnel(
     )
     scope = attrs.selectExpr("customer", "zipcode AS postal_code", "true AS in_scope")
     reached = f"if(in_scope, last_stage, least(last_stage, {_POSTAL_STAGE}))"
-    survivors = tagged.join(scope, ["customer", "postal_code"], "left").selectExpr(
-        "*", f"explode(sequence(0, {reached})) AS stage_no"
-    )
-
-    def distinct(values: Column | str) -> Column:
-        return F.approx_count_distinct(values, _ESTIMATE_ERROR) if approximate else F.count_distinct(values)
-
-    totals = survivors.groupBy("stage_no").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("amount").alias("amount"),
-        distinct("customer").alias("customers"),
-        distinct(F.expr(f"if(stage_no < {_POSTAL_STAGE}, zipcode, postal_code)")).alias("zipcodes"),
+    scoped = tagged.join(scope, ["customer", "postal_code"], "left").withColumn("last_stage", F.expr(reached))
+    distinct = _estimated_count if approximate else F.count_distinct
+    totals = (
+        (_sketched(scoped) if approximate else scoped)
+        .selectExpr("*", "explode(sequence(0, last_stage)) AS stage_no")
+        .groupBy("stage_no")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("amount").alias("amount"),
+            distinct("customer").alias("customers"),
+            distinct(F.expr(f"if(stage_no < {_POSTAL_STAGE}, zipcode, postal_code)")).alias("zipcodes"),
+        )
     )
     names = literal_frame(matched.sparkSession, enumerate(stages), "stage_no int, stage string")
     return names.join(totals, "stage_no", "left").selectExpr(
@@ -56,6 +56,19 @@ def load_funnel(
     )
 
 
+def _sketched(rows: DataFrame) -> DataFrame:
+    """One row per last stage, with a sketch in place of each text. A prefix makes empty text count too."""
+    sketches = (
+        F.theta_sketch_agg(F.concat(F.lit(":"), name), _SKETCH_BITS).alias(name)
+        for name in ("customer", "zipcode", "postal_code")
+    )
+    return rows.groupBy("last_stage").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"), *sketches)
+
+
+def _estimated_count(sketches: Column | str) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_BITS))
+
+
 def _stages(settings: Settings) -> dict[str, Column]:
     """Name and test of each stage. The scope of a location is applied after aggregating."""
     tests, start = LineTests.of(settings), settings.first_invoice_date

@@ -24,8 +24,10 @@ def classification_metrics(
     are otherwise ordered by `tie_break`. Precision and recall are those of the High tier (`_at_40`)
     and of High and Medium together (`_at_20`). Undefined metrics are null.
     """
+    order = [group, F.desc("p_14"), *(name for name in tie_break if name != group)]
+    ranked = _with_place(sort_into_ranges(rows, order, [group, "label", "p_14"]), group)
     ties = (
-        _with_hits(_ranked(rows, group, tie_break), group)
+        _with_hits(ranked, group)
         .groupBy(group, "p_14")
         .agg(
             F.expr("count(*) AS size"),
@@ -52,8 +54,10 @@ def classification_metrics(
 
 
 def average_precision(rows: DataFrame, group: str, tie_break: Sequence[str]) -> DataFrame:
-    """That one metric of `classification_metrics`, for which only positive rows are shuffled again."""
-    positives = _ranked(rows, group, tie_break, keep_scores=False).where("label = 1")
+    """That one metric of `classification_metrics`, for many groups that are numbered, such as boosting rounds."""
+    # Spark sorts fastest by its first key alone, so that key holds the group and nearly all of the score.
+    order = [F.expr(f"2 * {group} - p_14"), F.desc("p_14"), *tie_break]
+    positives = _with_place(sort_into_ranges(rows, order, [group, "label"]), group).where("label = 1")
     return _with_hits(positives, group).groupBy(group).agg(F.expr("avg(hits / place) AS average_precision"))
 
 
@@ -82,10 +86,8 @@ def promotion_checks(split_metrics: DataFrame, settings: Settings = DEFAULTS) ->
     )
 
 
-def _ranked(rows: DataFrame, group: str, tie_break: Sequence[str], keep_scores: bool = True) -> DataFrame:
-    """The rows with their `place` in their group, from 1 for the highest score."""
-    order = [group, F.desc("p_14"), *(name for name in tie_break if name != group)]
-    placed = sort_into_ranges(rows, order, [group, "label", *(["p_14"] if keep_scores else [])])
+def _with_place(placed: DataFrame, group: str) -> DataFrame:
+    """Add each sorted row's `place` in its group, from 1 for the highest score."""
     offsets = with_range_offsets(placed, [group], {"rows": F.lit(1), "hits": F.col("label")})
     return offsets.selectExpr("*", "rows_before + slot - first_slot + 1 AS place")
 

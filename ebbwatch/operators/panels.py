@@ -43,6 +43,10 @@ class Panels:
         """The same panels without the Mondays before a day."""
         return self.between(day, self.panel_end)
 
+    def matured_since(self, day: date) -> "Panels":
+        """The same panels from a day through the last Monday that can have a label."""
+        return self.between(day, self.panel_end - timedelta(days=self.settings.maturity_days))
+
     def between(self, first: date, last: date) -> "Panels":
         """The same panels on the Mondays from one day through another."""
         return replace(self, first_monday=monday_of(first + timedelta(days=6)), last_monday=min(last, self.panel_end))

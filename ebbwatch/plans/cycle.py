@@ -10,7 +10,7 @@ from ebbwatch.plans import features, labels, load, monitoring, outputs, publish,
 from ebbwatch.plans.run import REGISTRY, RUN_LOG, Run, row_counts
 from ebbwatch.sources.readers import read_source
 from ebbwatch.sources.schemas import ALL_SOURCES
-from ebbwatch.sources.scratch import literal_frame
+from ebbwatch.sources.scratch import literal_frame, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,8 @@ def run_cycle(run: Run, inputs: Inputs, only: str | None = None) -> DataFrame:
     run.adopt(inputs.sources, REGISTRY, RUN_LOG)
     for stage in stages if only else unfinished_stages(run):
         try:
-            stage.execute(run, inputs)
+            with scratch_scope():
+                stage.execute(run, inputs)
         except Exception as error:
             run.log_failed(stage.log_name, error)
             raise

@@ -1,8 +1,8 @@
 """Invoice extracts that arrive as CSV files, each with a header of its own.
 
 Spark's CSV source lays one header over all files, but deliveries reorder, omit and add columns. So
-each file's text is cut into records and fields by expressions and matched to its own header, in
-one pass and without leaving the JVM.
+each file's text is cut into records and fields by expressions and matched to its own header. The
+records are spread over all tasks before they are parsed, so one very long file holds up little.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebbwatch.functions.text import trimmed
+from ebbwatch.session import shuffle_width
 from ebbwatch.sources.readers import parse_number
 from ebbwatch.sources.schemas import INVOICES, SCHEMAS
 
 # Quantifiers are possessive so that matching takes linear time and no stack, however long a field.
 # A quote opens a field only at its start, so a stray one cannot swallow the records after it.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf'([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 
@@ -37,16 +38,16 @@ def invoice_records(deliveries: DataFrame) -> DataFrame:
     files = deliveries.select(
         "file_name", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "").alias("records")
     )
-    header = F.transform(
-        _fields(F.get("records", 0)), lambda name: F.translate(F.lower(_unquoted(name)), " _", "")
-    )
+    header = F.transform(_fields(F.get("records", 0)), lambda name: F.translate(F.lower(name), " _", ""))
     positions = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name) - 1)
+    # Before a plain explode, Spark would cut each file twice more just to see whether it is empty.
     records = (
         files.withColumn("header", header)
         .withColumn("positions", positions.cast("array<int>"))
-        .select("file_name", "positions", F.posexplode("records").alias("record_no", "record"))
+        .select("file_name", "positions", F.posexplode_outer("records").alias("record_no", "record"))
         .where("record_no > 0")
-        .withColumn("fields", F.transform(_fields(F.col("record")), lambda field: _filled(_unquoted(field))))
+        .repartition(shuffle_width(deliveries.sparkSession), "file_name", "record_no")
+        .withColumn("fields", F.transform(_fields(F.col("record")), lambda field: F.when(field != "", field)))
     )
     cells = records.selectExpr(
         "file_name", *(f"get(fields, get(positions, {i})) AS {name}" for i, name in enumerate(schema.names))
@@ -56,7 +57,8 @@ def invoice_records(deliveries: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:
@@ -64,10 +66,6 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _filled(text: Column) -> Column:
-    return F.when(text != "", text)
-
-
 def _parsed(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.TimestampNTZType):
         return F.regexp_extract(trimmed(field.name), _TIMESTAMP, 0).try_cast(field.dataType)

@@ -44,13 +44,18 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def new_temporary(self, prefix: str) -> str:
-        """Create an empty subfolder with a unique name, which goes when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._child(name)
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return f"{self.path}/{name}"
-
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A new, empty subfolder with a unique name. It goes when discarded, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/ebbwatch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made, with all that has been written to it."""
+        self._fs.delete(self._root, True)

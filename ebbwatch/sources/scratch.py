@@ -1,7 +1,9 @@
 """Intermediate results, kept where the loss of an executor cannot take them away."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 import pyarrow as pa
@@ -10,9 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbwatch.session import concurrently
-from ebbwatch.sources.folders import Folder
+from ebbwatch.sources.folders import TemporaryFolder
 from ebbwatch.sources.formats import reader, writer
 
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
@@ -31,8 +35,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return Folder(spark, checkpoint_root(spark)).new_temporary("ebbwatch")
+    """A new, empty shared folder that lasts as long as the enclosing `scratch_scope`, or the application."""
+    folder = TemporaryFolder(spark, checkpoint_root(spark))
+    _SCOPE.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space taken within the block. Its frames cannot be read afterwards."""
+    folders: list[TemporaryFolder] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

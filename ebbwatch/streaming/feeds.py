@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.sources.formats import reader, writer
 from ebbwatch.sources.readers import conform_schema, read_source
 from ebbwatch.sources.schemas import SCHEMAS
 from ebbwatch.sources.scratch import scratch_folder
@@ -25,8 +26,8 @@ def replayed(spark: SparkSession, folder: str, name: str, batches: int) -> DataF
     """
     rows = read_source(spark, folder, name)
     path, files = f"{folder}/{name}.parquet", rows.inputFiles()
-    if len(files) >= batches and f"/{name}.parquet/" in files[0]:
-        return arriving(spark, path, name, math.ceil(len(files) / batches))
-    path, per_batch = f"{scratch_folder(spark)}/{name}", spark.sparkContext.defaultParallelism
-    rows.repartition(batches * per_batch).write.parquet(path)
-    return arriving(spark, path, name, per_batch)
+    if len(files) < batches or f"/{name}.parquet/" not in files[0]:
+        path, pieces = f"{scratch_folder(spark)}/{name}", batches * spark.sparkContext.defaultParallelism
+        writer(rows, "parquet").save(path, maxRecordsPerFile=math.ceil(rows.count() / pieces))
+        files = reader(spark, "parquet", rows.schema).load(path).inputFiles()
+    return arriving(spark, path, name, math.ceil(len(files) / batches))

@@ -82,6 +82,17 @@ def test_each_funnel_stage_drops_its_own_line(one_fault_each, approximate):
     assert codes == (3, 3, 3, 3, 3, 1, 1, 1, 1, 1, 1, 1, 1)
 
 
+def test_funnel_estimates_are_close_and_do_not_depend_on_the_layout(spark):
+    tables = sources(spark)
+    lines = tables[INVOICES].selectExpr("*", "explode(sequence(1, 90000)) AS no")
+    lines = lines.selectExpr("* EXCEPT (no, zipcode)", "lpad(string(no), 5, '0') AS zipcode")
+    estimates = [
+        values(load_funnel(matched_of(tables | {INVOICES: layout}), attrs_of(tables), approximate=True), "zipcodes")
+        for layout in (lines, lines.union(lines).repartition(7))
+    ]
+    assert estimates[0] == estimates[1] == pytest.approx([1] * 7 + [90000] * 6, rel=0.05)
+
+
 def test_the_group_with_most_revenue_wins_and_its_best_key_speaks_for_it(spark):
     customers = [
         {"customerkey": "a", "customerid": "002", "salesrep": " R-a ", "inventsiteid": " "},

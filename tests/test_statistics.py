@@ -98,11 +98,12 @@ def test_metrics_equal_plain_counting_when_ties_straddle_ranges(spark, many_rang
     numbered = [(name, i, *row) for name, members in groups.items() for i, row in enumerate(members)]
     rows = literal_frame(spark, numbered, SCORED_SCHEMA)
     found = {row.split: row.asDict() for row in metrics.classification_metrics(rows, "split", ["id"]).collect()}
-    precisions = dict(metrics.average_precision(rows, "split", ["id"]).collect())
-    for name, members in groups.items():
+    by_number = rows.withColumn("no", F.array_position(F.lit(list(groups)), F.col("split")))
+    precisions = dict(metrics.average_precision(by_number, "no", ["id"]).collect())
+    for no, (name, members) in enumerate(groups.items(), 1):
         expected = metrics_by_hand(*zip(*members, strict=True))
         assert found[name] == pytest.approx({"split": name} | expected)
-        assert precisions.get(name) == pytest.approx(expected["average_precision"])
+        assert precisions.get(no) == pytest.approx(expected["average_precision"])
     assert found["perfect"]["lift_at_10pct"] == 10
 
 

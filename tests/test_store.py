@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +12,7 @@ from pyspark.errors import PySparkException
 from ebbwatch.errors import MissingInputError
 from ebbwatch.session import concurrently
 from ebbwatch.sources.formats import FORMATS
-from ebbwatch.sources.scratch import checkpoint_root, literal_frame, materialize
+from ebbwatch.sources.scratch import checkpoint_root, literal_frame, materialize, materialize_all, scratch_scope
 from ebbwatch.sources.store import Table
 from tests.builders import values
 
@@ -83,6 +85,23 @@ def test_materialised_rows_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(checkpoint_root(spark).removeprefix("file:") in file for file in rows.inputFiles())
 
 
+def test_a_scope_gives_back_only_the_scratch_space_taken_within_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        files = [file for rows in materialize_all(outside, spark.range(5)) for file in rows.inputFiles()]
+        assert all(Path(urlparse(file).path).exists() for file in files)
+    assert not any(Path(urlparse(file).path).exists() for file in files)
+    assert outside.count() == 3
+
+
+def test_a_cluster_must_name_a_shared_checkpoint_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(cluster)
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
