@@ -7,7 +7,7 @@ MONEY = "decimal(18,4)"
 MONEY_TOTAL = "decimal(28,4)"
 
 # Where money is summed over many rows it travels as whole ten-thousandths in a BIGINT. That is as
-# exact as a wide decimal and several times cheaper; one total can reach 9.2e14.
+# exact as a wide decimal and several times cheaper; see `Settings.wide_money` for its limit.
 UNITS_PER_DOLLAR = 10_000
 
 
@@ -35,8 +35,8 @@ def denoised(number: Column | str) -> Column:
     number = _column(number)
     size = F.abs(number)
     rounded = F.signum(number) * F.floor(size * 1e9 + 0.5) / 1e9 + 0.0
-    # From here on, neighbouring doubles are already more than 1e-9 apart.
-    return F.when(size < 2.0**23, rounded).otherwise(number)
+    # From here on, neighbouring doubles are already about 1e-9 apart.
+    return F.when(size < 2.0**22, rounded).otherwise(number)
 
 
 def printed(number: Column, decimals: int = 0) -> Column:

@@ -31,11 +31,13 @@ class Panels:
     @classmethod
     def of(cls, sales: DataFrame, attrs: DataFrame, panel_end: date, settings: Settings = DEFAULTS) -> "Panels":
         """Panels through the Monday `panel_end`, of the sales whose location is in `attrs`."""
-        return cls(purchases.weekly_purchases(sales), attrs, panel_end, settings)
+        return cls(purchases.weekly_purchases(sales, settings), attrs, panel_end, settings)
 
     def materialized(self) -> "Panels":
-        """The same panels over stored weekly purchases. Use this where they are read more than once,
-        as they are for labels and fallback cycles, so that the invoices are scanned only once."""
+        """The same panels over stored weekly purchases.
+
+        Labels and fallback cycles read those a second time, which would otherwise scan the invoices again.
+        """
         weekly, attrs = materialize_all(self.weekly, self.attrs)
         return replace(self, weekly=weekly, attrs=attrs)
 

@@ -15,6 +15,7 @@ from ebbwatch.functions.dates import business_days, visible_monday
 from ebbwatch.functions.numbers import UNITS_PER_DOLLAR
 from ebbwatch.grains import LOCATION, SERIES
 from ebbwatch.session import shuffle_width
+from ebbwatch.settings import DEFAULTS, Settings
 
 # Bands of purchase age in days, both ends included.
 AGE_BANDS = {"0_30": (0, 29), "31_90": (30, 89), "91_180": (90, 179), "181_365": (180, 364)}
@@ -73,18 +74,19 @@ def at_both_grains(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("* EXCEPT (category)", "explode(array(category, NULL)) AS category")
 
 
-def weekly_purchases(sales: DataFrame) -> DataFrame:
+def weekly_purchases(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per series, or whole account, and Monday (`week`) on which purchases become visible.
 
     `amount` is in money units. `orders` counts distinct pairs of day and invoice. Bit n of `day_mask`
     says that there was a purchase n days before the Monday, and a column ending in `_aged_n` holds
     the part of its measure that is at least n days old on that Monday.
     """
+    unit_type = "DECIMAL(38, 0)" if settings.wide_money else "BIGINT"
     lines = sales.withColumns(
         {
             "week": visible_monday("purchase_dt"),
             "age": F.expr("(7 - weekday(purchase_dt)) % 7"),
-            "units": F.expr(f"CAST(amount * {UNITS_PER_DOLLAR} AS BIGINT)"),
+            "units": F.expr(f"CAST(amount * {UNITS_PER_DOLLAR} AS {unit_type})"),
             "lead_days": business_days("salesorder_dt", "purchase_dt"),
         }
     )

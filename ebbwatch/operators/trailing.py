@@ -49,7 +49,7 @@ _TOTALS = {
 _TO_DATE = sorted({(measure, age) for measure, newest, oldest in _TOTALS.values() for age in (newest, oldest + 1)})
 _TOTAL_FORMULAS = [
     f"({measure}_until_{newest} - {measure}_until_{oldest + 1})"
-    + (f" / {UNITS_PER_DOLLAR}" if measure == "amount" else "")
+    + (f" / {UNITS_PER_DOLLAR}D" if measure == "amount" else "")
     + f" AS {name}"
     for name, (measure, newest, oldest) in _TOTALS.items()
 ]
@@ -144,7 +144,7 @@ def _on_calendar(ledger: DataFrame, first: date | None, last: date) -> DataFrame
         *_CONSTANT,
         "snapshot_dt",
         *(f"if(snapshot_dt < week, NULL, {source}) AS {name}" for name, source in _CARRIED.items()),
-        f"if(snapshot_dt = week, amount / {UNITS_PER_DOLLAR}, 0) AS amount",
+        f"if(snapshot_dt = week, amount / {UNITS_PER_DOLLAR}D, 0) AS amount",
         *(f"if(snapshot_dt = week, {name}, 0) AS {name}" for name in _WEEKLY_COUNTS),
         *(f"if(snapshot_dt < week, 0, total_{name}) AS {name}_until_0" for name in MEASURES),
         *until_midweek,
@@ -159,7 +159,7 @@ def _summed_until(weekly: DataFrame, monday: date) -> DataFrame:
         cut_week = f"if(weeks_ago = {weeks}, {measure}{f'_aged_{cut}' if cut else ''}, 0)"
         sums.append(f"sum(if(weeks_ago > {weeks}, {measure}, {cut_week})) AS {measure}_until_{age}")
     active = f"active_weeks = 1 AND weeks_ago BETWEEN 0 AND {YEAR_DAYS // 7 - 1}"
-    busy = f"if(weeks_ago BETWEEN 0 AND {_VOLATILITY_WEEKS - 1}, amount / {UNITS_PER_DOLLAR}, NULL)"
+    busy = f"if(weeks_ago BETWEEN 0 AND {_VOLATILITY_WEEKS - 1}, amount / {UNITS_PER_DOLLAR}D, NULL)"
     others = (
         "min(purchase_dt) AS first_purchase_dt",
         f"sort_array(collect_list(if(purchase_dt <= {day}, purchase_dt, NULL))) AS days",

@@ -38,6 +38,9 @@ class Settings:
     junk_names: tuple[str, ...] = ("0", "UNASSIGNED")
     junk_categories: tuple[str, ...] = ("UNASSIGNED", "N/A", "I/N", "I/C")
 
+    # Panels stop with an overflow error once one account has spent 9.2e14. This lifts that, but is slower.
+    wide_money: bool = False
+
     # The buying cycle of a category in which nobody has bought twice.
     default_cycle_days: float = 30.0
 

@@ -104,6 +104,14 @@ def test_one_series_worked_by_hand(spark):
     assert {name: rows[-1][name] for name in expected} == expected
 
 
+def test_wide_money_stays_exact_after_vast_purchases(spark):
+    sales = [sale(days_after(MONDAY, -100), "99999999999999")] * 20 + [sale(MONDAY, "0.0001")]
+    panels = panels_of(spark, sales, MONDAY, replace(DEFAULTS, wide_money=True))
+    for panel in (panels, panels.on(MONDAY)):
+        latest = panel.categories().where(f"snapshot_dt = DATE'{MONDAY}'")
+        assert values(latest, "spend_0_30_g", "spend_prev3m_g") == [(0.0001, 20 * 99999999999999.0)]
+
+
 def test_account_rows_equal_plain_counting(spark, random_sales):
     rows = panels_of(spark, random_sales, END).accounts().collect()
     assert len(rows) > 400
