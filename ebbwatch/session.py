@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Money is summed as whole numbers, and only in this mode is their overflow an error.
+    "spark.sql.ansi.enabled": "true",
     # Split a hot join key even where the next operator would like to keep the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The panels have many columns, so planning and compiling them is a cost of its own.

@@ -1,6 +1,7 @@
 """Reading delivered tables, as Parquet or CSV, into their declared schemas."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
 
@@ -19,6 +20,7 @@ from ebbwatch.sources.scratch import literal_frame
 # Source columns whose declared name is more than a respelling.
 RENAMED = {"region": "salesregion"}
 
+_ROWS_PER_FILE = 2**33
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -34,37 +36,44 @@ def parse_number(text: Column | str) -> Column:
 
 
 def conform_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rename, order and convert columns to the schema.
+    """Rename, order and convert columns to the schema, in a batch or a stream.
 
-    Values that do not convert are null, other columns are dropped, and a missing one is an error. An
-    extract without `rowseq` is numbered in file order, which is well defined when it is a single file.
+    Values that do not convert are null, other columns are dropped, and a missing one is an error. Where
+    files spell one column differently, each row takes the first spelling that it has a value for.
     """
-    delivered: dict[str, T.StructField] = {}
+    delivered = defaultdict(list)
     for field in rows.schema:
-        delivered.setdefault(canonical_name(field.name), field)
-    found = {name: delivered.get(canonical_name(name)) for name in schema.names}
-    if absent := [name for name, field in found.items() if field is None and name != "rowseq"]:
+        delivered[canonical_name(field.name)].append(field)
+    if absent := [name for name in schema.names if canonical_name(name) not in delivered]:
         raise MissingInputError(f"The table lacks the columns {', '.join(absent)}")
-    return rows.select(*(_converted(found[field.name], field) for field in schema))
+    return rows.select(*(_conformed(delivered[canonical_name(field.name)], field) for field in schema))
+
+
+def read_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """`name.parquet`, or else `name.csv`, with its columns as they are. Either may be a file or a folder of files."""
+    files = Folder(spark, folder)
+    if files.has(f"{name}.parquet"):
+        return spark.read.parquet(f"{files.path}/{name}.parquet", mergeSchema=True)
+    if files.has(f"{name}.csv"):
+        return spark.read.csv(f"{files.path}/{name}.csv", header=True, multiLine=True, escape='"', enforceSchema=False)
+    raise MissingInputError(f"{files.path} holds neither {name}.parquet nor {name}.csv")
 
 
 def read_source(spark: SparkSession, folder: str, name: str, optional: bool = False) -> DataFrame:
-    """Read `name.parquet`, or else `name.csv`; either may be a file or a folder of files.
+    """Read a delivered table in its declared schema. A missing one is an error, or has no rows if it is optional.
 
-    A missing table is an error, or has no rows if it is optional.
+    An extract without `rowseq` is numbered by the names of its files and the order of the rows in each.
     """
-    files = Folder(spark, folder)
-    if files.has(f"{name}.parquet"):
-        rows = spark.read.parquet(f"{files.path}/{name}.parquet")
-    elif files.has(f"{name}.csv"):
-        rows = spark.read.csv(
-            f"{files.path}/{name}.csv", header=True, multiLine=True, escape='"', enforceSchema=False
-        )
-    elif optional:
-        return literal_frame(spark, [], SCHEMAS[name])
-    else:
-        raise MissingInputError(f"{files.path} holds neither {name}.parquet nor {name}.csv")
-    return conform_schema(rows, SCHEMAS[name])
+    schema = SCHEMAS[name]
+    try:
+        rows = read_delivered(spark, folder, name)
+    except MissingInputError:
+        if not optional:
+            raise
+        return literal_frame(spark, [], schema)
+    if "rowseq" in schema.names and "rowseq" not in map(canonical_name, rows.columns):
+        rows = _in_file_order(rows)
+    return conform_schema(rows, schema)
 
 
 def read_sources(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -74,19 +83,28 @@ def read_sources(spark: SparkSession, folder: str, names: Iterable[str]) -> dict
     return dict(zip(names, tables, strict=True))
 
 
-def _converted(source: T.StructField | None, target: T.StructField) -> Column | str:
-    wanted = target.dataType
-    if source is None:
-        return F.monotonically_increasing_id().alias(target.name)
-    same_type = source.dataType.simpleString() == wanted.simpleString()
-    if same_type and source.name == target.name and not isinstance(wanted, T.DoubleType):
-        return source.name
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    # Only Parquet tells a row's place. A CSV file is read from start to end by one task, which counts as it goes.
+    has_index = "row_index" in rows.select("_metadata.*").columns
+    place = "_metadata.row_index" if has_index else f"monotonically_increasing_id() % {_ROWS_PER_FILE}"
+    placed = rows.selectExpr("*", "_metadata.file_path AS _file", f"{place} AS rowseq")
+    files = placed.select("_file").distinct().selectExpr("_file", "row_number() OVER (ORDER BY _file) - 1 AS _file_no")
+    return placed.join(files, "_file").withColumn("rowseq", F.expr(f"_file_no * {_ROWS_PER_FILE} + rowseq"))
+
+
+def _conformed(spellings: list[T.StructField], target: T.StructField) -> Column | str:
+    if [field.simpleString() for field in spellings] == [target.simpleString()] and target.dataType != T.DoubleType():
+        return target.name
+    return F.coalesce(*(_converted(field, target.dataType) for field in spellings)).alias(target.name)
+
+
+def _converted(source: T.StructField, wanted: T.DataType) -> Column:
     value = F.col(f"`{source.name}`")
-    if isinstance(source.dataType, T.StringType) and not same_type:
+    if isinstance(source.dataType, T.StringType) and not isinstance(wanted, T.StringType):
         value = trimmed(value)
         if isinstance(wanted, T.IntegralType):
             value = F.regexp_replace(value, r"\.0*\z", "")
         elif isinstance(wanted, T.DoubleType):
             value = parse_number(value)
     value = value.try_cast(wanted)
-    return (finite(value) if isinstance(wanted, T.DoubleType) else value).alias(target.name)
+    return finite(value) if isinstance(wanted, T.DoubleType) else value

@@ -24,14 +24,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail(
+        "Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01"
+    )
 
 
 @pytest.fixture(scope="session")
-def rough_folder(tmp_path_factory) -> str:
+def tiny_folder(data_folder) -> str:
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def rough_folder(data_folder, tmp_path_factory) -> str:
     """The mid-sized tables, damaged for the tests with nulls, repeated lines and invoices that span days."""
-    source, target = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("rough")
+    source, target = os.path.join(data_folder, "sf0.01"), tmp_path_factory.mktemp("rough")
     for name, schema in SCHEMAS.items():
         rows = f"FROM read_parquet('{source}/{name}.parquet', file_row_number = true)"
         if name == INVOICES:
