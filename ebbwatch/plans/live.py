@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from ebbwatch.grains import SERIES, SERIES_WEEK
 from ebbwatch.operators.run_state import latest_good_week
 from ebbwatch.plans.run import REGISTRY, Run
 from ebbwatch.plans.snapshot import read_snapshot
 from ebbwatch.sources.schemas import CUSTOMERS, INVOICES, PRODUCTS, WAREHOUSES
 from ebbwatch.streaming import invoices, scores
-from ebbwatch.streaming.feeds import arriving
-from ebbwatch.streaming.sinks import KeyedSink, appending, catch_up
+from ebbwatch.streaming.feeds import arriving, file_stream
+from ebbwatch.streaming.sinks import appending, catch_up
 
 
 def follow_invoices(run: Run, landing_folder: str) -> dict[str, DataFrame]:
@@ -20,23 +19,22 @@ def follow_invoices(run: Run, landing_folder: str) -> dict[str, DataFrame]:
     certifier = invoices.Certifier.of(dimensions, store.read("location_attrs"), run.settings)
     feed = arriving(spark, landing_folder, INVOICES)
 
-    certified = certifier.certified(feed)
-    appended = {"certified_lines": certified, "postal_anomalies": certifier.anomalies(feed, run.as_of)}
-    weeks = KeyedSink(store.table("live/weekly_purchases"), SERIES_WEEK)
-    rhythm = KeyedSink(store.table("live/buying_rhythm"), SERIES)
-    catch_up(
-        *(appending(rows, f"{store.path}/live/{name}") for name, rows in appended.items()),
-        weeks.writer(invoices.weekly_totals(certified)),
-        rhythm.writer(invoices.buying_rhythm(certified)),
-    )
-    tables = {"weekly_purchases": weeks.read(), "buying_rhythm": invoices.with_overdue_ratio(rhythm.read(), run.as_of)}
+    lines, tables = certifier.certified(feed), {}
+    appended = {"certified_lines": lines, "postal_anomalies": certifier.anomalies(feed, run.as_of)}
+    catch_up(*(appending(rows, f"{store.path}/live/{name}") for name, rows in appended.items()))
     for name, rows in appended.items():
         tables[name] = spark.read.schema(rows.schema).parquet(f"{store.path}/live/{name}")
-    return tables
+
+    certified = file_stream(spark, f"{store.path}/live/certified_lines", lines.schema)
+    weeks = invoices.weekly_sink(store.table("live/weekly_totals"))
+    days = invoices.purchase_day_sink(store.table("live/purchase_days", file_format="parquet"))
+    catch_up(weeks.writer(invoices.weekly_updates(certified)), days.writer(invoices.purchase_day_updates(certified)))
+    cadence = invoices.buying_cadence(days.read(), run.as_of)
+    return tables | {"weekly_purchases": weeks.read(), "buying_cadence": cadence}
 
 
 def follow_scores(run: Run, landing_folder: str) -> dict[str, DataFrame]:
     """Merge new files of the score log into each series' latest risk, and return that table by name."""
-    sink = KeyedSink(run.store.table("live/latest_scores", file_format="parquet"), SERIES)
-    catch_up(scores.track_latest(arriving(run.spark, landing_folder, "score_log"), sink))
+    sink = scores.score_sink(run.store.table("live/latest_scores", file_format="parquet"))
+    catch_up(sink.writer(arriving(run.spark, landing_folder, "score_log")))
     return {"latest_scores": scores.latest_scores(sink.read(), run.settings)}

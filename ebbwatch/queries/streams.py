@@ -1,11 +1,10 @@
 """The streaming jobs, run over a stored table until it is exhausted."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ebbwatch.grains import SERIES, SERIES_WEEK
 from ebbwatch.operators.certify import CERTIFIED_COLUMNS
 from ebbwatch.queries.extract import AS_OF, Extract
 from ebbwatch.session import concurrently
@@ -13,8 +12,8 @@ from ebbwatch.sources.schemas import INVOICES
 from ebbwatch.sources.scratch import scratch_folder
 from ebbwatch.sources.store import Table
 from ebbwatch.streaming import invoices, scores
-from ebbwatch.streaming.feeds import replayed
-from ebbwatch.streaming.sinks import KeyedSink, appending, catch_up
+from ebbwatch.streaming.feeds import file_stream, replayed
+from ebbwatch.streaming.sinks import appending, catch_up
 
 BATCHES = 3
 
@@ -32,27 +31,34 @@ def stream_certified_lines(spark: SparkSession, folder: str, as_of: date = AS_OF
 
 def stream_weekly_purchases(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Keep each series' weekly totals current from the invoice stream, and return their final state."""
-    certifier, feed = _invoice_stream(spark, folder, batches)
-    sink = KeyedSink(Table(spark, scratch_folder(spark)), SERIES_WEEK)
-    catch_up(sink.writer(invoices.weekly_totals(certifier.certified(feed))))
+    sink = invoices.weekly_sink(Table(spark, scratch_folder(spark)))
+    catch_up(sink.writer(invoices.weekly_updates(_certified_stream(spark, folder, batches))))
     return sink.read()
 
 
 def stream_buying_cadence(spark: SparkSession, folder: str, as_of: date = AS_OF, batches: int = BATCHES) -> DataFrame:
     """Keep each series' buying cycle current from the invoice stream, and return how overdue each is."""
-    certifier, feed = _invoice_stream(spark, folder, batches)
-    sink = KeyedSink(Table(spark, scratch_folder(spark)), SERIES)
-    catch_up(sink.writer(invoices.buying_rhythm(certifier.certified(feed).where(F.col("purchase_dt") <= as_of))))
-    return invoices.with_overdue_ratio(sink.read(), as_of)
+    sink = invoices.purchase_day_sink(Table(spark, scratch_folder(spark)))
+    catch_up(sink.writer(invoices.purchase_day_updates(_certified_stream(spark, folder, batches))))
+    return invoices.buying_cadence(sink.read(), as_of)
 
 
 def stream_latest_scores(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Keep each series' latest risk and last change current from the score log, and return them."""
-    sink = KeyedSink(Table(spark, scratch_folder(spark)), SERIES)
-    catch_up(scores.track_latest(replayed(spark, folder, "score_log", batches), sink))
+    sink = scores.score_sink(Table(spark, scratch_folder(spark)))
+    catch_up(sink.writer(replayed(spark, folder, "score_log", batches)))
     return scores.latest_scores(sink.read())
 
 
+def _certified_stream(spark: SparkSession, folder: str, batches: int) -> DataFrame:
+    """Certify the invoice stream into a table, and stream that table on in as many batches."""
+    certifier, feed = _invoice_stream(spark, folder, batches)
+    path, lines = f"{scratch_folder(spark)}/certified_lines", certifier.certified(feed)
+    catch_up(appending(lines, path))
+    files = spark.read.schema(lines.schema).parquet(path).inputFiles()
+    return file_stream(spark, path, lines.schema, math.ceil(len(files) / batches))
+
+
 def _invoice_stream(spark: SparkSession, folder: str, batches: int) -> list:
     """A certifier with the static tables as last Monday's load would have left them, and the invoice feed."""
     extract = Extract(spark, folder)

@@ -25,6 +25,10 @@ class Folder:
         """Whether the folder holds a file or subfolder of that name."""
         return self._fs.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))

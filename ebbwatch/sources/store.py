@@ -3,14 +3,14 @@
 Spark's overwrite mode deletes the old files before the new ones are complete. Here every write goes
 to a new `version=N` folder instead, and counts once a small manifest beside it lists the folders
 that now make up the table. A write that stops halfway is never seen, a job may read the table it is
-replacing, and nothing is deleted: `Table.superseded` tells housekeeping what can go.
+replacing, and nothing is deleted: `Store.superseded` tells housekeeping what can go.
 
 A table has one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
@@ -25,12 +25,16 @@ from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.formats import FORMATS, reader, writer
 from ebbwatch.sources.scratch import literal_frame
 
+# The table whose rows pin each `table_name` to the `table_version` that reports read.
+PUBLICATION = "publication"
+
 
 @dataclass(frozen=True)
 class _Manifest:
     file_format: str
     schema: dict
     folders: list[str]
+    batch_no: int = -1
 
 
 class Table:
@@ -52,7 +56,7 @@ class Table:
         """Whether a write has ever completed."""
         return self.version() > 0
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, first_part: int = 0) -> DataFrame:
         """The rows as of a version, by default the last. Later writes do not disturb the frame."""
         manifest = self._manifest(version)
         if manifest is None:
@@ -60,7 +64,7 @@ class Table:
         schema = StructType.fromJson(manifest.schema)
         if not manifest.folders:
             return literal_frame(self.spark, [], schema)
-        paths = [f"{self.path}/{folder}" for folder in manifest.folders]
+        paths = [f"{self.path}/{folder}" for folder in manifest.folders[first_part:]]
         rows = reader(self.spark, manifest.file_format, schema).load(paths, basePath=self.path)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
@@ -74,11 +78,27 @@ class Table:
         """Write these rows unless the table exists already, and return what it holds."""
         return self.read() if self.exists() else self.replace(rows)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return the whole table."""
+    def append(self, rows: DataFrame, batch_no: int = -1) -> DataFrame:
+        """Add rows as a new part, and return the whole table. A stream's `batch_no` is committed with them."""
         version, (file_format, folders) = self._next_version(), self._layout()
         writer(rows, file_format).save(f"{self.path}/version={version}")
-        return self._commit(version, rows, file_format, [*folders, f"version={version}"])
+        return self._commit(version, rows, file_format, [*folders, f"version={version}"], batch_no)
+
+    def last_batch(self) -> int:
+        """The number of the last batch that a stream has appended; -1 before the first."""
+        manifest = self._manifest()
+        return manifest.batch_no if manifest else -1
+
+    def part_sizes(self) -> list[int]:
+        """The bytes of each appended part, oldest first."""
+        return [self._folder.size(folder) for folder in self._layout()[1]]
+
+    def merge_parts(self, first_part: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the parts from this one on by one that holds what `merge` makes of their rows."""
+        version, (file_format, folders) = self._next_version(), self._layout()
+        rows = merge(self.read(first_part=first_part))
+        writer(rows, file_format).save(f"{self.path}/version={version}")
+        self._commit(version, rows, file_format, [*folders[:first_part], f"version={version}"], self.last_batch())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace the rows that have these rows' keys. This rewrites the table, so it suits small ones."""
@@ -111,12 +131,16 @@ class Table:
 
     def days(self) -> list[date]:
         """The days for which a partitioned table has a partition, in order."""
-        partitions = [folder.partition("/")[2] for folder in self._layout()[1]]
-        return sorted(date.fromisoformat(name.partition("=")[2]) for name in partitions if name)
+        return sorted(self.day_versions())
 
-    def superseded(self) -> list[str]:
-        """Version folders that the present table does not use: old and unfinished writes."""
-        used = {folder.partition("/")[0] for folder in self._layout()[1]}
+    def day_versions(self) -> dict[date, int]:
+        """For each of those days, the number of the write that last replaced it."""
+        partitions = (re.fullmatch(r"version=(\d+)/.*=(.*)", folder) for folder in self._layout()[1])
+        return {date.fromisoformat(match[2]): int(match[1]) for match in partitions if match}
+
+    def folders_outside(self, versions: Iterable[int]) -> list[str]:
+        """The version folders that none of these versions of the table reads."""
+        used = {part.partition("/")[0] for version in versions if version for part in self._manifest(version).folders}
         unused = [name for name in self._folder.names() if name.startswith("version=") and name not in used]
         return [f"{self.path}/{name}" for name in unused]
 
@@ -138,8 +162,10 @@ class Table:
         manifest = self._manifest()
         return (manifest.file_format, manifest.folders) if manifest else (self.file_format, [])
 
-    def _commit(self, version: int, rows: DataFrame, file_format: str, folders: list[str]) -> DataFrame:
-        manifest = _Manifest(file_format, rows.schema.jsonValue(), folders)
+    def _commit(
+        self, version: int, rows: DataFrame, file_format: str, folders: list[str], batch_no: int = -1
+    ) -> DataFrame:
+        manifest = _Manifest(file_format, rows.schema.jsonValue(), folders, batch_no)
         self._folder.create_text(f"_manifest-{version}.json", json.dumps(asdict(manifest)))
         return self.read(version)
 
@@ -170,6 +196,12 @@ class Store:
         writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
 
+    def superseded(self, name: str) -> list[str]:
+        """A table's old and unfinished writes: the folders that neither it nor the last publication uses."""
+        table, catalog = self.table(name), self.read_optional(PUBLICATION)
+        pinned = [] if catalog is None else catalog.where(catalog.table_name == name).collect()
+        return table.folders_outside([table.version(), *(entry.table_version for entry in pinned)])
+
 
 def _without(folders: list[str], partitions: list[str]) -> list[str]:
     return [folder for folder in folders if folder.partition("/")[2] not in partitions]

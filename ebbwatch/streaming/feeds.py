@@ -3,9 +3,11 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ebbwatch.sources.formats import reader, writer
-from ebbwatch.sources.readers import conform_schema, read_source
+from ebbwatch.errors import MissingInputError
+from ebbwatch.sources.folders import Folder
+from ebbwatch.sources.readers import conform_schema, read_delivered
 from ebbwatch.sources.schemas import SCHEMAS
 from ebbwatch.sources.scratch import scratch_folder
 
@@ -13,21 +15,34 @@ from ebbwatch.sources.scratch import scratch_folder
 MAX_FILES_PER_BATCH = 1000
 
 
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that appear in a folder, as a stream. The schema must be their own."""
+    files = spark.readStream.option("maxFilesPerTrigger", min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
+    return files.schema(schema).parquet(path)
+
+
 def arriving(spark: SparkSession, path: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the declared schema of table `name`."""
-    files = spark.readStream.option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
-    return conform_schema(files.schema(SCHEMAS[name]).parquet(path), SCHEMAS[name])
+    """The Parquet files that have landed in a folder, as a stream with the declared schema of table `name`.
+
+    The files are read with their own names and types and then conformed, exactly as in a batch.
+    """
+    if all(file.startswith(("_", ".")) for file in Folder(spark, path).names()):
+        raise MissingInputError(f"No file has landed in {path}")
+    delivered = spark.read.parquet(path, mergeSchema=True).schema
+    return conform_schema(file_stream(spark, path, delivered, files_per_batch), SCHEMAS[name])
 
 
 def replayed(spark: SparkSession, folder: str, name: str, batches: int) -> DataFrame:
     """A stored table as a stream of several batches, to fill a streaming table with its history.
 
-    A table of many Parquet files is streamed where it lies. Any other is first cut into such files.
+    A table of many Parquet files is streamed where it lies. Any other is first cut, unchanged, into such files.
     """
-    rows = read_source(spark, folder, name)
+    rows = read_delivered(spark, folder, name)
     path, files = f"{folder}/{name}.parquet", rows.inputFiles()
     if len(files) < batches or f"/{name}.parquet/" not in files[0]:
         path, pieces = f"{scratch_folder(spark)}/{name}", batches * spark.sparkContext.defaultParallelism
-        writer(rows, "parquet").save(path, maxRecordsPerFile=math.ceil(rows.count() / pieces))
-        files = reader(spark, "parquet", rows.schema).load(path).inputFiles()
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
+        files = spark.read.schema(rows.schema).parquet(path).inputFiles()
     return arriving(spark, path, name, math.ceil(len(files) / batches))

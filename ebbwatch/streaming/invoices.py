@@ -1,4 +1,8 @@
-"""Certifying invoice lines as they arrive, and the running figures that follow from them."""
+"""Certifying invoice lines as they arrive, and the running figures that follow from them.
+
+Certification is a stream of its own, without state, because only such a stream is planned adaptively and has
+its hot customers split. The streams with state then read the certified lines, and join nothing.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -13,6 +17,8 @@ from ebbwatch.operators import certify
 from ebbwatch.operators.purchases import with_median_gap
 from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources.scratch import materialize_all
+from ebbwatch.sources.store import Table
+from ebbwatch.streaming.sinks import KeyedSink, newest_per
 
 
 @dataclass(frozen=True)
@@ -42,48 +48,67 @@ class Certifier:
         return certify.with_postal_verdict(certify.conformed(matched, self.settings))
 
 
-def weekly_totals(certified: DataFrame) -> DataFrame:
-    """Updates to each series' totals per Monday. A late line corrects its own week, however old.
+def weekly_updates(certified: DataFrame) -> DataFrame:
+    """The running totals of each series per Monday, under a null `invoiceid`, and of each invoice in them.
 
-    Each invoice of a week is a key of its own in the state, not a member of a set, so a series with
-    millions of invoices is spread over all tasks.
+    A late line corrects its own week, however old. An invoice is a key of its own in the state, not a member
+    of a set, so a series with millions of them is spread over all tasks, and each task sums its lines first.
     """
-    lines = certified.where("business_unit IS NOT NULL").withColumn("snapshot_dt", visible_monday("purchase_dt"))
-    first_sightings = lines.where("invoiceid IS NOT NULL").select(*SERIES_WEEK, "invoiceid").dropDuplicates()
+    lines = certified.where("business_unit IS NOT NULL").withColumns(
+        {"snapshot_dt": visible_monday("purchase_dt"), "batch_time": F.current_timestamp()}
+    )
     return (
-        lines.select(*SERIES_WEEK, "amount", "quantity", "purchase_dt")
-        .unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy(*SERIES_WEEK)
+        lines.withColumn("invoiceid", F.expr("explode(array_distinct(array(NULL, invoiceid)))"))
+        .groupBy(*SERIES_WEEK, "invoiceid")
         .agg(
-            F.count("purchase_dt").alias("line_count"),
+            F.count("*").alias("line_count"),
             F.sum("amount").cast("double").alias("amount"),
             F.sum("quantity").alias("quantity"),
-            F.count("invoiceid").alias("invoice_count"),
             F.max("purchase_dt").alias("last_purchase_dt"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
 
 
-def buying_rhythm(certified: DataFrame) -> DataFrame:
-    """Updates to each series' purchase days and median gap. A late purchase splits the gap it falls into.
+def weekly_sink(table: Table) -> KeyedSink:
+    """Where `weekly_updates` become one row per week. A batch stores its weeks' totals and their new invoices."""
 
-    The state of a series is its set of purchase days, which the calendar bounds.
-    """
-    days = (
-        certified.where("business_unit IS NOT NULL")
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_set("purchase_dt")).alias("days"))
+    def weeks(rows: DataFrame, latest: str, invoices: str, *others: str) -> DataFrame:
+        totals = [f"max_by({name}, {latest}) AS {name}" for name in ("line_count", "amount", "quantity")]
+        figures = [*totals, f"{invoices} AS invoice_count", "max(last_purchase_dt) AS last_purchase_dt", *others]
+        return rows.groupBy(*SERIES_WEEK).agg(*map(F.expr, figures))
+
+    return KeyedSink(
+        table,
+        merge=lambda rows: weeks(rows, "batch_no", "sum(invoice_count)", "max(batch_no) AS batch_no"),
+        changes=lambda batch: weeks(batch, "invoiceid IS NULL", "count(invoiceid) FILTER (WHERE is_new)"),
     )
-    return with_median_gap(days, "median_gap").selectExpr(
+
+
+def purchase_day_updates(certified: DataFrame) -> DataFrame:
+    """Each series' set of purchase `days`, which the calendar bounds, whenever it buys."""
+    series = certified.where("business_unit IS NOT NULL").groupBy(*SERIES)
+    return series.agg(F.sort_array(F.collect_set("purchase_dt")).alias("days"))
+
+
+def purchase_day_sink(table: Table) -> KeyedSink:
+    """Where `purchase_day_updates` are kept. The table must be Parquet."""
+    return KeyedSink(table, newest_per(SERIES))
+
+
+def buying_cadence(purchase_days: DataFrame, as_of: date) -> DataFrame:
+    """Each series' median gap, recency and overdue ratio on a day, from its purchases until then.
+
+    They are worked out on reading, since they age without any event. A late purchase splits the gap it falls into.
+    """
+    known = purchase_days.withColumn("days", F.filter("days", lambda day: day <= as_of)).where("size(days) > 0")
+    recency = f"datediff(DATE'{as_of}', array_max(days))"
+    return with_median_gap(known, "median_gap").selectExpr(
         *SERIES,
         "bigint(size(days)) AS purchase_days",
         "array_min(days) AS first_purchase_dt",
         "array_max(days) AS last_purchase_dt",
         "median_gap",
+        f"{recency} AS recency_days",
+        f"{recency} / median_gap AS overdue_ratio",
     )
-
-
-def with_overdue_ratio(rhythm: DataFrame, as_of: date) -> DataFrame:
-    """Add recency and overdue ratio on a day. They are worked out on reading, since they age without any event."""
-    recency = F.datediff(F.lit(as_of), "last_purchase_dt")
-    return rhythm.withColumns({"recency_days": recency, "overdue_ratio": recency / F.col("median_gap")})

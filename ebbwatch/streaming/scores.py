@@ -2,34 +2,35 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ebbwatch.functions.risk import risk_tier
 from ebbwatch.grains import SERIES
 from ebbwatch.operators.history import merge_scores
 from ebbwatch.settings import DEFAULTS, Settings
+from ebbwatch.sources.store import Table
 from ebbwatch.streaming.sinks import KeyedSink
 
 
-def track_latest(score_log: DataFrame, sink: KeyedSink) -> DataStreamWriter:
-    """Keep the winning scores of each series' two latest Mondays in the sink, which is all the state needed.
+def score_sink(table: Table) -> KeyedSink:
+    """Where the score log becomes the winning scores of each series' two latest Mondays. The table must be Parquet.
 
-    An older Monday can never come back into those two, and merging a batch twice changes nothing.
+    An older Monday can never come back into those two, so a batch need store only its own two latest, and
+    the two latest of any stored rows stand for all of them.
     """
 
-    def changes(batch: DataFrame) -> DataFrame:
-        known = None
-        if sink.table.exists():
-            known = sink.read(among=batch.select(*SERIES).distinct()).selectExpr(*SERIES, "inline(mondays)")
+    def two_latest(scores: DataFrame) -> DataFrame:
         # One row per Monday is left of a series.
         mondays = "sort_array(collect_list(struct(snapshot_dt, p_14, scoring_run_id, rowseq)), false)"
-        return merge_scores(batch, known).groupBy(*SERIES).agg(F.expr(f"slice({mondays}, 1, 2) AS mondays"))
+        return merge_scores(scores).groupBy(*SERIES).agg(F.expr(f"slice({mondays}, 1, 2) AS mondays"))
 
-    return sink.writer(score_log, changes)
+    def merge(rows: DataFrame) -> DataFrame:
+        return two_latest(rows.selectExpr(*SERIES, "inline(mondays)")).selectExpr("*", "bigint(NULL) AS batch_no")
+
+    return KeyedSink(table, merge, two_latest)
 
 
 def latest_scores(tracked: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """What `track_latest` has stored, as each series' latest score and its change since the one before."""
+    """What a `score_sink` holds, as each series' latest score and its change since the one before."""
     scores = tracked.selectExpr(*SERIES, "mondays[0] AS latest", "get(mondays, 1) AS previous")
     return scores.withColumn("risk_tier", risk_tier(F.col("latest.p_14"), settings)).selectExpr(
         *SERIES, "latest.snapshot_dt", "latest.p_14", "risk_tier", "latest.scoring_run_id",

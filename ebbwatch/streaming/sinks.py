@@ -5,56 +5,80 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ebbwatch.sources.scratch import literal_frame
 from ebbwatch.sources.store import Table
 
+# No state ever expires, so it is kept on disk, and each batch saves only what it changed.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append to a Parquet table through Spark's exactly-once file sink."""
     return rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/_progress")
 
 
+def newest_per(keys: Sequence[str]) -> Transform:
+    """The merge in which each key's row from the latest batch wins."""
+    return lambda rows: rows.groupBy(*keys).agg(F.expr("max_by(struct(*), batch_no) AS newest")).select("newest.*")
+
+
 @dataclass(frozen=True)
 class KeyedSink:
     """A table with one current row per key, into which a stream upserts.
 
-    A batch writes only the rows that changed, stamped with its number, and readers take each key's
-    newest. So the cost of a batch follows its own size, and one that is replayed after a stop changes
-    nothing. Every `compact_every` batches the superseded rows are dropped.
+    A batch writes only its `changes`, stamped with its `batch_no`, and never reads the table. Readers apply
+    `merge`, which folds the rows of a key into one. Recent parts are merged for good,
+    `parts_per_merge` or more at a time, but a part is rewritten only once as much again has been added after it.
     """
 
     table: Table
-    keys: Sequence[str]
-    compact_every: int = 20
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; if given, only of the keys `among` some other rows."""
-        rows = self.table.read()
-        if among is not None:
-            rows = rows.join(among.select(*self.keys), list(self.keys), "left_semi")
-        return self._newest(rows).drop("batch_no")
-
-    def upsert(self, changed: DataFrame, batch_no: int) -> None:
-        """Store the rows that one batch changed."""
-        rows = self.table.append(changed.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
-        if (batch_no + 1) % self.compact_every == 0:
-            self.table.replace(self._newest(rows))
-
-    def writer(self, stream: DataFrame, changes: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
-        """Upsert each batch of updates from the stream, or the `changes` that follow from it."""
+    merge: Transform
+    changes: Transform = lambda batch: batch
+    parts_per_merge: int = 10
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.merge(self.table.read()).drop("batch_no")
+
+    def upsert(self, batch: DataFrame, batch_no: int) -> None:
+        """Store what one batch changes, unless it is being replayed after a stop."""
+        if batch_no <= self.table.last_batch():
+            # The stream's own state still has to take the batch in.
+            batch.write.save(format="noop", mode="append")
+            return
+        self.table.append(self._stamped(batch, batch_no), batch_no)
+        sizes = self.table.part_sizes()
+        first = next((part for part, size in enumerate(sizes) if size <= sum(sizes[part + 1 :])), len(sizes))
+        if len(sizes) - first >= self.parts_per_merge:
+            self.table.merge_parts(first, self.merge)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Upsert each batch of updates from the stream. Its state goes to RocksDB unless the session says otherwise."""
+        spark = stream.sparkSession
+        for key, value in _STATE_CONF.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+        self.table.create(self._stamped(literal_frame(spark, [], stream.schema), -1))
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.path}/_progress")
-            .foreachBatch(lambda batch, batch_no: self.upsert(changes(batch) if changes else batch, batch_no))
+            .foreachBatch(self.upsert)
         )
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(F.expr("max_by(struct(*), batch_no) AS newest")).select("newest.*")
+    def _stamped(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        return self.changes(batch).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
 
 
-def catch_up(*writers: DataStreamWriter) -> None:
-    """Process whatever has arrived since the saved progress, batch by batch, and then stop."""
+def catch_up(*writers: DataStreamWriter) -> list[StreamingQuery]:
+    """Process whatever has arrived since the saved progress, batch by batch, and return the stopped queries."""
     queries = []
     try:
         for writer in writers:
@@ -64,3 +88,4 @@ def catch_up(*writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
+    return queries

@@ -12,6 +12,9 @@ from ebbwatch.operators.panels import Panels
 from ebbwatch.queries import behaviour, eligibility, loading, scoring
 from ebbwatch.sources.schemas import INVOICES
 from ebbwatch.sources.scratch import materialize
+from ebbwatch.streaming.feeds import arriving
+from ebbwatch.streaming.invoices import Certifier
+from ebbwatch.streaming.sinks import appending, catch_up
 from tests.builders import sources, values
 
 NO_BROADCASTS = {
@@ -86,6 +89,17 @@ def test_a_hot_customer_key_is_split_when_the_dimension_is_not_broadcast(skewed_
     assert re.search(r"Join\(skew=true\) \[customer#", final_plan)
 
 
+def test_a_hot_customer_key_is_split_in_the_invoice_stream_too(skewed_sources, tmp_path):
+    lines, landing = skewed_sources[INVOICES], str(tmp_path / "landing")
+    lines.write.parquet(landing)
+    certifier = Certifier.of(skewed_sources, sales_and_attrs(skewed_sources)[1])
+    certified = certifier.certified(arriving(lines.sparkSession, landing, INVOICES))
+    (query,) = catch_up(appending(certified, str(tmp_path / "certified")))
+    assert query.lastProgress.numInputRows == 30_000
+    assert re.search(r"Join\(skew=true\) \[invoiceaccountcustomerkey", plan_of(query))
+    assert re.search(r"Join\(skew=true\) \[customer#", plan_of(query))
+
+
 def test_a_hot_account_reaches_the_windows_as_one_row_per_week(skewed_sources):
     sales, attrs = sales_and_attrs(skewed_sources)
     assert purchases.weekly_purchases(sales).where("customer = 'BUYER 0' AND category IS NULL").count() == 10

@@ -13,7 +13,7 @@ from ebbwatch.errors import MissingInputError
 from ebbwatch.session import concurrently
 from ebbwatch.sources.formats import FORMATS
 from ebbwatch.sources.scratch import checkpoint_root, literal_frame, materialize, materialize_all, scratch_scope
-from ebbwatch.sources.store import Table
+from ebbwatch.sources.store import Store, Table
 from tests.builders import values
 
 MONDAYS = [date(2024, 1, 1), date(2024, 1, 8), date(2024, 1, 15)]
@@ -54,12 +54,12 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, table):
     assert values(table.append(dated(spark, (1, "added"))), "text") == ["added", "kept"]
 
 
-def test_old_versions_stay_readable_and_are_listed_for_housekeeping(spark, table):
+def test_old_versions_stay_readable_and_are_listed_for_housekeeping(spark, table, tmp_path):
     first = table.replace(dated(spark, (0, "old")))
     second = table.replace(first.selectExpr("day", "upper(text) AS text"))
     assert (values(first, "text"), values(second, "text")) == (["old"], ["OLD"])
     assert values(table.create(dated(spark, (0, "ignored"))), "text") == ["OLD"]
-    assert [Path(path).name for path in table.superseded()] == ["version=1"]
+    assert [Path(path).name for path in Store(spark, str(tmp_path)).superseded("table")] == ["version=1"]
 
 
 def test_upserting_twice_changes_nothing(spark, table):

@@ -1,11 +1,15 @@
 """The streams, stopped and resumed while late and repeated rows arrive."""
 
+from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from ebbwatch.grains import SERIES, SERIES_WEEK
+from ebbwatch.errors import MissingInputError
 from ebbwatch.operators import certify
 from ebbwatch.sources.schemas import INVOICES
 from ebbwatch.sources.store import Table
@@ -42,48 +46,91 @@ def test_a_resumed_stream_keeps_repeats_but_reads_nothing_twice(spark, certifier
     assert values(spark.read.parquet(str(tmp_path / "anomalies")), "zipcode_raw") == ["00000"]
 
 
-def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, certifier, tmp_path):
-    class CrashingSink(KeyedSink):
-        def upsert(self, changed, batch_no):
-            super().upsert(changed, batch_no)
-            if batch_no == 1:
-                raise RuntimeError("stopped after the write but before the progress was saved")
+def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, certifier, tmp_path, monkeypatch):
+    def crashing_upsert(self, batch, batch_no, upsert=KeyedSink.upsert):
+        upsert(self, batch, batch_no)
+        if batch_no == 1:
+            raise RuntimeError("stopped after the write but before the progress was saved")
 
     deliver(spark, tmp_path, INVOICES, [line(2), line(30, "B")])
     feed = deliver(spark, tmp_path, INVOICES, [line(8), line(3, None), line(4, "C")])
-    totals, table = invoices.weekly_totals(certifier.certified(feed)), Table(spark, str(tmp_path / "weeks"))
-    with pytest.raises(StreamingQueryException):
-        catch_up(CrashingSink(table, SERIES_WEEK).writer(totals))
-    sink = KeyedSink(table, SERIES_WEEK)
-    catch_up(sink.writer(totals))
+    updates = invoices.weekly_updates(certifier.certified(feed))
+    sink = replace(invoices.weekly_sink(Table(spark, str(tmp_path / "weeks"))), parts_per_merge=2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedSink, "upsert", crashing_upsert)
+        catch_up(sink.writer(updates))
+    (query,) = catch_up(sink.writer(updates))
     assert values(sink.read(), "snapshot_dt", "line_count", "amount", "invoice_count", "last_purchase_dt") == [
         (date(2024, 1, 8), 4, 400.0, 2, date(2024, 1, 8)),
         (date(2024, 2, 5), 1, 100.0, 1, date(2024, 1, 30)),
     ]
+    assert query.lastProgress.numInputRows == 3
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
 
 
 def test_a_late_purchase_splits_the_gap_it_falls_into(spark, certifier, tmp_path):
-    sink, found = KeyedSink(Table(spark, str(tmp_path / "rhythm")), SERIES, compact_every=3), []
+    sink, found = invoices.purchase_day_sink(Table(spark, str(tmp_path / "days"))), []
     for rows in ([line(21)], [line(1), line(21)], [line(6), line(8)]):
-        catch_up(sink.writer(invoices.buying_rhythm(certifier.certified(deliver(spark, tmp_path, INVOICES, rows)))))
-        current = invoices.with_overdue_ratio(sink.read(), date(2024, 1, 31))
+        certified = certifier.certified(deliver(spark, tmp_path, INVOICES, rows))
+        catch_up(sink.writer(invoices.purchase_day_updates(certified)))
+        current = invoices.buying_cadence(sink.read(), date(2024, 1, 31))
         found += values(current, "purchase_days", "median_gap", "overdue_ratio")
     assert found == [(1, None, None), (2, 20.0, 0.5), (4, 5.0, 2.0)]
-    assert sink.table.read().count() == 1
+    assert values(invoices.buying_cadence(sink.read(), date(2024, 1, 7)), "purchase_days", "recency_days") == [(2, 1)]
+    assert invoices.buying_cadence(sink.read(), date(2023, 12, 31)).isEmpty()
 
 
 def test_a_late_rerun_changes_the_previous_score_but_not_the_latest(spark, tmp_path):
     def logged(rowseq, day, probability):
         return {"rowseq": rowseq, "snapshot_dt": date(2024, 1, day), "p_14": probability}
 
-    sink, found = KeyedSink(Table(spark, str(tmp_path / "latest")), SERIES), []
+    sink, found = scores.score_sink(Table(spark, str(tmp_path / "latest"))), []
     files = [logged(5, 22, 0.5)], [logged(1, 8, 0.1), logged(4, 22, 0.9)], [logged(7, 8, 0.25), logged(8, 1, 0.7)]
     for rows in files:
-        catch_up(scores.track_latest(deliver(spark, tmp_path, "score_log", [*rows, logged(9, 29, None)]), sink))
+        catch_up(sink.writer(deliver(spark, tmp_path, "score_log", [*rows, logged(9, 29, None)])))
         found += values(scores.latest_scores(sink.read()), "p_14", "risk_tier", "previous_p_14", "risk_change")
     assert found == [(0.5, "High", None, None), (0.5, "High", 0.1, 40.0), (0.5, "High", 0.25, 25.0)]
 
 
+def test_small_batches_are_merged_without_reading_or_rewriting_a_large_part(spark, tmp_path):
+    sink = replace(scores.score_sink(Table(spark, str(tmp_path))), parts_per_merge=3)
+    sink.upsert(source(spark, "score_log", [{"zipcode": str(no)} for no in range(10_000)]), 0)
+    (large,) = (Path(urlparse(file).path) for file in sink.table.read().inputFiles())
+    content = large.read_bytes()
+    large.write_bytes(bytes(len(content)))
+    for batch_no in range(1, 4):
+        sink.upsert(
+            source(spark, "score_log", [{"zipcode": "7", "rowseq": 10**6 + batch_no, "p_14": batch_no / 10}]), batch_no
+        )
+    large.write_bytes(content)
+    assert sink.table.read().count() == 10_001
+    assert values(scores.latest_scores(sink.read()), "count(*)", "min(p_14)") == [(10_000, 0.3)]
+
+
+@pytest.mark.parametrize("files", [1, 2, 3, 12])
+def test_source_spellings_and_types_are_conformed_however_many_files_there_are(spark, tmp_path, files):
+    lines = source(spark, INVOICES, [line(day, f"I{day}") for day in range(1, 25)])
+    delivered = lines.withColumnRenamed("productkey", "Product_Key").withColumns(
+        {"quantity": F.col("quantity").cast("int"), "invoicedate": F.col("invoicedate").cast("string")}
+    )
+    delivered.repartition(files).write.parquet(str(tmp_path / f"{INVOICES}.parquet"))
+    catch_up(appending(replayed(spark, str(tmp_path), INVOICES, batches=3), str(tmp_path / "out")))
+    assert values(spark.read.parquet(str(tmp_path / "out"))) == values(lines)
+
+
+def test_landed_files_may_differ_in_spelling_but_not_lack_a_column(spark, tmp_path):
+    lines, landing = source(spark, INVOICES, [line(1)]), str(tmp_path / "landing")
+    with pytest.raises(MissingInputError, match="No file"):
+        arriving(spark, landing, INVOICES)
+    lines.drop("productkey").write.parquet(str(tmp_path / "short"))
+    with pytest.raises(MissingInputError, match="productkey"):
+        arriving(spark, str(tmp_path / "short"), INVOICES)
+    for spelling in ("Product_Key", "productkey"):
+        lines.withColumnRenamed("productkey", spelling).write.parquet(landing, mode="append")
+    catch_up(appending(arriving(spark, landing, INVOICES), str(tmp_path / "out")))
+    assert values(spark.read.parquet(str(tmp_path / "out")), "productkey") == ["P1", "P1"]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, tmp_path, files):
     source(spark, "score_log", [{}] * 600).repartition(files).write.parquet(str(tmp_path / "score_log.parquet"))
