@@ -60,13 +60,13 @@ def explain(rows: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def staged_margins(inputs: Column, trees: Sequence[Tree], skip: int = 0) -> Column:
-    """The margin after each of the trees in turn, as an array, without the first `skip`."""
+def staged_margins(inputs: Column, margin: Column, trees: Sequence[Tree]) -> Column:
+    """The margin after each of the trees has been added to it in turn, as an array."""
 
     def stages(batch: np.ndarray) -> np.ndarray:
-        return np.cumsum([tree.predict(batch) for tree in trees], axis=0)[skip:]
+        return np.cumsum([batch[-1], *(tree.predict(batch) for tree in trees)], axis=0)[1:]
 
-    return _applied(stages, inputs)
+    return _applied(stages, F.array_append(inputs, margin))
 
 
 def _applied(function: Callable[[np.ndarray], np.ndarray], inputs: Column) -> Column:
