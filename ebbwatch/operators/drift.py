@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import pairwise, zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import MissingInputError
@@ -13,7 +13,7 @@ from ebbwatch.functions.numbers import denoised
 from ebbwatch.grains import SERIES_WEEK
 from ebbwatch.operators.quantiles import exact_quantiles
 from ebbwatch.operators.ranking import with_small_rank
-from ebbwatch.operators.splits import find_splits, training_population
+from ebbwatch.operators.splits import Split
 from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources.scratch import literal_frame
 
@@ -38,17 +38,22 @@ def observations(labelled: DataFrame, history: DataFrame, mondays: Sequence[date
     return panel.join(history.select(*SERIES_WEEK, "p_14"), SERIES_WEEK)
 
 
-def build_baseline(labelled: DataFrame, observed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def is_test_row(splits: Mapping[str, Split]) -> Column:
+    """Whether a row has a label and lies in the test split, which is where the score's reference comes from."""
+    return F.isnotnull("label") & splits["test"].holds() if "test" in splits else F.lit(False)
+
+
+def build_baseline(
+    labelled: DataFrame, test_scores: DataFrame, splits: Mapping[str, Split], settings: Settings = DEFAULTS
+) -> DataFrame:
     """Bins and proportions of every monitored feature at training time, with a `baseline_id`.
 
-    Features come from the labelled rows before the validation split, and the score from the observations
-    of the test split. Numbers are cut at their distinct inner quantiles. Both inputs should be stored.
+    Features come from the labelled rows before the validation split, and the score from the `p_14` of the
+    test split. Numbers are cut at their distinct inner quantiles. Both inputs should be stored.
     """
-    splits, nothing = find_splits(training_population(labelled, settings), settings), F.lit(False)
-    before_valid = F.col("snapshot_dt") < splits["valid"].first if "valid" in splits else nothing
-    in_test = splits["test"].holds() if "test" in splits else nothing
+    before_valid = F.col("snapshot_dt") < splits["valid"].first if "valid" in splits else F.lit(False)
     features = labelled.where(F.isnotnull("label") & before_valid)
-    scores = observed.where(F.isnotnull("label") & in_test).withColumnRenamed("p_14", SCORE)
+    scores = test_scores.withColumnRenamed("p_14", SCORE)
 
     numbers = features.select(*NUMERIC).unionByName(scores.select(SCORE), allowMissingColumns=True)
     quantiles = exact_quantiles(numbers, numbers.columns, settings.drift_bins, decimals=9)
@@ -61,7 +66,7 @@ def build_baseline(labelled: DataFrame, observed: DataFrame, settings: Settings
     schema = "feature_name string, slot int, level string, lower_bound double, upper_bound double, row_count bigint"
     counts = _slot_counts(features, [], [*NUMERIC, *CATEGORICAL], edges).union(_slot_counts(scores, [], [SCORE], edges))
     bins = (
-        literal_frame(observed.sparkSession, fixed_bins, schema)
+        literal_frame(labelled.sparkSession, fixed_bins, schema)
         .unionByName(counts, allowMissingColumns=True)
         .groupBy("feature_name", "slot", "level")
         .agg(*(F.max(name).alias(name) for name in ("lower_bound", "upper_bound", "row_count")))
@@ -164,13 +169,14 @@ def summarize(psi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def decisions(summary: DataFrame) -> DataFrame:
-    """The advice on retraining of each Monday in a summary."""
+def decisions(summary: DataFrame, *kept: str) -> DataFrame:
+    """The advice on retraining of each Monday in a summary, with any further columns to be `kept`."""
     return summary.selectExpr(
         "snapshot_dt",
         "if(retrain_recommended, 'RETRAIN_RECOMMENDED', 'NO_RETRAIN') AS decision",
         "critical_act_features",
         "trigger_features",
+        *kept,
     )
 
 

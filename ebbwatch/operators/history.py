@@ -44,6 +44,13 @@ def merge_scores(scores: DataFrame, stored: DataFrame | None = None) -> DataFram
     return rows.groupBy(*SERIES_WEEK).agg(newest).selectExpr(*SERIES_WEEK, "newest.*").select(*HISTORY_COLUMNS)
 
 
+def unseen_scores(scores: DataFrame, stored: DataFrame) -> DataFrame:
+    """The valid scores that would change the stored history: not in it already, and not outranked there."""
+    known = stored.selectExpr(*SERIES_WEEK, "struct(rowseq, p_14, scoring_run_id) AS known")
+    changes = "known IS NULL OR rowseq >= known.rowseq AND struct(rowseq, p_14, scoring_run_id) != known"
+    return scores.where(is_valid_score()).join(known, SERIES_WEEK, "left").where(changes).select(*HISTORY_COLUMNS)
+
+
 def as_history(scores: DataFrame) -> DataFrame:
     """A scoring run's own rows in the shape of the history."""
     return scores.selectExpr(*HISTORY_COLUMNS[:-1], f"{OWN_ROWSEQ} AS rowseq")

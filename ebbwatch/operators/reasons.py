@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import denoised
@@ -40,37 +40,34 @@ def ranked_reasons(explained: DataFrame, features: Sequence[str], keys: Sequence
     `features` names the entries of `contributions` and breaks ties. Categorical features are left out,
     because nobody can act on them. Each row sorts its own reasons, so nothing is shuffled.
     """
-    shap = F.transform("contributions", denoised)
-    entries = F.arrays_zip(
-        F.expr("transform(shap, value -> -abs(value)) AS strength"),
-        F.expr(f"sequence(0, {len(features) - 1}) AS i"),
-        F.expr(f"{_numbers(features)} AS feature_value"),
-        F.expr("shap AS shap_value"),
-    )
-    skipped = [i for i, name in enumerate(features) if name in CATEGORICAL_FEATURES]
-    ranked = F.sort_array(F.filter(entries, lambda entry: ~entry.i.isin(skipped)))
-    reasons = (
-        explained.withColumn("shap", shap)
-        .select(*keys, F.posexplode(ranked).alias("place", "entry"))
-        .selectExpr(
-            *keys,
-            "place + 1 AS reason_rank",
-            "entry.*",
-            "if(entry.shap_value > 0, 'risk_up', 'risk_down') AS direction",
-            f"{_texts([reason_label(name) for name in features])}[entry.i] AS label",
-        )
+    entries = _with_ranking(explained, features).select(*keys, F.posexplode("ranking").alias("place", "entry"))
+    text = reason_text(_labels(features)[F.col("i")], F.col("value_text"), F.col("shap_value"))
+    worded = _worded(entries.selectExpr(*keys, "place", "entry.*"), features).withColumn("reason_text", text)
+    return worded.selectExpr(
+        *keys,
+        "place + 1 AS reason_rank",
+        "feature_name", "feature_value", "shap_value",
+        "if(shap_value > 0, 'risk_up', 'risk_down') AS direction",
+        "reason_text",
     )
-    text = reason_text(F.col("label"), F.col("value_text"), F.col("shap_value"))
-    return _worded(reasons, features).withColumn("reason_text", text).selectExpr(*keys, *REASON_COLUMNS)
 
 
-def top_reasons(reasons: DataFrame, keys: Sequence[str] = SERIES_WEEK, count: int = TOP_REASONS) -> DataFrame:
-    """Each score's first reasons as `reason_1`, `reason_2` and so on, and together in one line."""
-    texts = (
-        reasons.where(F.col("reason_rank") <= count)
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(reason_rank, reason_text))).reason_text AS texts"))
+def top_reasons(
+    explained: DataFrame, features: Sequence[str], keys: Sequence[str] = SERIES_WEEK, count: int = TOP_REASONS
+) -> DataFrame:
+    """The first of each score's `ranked_reasons` as `reason_1`, `reason_2` and so on, and together in one line."""
+    styles, sentences = (F.expr(_texts(each)) for each in zip(*map(value_wording, features), strict=True))
+
+    def in_words(entry: Column) -> Column:
+        value = _value_text(sentences[entry.i], styles[entry.i], entry.number)
+        return reason_text(_labels(features)[entry.i], value, entry.shap_value)
+
+    first = F.slice("ranking", 1, count)
+    first = F.transform(
+        first, lambda entry: entry.withField("number", shown_number(styles[entry.i], entry.feature_value))
     )
+    first = F.transform(first, lambda entry: entry.withField("number", denoised(entry.number)))
+    texts = _with_ranking(explained, features).withColumn("texts", F.transform(first, in_words))
     return texts.selectExpr(
         *keys,
         *(f"get(texts, {i}) AS reason_{i + 1}" for i in range(count)),
@@ -101,11 +98,27 @@ def series_reasons(reasons: DataFrame, series: Sequence[str], count: int = 12) -
     return matching(reasons, SERIES, series).where(F.col("reason_rank") <= count).select(*SERIES, *REASON_COLUMNS)
 
 
+def _with_ranking(explained: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add `ranking`: the position `i`, value and contribution of each numeric feature, strongest first."""
+    entries = F.arrays_zip(
+        F.expr("transform(shap, value -> -abs(value)) AS strength"),
+        F.expr(f"sequence(0, {len(features) - 1}) AS i"),
+        F.expr(f"{_numbers(features)} AS feature_value"),
+        F.expr("shap AS shap_value"),
+    )
+    skipped = [i for i, name in enumerate(features) if name in CATEGORICAL_FEATURES]
+    ranking = F.sort_array(F.filter(entries, lambda entry: ~entry.i.isin(skipped)))
+    return explained.withColumn("shap", F.transform("contributions", denoised)).withColumn("ranking", ranking)
+
+
+def _labels(features: Sequence[str]) -> Column:
+    return F.expr(_texts([reason_label(name) for name in features]))
+
+
 def _worded(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add `feature_name` and `value_text` to rows that hold the `feature_value` of the feature at position `i`."""
     styles, sentences = zip(*map(value_wording, features), strict=True)
     style, number = F.col("style"), F.col("number")
-    text = F.replace("sentence", F.lit("%s"), number_text(style, number))
     return (
         rows.selectExpr(
             "*",
@@ -115,10 +128,14 @@ def _worded(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         )
         .withColumn("number", shown_number(style, F.col("feature_value")))
         .withColumn("number", denoised(number))
-        .withColumn("value_text", F.coalesce(text, F.lit("missing")))
+        .withColumn("value_text", _value_text(F.col("sentence"), style, number))
     )
 
 
+def _value_text(sentence: Column, style: Column, number: Column) -> Column:
+    return F.coalesce(F.replace(sentence, F.lit("%s"), number_text(style, number)), F.lit("missing"))
+
+
 def _numbers(features: Sequence[str]) -> str:
     values = ("NULL" if name in CATEGORICAL_FEATURES else name for name in features)
     return f"array({', '.join(f'CAST({value} AS DOUBLE)' for value in values)})"

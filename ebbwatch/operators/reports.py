@@ -7,7 +7,7 @@ Every order ends in the row's key, so a report never depends on how its input is
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import money_sum
@@ -187,14 +187,19 @@ def reject_reasons(rejects: DataFrame) -> DataFrame:
     return with_small_rank(counts, [F.desc("row_count"), "reason"], "reason_rank")
 
 
+def label_counts() -> list[Column]:
+    """Aggregates that count a labelled panel's rows and its labels of each kind."""
+    return [
+        F.expr("count(*) AS panel_rows"),
+        F.expr("count(label) AS labels_resolved"),
+        F.expr("count_if(label = 1) AS labels_positive"),
+        F.expr("count_if(label = 0) AS labels_negative"),
+    ]
+
+
 def label_balance(labelled: DataFrame) -> DataFrame:
-    """One row that counts a labelled panel's rows and its labels of each kind."""
-    return labelled.selectExpr(
-        "count(*) AS panel_rows",
-        "count(label) AS labels_resolved",
-        "count_if(label = 1) AS labels_positive",
-        "count_if(label = 0) AS labels_negative",
-    )
+    """One row with those counts."""
+    return labelled.agg(*label_counts())
 
 
 def score_spread(scores: DataFrame, accounts: DataFrame) -> DataFrame:

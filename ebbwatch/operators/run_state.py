@@ -19,6 +19,13 @@ def latest_good_week(registry: DataFrame) -> date:
     return week
 
 
+def require_good_weeks(registry: DataFrame, *weeks: date) -> None:
+    """Raise unless all these weeks are safe to load."""
+    good = {row.snapshot_week for row in registry.where(IS_GOOD_SNAPSHOT).select("snapshot_week").distinct().collect()}
+    if unsafe := [str(week) for week in weeks if week not in good]:
+        raise MissingInputError(f"The registry lists no successful snapshot of {', '.join(unsafe)}")
+
+
 def with_latest_good(registry: DataFrame) -> DataFrame:
     """Add `is_latest_good`, which is true on the row of the latest week that is safe to load."""
     week = registry.where(IS_GOOD_SNAPSHOT).agg(F.max("snapshot_week")).scalar()

@@ -1,12 +1,13 @@
 """Running the stages in order, from the warehouse sources to the published reports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ebbwatch.errors import MissingInputError
 from ebbwatch.operators.run_state import MASTER_DATASET
-from ebbwatch.plans import features, labels, load, monitoring, outputs, publish, scoring, snapshot
+from ebbwatch.plans import features, labels, load, monitoring, outputs, publish, scoring, snapshot, training
 from ebbwatch.plans.run import REGISTRY, RUN_LOG, Run, row_counts
 from ebbwatch.sources.readers import read_source
 from ebbwatch.sources.schemas import ALL_SOURCES
@@ -15,10 +16,17 @@ from ebbwatch.sources.scratch import literal_frame, scratch_scope
 
 @dataclass(frozen=True)
 class Inputs:
-    """The folder of the sources, with any state left by an earlier system, and that of the model bundle."""
+    """The folder of the sources and that of the model bundle.
+
+    Without a `model`, the cycle uses the one last trained in its store, and trains the first itself. With
+    `earlier_state`, it carries on from any registry, run log and score log beside the sources. With `changes`,
+    the week's extract is the sources after the changes that were delivered beside them.
+    """
 
     sources: str
-    model: str
+    model: str | None
+    earlier_state: bool = True
+    changes: bool = False
 
 
 @dataclass(frozen=True)
@@ -31,17 +39,29 @@ class Stage:
     output: Callable[[Run], DataFrame]
 
 
+def trained_model(run: Run) -> str:
+    """The folder of the category model that was last trained in the run's store."""
+    if folder := run.last_report(TRAINING.log_name).get("model"):
+        return folder
+    raise MissingInputError(f"No model has been trained in {run.store.path}")
+
+
+def _monitor(run: Run, inputs: Inputs) -> None:
+    log = read_source(run.spark, inputs.sources, "score_log", optional=True) if inputs.earlier_state else None
+    monitoring.run_monitoring(run, log, inputs.model or trained_model(run))
+
+
 STAGES = (
     Stage(
         "weekly_snapshot",
         snapshot.STAGE,
-        lambda run, inputs: snapshot.run_snapshot(run, inputs.sources),
+        lambda run, inputs: snapshot.run_snapshot(run, inputs.sources, inputs.changes),
         lambda run: snapshot.read_snapshot(run.store, MASTER_DATASET, run.monday),
     ),
     Stage(
         "certified_load",
         load.STAGE,
-        lambda run, _: load.run_load(run),
+        lambda run, _: load.run_load(run, run.monday),
         lambda run: run.store.read("certified_lines"),
     ),
     Stage(
@@ -59,17 +79,10 @@ STAGES = (
     Stage(
         "weekly_scoring",
         scoring.STAGE,
-        lambda run, inputs: scoring.run_scoring(run, inputs.model),
+        lambda run, inputs: scoring.run_scoring(run, inputs.model or trained_model(run)),
         lambda run: run.store.read("score_view"),
     ),
-    Stage(
-        "monitoring_run",
-        monitoring.STAGE,
-        lambda run, inputs: monitoring.run_monitoring(
-            run, read_source(run.spark, inputs.sources, "score_log", optional=True)
-        ),
-        lambda run: run.store.read("drift_summary"),
-    ),
+    Stage("monitoring_run", monitoring.STAGE, _monitor, lambda run: run.store.read("drift_summary")),
     Stage(
         "call_list",
         outputs.STAGE,
@@ -83,6 +96,13 @@ STAGES = (
         lambda run: publish.required_objects(run.store),
     ),
 )
+TRAINING = Stage(
+    "model_training",
+    training.CATEGORY_LOSS.stage,
+    lambda run, _: training.run_training(run),
+    lambda run: training.evaluation_of(run, trained_model(run)).read("test_predictions"),
+)
+FIRST_WEEK_STAGES = (*STAGES[:4], TRAINING, *STAGES[4:])
 
 
 def run_cycle(run: Run, inputs: Inputs, only: str | None = None) -> DataFrame:
@@ -90,11 +110,14 @@ def run_cycle(run: Run, inputs: Inputs, only: str | None = None) -> DataFrame:
 
     After a stop or a failure, calling this again continues with the first unfinished stage.
     """
-    stages = [stage for stage in STAGES if only in (None, stage.name)]
+    needs_model = inputs.model is None and not _finished_before(run, TRAINING)
+    week = FIRST_WEEK_STAGES if needs_model else STAGES
+    stages = [stage for stage in week if only in (None, stage.name)]
     if not stages:
         raise ValueError(f"There is no stage {only!r}")
-    run.adopt(inputs.sources, REGISTRY, RUN_LOG)
-    for stage in stages if only else unfinished_stages(run):
+    if inputs.earlier_state:
+        run.adopt(inputs.sources, REGISTRY, RUN_LOG)
+    for stage in stages if only else unfinished_stages(run, week):
         try:
             with scratch_scope():
                 stage.execute(run, inputs)
@@ -102,17 +125,24 @@ def run_cycle(run: Run, inputs: Inputs, only: str | None = None) -> DataFrame:
             run.log_failed(stage.log_name, error)
             raise
     counts = row_counts({stage.name: stage.output(run) for stage in stages})
-    rows = [(STAGES.index(stage) + 1, stage.name, run.monday, counts[stage.name]) for stage in stages]
+    rows = [(week.index(stage) + 1, stage.name, run.monday, counts[stage.name]) for stage in stages]
     return literal_frame(run.spark, rows, "stage_no int, stage string, snapshot_dt date, row_count bigint")
 
 
-def unfinished_stages(run: Run) -> Sequence[Stage]:
+def run_weeks(weeks: Iterable[tuple[Run, Inputs]]) -> None:
+    """Run several weeks into one store, oldest first. After a stop, the weeks already published are skipped."""
+    for run, inputs in weeks:
+        if run.last_report(publish.STAGE).get("finished", "") < str(run.monday):
+            run_cycle(run, inputs)
+
+
+def unfinished_stages(run: Run, stages: Sequence[Stage] = STAGES) -> Sequence[Stage]:
     """The stages from the first one that has not finished this Monday since the one before it did."""
     finished, previous = run.finished_stages(), None
-    for position, stage in enumerate(STAGES):
+    for position, stage in enumerate(stages):
         entry_id = finished.get(stage.log_name)
         if entry_id is None or (previous is not None and entry_id < previous):
-            return STAGES[position:]
+            return stages[position:]
         previous = entry_id
     return ()
 
@@ -121,8 +151,13 @@ def run_monday(run: Run, source_folder: str) -> DataFrame:
     """Snapshot the sources and certify from the stored copies; count the rows of the ten stored tables."""
     run.adopt(source_folder, REGISTRY, RUN_LOG)
     master = snapshot.run_snapshot(run, source_folder)
-    loaded = load.run_load(run)
+    loaded = load.run_load(run, run.monday)
     tables = {name: snapshot.read_snapshot(run.store, name, run.monday) for name in ALL_SOURCES}
     tables |= {"weekly_snapshot": master, "certified_load": loaded.pop("certified_lines")} | loaded
     rows = [(name, run.monday, count) for name, count in row_counts(tables).items()]
     return literal_frame(run.spark, rows, "table_name string, snapshot_week date, row_count bigint")
+
+
+def _finished_before(run: Run, stage: Stage) -> bool:
+    monday = str(run.monday)
+    return run.last_report(stage.log_name).get("finished", monday) < monday

@@ -23,7 +23,7 @@ class Dashboard:
 
     def __init__(self, store: Store):
         self._tables = open_publication(store)
-        self._scores = rollup.with_location(self._tables["latest_category_scores"], self._tables["customer_attrs"])
+        self._scores = rollup.with_location(self._tables["score_features"], self._tables["customer_attrs"])
         self._accounts = self._tables["latest_customer_rollup"]
         ungraded = literal_frame(store.spark, [], f"snapshot_dt date, {METRICS_SCHEMA}, evaluated_on date")
         self._performance = self._tables.get("performance_history", ungraded)

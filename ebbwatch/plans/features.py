@@ -13,7 +13,7 @@ from ebbwatch.operators.features import (
 from ebbwatch.operators.panels import Panels
 from ebbwatch.plans.run import Run, row_counts
 from ebbwatch.quality.checks import require_feature_panels
-from ebbwatch.quality.report import combine, require, unique
+from ebbwatch.quality.report import combine, require, unique_weeks
 from ebbwatch.session import concurrently
 
 STAGE = "feature_engineering"
@@ -40,10 +40,12 @@ def build_panels(run: Run, lines: DataFrame, attrs: DataFrame) -> dict[str, Data
     stored |= described
     categories, accounts = stored["category_panel"], stored["account_panel"]
     require_feature_panels(categories, accounts)
-    grain = combine(unique("category_panel", categories, SERIES_WEEK), unique("account_panel", accounts, ACCOUNT_WEEK))
-    counts, _ = concurrently(run.spark, lambda: row_counts(stored), lambda: require(grain))
+    grain = combine(
+        unique_weeks("category_panel", categories, SERIES_WEEK), unique_weeks("account_panel", accounts, ACCOUNT_WEEK)
+    )
+    panel_rows, profile_rows = concurrently(run.spark, lambda: require(grain), lambda: row_counts(described))
     features = {"category": len(CATEGORY_FEATURES), "account": len(ACCOUNT_FEATURES)}
-    run.log_finished(STAGE, counts, panel_end_dt=run.monday, features=features)
+    run.log_finished(STAGE, panel_rows | profile_rows, panel_end_dt=run.monday, features=features)
     return stored
 
 

@@ -4,14 +4,14 @@ The labelled tables hold no copy of the features, so the widest table of all is
 written a second time. `read_labelled` joins the two for whoever needs both, mostly of one Monday.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from ebbwatch.grains import ACCOUNT_WEEK, SERIES, SERIES_WEEK
 from ebbwatch.operators import labels
 from ebbwatch.operators.purchases import at_both_grains
-from ebbwatch.operators.reports import label_balance
+from ebbwatch.operators.reports import label_counts
 from ebbwatch.plans.run import Run
-from ebbwatch.quality.report import combine, require, unique
+from ebbwatch.quality.report import combine, require, unique_weeks
 from ebbwatch.session import concurrently
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.store import Store
@@ -42,16 +42,17 @@ def label_panels(run: Run, categories: DataFrame, accounts: DataFrame, days: Dat
 
     categories = labels.label_categories(gated(categories, SERIES_WEEK, labels.SERIES_INPUTS), calendars, settings)
     accounts = labels.label_accounts(gated(accounts, ACCOUNT_WEEK, labels.ACCOUNT_INPUTS), calendars, settings)
+    balance = Observation()
+    categories = categories.observe(balance, *label_counts())
     stored = run.store.replace_all({"labelled_categories": categories, "labelled_accounts": accounts})
 
     categories = stored["labelled_categories"]
-    funnel, balance, _ = concurrently(
+    funnel, _ = concurrently(
         run.spark,
         lambda: run.store.table("gate_funnel").replace(labels.gate_funnel(categories, monday, settings)),
-        lambda: label_balance(categories).first(),
-        lambda: require(combine(*(unique(name, stored[name], keys) for name, keys in _LABELLED.values()))),
+        lambda: require(combine(*(unique_weeks(name, stored[name], keys) for name, keys in _LABELLED.values()))),
     )
-    run.log_finished(STAGE, balance.asDict(), panel_end_dt=monday)
+    run.log_finished(STAGE, balance.get, panel_end_dt=monday)
     return stored | {"gate_funnel": funnel}
 
 

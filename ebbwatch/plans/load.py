@@ -1,4 +1,4 @@
-"""Stage 2: certify the invoice lines of the latest good snapshot."""
+"""Stage 2: certify the invoice lines of a good snapshot."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators import certify
 from ebbwatch.operators.funnel import load_funnel
-from ebbwatch.operators.run_state import latest_good_week
+from ebbwatch.operators.run_state import latest_good_week, require_good_weeks
 from ebbwatch.plans.run import REGISTRY, Run, row_counts
 from ebbwatch.plans.snapshot import read_snapshot
 from ebbwatch.quality.checks import load_checks
@@ -21,9 +21,11 @@ from ebbwatch.sources.scratch import materialize
 STAGE = "load_data"
 
 
-def run_load(run: Run) -> dict[str, DataFrame]:
-    """Certify the stored copies of the latest week that the registry calls a success."""
-    week = latest_good_week(run.store.read(REGISTRY))
+def run_load(run: Run, week: date | None = None) -> dict[str, DataFrame]:
+    """Certify the stored copies of a week that the registry calls a success, by default of the latest."""
+    registry = run.store.read(REGISTRY)
+    week = week or latest_good_week(registry)
+    require_good_weeks(registry, week)
     return certify_sources(run, {name: read_snapshot(run.store, name, week) for name in LOAD_SOURCES}, week)
 
 

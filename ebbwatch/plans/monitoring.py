@@ -1,16 +1,21 @@
 """Stage 6: keep the scoring history, measure drift, and grade scores whose labels have matured."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
-from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.dates import week_monday
 from ebbwatch.operators import drift
-from ebbwatch.operators.history import HISTORY_COLUMNS, as_history, is_valid_score, merge_scores, scored_mondays
-from ebbwatch.operators.metrics import METRICS, classification_metrics
+from ebbwatch.operators.history import (
+    HISTORY_COLUMNS,
+    as_history,
+    is_valid_score,
+    merge_scores,
+    scored_mondays,
+    unseen_scores,
+)
+from ebbwatch.plans import performance
+from ebbwatch.plans.baseline import freeze_baseline
 from ebbwatch.plans.labels import read_labelled
 from ebbwatch.plans.run import Run, row_counts
 from ebbwatch.quality.checks import monitoring_checks
@@ -21,116 +26,101 @@ from ebbwatch.sources.store import Store, Table
 
 STAGE = "monitoring"
 NOT_AVAILABLE = "NOT_AVAILABLE"
+RUN_ID = "monitoring_run_id"
 
 
-@dataclass(frozen=True)
-class Evaluation:
-    """What one attempt to grade a matured Monday came to."""
-
-    status: str
-    snapshot_dt: date | None = None
-    row_count: int | None = None
-    metrics: dict[str, float | None] = field(default_factory=lambda: dict.fromkeys(METRICS))
-
-
-def run_monitoring(run: Run, score_log: DataFrame | None = None) -> DataFrame:
+def run_monitoring(run: Run, score_log: DataFrame | None = None, model_folder: str | None = None) -> DataFrame | None:
     """Monitor with the stored labelled panel and the stored scores of this week."""
-    labelled = read_labelled(run.store).selectExpr(*drift.PANEL_COLUMNS)
-    if not run.store.table("drift_baseline").exists():
-        labelled = materialize(labelled)
-    return monitor(run, labelled, run.store.read("category_scores"), score_log)
+    return monitor(run, read_labelled(run.store), run.store.read("category_scores"), score_log, model_folder)
 
 
-def monitor(run: Run, labelled: DataFrame, scores: DataFrame, score_log: DataFrame | None = None) -> DataFrame:
-    """Add the scores to the history, and monitor the run's Monday and any that was never monitored.
+def monitor(
+    run: Run,
+    labelled: DataFrame,
+    scores: DataFrame,
+    score_log: DataFrame | None = None,
+    model_folder: str | None = None,
+) -> DataFrame | None:
+    """Add the scores, and whatever is new in the log, to the history, and monitor the Mondays that this changes.
 
-    The first run starts the history from `score_log`, and reads all of `labelled` several times to build
-    the baseline, which is then frozen. Every other table is upserted by Monday, so a rerun replaces only
-    its own rows. Returns the drift summary of all Mondays.
+    Every table is upserted by Monday, so a rerun replaces only its own rows, and monitoring Mondays one at a
+    time ends with the same rows as monitoring them at once. Returns the drift summary of all Mondays, or None
+    while `freeze_baseline` is still waiting for older scores.
     """
-    store, settings = run.store, run.settings
-    history_table, incoming = store.table("scoring_history"), as_history(scores)
-    if score_log is not None and not history_table.exists():
+    store, incoming = run.store, as_history(scores)
+    if score_log is not None:
         incoming = incoming.union(score_log.select(*HISTORY_COLUMNS))
-    history = upsert_scores(store, incoming)
-    scored_days, monitored = history_table.days(), _mondays_in(store.table("drift_summary"))
-    due = [day for day in scored_days if day == run.monday or day not in monitored]
-
-    def grade(monday: date) -> DataFrame:
-        matured = drift.observations(labelled, history, [monday]).where("label IS NOT NULL")
-        return classification_metrics(matured, "snapshot_dt", settings=settings)
+    history, baseline = store.table("scoring_history"), store.read_optional("drift_baseline")
+    monitored = labelled.selectExpr(*drift.PANEL_COLUMNS)
+    if baseline is None:
+        monitored, _ = concurrently(run.spark, partial(materialize, monitored), partial(upsert_scores, store, incoming))
+        baseline = freeze_baseline(run, monitored, history, labelled, model_folder)
+    else:
+        upsert_scores(store, incoming)
 
-    (psi, summary), evaluation = concurrently(
+    grade = performance.grader(monitored, history.read(), run.settings)
+    drift_status, evaluation = concurrently(
         run.spark,
-        lambda: _measure_drift(run, labelled, materialize(drift.observations(labelled, history, due))),
-        lambda: evaluate_matured(run, scored_days, grade, once_a_week=True),
+        lambda: None if baseline is None else _measure_drift(run, monitored, history, baseline),
+        lambda: performance.evaluate_matured(run, history.days(), grade, once_a_week=True),
     )
-    counts, drift_status, _ = concurrently(
-        run.spark,
-        lambda: row_counts({"scoring_history": history, "drift_metrics": psi, "drift_summary": summary}),
-        lambda: summary.selectExpr("max_by(overall_status, snapshot_dt)").first()[0] or NOT_AVAILABLE,
-        lambda: require(monitoring_checks(psi, summary, settings)),
+    tables = {name: store.read_optional(name) for name in ("scoring_history", "drift_metrics", "drift_summary")}
+    run.log_finished(
+        STAGE,
+        row_counts({name: rows for name, rows in tables.items() if rows is not None}),
+        monitoring_run_id=run.run_id("MON"),
+        drift_status=drift_status or NOT_AVAILABLE,
+        performance_status=evaluation.status,
+        next_maturity_dt=performance.next_maturity(run, history.days()),
     )
-    run.log_finished(STAGE, counts, drift_status=drift_status, performance_status=evaluation.status)
-    return summary
+    return tables["drift_summary"]
 
 
 def upsert_scores(store: Store, scores: DataFrame) -> DataFrame:
     """Merge logged scores into the stored history, and return the history.
 
-    Only Mondays with new rows are rewritten. Invalid rows go to a quarantine table.
+    Only Mondays whose rows change are rewritten. Invalid rows go to a quarantine table.
     """
     store.table("invalid_scores").upsert(scores.where(~is_valid_score()), ["rowseq"])
-    table = store.table("scoring_history")
-    stored = table.read().where(F.col("snapshot_dt").isin(scored_mondays(scores))) if table.exists() else None
+    table, stored = store.table("scoring_history"), None
+    if table.exists():
+        scores = materialize(unseen_scores(scores, _on_mondays_of(scores, table.read())))
+        stored = _on_mondays_of(scores, table.read())
     return table.replace_days(merge_scores(scores, stored), "snapshot_dt")
 
 
-def evaluate_matured(
-    run: Run, mondays: Iterable[date], grade: Callable[[date], DataFrame], once_a_week: bool = False
-) -> Evaluation:
-    """Grade the newest scored Monday whose labels have matured and that no earlier run has graded.
+def _on_mondays_of(scores: DataFrame, history: DataFrame) -> DataFrame:
+    return history.where(F.col("snapshot_dt").isin(scored_mondays(scores)))
 
-    `grade` gives a Monday's classification metrics. With too few labelled rows the Monday stays
-    pending, and no older one is tried in its place. With `once_a_week`, a second run in the same week
-    grades the same Monday again instead of going on to an older one.
+
+def _measure_drift(run: Run, monitored: DataFrame, history: Table, baseline: DataFrame) -> str | None:
+    """Bring the drift tables up to date, and return the overall status of the latest Monday.
+
+    The version of each Monday's scores that was monitored is recorded last, so a stop leaves the Monday due.
     """
-    table, settings = run.store.table("performance_history"), run.settings
-    done = _mondays_in(table, week_monday("evaluated_on") != run.monday if once_a_week else "true")
-    pending = [day for day in mondays if day not in done and (run.as_of - day).days >= settings.maturity_days]
-    if not pending:
-        return Evaluation("BLOCKED_WAITING_FOR_LABELS")
-
-    monday = max(pending)
-    graded = grade(monday).withColumn("evaluated_on", F.lit(run.as_of))
-    result = graded.first()
-    if result is None or result.row_count < settings.min_matured_rows:
-        return Evaluation("BLOCKED_INSUFFICIENT_MATURE_ROWS", monday, result.row_count if result else 0)
-    table.upsert(literal_frame(run.spark, [result], graded.schema), ["snapshot_dt"])
-    return Evaluation("EVALUATED", monday, result.row_count, {name: result[name] for name in METRICS})
-
-
-def _mondays_in(table: Table, condition: Column | str = "true") -> set[date]:
-    """The Mondays of a table that has one row for each."""
-    if not table.exists():
-        return set()
-    return {row.snapshot_dt for row in table.read().where(condition).select("snapshot_dt").collect()}
-
-
-def _measure_drift(run: Run, labelled: DataFrame, observed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bring the drift tables up to date, and return those of the indices and of the summary."""
     store, settings = run.store, run.settings
-    baseline = store.read_optional("drift_baseline")
-    if baseline is None:
-        baseline = store.table("drift_baseline").replace(drift.build_baseline(labelled, observed, settings))
+    versions, progress = history.day_versions(), store.table("monitored_mondays")
+    done = dict(progress.read().collect()) if progress.exists() else {}
+    due = [day for day, version in versions.items() if day == run.monday or done.get(day) != version]
 
     def upsert(name: str, rows: DataFrame) -> DataFrame:
         return store.table(name).upsert(rows, ["snapshot_dt"])
 
-    current = upsert("drift_distributions", drift.distributions(observed, baseline))
-    psi = upsert("drift_metrics", drift.stability(current, baseline, settings))
-    summary = drift.summarize(psi, settings)
+    stamp = {RUN_ID: F.lit(run.run_id("MON"))}
+    observed = drift.observations(monitored, history.read(), due)
+    current = upsert("drift_distributions", drift.distributions(observed, baseline).withColumns(stamp))
+    current = current.where(F.col("snapshot_dt").isin(due))
+    psi = upsert("drift_metrics", drift.stability(current, baseline, settings).withColumns(stamp))
+
+    run_ids, summary = psi.select("snapshot_dt", RUN_ID).distinct(), drift.summarize(psi, settings)
     baseline_id = baseline.agg(F.max("baseline_id")).scalar().alias("baseline_id")
-    summary = upsert("drift_summary", summary.select("snapshot_dt", baseline_id, *summary.columns[1:]))
-    upsert("retraining_decisions", drift.decisions(summary))
-    return psi, summary
+    summary = summary.select("snapshot_dt", baseline_id, *summary.columns[1:]).join(run_ids, "snapshot_dt")
+    summary = upsert("drift_summary", summary)
+    status, *_ = concurrently(
+        run.spark,
+        lambda: summary.selectExpr("max_by(overall_status, snapshot_dt)").first()[0],
+        lambda: upsert("retraining_decisions", drift.decisions(summary, RUN_ID)),
+        lambda: require(monitoring_checks(psi, summary, settings)),
+    )
+    progress.replace(literal_frame(run.spark, versions.items(), "snapshot_dt date, history_version int"))
+    return status

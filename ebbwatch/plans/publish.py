@@ -13,17 +13,23 @@ from ebbwatch.plans.run import RUN_LOG, Run
 from ebbwatch.quality.checks import publication_checks
 from ebbwatch.quality.report import require
 from ebbwatch.sources.scratch import literal_frame
-from ebbwatch.sources.store import Store
+from ebbwatch.sources.store import PUBLICATION, Store
 
 STAGE = "publication"
 
-STAGE_OUTPUTS = """category_scores customer_rollup reason_long reject_log score_feed scoring_history
+STAGE_OUTPUTS = """score_view category_scores customer_rollup reason_long reject_log score_feed scoring_history
     drift_metrics drift_summary retraining_decisions location_attrs peak_months top_categories""".split()
 OPTIONAL_OUTPUTS = ("performance_history",)
-LATEST_VIEWS = ("category_scores", "customer_rollup", "drift_metrics", "drift_summary")
+LATEST_VIEWS = ("score_view", "customer_rollup", "drift_metrics", "drift_summary")
 
 # Tables that reports know under another name.
-_PUBLIC_NAMES = {"location_attrs": "customer_attrs"}
+_PUBLIC_NAMES = {
+    "location_attrs": "customer_attrs",
+    "score_view": "category_scores",
+    "category_scores": "score_features",
+}
+# Pinned with the rest for the dashboard's sake, but not among the names that readers may rely on.
+_UNLISTED = ("score_features", *OPTIONAL_OUTPUTS)
 
 _Entry = tuple[str, str, str, int]
 _CATALOG_SCHEMA = "object_name string, kind string, table_name string, table_version int"
@@ -32,34 +38,37 @@ _CATALOG_SCHEMA = "object_name string, kind string, table_name string, table_ver
 def run_publish(run: Run, run_log: DataFrame | None = None) -> DataFrame:
     """Validate the stored outputs, publish them in one step, and return the publication's catalogue.
 
-    Stage statuses come from `run_log`, by default the store's own.
+    Stage statuses come from `run_log`, by default the store's own up to this Monday's publication.
     """
     store = run.store
     if absent := [name for name in STAGE_OUTPUTS if not store.table(name).exists()]:
         raise MissingInputError(f"Cannot publish without {', '.join(absent)}")
-    statuses = store.table("stage_status").replace(stage_status(store.read(RUN_LOG) if run_log is None else run_log))
+    if run_log is None:
+        published = f"stage = '{STAGE}' AND get_json_object(payload, '$.finished') <=> '{run.monday}'"
+        run_log = store.read(RUN_LOG).where(f"NOT ({published})")
+    statuses = store.table("stage_status").replace(stage_status(run_log))
     store.table("dashboard_metadata").replace(_metadata(store, statuses))
 
     names = [*STAGE_OUTPUTS, "stage_status", "dashboard_metadata", *OPTIONAL_OUTPUTS]
     versions = {name: store.table(name).version() for name in names}
     catalog = [(_PUBLIC_NAMES.get(name, name), "table", name, version) for name, version in versions.items() if version]
-    catalog += [(f"latest_{name}", "view", name, versions[name]) for name in LATEST_VIEWS]
+    catalog += [(f"latest_{_PUBLIC_NAMES.get(name, name)}", "view", name, versions[name]) for name in LATEST_VIEWS]
     require(publication_checks(_objects(store, catalog)))
 
-    published = store.table("publication").replace(literal_frame(run.spark, catalog, _CATALOG_SCHEMA))
+    stored = store.table(PUBLICATION).replace(literal_frame(run.spark, catalog, _CATALOG_SCHEMA))
     run.log_finished(STAGE, {"objects": len(catalog)})
-    return published
+    return stored
 
 
 def required_objects(store: Store) -> DataFrame:
     """The entries of the published catalogue that every publication has."""
-    catalog = store.read("publication")
-    return catalog.where(~catalog.table_name.isin(*OPTIONAL_OUTPUTS))
+    catalog = store.read(PUBLICATION)
+    return catalog.where(~catalog.object_name.isin(*_UNLISTED))
 
 
 def open_publication(store: Store) -> dict[str, DataFrame]:
     """The tables and views of the last complete publication, by name."""
-    return _objects(store, store.read("publication").collect())
+    return _objects(store, store.read(PUBLICATION).collect())
 
 
 def register_views(store: Store) -> list[str]:
@@ -77,7 +86,7 @@ def _objects(store: Store, catalog: list[_Entry]) -> dict[str, DataFrame]:
 
 def _metadata(store: Store, statuses: DataFrame) -> DataFrame:
     return side_by_side(
-        store.read("category_scores").selectExpr("max(snapshot_dt) AS snapshot_dt", "count(*) AS score_rows"),
+        store.read("score_view").selectExpr("max(snapshot_dt) AS snapshot_dt", "count(*) AS score_rows"),
         store.read("customer_rollup").selectExpr("count(*) AS rollup_rows"),
         store.read("reject_log").selectExpr("count(*) AS reject_rows"),
         statuses.selectExpr(

@@ -2,8 +2,8 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from dataclasses import dataclass, field, replace
+from datetime import UTC, date, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from ebbwatch.sources.store import Store
 
 REGISTRY = "snapshot_registry"
 RUN_LOG = "run_log"
+# Failures are kept apart from the run log, so a run that was resumed leaves the same log as an unbroken one.
+FAILURES = "_failures"
 
 # Each log entry is a file of its own until that many have come together.
 _ENTRIES_PER_COMPACTION = 25
@@ -46,6 +48,10 @@ class Run:
         """The Monday on or before the as-of date: the snapshot week and the end of the panels."""
         return monday_of(self.as_of)
 
+    def a_week_later(self) -> "Run":
+        """The next week's run into the same store."""
+        return replace(self, as_of=self.as_of + timedelta(weeks=1))
+
     def run_id(self, kind: str, monday: date | None = None) -> str:
         """An id such as SCORE_20260921_060000, from the Monday and the time of day."""
         return f"{kind}_{monday or self.monday:%Y%m%d}_{self.started_at:%H%M%S}"
@@ -60,30 +66,39 @@ class Run:
 
     def log_finished(self, stage: str, rows: Mapping[str, int], **details: object) -> None:
         """Record that a stage is done for this Monday, with its row counts."""
-        self._log(stage, {"status": "PASS", "finished": self.monday, "rows": dict(rows), **details})
+        self._log(RUN_LOG, stage, {"status": "PASS", "finished": self.monday, "rows": dict(rows), **details})
 
     def log_failed(self, stage: str, error: Exception) -> None:
         """Record that a stage has failed, and why."""
-        self._log(stage, {"status": "FAIL", "error": f"{type(error).__name__}: {error}"})
+        self._log(FAILURES, stage, {"status": "FAIL", "error": f"{type(error).__name__}: {error}"})
 
     def finished_stages(self) -> dict[str, int]:
-        """The stages whose newest log entry says that they finished this Monday, with that entry's id."""
+        """The stages whose last attempt was for this Monday and succeeded, with the id of its log entry."""
+        logs = [log for log in map(self.store.read_optional, (RUN_LOG, FAILURES)) if log is not None]
+        if not logs:
+            return {}
+        # A failure has the id that the next log entry gets, and loses the tie with it.
+        last = F.expr("max(struct(entry_id, get_json_object(payload, '$.finished') AS finished)) AS entry")
+        attempts = reduce(DataFrame.union, logs).groupBy("stage").agg(last).where(f"entry.finished = '{self.monday}'")
+        return dict(attempts.select("stage", "entry.entry_id").collect())
+
+    def last_report(self, stage: str) -> dict:
+        """What a stage logged when it last finished, for whichever Monday. Empty if it never did."""
         log = self.store.read_optional(RUN_LOG)
         if log is None:
             return {}
-        newest = log.groupBy("stage").agg(F.expr("max(struct(entry_id, payload)) AS entry"))
-        finished = newest.where(F.get_json_object("entry.payload", "$.finished") == str(self.monday))
-        return dict(finished.select("stage", "entry.entry_id").collect())
-
-    def _log(self, stage: str, report: dict) -> None:
-        table = self.store.table(RUN_LOG)
-        earlier = table.read() if table.exists() else self.spark.range(0).toDF("entry_id")
-        entry = earlier.select(
+        finished = log.where((log.stage == stage) & F.get_json_object("payload", "$.finished").isNotNull())
+        return json.loads(finished.agg(F.max_by("payload", "entry_id")).first()[0] or "{}")
+
+    def _log(self, name: str, stage: str, report: dict) -> None:
+        earlier = self.store.read_optional(RUN_LOG)
+        entry = (self.spark.range(0).toDF("entry_id") if earlier is None else earlier).select(
             F.expr("coalesce(max(entry_id), 0) + 1 AS entry_id"),
             F.lit(stage).alias("stage"),
             F.expr(f"TIMESTAMP_NTZ'{utc_now()}' AS logged_at"),
             F.lit(json.dumps({"snapshot_dt": self.monday, **report}, default=str)).alias("payload"),
         )
+        table = self.store.table(name)
         log = table.append(entry)
         if table.version() % _ENTRIES_PER_COMPACTION == 0:
             table.replace(log.coalesce(1))

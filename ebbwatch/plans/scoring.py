@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ebbwatch.model.scoring import explain, score
 from ebbwatch.operators import labels, reasons, reports, rollup
 from ebbwatch.plans.labels import read_labelled
 from ebbwatch.plans.run import Run
-from ebbwatch.quality.checks import score_checks
+from ebbwatch.quality.checks import Population, score_checks
 from ebbwatch.quality.report import require, unique
 from ebbwatch.session import concurrently
 from ebbwatch.sources.scratch import materialize
@@ -52,31 +53,34 @@ def score_panel(run: Run, gated: DataFrame, model_folder: str) -> dict[str, Data
     if not scorable:
         raise DataQualityError(f"No series is eligible for scoring on {run.monday}")
 
-    (ranked, top), (scores, accounts), rejects = concurrently(
+    keys, names = [*SERIES_WEEK, "scoring_run_id"], model.encoder.names
+    ranked, top, (scores, accounts), rejects = concurrently(
         spark,
-        lambda: _store_reasons(run, explained, model),
+        lambda: store.table("reason_long").replace(reasons.ranked_reasons(explained, names, keys)),
+        lambda: store.table("top_reasons").replace(reasons.top_reasons(explained, names, keys)),
         lambda: _store_risk(run, explained),
         lambda: store.table("reject_log").replace(labels.rejects(panel).withColumns(stamp)),
     )
     view = scores.join(top.drop("scoring_run_id"), SERIES_WEEK, "left").selectExpr(*VIEW_COLUMNS)
-    view = store.table("score_view").replace(view)
+    view, rejected = concurrently(spark, partial(store.table("score_view").replace, view), rejects.count)
+    stored = dict(
+        category_scores=scores, score_view=view, customer_rollup=accounts, reason_long=ranked, reject_log=rejects
+    )
 
     spread, _ = concurrently(
         spark,
         lambda: reports.score_spread(view, accounts).first(),
-        lambda: require(score_checks(view, accounts, rejects, panel_rows, run.settings)),
+        lambda: require(score_checks(stored, Population(panel_rows, scorable, rejected), run.settings)),
     )
     run.log_finished(
         STAGE,
-        {"scored": scorable, "rejected": panel_rows - scorable},
+        {"scored": scorable, "rejected": rejected},
         scoring_run_id=run_id,
         model=model_folder,
         best_iteration=model.best_iteration,
         summary=spread.asDict(),
     )
-    return dict(
-        category_scores=scores, score_view=view, customer_rollup=accounts, reason_long=ranked, reject_log=rejects
-    )
+    return stored
 
 
 def backfill(run: Run, gated: DataFrame, model: Model, mondays: Sequence[date] | None = None) -> DataFrame:
@@ -92,12 +96,6 @@ def backfill(run: Run, gated: DataFrame, model: Model, mondays: Sequence[date] |
     return run.store.table("backfilled_scores").replace_days(scores, "snapshot_dt", mondays or ())
 
 
-def _store_reasons(run: Run, explained: DataFrame, model: Model) -> tuple[DataFrame, DataFrame]:
-    keys = [*SERIES_WEEK, "scoring_run_id"]
-    ranked = run.store.table("reason_long").replace(reasons.ranked_reasons(explained, model.encoder.names, keys))
-    return ranked, run.store.table("top_reasons").replace(reasons.top_reasons(ranked, keys))
-
-
 def _store_risk(run: Run, explained: DataFrame) -> tuple[DataFrame, DataFrame]:
     accounts = run.store.table("customer_rollup").replace(rollup.account_risk(explained, run.settings))
     scores = rollup.with_account_risk(explained.drop("contributions"), accounts, run.settings)

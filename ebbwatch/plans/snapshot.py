@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import DataQualityError, MissingInputError
+from ebbwatch.operators.changes import apply_invoice_changes, changed_keys
 from ebbwatch.operators.dimensions import master_table
-from ebbwatch.operators.run_state import MASTER_DATASET
+from ebbwatch.operators.run_state import MASTER_DATASET, require_good_weeks
 from ebbwatch.plans.run import REGISTRY, Run, row_counts, utc_now
 from ebbwatch.session import concurrently
 from ebbwatch.sources.readers import read_sources
-from ebbwatch.sources.schemas import ALL_SOURCES, INVOICES, SCHEMAS
+from ebbwatch.sources.schemas import ALL_SOURCES, FOREIGN_KEYS, INVOICE_CHANGES, INVOICES, NEXT, SCHEMAS
 from ebbwatch.sources.scratch import literal_frame
 from ebbwatch.sources.store import Store
 
@@ -23,13 +24,13 @@ WEEK = "snapshot_week"
 MAX_ROW_DRIFT = 0.05
 
 
-def run_snapshot(run: Run, source_folder: str) -> DataFrame:
+def run_snapshot(run: Run, source_folder: str, changes: bool = False) -> DataFrame:
     """Copy the five sources and their wide master table under the run's week, and return the master.
 
     The week is registered last of all, so one that was not finished is never loaded. A rerun replaces
-    its own week only.
+    its own week only. With `changes`, the copies are of the sources after the changes delivered beside them.
     """
-    sources = read_sources(run.spark, source_folder, ALL_SOURCES)
+    sources = _changed_sources(run, source_folder) if changes else read_sources(run.spark, source_folder, ALL_SOURCES)
     if run.monday in run.store.table(MASTER_DATASET).days():
         # Until the rerun is through, the week's tables are a mix of old and new copies.
         register_week(run, "RUNNING", None)
@@ -62,5 +63,18 @@ def read_snapshot(store: Store, name: str, week: date) -> DataFrame:
     return table.read().where(F.col(WEEK) == week).drop(WEEK)
 
 
+def compare_weeks(store: Store, earlier: date, later: date) -> DataFrame:
+    """Store under the later week, and return, the invoices and dimension keys in which two good snapshots differ."""
+    require_good_weeks(store.read(REGISTRY), earlier, later)
+    copies = ({name: read_snapshot(store, name, week) for name in ALL_SOURCES} for week in (earlier, later))
+    return store.table("snapshot_changes").replace_day(changed_keys(*copies), WEEK, later).drop(WEEK)
+
+
+def _changed_sources(run: Run, folder: str) -> dict[str, DataFrame]:
+    tables = read_sources(run.spark, folder, [INVOICES, INVOICE_CHANGES, *(name + NEXT for name in FOREIGN_KEYS)])
+    invoices = apply_invoice_changes(tables[INVOICES], tables[INVOICE_CHANGES])
+    return {INVOICES: invoices} | {name: tables[name + NEXT] for name in FOREIGN_KEYS}
+
+
 def _batch_id(run: Run) -> str:
     return run.run_id("LOCAL_BATCH")

@@ -1,8 +1,8 @@
-"""Training a model. This job is started by hand, outside the weekly cycle."""
+"""Training a model. Apart from a new deployment's first week, this job is started by hand."""
 
 import json
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,14 @@ from ebbwatch.model.scoring import score
 from ebbwatch.model.training import train
 from ebbwatch.operators.features import ACCOUNT_FEATURES, CATEGORY_FEATURES
 from ebbwatch.operators.metrics import classification_metrics, promotion_checks
-from ebbwatch.operators.splits import Split, find_splits, require_trainable, training_population, with_split
+from ebbwatch.operators.splits import (
+    SPLIT_NAMES,
+    Split,
+    find_splits,
+    require_trainable,
+    training_population,
+    with_split,
+)
 from ebbwatch.plans.labels import read_labelled
 from ebbwatch.plans.run import Run
 from ebbwatch.quality.report import require_columns
@@ -20,6 +27,9 @@ from ebbwatch.session import concurrently
 from ebbwatch.sources.scratch import literal_frame, materialize
 from ebbwatch.sources.store import Store
 
+# How the metadata stores the fields of each split.
+_SPLIT_FACTS = (("first_dt", "date"), ("last_dt", "date"), ("rows", "bigint"), ("positives", "bigint"))
+
 
 @dataclass(frozen=True)
 class Target:
@@ -91,6 +101,12 @@ def evaluation_of(run: Run, model_folder: str) -> Store:
     return Store(run.spark, f"{model_folder}/evaluation", run.store.file_format)
 
 
+def saved_splits(evaluation: Store) -> dict[str, Split]:
+    """The splits that a model was trained and judged on."""
+    facts = evaluation.read("metadata").first()
+    return {name: Split(*(facts[f"{name}_{column}"] for column, _ in _SPLIT_FACTS)) for name in SPLIT_NAMES}
+
+
 def _metadata(run: Run, model: Model, splits: dict[str, Split]) -> DataFrame:
     facts = {
         "trained_at timestamp_ntz": run.started_at,
@@ -100,5 +116,5 @@ def _metadata(run: Run, model: Model, splits: dict[str, Split]) -> DataFrame:
         "boosting string": json.dumps(asdict(run.settings.boosting)),
     }
     for name, split in splits.items():
-        facts |= {f"{name}_first_dt date": split.first, f"{name}_last_dt date": split.last}
+        facts |= {f"{name}_{column} {kind}": value for (column, kind), value in zip(_SPLIT_FACTS, astuple(split))}
     return literal_frame(run.spark, [list(facts.values())], ", ".join(facts))

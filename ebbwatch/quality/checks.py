@@ -1,6 +1,7 @@
 """The checks of each stage. They examine the rows handed in, so a damaged table shows failures."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ from ebbwatch.operators.labels import GATE_COLUMNS, OUTCOME_COLUMNS
 from ebbwatch.operators.reasons import TOP_REASONS
 from ebbwatch.operators.reports import side_by_side
 from ebbwatch.operators.run_state import IS_GOOD_SNAPSHOT
-from ebbwatch.quality.report import combine, every, examine, overall, require_columns, some, unique
+from ebbwatch.quality.report import Check, combine, every, examine, overall, require_columns, some, unique
 from ebbwatch.settings import DEFAULTS, Settings
 
+SCORING_TABLES = ("score_view", "customer_rollup", "reason_long", "reject_log")
+
 
 def line_checks(subject: str, lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether invoice lines keep the rules of certification."""
@@ -90,33 +93,66 @@ def label_checks(categories: DataFrame, accounts: DataFrame, settings: Settings
     )
 
 
-def score_checks(
-    scores: DataFrame, accounts: DataFrame, rejects: DataFrame, panel_rows: int, settings: Settings = DEFAULTS
+class Population(NamedTuple):
+    """How many rows a Monday's panel has, how many of them may be scored, and how many a run rejected."""
+
+    panel: int
+    eligible: int
+    rejected: int
+
+    @classmethod
+    def of(cls, gated: DataFrame, rejects: DataFrame) -> "Population":
+        """The counts of one Monday's gated panel and its reject log."""
+        counts = gated.selectExpr("count(*) AS panel", "count_if(score_eligible = 1) AS eligible")
+        return cls(*side_by_side(counts, rejects.selectExpr("count(*) AS rejected")).first())
+
+
+def scoring_run_checks(
+    subject: str,
+    scores: DataFrame,
+    accounts: DataFrame,
+    reasons: DataFrame,
+    population: Population,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Whether a run's scores are well formed and explained, and with its rejects cover the Monday's panel."""
+    """Whether scores, their account roll-up and the long table of reasons are one whole run over the population."""
+    reason_counts = reasons.groupBy(*SERIES).agg(F.count("*").alias("reasons"))
     on_scores = {
-        "probability_in_range": every("p_14 BETWEEN 0 AND 1"),
-        "tier_matches_probability": every(F.col("risk_tier") == risk_tier(F.col("p_14"), settings)),
-        "action_in_grid": every(F.col("category_action").isin(ACTIONS)),
-        "has_top_reasons": every(is_filled(f"reason_{TOP_REASONS}")),
+        "unique_series": Check(F.count("*"), F.count("*") - F.count_distinct(F.struct(*SERIES))),
+        "probability_range": every("p_14 BETWEEN 0 AND 1"),
+        "tier_matches": every(F.isnotnull("p_14") & (F.col("risk_tier") == risk_tier(F.col("p_14"), settings))),
+        "three_reasons": every(f"reasons >= {TOP_REASONS}"),
+        "one_snapshot": overall("min(snapshot_dt) = max(snapshot_dt) AND count(snapshot_dt) = count(*)"),
+        "eligible_count": overall(f"count(*) = {population.eligible}"),
+        "panel_count": overall(f"count(*) + {population.rejected} = {population.panel}"),
     }
-    bands = ", ".join(f"count_if(value_band = '{band}')" for band in VALUE_BANDS)
+    bands = ", ".join(f"nullif(count_if(value_band = '{band}'), 0)" for band in VALUE_BANDS)
     on_accounts = {
-        "score_in_range": every("risk_score BETWEEN 0 AND 100"),
-        "action_in_grid": every(F.col("action").isin(ACTIONS)),
+        "weighted_risk_range": every("weighted_risk BETWEEN 0 AND 1"),
+        "risk_score_range": every("risk_score BETWEEN 0 AND 100"),
+        "band_valid": every(F.col("value_band").isin(list(VALUE_BANDS))),
+        "action_present": every(is_filled("action")),
+        "bands_balanced": overall(f"coalesce(greatest({bands}) - least({bands}), 0) <= 1"),
+    }
+    return combine(
+        examine(subject, scores.join(reason_counts, SERIES, "left"), on_scores), examine(subject, accounts, on_accounts)
+    )
+
+
+def score_checks(stored: Mapping[str, DataFrame], population: Population, settings: Settings = DEFAULTS) -> DataFrame:
+    """Those checks on the tables that the scoring job stores, by name, and the ones that only it can keep."""
+    scores, accounts, reasons, rejects = (stored[name] for name in SCORING_TABLES)
+    rejected = rejects.selectExpr(*SERIES, "true AS rejected")
+    on_scores = {
+        "action_in_grid": every(F.col("category_action").isin(ACTIONS) & F.col("customer_action").isin(ACTIONS)),
         "exposure_not_negative": every("revenue_at_risk >= 0"),
-        "bands_balanced": overall(f"greatest({bands}) - least({bands}) <= 1"),
+        "has_top_reasons": every(is_filled(f"reason_{TOP_REASONS}")),
+        "not_rejected": every("rejected IS NULL"),
     }
-    population = scores.select(*SERIES).union(rejects.select(*SERIES))
     return combine(
-        examine("category_scores", scores, on_scores),
-        examine("customer_rollup", accounts, on_accounts),
+        scoring_run_checks("weekly_scoring", scores, accounts, reasons, population, settings),
+        examine("score_view", scores.join(rejected, SERIES, "left"), on_scores),
         unique("customer_rollup", accounts, ACCOUNT),
-        examine(
-            "scored_and_rejected",
-            population.groupBy(*SERIES).count(),
-            {"unique_key": every("count = 1"), "cover_the_panel": overall(f"count(*) = {panel_rows}")},
-        ),
     )
 
 

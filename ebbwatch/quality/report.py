@@ -51,6 +51,20 @@ def unique(subject: str, rows: DataFrame, keys: Sequence[str], name: str = "uniq
     return examine(subject, rows.groupBy(*keys).count(), {name: check})
 
 
+def unique_weeks(subject: str, panel: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As `unique`, for a panel, whose last key is a date.
+
+    Each task first folds 64 weeks of a series into one number with a bit for each, so little is shuffled.
+    """
+    *series, day = keys
+    week = f"floor(unix_date({day}) / 7)"
+    spans = panel.groupBy(*series, F.weekday(day), F.expr(f"shiftright({week}, 6)")).agg(
+        F.expr("count(*) AS size"), F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({week} & 63)))), 1) AS weeks")
+    )
+    check = Check(F.expr("coalesce(sum(size), 0)"), F.expr("coalesce(sum(size - weeks), 0)"))
+    return examine(subject, spans, {"unique_key": check})
+
+
 def combine(*reports: DataFrame) -> DataFrame:
     """Several reports as one."""
     return reduce(DataFrame.union, reports)
@@ -64,11 +78,13 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], position: str | None =
     return rows.groupBy(*keys).agg(*figures).where("row_count > 1")
 
 
-def require(report: DataFrame) -> None:
-    """Raise if any check of the report has failed."""
-    if failed := report.where("NOT passed").collect():
+def require(report: DataFrame) -> dict[str, int]:
+    """Raise if any check of the report has failed, and otherwise return how many rows of each subject it checked."""
+    results = sorted(report.collect(), key=lambda row: row.checked)
+    if failed := [row for row in results if not row.passed]:
         findings = sorted(f"{row.subject}.{row.check_name} ({row.failures})" for row in failed)
         raise DataQualityError(f"Failed checks: {', '.join(findings)}")
+    return {row.subject: row.checked for row in results}
 
 
 def require_columns(subject: str, rows: DataFrame, columns: Iterable[str]) -> None:

@@ -10,8 +10,10 @@ from ebbwatch.operators.features import ACCOUNT_PANEL_COLUMNS, CATEGORY_PANEL_CO
 from ebbwatch.plans.run import REGISTRY, RUN_LOG
 from ebbwatch.quality import checks, report
 from ebbwatch.queries.eligibility import ACCOUNT_LABEL_COLUMNS, CATEGORY_LABEL_COLUMNS
-from ebbwatch.queries.extract import AS_OF, Extract
+from ebbwatch.queries.extract import AS_OF, Extract, LoggedScores
 from ebbwatch.queries.scoring import ranked_reasons
+from ebbwatch.queries.upstream import score_this_week
+from ebbwatch.session import concurrently
 from ebbwatch.sources.readers import read_source
 from ebbwatch.sources.scratch import materialize, materialize_all
 
@@ -52,6 +54,24 @@ def scoring_checks(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
     return checks.log_reconciliation(log, extract.panels.since(first).categories())
 
 
+def weekly_scoring_checks(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Store and return the checks of this week's scoring run, and of the latest logged scores in its place."""
+    extract = Extract(spark, folder, as_of)
+    run = extract.scratch_run()
+
+    def logged_scores() -> tuple[DataFrame, DataFrame]:
+        logged = LoggedScores(extract)
+        return logged.feed, logged.accounts
+
+    stored, logged = concurrently(spark, lambda: score_this_week(run, extract, extract.this_week), logged_scores)
+    this_week = stored["reason_long"], checks.Population.of(run.store.read("latest_panel"), stored["reject_log"])
+    found = report.combine(
+        checks.scoring_run_checks("weekly_scoring", stored["score_view"], stored["customer_rollup"], *this_week),
+        checks.scoring_run_checks("score_export", *logged, *this_week),
+    )
+    return run.store.table("scoring_run_checks").replace(found)
+
+
 def scores_without_reasons(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The latest logged scores that reports would show without any explanation."""
     _, scores = history.latest_scores(read_source(spark, folder, "score_log"))

@@ -33,6 +33,16 @@ def monday_run(spark: SparkSession, folder: str, as_of: date = date(2026, 9, 23)
     return cycle.run_monday(Extract(spark, folder, as_of).scratch_run(), folder)
 
 
+def snapshot_changes(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Snapshot the sources, and a week later the sources with their changes; list the keys that differ."""
+    first = Extract(spark, folder, as_of).scratch_run()
+    second = first.a_week_later()
+    first.adopt(folder, REGISTRY)
+    snapshot.run_snapshot(first, folder)
+    snapshot.run_snapshot(second, folder, changes=True)
+    return snapshot.compare_weeks(first.store, first.monday, second.monday)
+
+
 def csv_invoice_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Store the invoice lines of all CSV deliveries as one typed table, and return it."""
     extract = Extract(spark, folder)

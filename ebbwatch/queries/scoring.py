@@ -59,7 +59,8 @@ def ranked_reasons(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
 
 def top_reasons(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each score's three strongest reasons, as columns and in one line."""
-    return reasons.top_reasons(ranked_reasons(spark, folder, as_of), SERIES)
+    extract = Extract(spark, folder, as_of)
+    return reasons.top_reasons(explain(extract.scorable, extract.model), extract.model.encoder.names, SERIES)
 
 
 def signal_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -20,6 +20,10 @@ SHIP_TOS = "dimcustomershipto"
 LOAD_SOURCES = (INVOICES, CUSTOMERS, PRODUCTS, WAREHOUSES)
 ALL_SOURCES = (*LOAD_SOURCES, SHIP_TOS)
 
+# A later week can be delivered as the changes to the invoices, and each dimension anew under this suffix.
+INVOICE_CHANGES = "invoice_changes"
+NEXT = "_next"
+
 # For each dimension: the invoice column that points to it, and its own key column.
 FOREIGN_KEYS = {
     CUSTOMERS: ("invoiceaccountcustomerkey", "customerkey"),
@@ -99,3 +103,5 @@ SCHEMAS = {
     ),
     "run_log": _schema("entry_id stage logged_at payload", entry_id=_LONG, logged_at=_TIME),
 }
+SCHEMAS |= {name + NEXT: SCHEMAS[name] for name in FOREIGN_KEYS}
+SCHEMAS[INVOICE_CHANGES] = T.StructType([*SCHEMAS[INVOICES], T.StructField("cancelled", T.BooleanType())])

@@ -7,14 +7,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import MissingInputError
+from ebbwatch.errors import DataQualityError, MissingInputError
 from ebbwatch.operators import drift, history
 from ebbwatch.operators.metrics import METRICS_SCHEMA
-from ebbwatch.plans.monitoring import evaluate_matured, monitor, upsert_scores
+from ebbwatch.operators.splits import find_splits, training_population
+from ebbwatch.plans.monitoring import RUN_ID, monitor, upsert_scores
+from ebbwatch.plans.performance import evaluate_matured, evaluate_pending
 from ebbwatch.plans.run import Run
 from ebbwatch.sources.scratch import literal_frame, materialize
 from ebbwatch.sources.store import Store
 from tests.builders import A_SERIES, SERIES_SCHEMA, days_after, frame, source, values
+from tests.comparing import assert_same_rows
 
 WEEKS = [days_after(date(2024, 1, 1), 7 * week) for week in range(60)]
 PANEL_SCHEMA = ", ".join(
@@ -39,7 +42,22 @@ def observed(spark):
 
 @pytest.fixture(scope="module")
 def baseline(observed):
-    return materialize(drift.build_baseline(observed.drop("p_14"), observed.where("p_14 IS NOT NULL")))
+    splits = find_splits(training_population(observed))
+    return materialize(drift.build_baseline(observed, observed.where(drift.is_test_row(splits)), splits))
+
+
+@pytest.fixture(scope="module")
+def log(observed):
+    """The scores of those rows as a log, with one Monday from before the test split."""
+    scores = observed.where(F.col("snapshot_dt") >= WEEKS[15]).fillna(0.5, "p_14")
+    return scores.selectExpr("*", "'run' AS scoring_run_id", "1L AS rowseq").select(*history.HISTORY_COLUMNS)
+
+
+def grader_of(spark, sizes):
+    schema = f"snapshot_dt date, {METRICS_SCHEMA}"
+    return lambda days: frame(
+        spark, schema, [{"snapshot_dt": day, "row_count": sizes[day], "auc": 0.8} for day in days if sizes[day]]
+    )
 
 
 def bins_of(rows, feature, *columns):
@@ -153,18 +171,72 @@ def test_monitoring_in_steps_keeps_the_first_baseline_and_earlier_mondays(spark,
     assert (run.store.read("scoring_history").count(), run.store.read("drift_metrics").count()) == (33, 51)
 
 
+def test_monitoring_oldest_first_equals_monitoring_all_at_once(spark, observed, log, tmp_path):
+    at_once, in_steps = (Run(Store(spark, str(tmp_path / name)), WEEKS[42]) for name in ("at_once", "in_steps"))
+    monitor(at_once, observed, log)
+    for week in (15, 30, 40, 42):
+        summary = monitor(
+            replace(in_steps, as_of=WEEKS[week]), observed, log.where(F.col("snapshot_dt") == WEEKS[week])
+        )
+        assert (summary is None) == (week == 15)
+    assert summary.count() == 4
+    for name in ("drift_baseline", "drift_distributions", "drift_metrics", "drift_summary", "retraining_decisions"):
+        assert_same_rows(*(run.store.read(name).drop(RUN_ID).toArrow() for run in (in_steps, at_once)))
+
+
+def test_a_late_log_row_changes_only_its_own_monday_even_after_a_stop(spark, observed, log, tmp_path):
+    def score_psi():
+        return values(
+            run.store.read("drift_metrics").where(F.col("feature_name") == drift.SCORE), "snapshot_dt", "psi", RUN_ID
+        )
+
+    run, no_scores = Run(Store(spark, str(tmp_path)), WEEKS[43]), log.limit(0)
+    monitor(run, observed, no_scores, log)
+    before = score_psi()
+    log = log.unionByName(source(spark, "score_log", [{"rowseq": 2, "zipcode": "0", "snapshot_dt": WEEKS[40]}]))
+    # The run that merged the row stopped before it measured anything.
+    upsert_scores(run.store, log)
+    monitor(run.a_week_later(), observed, no_scores, log)
+    (changed,) = set(score_psi()) - set(before)
+    assert changed[0] == WEEKS[40] and changed[1] > 1 and changed[2] == run.a_week_later().run_id("MON")
+    assert values(run.store.read("scoring_history").where("rowseq = 2"), "p_14") == [0.5]
+    assert run.last_report("monitoring")["next_maturity_dt"] == str(days_after(WEEKS[30], 194))
+
+
+def test_an_empty_reference_is_never_frozen(spark, observed, log, tmp_path):
+    run = Run(Store(spark, str(tmp_path)), WEEKS[42])
+    with pytest.raises(DataQualityError, match="scores of the test split"):
+        monitor(run, observed, log.where(F.col("snapshot_dt") == WEEKS[42]))
+    assert not run.store.table("drift_baseline").exists()
+
+
+def test_catching_up_grades_every_matured_monday_once_past_the_small_ones(spark, tmp_path):
+    sizes = {WEEKS[0]: 100, WEEKS[1]: 0, WEEKS[2]: 99, WEEKS[3]: 500, WEEKS[4]: 500}
+    run = Run(Store(spark, str(tmp_path)), days_after(WEEKS[3], 194))
+    first, again = (
+        [
+            (each.snapshot_dt, each.status, each.row_count)
+            for each in evaluate_pending(run, sizes, grader_of(spark, sizes))
+        ]
+        for _ in range(2)
+    )
+    assert again == [
+        (WEEKS[1], "BLOCKED_INSUFFICIENT_MATURE_ROWS", 0),
+        (WEEKS[2], "BLOCKED_INSUFFICIENT_MATURE_ROWS", 99),
+        (WEEKS[4], "BLOCKED_WAITING_FOR_LABELS", None),
+    ]
+    assert first == sorted([*again, (WEEKS[0], "EVALUATED", 100), (WEEKS[3], "EVALUATED", 500)])
+    assert values(run.store.read("performance_history"), "snapshot_dt") == [WEEKS[0], WEEKS[3]]
+    assert run.last_report("performance_catch_up")["next_maturity_dt"] == str(days_after(WEEKS[4], 194))
+
+
 def test_each_matured_monday_is_graded_once_and_a_small_one_blocks(spark, tmp_path):
     sizes = {WEEKS[0]: 100, WEEKS[1]: 99, WEEKS[2]: 100}
-    schema = f"snapshot_dt date, {METRICS_SCHEMA}"
     run = Run(Store(spark, str(tmp_path)), WEEKS[0])
 
     def attempt(monday, days_later, once_a_week=False):
-        result = evaluate_matured(
-            replace(run, as_of=days_after(monday, days_later)),
-            sizes,
-            lambda day: frame(spark, schema, [{"snapshot_dt": day, "row_count": sizes[day], "auc": 0.8}]),
-            once_a_week,
-        )
+        later = replace(run, as_of=days_after(monday, days_later))
+        result = evaluate_matured(later, sizes, grader_of(spark, sizes), once_a_week)
         return result.status, result.snapshot_dt, result.metrics["auc"]
 
     assert attempt(WEEKS[0], 193) == ("BLOCKED_WAITING_FOR_LABELS", None, None)

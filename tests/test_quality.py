@@ -11,7 +11,7 @@ from ebbwatch.operators.features import ACCOUNT_FEATURES, CATEGORY_FEATURES
 from ebbwatch.quality import checks, report
 from ebbwatch.sources.schemas import SCHEMAS
 from ebbwatch.sources.scratch import literal_frame
-from tests.builders import A_SERIES, SALES_SCHEMA, SERIES_SCHEMA, days_after, frame, sale, values
+from tests.builders import A_SERIES, SALES_SCHEMA, SERIES_SCHEMA, days_after, frame, sale, source, values
 
 MONDAY = date(2024, 12, 30)
 
@@ -66,12 +66,74 @@ def test_feature_panels_need_all_features_and_no_labels(spark):
 
 
 def test_a_damaged_scoring_run_fails_its_checks(spark):
-    schema = f"{SERIES_SCHEMA}, p_14 double, risk_tier string, category_action string, reason_3 string"
-    scores = frame(spark, schema, [A_SERIES | {"p_14": 1.5, "risk_tier": "Low", "category_action": "Call"}])
-    schema = f"{SERIES_SCHEMA}, risk_score int, action string, revenue_at_risk double, value_band string"
-    accounts = frame(spark, schema, [A_SERIES | {"value_band": "High", "revenue_at_risk": -1.0}] * 2)
-    found = checks.score_checks(scores, accounts, rejects=scores, panel_rows=2)
-    assert values(found, "passed") == [False] * 11
+    schema = f"""{SERIES_SCHEMA}, snapshot_dt date, p_14 double, risk_tier string, category_action string,
+        customer_action string, reason_3 string, revenue_at_risk double"""
+    faults = {"p_14": 1.5, "risk_tier": "Low", "category_action": "Call", "revenue_at_risk": -1.0}
+    scores = frame(spark, schema, [A_SERIES | faults | {"snapshot_dt": day} for day in (MONDAY, None)])
+    schema = f"{SERIES_SCHEMA}, weighted_risk double, risk_score int, action string, value_band string"
+    accounts = frame(
+        spark, schema, [A_SERIES | {"value_band": band} for band in ("High", "High", "High", "Low", "Top")]
+    )
+    tables = dict.fromkeys(checks.SCORING_TABLES, scores) | {"customer_rollup": accounts}
+    found = checks.score_checks(tables, checks.Population(panel=9, eligible=1, rejected=2))
+    assert values(found, "passed") == [False] * 17
+    assert failures(found)["weekly_scoring", "unique_series"] == 1
+
+
+@pytest.mark.parametrize(
+    ("damaged", "rows", "failed"),
+    [
+        ("reject_log", [{}], set()),
+        ("score_feed", [{"snapshot_dt": days_after(MONDAY, -7)}], {"same_monday"}),
+        ("score_feed", [{}, {}], {"score_count"}),
+        ("latest_customer_rollup", [{}, {}], {"rollup_count"}),
+        ("reject_log", [], {"reject_count"}),
+        ("latest_category_scores", [{"p_14": None}], {"probability_in_range"}),
+        ("latest_category_scores", [{"risk_tier": "high"}], {"tier_known"}),
+        ("reason_long", [{"category": "VALVES"}], {"has_reasons"}),
+        ("latest_category_scores", [{}, {}], {"unique_key", "score_count"}),
+    ],
+)
+def test_each_publication_check_notices_its_own_damage(spark, damaged, rows, failed):
+    sound = A_SERIES | {"snapshot_dt": MONDAY, "p_14": 0.5, "risk_tier": "High"}
+    names = "latest_category_scores latest_customer_rollup reject_log score_feed reason_long".split()
+    schema = f"{SERIES_SCHEMA}, snapshot_dt date, p_14 double, risk_tier string"
+    objects = dict.fromkeys(names, frame(spark, schema, [sound])) | {
+        damaged: frame(spark, schema, [sound | row for row in rows]),
+        "dashboard_metadata": literal_frame(
+            spark, [(MONDAY, 1, 1, 1)], "snapshot_dt date, score_rows int, rollup_rows int, reject_rows int"
+        ),
+    }
+    assert {name for _, name in failures(checks.publication_checks(objects))} == failed
+
+
+def test_logged_scores_are_reconciled_with_the_panel_monday_by_monday(spark):
+    later = days_after(MONDAY, 7)
+    logged = [("a", MONDAY, 0.1), ("a", MONDAY, 0.2), ("b", MONDAY, 7.0), ("c", MONDAY, 0.3), ("x", MONDAY, 0.3)]
+    logged += [("a", later, 0.5), ("a", days_after(later, 7), None)]
+    log = source(spark, "score_log", [{"customer": name, "snapshot_dt": day, "p_14": p} for name, day, p in logged])
+    gates = [("a", MONDAY, 1), ("b", MONDAY, 1), ("c", MONDAY, 0), ("d", MONDAY, 0), ("a", later, 1), ("d", later, 0)]
+    rows = [A_SERIES | {"customer": name, "snapshot_dt": day, "score_eligible": gate} for name, day, gate in gates]
+    gated = frame(spark, f"{SERIES_SCHEMA}, snapshot_dt date, score_eligible int", rows)
+    assert values(checks.log_reconciliation(log, gated)) == [
+        (MONDAY, 5, 1, 1, 3, 4, 2, 2, 1, 2, False),
+        (later, 1, 0, 0, 1, 2, 1, 1, 0, 0, True),
+    ]
+
+
+def test_a_score_is_explained_only_by_reasons_of_its_exact_series(spark):
+    scores = source(spark, "score_log", [{}, {"customer": "acme"}, {"zipcode": "1234"}])
+    reasons = source(spark, "score_log", [{"snapshot_dt": MONDAY}] * 2)
+    assert values(checks.unexplained(scores, reasons), "customer", "zipcode") == [("ACME", "1234"), ("acme", "01234")]
+
+
+@pytest.mark.parametrize(
+    ("days", "repeats"), [([0, 1, 7, 448, -448, -20_000, None], 0), ([0, 0, 0, 3, 3, None, None], 4)]
+)
+def test_repeated_panel_keys_are_counted_exactly(spark, days, repeats):
+    rows = [(series, None if day is None else days_after(MONDAY, day)) for series in ("a", None) for day in days]
+    found = report.unique_weeks("panel", literal_frame(spark, rows, "series string, day date"), ["series", "day"])
+    assert values(found, "checked", "failures") == [(14, 2 * repeats)]
 
 
 def test_damaged_drift_metrics_fail_their_checks(spark):
