@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ebbwatch.llm import queries
+from ebbwatch.llm.__main__ import main
 from ebbwatch.sources.scratch import materialize
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -104,6 +105,11 @@ def test_near_copies(spark, tiny_folder, texts):
     assert sorted(queries.near_copies(spark, tiny_folder).collect()) == expected
 
 
+def test_the_command_line_writes_a_querys_result(spark, tiny_folder, texts, tmp_path):
+    main(["personal_data", "--input", tiny_folder, "--output", str(tmp_path / "found")], spark)
+    assert spark.read.parquet(str(tmp_path / "found")).count() == len(texts)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tiny_folder, texts):
     verdicts = [row for row in table(tiny_folder, "labels") if zlib.crc32(str(row["doc_id"]).encode()) % 4 != 2]
     toxic = max((texts[row["doc_id"]] for row in verdicts if row["toxic"]), key=len)

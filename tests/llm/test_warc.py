@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from ebbwatch.llm.__main__ import main
 from ebbwatch.llm.warc import build_derivatives, read_warc, write_warc
 from ebbwatch.sources.scratch import literal_frame
 from tests.llm.corpora import with_clashes
@@ -105,6 +106,15 @@ def test_a_damaged_file_gives_its_whole_records_and_says_so(spark, tmp_path):
     assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == [response("1"), response("2"), None]
 
 
+def test_the_command_line_turns_archives_into_archives_of_derivatives(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(response("1") + response("2"))
+    main(["archive_derivatives", "--input", str(tmp_path / "a.warc"), "--output", str(tmp_path / "out")], spark)
+    fields = [opened(row.record)[0] for row in read_warc(spark, str(tmp_path / "out")).collect()]
+    assert [(each["WARC-Refers-To"], each["WARC-Type"]) for each in fields] == [
+        (source, kind) for source in ("<urn:1>", "<urn:2>") for kind in ("conversion", "metadata")
+    ]
+
+
 def test_empty_table(spark, tmp_path):
     write_warc(records(spark, []), str(tmp_path / "out"))
     assert build_derivatives(read_warc(spark, str(tmp_path / "out"))).collect() == []
