@@ -15,23 +15,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from ebbwatch.llm.batches import CHUNK_BYTES, text_chunks, whole_text
+from ebbwatch.llm.batches import whole_text
+from ebbwatch.llm.tokenizing import TextEncoder, WordEncoder
 
 _PIECE = "piece int, start bigint, length bigint, ids binary"
-_VOCABULARY_CHUNK_BYTES = 32 << 20
-_ENCODED_AT_ONCE_BYTES = 64 << 10
 
 
 class Tokens(NamedTuple):
     """How texts become ids: a `tokenizers` JSON file, and the id that ends each document.
 
-    Set `ignores_spacing` for a tokenizer that drops white space and never merges across it. Each distinct
-    word of a batch is then tokenized once, which gives the same ids in less than half the time.
+    Set `ignores_spacing` for a tokenizer that drops white space and never merges across it. Words are
+    then tokenized one by one and remembered, which gives the same ids in about half the time.
     """
 
     path: str
@@ -88,19 +85,18 @@ def cut_pieces(documents: DataFrame, tokens: Tokens, capacity: int = 2048) -> Da
     `ids` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is
     tokenized, even if it is repeated or has no id.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokens.path).read_text(encoding="utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast({"json": Path(tokens.path).read_text(encoding="utf-8")})
     rows = documents.select("doc_id", whole_text("text").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = _encode_by_word if tokens.ignores_spacing else _encode_by_text
+        # A worker keeps its copy of a broadcast from task to task, and with it one encoder.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = (WordEncoder if tokens.ignores_spacing else TextEncoder)(shared.value["json"])
         for batch in batches:
-            for part in (batch[chunk] for chunk in text_chunks(batch["text"], _VOCABULARY_CHUNK_BYTES)):
-                for chunk, ids, ends in encode(tokenizer, part["text"]):
-                    closed = np.insert(ids.astype("<u4"), ends, tokens.end_id)
-                    yield _pieces(part["doc_id"][chunk], closed, np.diff(ends, prepend=0) + 1, capacity)
+            done = 0
+            for ids, ends in shared.value["encoder"].encode(batch["text"]):
+                closed, totals = np.insert(ids.astype("<u4"), ends, tokens.end_id), np.diff(ends, prepend=0) + 1
+                yield _pieces(batch["doc_id"][done : (done := done + len(ends))], closed, totals, capacity)
 
     return rows.mapInArrow(cut, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_PIECE}")
 
@@ -148,35 +144,6 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.withColumns(columns).drop("pieces")
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    parts = [
-        pa.array(
-            [each.ids for each in tokenizer.encode_batch_fast(texts[chunk].to_pylist(), add_special_tokens=False)],
-            pa.list_(pa.uint32()),
-        )
-        for chunk in text_chunks(texts, _ENCODED_AT_ONCE_BYTES)
-    ]
-    return pa.chunked_array(parts, pa.list_(pa.uint32())).combine_chunks()
-
-
-def _encode_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Chunks of the texts, each with its ids end to end and the place where each text's ids end."""
-    for chunk in text_chunks(texts, CHUNK_BYTES):
-        ids = _encode(tokenizer, texts[chunk])
-        yield chunk, ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().to_numpy())
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """As `_encode_by_text`, tokenizing each distinct word once."""
-    words = pc.ascii_split_whitespace(texts)
-    first, words = words.offsets.to_numpy(), words.values.dictionary_encode()
-    spellings = _encode(tokenizer, words.dictionary)
-    for chunk in text_chunks(texts, CHUNK_BYTES):
-        bounds = first[chunk.start : chunk.stop + 1]
-        ids = spellings.take(words.indices[bounds[0] : bounds[-1]])
-        yield chunk, ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds[1:] - bounds[0]]
-
-
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-totals // capacity)
     owners = np.repeat(np.arange(len(totals)), counts)
