@@ -22,6 +22,7 @@ from ebbwatch.llm.frames import unused_name
 from ebbwatch.llm.lexicon import Inputs, Spelled, Vocabulary, fit_vocabularies
 from ebbwatch.llm.recurrent import PADDING
 from ebbwatch.llm.words import expanded, split_words, window_hashes
+from ebbwatch.sources.scratch import materialize
 
 THRESHOLD = 0.3
 
@@ -100,7 +101,8 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
     with nothing but toxic ones every text with a word scores 1.
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    verdicts = verdicts.join(documents.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
+    verdicts = materialize(verdicts.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    prevalence, verdicts = verdicts.agg(F.avg("toxic")).first()[0], verdicts.withColumn("draw", F.xxhash64("doc_id"))
     clean, toxic = (
         verdicts.where(F.col("toxic") == label).orderBy("draw").limit(training.examples_per_class) for label in (0, 1)
     )
@@ -110,7 +112,7 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
     running = Window.partitionBy("toxic").orderBy(size > training.bytes_per_class // 100, "draw")
     sample = sample.withColumn("bytes", F.sum(size).over(running)).where(F.col("bytes") <= training.bytes_per_class)
     table = sample.toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
-    return fit(table["text"].combine_chunks(), table["toxic"].to_numpy(), training)
+    return fit(table["text"].combine_chunks(), table["toxic"].to_numpy(), prevalence, training)
 
 
 def score_toxicity(documents: DataFrame, classifier: Classifier, column: str = "score") -> DataFrame:
@@ -134,8 +136,8 @@ def drop_toxic(documents: DataFrame, classifier: Classifier, threshold: float =
     return score_toxicity(documents, classifier, score).where(F.col(score) < threshold).drop(score)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> Classifier:
-    """Train on texts that are in memory."""
+def fit(texts: pa.Array, labels: np.ndarray, prevalence: float, training: Training = Training()) -> Classifier:
+    """Train on texts that are in memory, drawn from a population of which this share is toxic."""
     fresh = np.fromiter(_unlike_earlier(texts), bool, len(texts))
     spelled, labels = Spelled.of(texts.filter(fresh)), labels[fresh]
     words, characters = fit_vocabularies(spelled, labels, training.frequent_features, training.telling_features)
@@ -145,6 +147,8 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if all(map(len, classes)):
         _learn(weights, Inputs.of(spelled, words, characters), spelled, classes, training, random)
+        # The network has seen as many toxic documents as clean ones.
+        weights["bias"] += np.log(prevalence / (1 - prevalence))
     else:
         weights["bias"][:] = np.inf if labels.any() else -np.inf
     return Classifier(words, characters, weights, training.window, training.stride)
