@@ -47,12 +47,14 @@ def near_links(fingerprints: DataFrame, max_distance: int, leaves_per_node: int
         kinds = {row.crowded for row in pairs.select("crowded").distinct().collect()}
         crowded = pairs.where("crowded").drop("crowded")
         if kinds != {True}:
-            finished.append(_with_leaves(pairs.where("NOT crowded"), leaves, depth))
+            finished.append(_sides(pairs.where("NOT crowded"), leaves, depth))
         if True not in kinds:
             break
         if False in kinds:
             leaves = materialize(_leaves_under(crowded, leaves, depth).drop("node"))
-    work = reduce(DataFrame.union, finished).repartition(shuffle_width(spark), "trie", "a", "b")
+    sides = reduce(DataFrame.union, finished).repartition(shuffle_width(spark), "trie", "a", "b")
+    both = (F.expr(f"any_value(leaves) FILTER (WHERE node = {side}) AS leaves_{side}") for side in "ab")
+    work = sides.groupBy("trie", "a", "b").agg(*both)
     return work.mapInArrow(partial(_finish, max_distance=max_distance), "a bigint, b bigint")
 
 
@@ -85,13 +87,12 @@ def _leaves_under(pairs: DataFrame, leaves: DataFrame, depth: int) -> DataFrame:
     return placed.join(as_splittable(nodes, "node"), ["trie", "node"], "left_semi")
 
 
-def _with_leaves(pairs: DataFrame, leaves: DataFrame, depth: int) -> DataFrame:
-    """Pairs of nodes with few leaves, each with the leaves of both."""
+def _sides(pairs: DataFrame, leaves: DataFrame, depth: int) -> DataFrame:
+    """For pairs of nodes with few leaves, a row for each `node` of each pair with its `leaves`."""
     under = as_splittable(_leaves_under(pairs, leaves, depth), "node")
     subtrees = under.groupBy("trie", "node").agg(F.sort_array(F.collect_list("leaf")).alias("leaves"))
-    for side in "ab":
-        pairs = pairs.join(subtrees.toDF("trie", side, f"leaves_{side}"), ["trie", side])
-    return pairs.select("trie", "a", "b", "leaves_a", "leaves_b")
+    nodes = pairs.selectExpr("trie", "a", "b", "explode(array_distinct(array(a, b))) AS node")
+    return nodes.join(subtrees, ["trie", "node"])
 
 
 def _finish(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
