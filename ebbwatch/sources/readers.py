@@ -15,7 +15,7 @@ from ebbwatch.functions.text import trimmed
 from ebbwatch.session import concurrently
 from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.schemas import SCHEMAS
-from ebbwatch.sources.scratch import literal_frame
+from ebbwatch.sources.scratch import literal_frame, materialize
 
 # Source columns whose declared name is more than a respelling.
 RENAMED = {"region": "salesregion"}
@@ -62,7 +62,8 @@ def read_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_source(spark: SparkSession, folder: str, name: str, optional: bool = False) -> DataFrame:
     """Read a delivered table in its declared schema. A missing one is an error, or has no rows if it is optional.
 
-    An extract without `rowseq` is numbered by the names of its files and the order of the rows in each.
+    An extract without `rowseq` is numbered by the names of its files and the order of the rows in each. A CSV
+    file cannot be split among tasks, so it is parsed once and staged as Parquet.
     """
     schema = SCHEMAS[name]
     try:
@@ -73,7 +74,8 @@ def read_source(spark: SparkSession, folder: str, name: str, optional: bool = Fa
         return literal_frame(spark, [], schema)
     if "rowseq" in schema.names and "rowseq" not in map(canonical_name, rows.columns):
         rows = _in_file_order(rows)
-    return conform_schema(rows, schema)
+    rows = conform_schema(rows, schema)
+    return rows if Folder(spark, folder).has(f"{name}.parquet") else materialize(rows)
 
 
 def read_sources(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
