@@ -5,7 +5,6 @@ neither, the series. Missing values are null, never NaN.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ebbwatch.grains import ACCOUNT_WEEK, SERIES_WEEK
 from ebbwatch.operators.purchases import BY_ACCOUNT
@@ -128,8 +127,7 @@ def category_features(
     """
     cycle = "observed_cycle_days"
     if category_cycles is not None:
-        # One row per product category, which is a short fixed list.
-        totals = totals.join(F.broadcast(category_cycles), "category", "left")
+        totals = totals.join(category_cycles, "category", "left")
         fallback = f"coalesce(category_cycle_days, {settings.default_cycle_days}D)"
         cycle = f"coalesce({cycle}, if(category IS NULL, NULL, {fallback}))"
     rows = _derived(totals.selectExpr("*", f"{cycle} AS median_cycle_days").drop("category_cycle_days"))

@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ebbwatch.sources.scratch import literal_frame
 
 
 def as_lookup(rows: DataFrame, text_keys: Sequence[str]) -> DataFrame:
@@ -13,3 +16,9 @@ def as_lookup(rows: DataFrame, text_keys: Sequence[str]) -> DataFrame:
     that were just aggregated by their key would skip theirs. Recomputing the key brings it back.
     """
     return rows.selectExpr(*(f"concat({name}, '') AS {name}" if name in text_keys else name for name in rows.columns))
+
+
+def broadcast_if_short(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """A narrow list, computed now and marked for broadcast. If it turns out longer, it joins like any table."""
+    first = rows.take(max_rows + 1)
+    return rows if len(first) > max_rows else F.broadcast(literal_frame(rows.sparkSession, first, rows.schema))

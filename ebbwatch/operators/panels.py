@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from ebbwatch.functions.dates import monday_of
 from ebbwatch.grains import LOCATION
 from ebbwatch.operators import features, labels, purchases, trailing
+from ebbwatch.operators.joins import broadcast_if_short
+from ebbwatch.session import concurrently
 from ebbwatch.settings import DEFAULTS, Settings
-from ebbwatch.sources.scratch import materialize_all
+from ebbwatch.sources.scratch import materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -67,12 +69,15 @@ class Panels:
 
         Without `fallback_cycles`, a series has no cycle or overdue ratio before its second purchase.
         """
-        cycles = None
-        if fallback_cycles:
-            cycles = purchases.category_cycles(purchases.purchase_days(self._in_scope.where("category IS NOT NULL")))
-        rows = features.category_features(self._totals, cycles, self.settings)
+        rows = features.category_features(self._totals, self._cycles if fallback_cycles else None, self.settings)
         return labels.with_gates(rows, self.panel_end, labels.SERIES_INPUTS, self.settings)
 
+    def both(self) -> tuple[DataFrame, DataFrame]:
+        """The features of series, with fallback cycles, and those of accounts, over one stored ledger."""
+        ledger, cycles = concurrently(self.weekly.sparkSession, lambda: materialize(self._ledger), lambda: self._cycles)
+        totals = self._every_monday(purchases.by_location(ledger))
+        return features.category_features(totals, cycles, self.settings), features.account_features(totals)
+
     def labelled_accounts(self) -> DataFrame:
         """The account panel with outcomes and labels."""
         return labels.label_accounts(self.accounts(), self._calendars, self.settings)
@@ -83,11 +88,26 @@ class Panels:
 
     @cached_property
     def _totals(self) -> DataFrame:
-        # Purchases without a business unit belong to no account. They only count towards fallback cycles.
-        weekly = self._in_scope.where("business_unit IS NOT NULL")
         if self.first_monday and self.first_monday == self.last_monday:
-            return trailing.one_monday(weekly, self.first_monday)
-        return trailing.every_monday(weekly, self.last_monday or self.panel_end, self.first_monday)
+            return trailing.one_monday(self._of_accounts, self.first_monday)
+        return self._every_monday(self._ledger)
+
+    def _every_monday(self, ledger: DataFrame) -> DataFrame:
+        return trailing.every_monday(ledger, self.last_monday or self.panel_end, self.first_monday)
+
+    @cached_property
+    def _ledger(self) -> DataFrame:
+        return purchases.purchase_ledger(self._of_accounts)
+
+    @cached_property
+    def _cycles(self) -> DataFrame:
+        days = purchases.purchase_days(self._in_scope.where("category IS NOT NULL"))
+        return broadcast_if_short(purchases.category_cycles(days))
+
+    @cached_property
+    def _of_accounts(self) -> DataFrame:
+        # Purchases without a business unit belong to no account. They only count towards fallback cycles.
+        return self._in_scope.where("business_unit IS NOT NULL")
 
     @cached_property
     def _in_scope(self) -> DataFrame:

@@ -3,8 +3,8 @@
 Each trailing total is the difference between two totals to date, so its cost does not depend on the
 length of its period. `every_monday` finds those by looking back along a gap-free calendar.
 `one_monday` gives the same columns for a single Monday by aggregating, without any calendar.
-Both take weekly purchases with their location's attributes, and neither counts a purchase made
-after its Monday.
+The one takes the purchase ledger and the other weekly purchases, both with their location's
+attributes, and neither counts a purchase made after its Monday.
 """
 
 from datetime import date, timedelta
@@ -22,7 +22,6 @@ from ebbwatch.operators.purchases import (
     WEEK_CUTS,
     YEAR_DAYS,
     purchase_days,
-    purchase_ledger,
     with_median_gap,
 )
 
@@ -74,7 +73,7 @@ _WEEKLY_COUNTS = ["quantity", "invoice_count", "lead_days_sum", "lead_days_count
 _VOLATILITY_WEEKS = 26
 
 
-def every_monday(weekly: DataFrame, panel_end: date, since: date | None = None) -> DataFrame:
+def every_monday(ledger: DataFrame, panel_end: date, since: date | None = None) -> DataFrame:
     """One row per Monday, from the one on or before the first purchase through `panel_end`.
 
     Rows also show what became visible on that very Monday. Those before the Monday `since` are left
@@ -89,7 +88,7 @@ def every_monday(weekly: DataFrame, panel_end: date, since: date | None = None)
     volatility = f"stddev_samp(amount) OVER ({calendar} ROWS {_VOLATILITY_WEEKS - 1} PRECEDING)"
 
     first = since - timedelta(days=YEAR_DAYS) if since else None
-    rows = _on_calendar(purchase_ledger(weekly), first, panel_end)
+    rows = _on_calendar(ledger, first, panel_end)
     rows = rows.selectExpr("*", *looks_back, f"{volatility} AS spend_volatility_6m")
     if since:
         rows = rows.where(F.col("snapshot_dt") >= since)

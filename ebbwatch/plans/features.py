@@ -32,9 +32,13 @@ def build_panels(run: Run, lines: DataFrame, attrs: DataFrame) -> dict[str, Data
 
     def store_panels() -> dict[str, DataFrame]:
         panels = Panels.of(lines, attrs, run.monday, run.settings).materialized()
-        categories = panels.categories(fallback_cycles=True).selectExpr(*STORED_CATEGORY_COLUMNS)
-        accounts = panels.accounts().selectExpr(*ACCOUNT_PANEL_COLUMNS)
-        return run.store.replace_all({"category_panel": categories, "account_panel": accounts})
+        categories, accounts = panels.both()
+        return run.store.replace_all(
+            {
+                "category_panel": categories.selectExpr(*STORED_CATEGORY_COLUMNS),
+                "account_panel": accounts.selectExpr(*ACCOUNT_PANEL_COLUMNS),
+            }
+        )
 
     stored, described = concurrently(run.spark, store_panels, lambda: store_profiles(run, lines))
     stored |= described
