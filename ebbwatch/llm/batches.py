@@ -29,21 +29,18 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return cut_by_size(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1, limit)
 
 
-def text_function(compute: Callable[..., pa.Array | Sequence], returns: str) -> Callable[..., Column]:
+def text_function(compute: Callable[..., np.ndarray | Sequence], returns: str) -> Callable[..., Column]:
     """A column function that calls `compute` on chunks of its arguments, of which the first is the text.
 
-    `compute` answers with an Arrow array or with one Python value per row. The function is declared
-    nondeterministic only so that the optimizer never copies it into a filter and runs it twice.
+    `compute` answers with one value per row. The function is declared nondeterministic only so that the
+    optimizer never copies it into a filter and runs it twice.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = (compute(*(column[rows] for column in columns)) for rows in text_chunks(columns[0]))
-        parts = [
-            each.cast(arrow_type) if isinstance(each, pa.Array) else pa.array(each, arrow_type) for each in results
-        ]
-        return pa.concat_arrays(parts or [pa.array([], arrow_type)])
+        return pa.chunked_array([pa.array(each, arrow_type) for each in results], arrow_type).combine_chunks()
 
     function = F.arrow_udf(apply, spark_type).asNondeterministic()
     return lambda text, *others: function(whole_text(text), *others)

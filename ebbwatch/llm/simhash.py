@@ -19,6 +19,7 @@ from ebbwatch.llm.hamming_trie import BITS, near_links
 from ebbwatch.sources.scratch import materialize
 
 _SEED = 42
+_SHINGLES_AT_ONCE = 8192
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -32,9 +33,11 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     def of_text(encoded: bytes) -> bytes:
         words = encoded.lower().split()
         shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))), strict=False)
-        digests = b"".join(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(_SEED)))
-        bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, BITS)
-        return np.packbits(bits.sum(0, dtype=np.uint32) > len(bits) // 2).tobytes()
+        digests, votes = map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(_SEED)), np.zeros(BITS, np.int64)
+        while block := b"".join(islice(digests, _SHINGLES_AT_ONCE)):
+            bits = np.unpackbits(np.frombuffer(block, np.uint8)).reshape(-1, BITS)
+            votes += 2 * bits.sum(0, dtype=np.int32) - len(bits)
+        return np.packbits(votes > 0).tobytes()
 
     def of_texts(texts: pa.Array) -> np.ndarray:
         return np.frombuffer(b"".join(map(of_text, texts.cast(pa.large_binary()).to_pylist())), ">i8").astype(np.int64)

@@ -66,9 +66,8 @@ class Classifier(NamedTuple):
         spelled = Spelled.of(texts)
         windows, firsts = _windows(spelled, self.window, self.stride)
         log_odds = _log_odds(self.weights, Inputs.of(spelled, self.words, self.characters), windows)
-        return recurrent.sigmoid(np.maximum.reduceat(log_odds, firsts).astype(np.float64)) * (
-            np.diff(spelled.first) > 0
-        )
+        worst = np.maximum.reduceat(log_odds, firsts).astype(np.float64)
+        return np.where(np.diff(spelled.first) > 0, recurrent.sigmoid(worst), 0)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier as a small Parquet table of arrays. The path must not exist."""
@@ -107,8 +106,9 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
         verdicts.where(F.col("toxic") == label).orderBy("draw").limit(training.examples_per_class) for label in (0, 1)
     )
     texts = documents.select("doc_id", whole_text("text").alias("text"))
-    sample = texts.join(F.broadcast(clean.union(toxic)), "doc_id").select("toxic", "draw", "text").distinct()
-    size = F.octet_length("text")
+    sample = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+    sample, size = sample.groupBy("toxic", "text").agg(F.min("draw").alias("draw")), F.octet_length("text")
+    # Very long texts come last, so that a few of them cannot use up the bytes of their class.
     running = Window.partitionBy("toxic").orderBy(size > training.bytes_per_class // 100, "draw")
     sample = sample.withColumn("bytes", F.sum(size).over(running)).where(F.col("bytes") <= training.bytes_per_class)
     table = sample.toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
@@ -138,10 +138,11 @@ def drop_toxic(documents: DataFrame, classifier: Classifier, threshold: float =
 
 def fit(texts: pa.Array, labels: np.ndarray, prevalence: float, training: Training = Training()) -> Classifier:
     """Train on texts that are in memory, drawn from a population of which this share is toxic."""
-    fresh = np.fromiter(_unlike_earlier(texts), bool, len(texts))
+    fresh = np.fromiter(_unlike_earlier(texts, labels), bool, len(texts))
     spelled, labels = Spelled.of(texts.filter(fresh)), labels[fresh]
     words, characters = fit_vocabularies(spelled, labels, training.frequent_features, training.telling_features)
     random = np.random.default_rng(training.seed)
+    # A word has many character sequences, and their embeddings are summed.
     evidence = {"words": words.evidence, "characters": characters.evidence / 4}
     weights = recurrent.initial_weights(evidence, training.dimensions, training.units, random)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -170,6 +171,7 @@ def _learn(
         if done:
             badness = _log_odds(weights, inputs, windows)
         else:
+            # An untrained network cannot tell the worst window yet, but the evidence in its embeddings can.
             badness = recurrent.embed(weights, inputs)[:, :: training.dimensions].sum(1)[windows].sum(0)
         worst = windows[:, firsts + [each.argmax() for each in np.split(badness, firsts[1:])]]
         worst_inputs, worst = _compacted(inputs, worst)
@@ -178,16 +180,16 @@ def _learn(
             optimizer.step(recurrent.gradients(weights, *_compacted(worst_inputs, worst[:, chosen]), labels))
 
 
-def _unlike_earlier(texts: pa.Array) -> Iterator[bool]:
-    """Whether each text is no near copy of one before it. Copies would make all their words look telling."""
-    seen: set[int] = set()
+def _unlike_earlier(texts: pa.Array, labels: np.ndarray) -> Iterator[bool]:
+    """Whether each text is no near copy of an earlier one of its class. Copies would make all their words telling."""
+    seen: tuple[set[int], set[int]] = set(), set()
     for chunk in text_chunks(texts):
         words = split_words(texts[chunk])
         shingles = window_hashes(words.hashes(), 3)
-        for start, count in zip(words.first, words.counts, strict=False):
+        for start, count, label in zip(words.first[:-1], words.counts, labels[chunk], strict=True):
             sketch = np.sort(shingles[start : start + max(count - 2, 0)])[:_SKETCH_SIZE].tolist()
-            yield 2 * len(seen.intersection(sketch)) <= _SKETCH_SIZE
-            seen.update(sketch)
+            yield 2 * len(seen[label].intersection(sketch)) <= _SKETCH_SIZE
+            seen[label].update(sketch)
 
 
 def _windows(spelled: Spelled, length: int, stride: int) -> tuple[np.ndarray, np.ndarray]:

@@ -41,8 +41,8 @@ def test_benchmark_contamination(spark, tiny_folder, texts):
     ]
 
 
-def test_toxicity_of_held_out_documents(spark, tiny_folder):
-    folder = os.path.join(os.path.dirname(tiny_folder), "sf0.01")
+def test_toxicity_of_held_out_documents(spark, data_folder):
+    folder = os.path.join(data_folder, "sf0.01")
     scored = {row["doc_id"]: row for row in by_id(queries.toxicity_scores(spark, folder))}
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in scored.items())
     held_out = [row for row in table(folder, "labels") if scored[row["doc_id"]]["held_out"]]

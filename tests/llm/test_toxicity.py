@@ -74,6 +74,16 @@ def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, classifier):
     assert drop_toxic(documents(spark, []), classifier).collect() == []
 
 
+def test_a_large_group_of_toxic_copies_does_not_make_its_other_words_toxic(spark):
+    copied = insulting(1, 400)
+    texts = [(insulting if seed % 5 == 0 else prose)(seed, 100) for seed in range(10, 210)]
+    texts += [copied, f"{copied} again"] * 40 + [f"{number} {copied}" for number in range(20)]
+    trained = train_classifier(
+        documents(spark, texts), labels(spark, [(at, int(at % 5 == 0 or at >= 200)) for at in range(len(texts))])
+    )
+    assert trained.scores(pa.array([prose(1, 400)]))[0] < THRESHOLD <= trained.scores(pa.array([copied]))[0]
+
+
 def test_a_saved_classifier_scores_alike(spark, classifier, tmp_path):
     classifier.save(spark, str(tmp_path / "model"))
     texts = pa.array([prose(1, 300), insulting(2, 300)])
