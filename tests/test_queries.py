@@ -1,9 +1,9 @@
 """The queries on damaged tables: against their SQL statements or, where there is none, against their purpose."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pyarrow.compute as pc
 import pytest
 
 from ebbwatch.model.bundle import Model
@@ -16,7 +16,6 @@ from tests.comparing import Statements, assert_same_rows
 
 STATED = [name for name in QUERIES if name in sql.names()]
 CHECK_COUNTS = {"monitoring_checks": 5, "call_list_checks": 7, "reconciliation_checks": 8}
-SLOWEST = ("model_training", "account_churn_model")
 KEYS = "customer, business_unit, category, zipcode, snapshot_dt"
 
 
@@ -29,7 +28,6 @@ def statements(rough_folder):
 def answers(request, spark, rough_folder):
     """The selected queries, run four at a time: at this size they mostly wait for the planner."""
     selected = [item.callspec.params["name"] for item in request.session.items if "answers" in item.fixturenames]
-    selected.sort(key=lambda name: name not in SLOWEST)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda query: query(spark, rough_folder).toArrow(), QUERIES[name]) for name in selected}
     pool.shutdown(cancel_futures=True)
@@ -64,15 +62,24 @@ def test_estimated_deciles_keep_their_rank_error_on_the_train_rows(spark, rough_
         assert np.sum(known <= estimate) >= (row.decile / 10 - 0.001) * len(known) - 1
 
 
-@pytest.mark.parametrize("name", ["model_training", "account_churn_model"])
-def test_a_trained_model_ranks_the_held_out_mondays_well(answers, name):
-    predictions = answers[name].result()
+@pytest.mark.parametrize("query", [learning.model_training, learning.account_churn_model])
+def test_a_trained_model_ranks_the_held_out_mondays_well(spark, rough_folder, query):
+    predictions = query(spark, rough_folder, settings=DEFAULTS.with_max_rounds(15))
     for split in ("valid", "test"):
-        rows = predictions.filter(pc.field("split") == split).to_pydict()
+        rows = predictions.where(predictions.split == split).select("label", "p_14").toArrow().to_pydict()
         quality = metrics_by_hand(rows["label"], rows["p_14"])
         assert quality["auc"] >= DEFAULTS.min_auc and quality["average_precision"] >= DEFAULTS.min_average_precision
 
 
+def test_with_its_defaults_a_training_query_is_ended_by_patience(spark, tiny_folder, monkeypatch):
+    saved = []
+    monkeypatch.setattr(Model, "save", lambda model, *_: saved.append(model))
+    learning.account_churn_model(spark, tiny_folder)
+    assert len(saved[0].trees) == len(saved[0].scoring_trees) + 50 < DEFAULTS.boosting.max_rounds == 1000
+    for query in (learning.model_training, learning.retrain_and_score):
+        assert inspect.signature(query).parameters["settings"].default == DEFAULTS
+
+
 def test_a_retrained_model_scores_and_explains_every_scorable_series(spark, rough_folder, statements):
     scored = learning.retrain_and_score(spark, rough_folder, settings=DEFAULTS.with_max_rounds(5)).toArrow()
     assert_same_rows(scored.select(KEYS.split(", ")), statements.result("model_scores", f"SELECT {KEYS} FROM {{}}"))
