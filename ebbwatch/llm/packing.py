@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.batches import whole_text
 from ebbwatch.llm.tokenizing import TextEncoder, WordEncoder
+from ebbwatch.session import shuffle_width
 
 _PIECE = "piece int, start bigint, length bigint, ids binary"
 
@@ -107,7 +108,8 @@ def place_pieces(pieces: DataFrame, shards: int, capacity: int = 2048) -> DataFr
     Pieces of equal length are placed in the order of their ids, so a repeated task gives the same sequences.
     """
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
-    dealt = pieces.drop("sequence_id", "offset").withColumn("sequence_id", shard).repartition("sequence_id")
+    dealt = pieces.drop("sequence_id", "offset").withColumn("sequence_id", shard)
+    dealt = dealt.repartitionById(min(shards, shuffle_width(pieces.sparkSession)), F.col("sequence_id").cast("int"))
     ordered = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,9 +26,12 @@ URL_RULES = (
 # Words in domain names that give away advertising, adult, gambling, pharmacy and spam sites.
 UNWANTED_TRADES = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables. The session gets Arrow batches that suit long texts, unless it has a size set."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "6m"))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

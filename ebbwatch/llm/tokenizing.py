@@ -11,7 +11,7 @@ from ebbwatch.llm.batches import text_chunks
 
 _IDS = pa.list_(pa.uint32())
 _ENCODED_AT_ONCE_BYTES = 32 << 10
-_LOOKED_UP_AT_ONCE_BYTES = 16 << 20
+_LOOKED_UP_AT_ONCE_BYTES = 8 << 20
 _REMEMBERED_BYTES = 5 << 20
 
 
