@@ -40,7 +40,8 @@ def ranked_reasons(explained: DataFrame, features: Sequence[str], keys: Sequence
     `features` names the entries of `contributions` and breaks ties. Categorical features are left out,
     because nobody can act on them. Each row sorts its own reasons, so nothing is shuffled.
     """
-    entries = _with_ranking(explained, features).select(*keys, F.posexplode("ranking").alias("place", "entry"))
+    # A plain explode would add a filter for empty rankings, which would apply the model a second time.
+    entries = _with_ranking(explained, features).select(*keys, F.posexplode_outer("ranking").alias("place", "entry"))
     text = reason_text(_labels(features)[F.col("i")], F.col("value_text"), F.col("shap_value"))
     worded = _worded(entries.selectExpr(*keys, "place", "entry.*"), features).withColumn("reason_text", text)
     return worded.selectExpr(
