@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.batches import text_function
 from ebbwatch.llm.components import smallest_reachable
-from ebbwatch.llm.frames import as_splittable
+from ebbwatch.llm.frames import as_splittable, unused_name
 from ebbwatch.llm.hamming_trie import BITS, near_links
 from ebbwatch.sources.scratch import materialize
 
@@ -52,20 +52,33 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 3, max_distance:
     `doc_id` that links lead to, the document's own included. Null and empty texts share the fingerprint zero
     and are linked like any others. Repeated rows are repeated, and a null id never names a component.
     """
-    signed = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
-    leaves = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = smallest_reachable(near_links(leaves, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = leaves.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    signed = _signed(documents, F.col("doc_id"), shingle_words)
+    rooted = _rooted_leaves(signed, max_distance)
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(as_splittable(names, "root"), "root")
     return signed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The document with the smallest `doc_id` of each group, once, with all its columns.
+    """Exactly one row of each group, with all its columns: the one with the smallest `doc_id`, nulls last.
 
-    Rows without a `doc_id` cannot be told apart, and all stay.
+    Different texts that share an id, or have none, are different documents, and their hashes break a tie. Of
+    rows with the same id and text, any one stands for all. Null and empty texts form one group.
     """
-    keepers = near_copy_groups(documents, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    kept = documents.join(keepers, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return documents.where(F.col("doc_id").isNull()).unionByName(kept)
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    rooted = _rooted_leaves(_signed(documents, identity, shingle_words), max_distance)
+    key = unused_name(documents, "identity")
+    keepers = rooted.groupBy("root").agg(F.min("first_id").alias(key))
+    return documents.withColumn(key, identity).dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+
+
+def _signed(documents: DataFrame, identity: Column, shingle_words: int) -> DataFrame:
+    signature = fingerprint("text", shingle_words).alias("fingerprint")
+    return materialize(documents.select(identity.alias("doc_id"), signature))
+
+
+def _rooted_leaves(signed: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct fingerprint with the `first_id` of its documents and the `root` fingerprint of its group."""
+    leaves = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = smallest_reachable(near_links(leaves, max_distance)).withColumnRenamed("node", "fingerprint")
+    return leaves.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

@@ -1,6 +1,7 @@
 """Fingerprints, the trie join and connected components against plain comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -67,10 +68,17 @@ def test_groups_equal_plain_comparison(spark):
 
 def test_one_document_of_each_group_stays(spark):
     texts = [prose(1, 40)] * 4 + [prose(2, 40), None, ""]
-    rows = with_clashes(documents(spark, texts, [5, 3, 3, None, 9, 8, 7]), "component_id")
+    rows = with_clashes(documents(spark, texts, [5, 3, 3, None, 9, 8, 7]), "component_id", "identity", "first")
     kept = drop_near_copies(rows)
     assert kept.columns == rows.columns
-    assert [row["doc_id"] for row in by_id(kept)] == [3, 7, 9, None]
+    assert [(row["doc_id"], row["identity"]) for row in by_id(kept)] == [(3, "mine"), (7, "mine"), (9, "mine")]
+
+
+def test_texts_that_share_an_id_or_have_none_are_judged_one_by_one(spark):
+    rows = [(1, 1), (2, 1), (2, 2), (2, 3), (None, 3), (None, 4), (None, 4), (None, 5)]
+    kept = drop_near_copies(documents(spark, [prose(seed, 40) for _, seed in rows], [doc_id for doc_id, _ in rows]))
+    expected = [(doc_id, prose(seed, 40)) for doc_id, seed in [(1, 1), (2, 2), (2, 3), (None, 4), (None, 5)]]
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(expected)
 
 
 def test_empty_table(spark):
