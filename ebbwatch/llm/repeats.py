@@ -24,6 +24,8 @@ from ebbwatch.llm.batches import text_chunks, text_function, whole_groups, whole
 from ebbwatch.llm.frames import SPANS, as_splittable, materialize_and_free, unused_name, with_edited_text, with_fields
 from ebbwatch.llm.words import character_spans, merged, split_words, without_spans
 
+# A version is a hash of the text, which tells apart the documents that share an id.
+_DOCUMENT = ["doc_id", "version"]
 _WORD = r"[^\x20\x09-\x0D]+"
 _SUFFIXES_AT_ONCE = 4096
 _OUTCOME = f"""struct<n_words: bigint, n_repeated_words: bigint, n_removed_words: bigint,
@@ -46,18 +48,22 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
     and `repeated_spans` for all occurrences; `n_removed_words` and `removed_spans` for the later ones. Spans
     are in code points of the original text.
 
-    Null and short texts stay as they are, and so do rows without an id, which take no part. An id must name
-    one text: repeated rows are the same document, and not a repeat of it.
+    Null and short texts stay as they are, and so do rows without an id, which take no part. Repeated rows
+    are the same document, and not a repeat of it. Different texts with one id are different documents, in the
+    order of their hashes.
     """
     if not 0 < repeats.seed_words <= repeats.min_words:
         raise ValueError("A seed needs at least one word, and at most min_words.")
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text")).dropna()
+    texts = texts.withColumn("version", F.hash("text"))
     matches = materialize_and_free(_match(_suffixes(texts, _shared_anchors(texts, repeats)), repeats.min_words))
-    spans, outcome = unused_name(documents, "spans"), unused_name(documents, "outcome")
-    found = _reconciled(matches).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "later")).alias(spans))
-    rows = documents.join(found, "doc_id", "left").withColumn(outcome, text_function(_cut, _OUTCOME)("text", spans))
+    version, spans, outcome = (unused_name(documents, name) for name in ("version", "spans", "outcome"))
+    found = _reconciled(matches).groupBy("doc_id", F.col("version").alias(version))
+    found = found.agg(F.collect_list(F.struct("start", "end", "later")).alias(spans))
+    rows = documents.withColumn(version, F.hash(whole_text("text"))).join(found, ["doc_id", version], "left")
+    rows = rows.withColumn(outcome, text_function(_cut, _OUTCOME)("text", spans))
     rows = with_edited_text(rows, F.col(outcome)["remainder"])
-    return with_fields(rows, F.col(outcome).dropFields("remainder")).drop(spans, outcome)
+    return with_fields(rows, F.col(outcome).dropFields("remainder")).drop(version, spans, outcome)
 
 
 def _shared_anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
@@ -67,27 +73,26 @@ def _shared_anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
         for batch in batches:
             for chunk in (batch[rows] for rows in text_chunks(batch["text"])):
                 found = suffixes.minimisers(split_words(chunk["text"]), repeats.min_words, repeats.seed_words)
-                yield pa.record_batch({"doc_id": chunk["doc_id"].take(found.pop("text"))} | found)
+                owners = found.pop("text")
+                yield pa.record_batch({name: chunk[name].take(owners) for name in _DOCUMENT} | found)
 
     anchors = materialize_and_free(
-        texts.mapInArrow(find, "doc_id bigint, seed bigint, position int, before int, after int")
+        texts.mapInArrow(find, "doc_id bigint, version int, seed bigint, position int, before int, after int")
     )
     seeds = anchors.groupBy("seed").count().where("count > 1")
     seeds = seeds.select("seed", F.ceil(F.col("count") / repeats.bucket_suffixes).alias("buckets"))
     bucket = F.xxhash64("seed", F.pmod(F.xxhash64("doc_id", "position"), "buckets"))
     anchor = F.struct(bucket.alias("bucket"), (F.col("buckets") > 1).alias("split"), "position", "before", "after")
     shared = anchors.join(as_splittable(seeds, "seed"), "seed")
-    return materialize_and_free(shared.groupBy("doc_id").agg(F.collect_set(anchor).alias("anchors")))
+    return materialize_and_free(shared.groupBy(*_DOCUMENT).agg(F.collect_set(anchor).alias("anchors")))
 
 
 def _suffixes(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     """Each anchor with the words of its windows: the `suffix` from it on, and the `prefix` before it, reversed."""
     words = F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")
-    rows = texts.join(anchors, "doc_id").select("doc_id", "anchors", words).select(
-        "doc_id", "words", F.inline("anchors")
-    )
-    return rows.selectExpr(
-        "doc_id",
+    rows = texts.join(anchors, _DOCUMENT).select(*_DOCUMENT, "anchors", words)
+    return rows.select(*_DOCUMENT, "words", F.inline("anchors")).selectExpr(
+        *_DOCUMENT,
         "position",
         "bucket",
         "split",
@@ -110,12 +115,12 @@ def _match(unsorted: DataFrame, window: int) -> DataFrame:
 
 def _reconciled(matches: DataFrame) -> DataFrame:
     """The spans that were settled within a bucket, and the windows that several buckets of one seed have."""
-    digest, place = ["digest_high", "digest_low"], F.struct("doc_id", "start")
+    digest, place = ["digest_high", "digest_low"], F.struct(*_DOCUMENT, "start")
     unsettled = matches.where("digest_high IS NOT NULL")
     several = unsettled.groupBy(*digest).count().where("count > 1").select(*digest)
     shared = materialize_and_free(unsettled.join(as_splittable(several, "digest_high"), digest))
     firsts = as_splittable(shared.groupBy(*digest).agg(F.min(place).alias("first")), "digest_high")
-    across = shared.join(firsts, digest).select("doc_id", "start", "end", (place > F.col("first")).alias("later"))
+    across = shared.join(firsts, digest).select(*_DOCUMENT, "start", "end", (place > F.col("first")).alias("later"))
     return matches.where("digest_high IS NULL").drop(*digest).unionByName(across)
 
 

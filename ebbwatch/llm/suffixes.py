@@ -15,6 +15,7 @@ from ebbwatch.llm.words import Words, scrambled, split_words, window_hashes
 MATCH = pa.schema(
     [
         ("doc_id", pa.int64()),
+        ("version", pa.int32()),
         ("start", pa.int32()),
         ("end", pa.int32()),
         ("later", pa.bool_()),
@@ -56,13 +57,13 @@ def match_neighbours(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBa
     that is only a part of its seed's, as `split` says, also reports its first occurrence of every window with
     a digest, for comparison with the other parts.
     """
-    doc_ids, positions, buckets = (block[name].to_numpy() for name in ("doc_id", "position", "bucket"))
+    positions, buckets = (block[name].to_numpy() for name in ("position", "bucket"))
+    owners, (by_age, ages) = block.select(["doc_id", "version"]), _corpus_order(block)
     right, after = _word_matrix(block["suffix"], window)
     left, before = _word_matrix(block["prefix"], window)
     left_order = np.argsort(np.column_stack([buckets.view(np.uint64), left]).view(f"V{8 * (window + 1)}").ravel())
     right_match, left_match = _shared_words(right, buckets), _shared_words(left[left_order], buckets[left_order])
-    left_place, by_age = np.argsort(left_order), np.lexsort((positions, doc_ids))
-    is_split = block["split"].to_numpy(zero_copy_only=False)
+    left_place, is_split = np.argsort(left_order), block["split"].to_numpy(zero_copy_only=False)
     factors = scrambled(np.arange(1, 2 * window + 1, dtype=np.uint64)).reshape(window, 2) | 1
 
     repeated, later = np.zeros((2, len(block), window), bool)
@@ -71,18 +72,26 @@ def match_neighbours(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBa
         runs = np.cumsum(right_match < window - reach)[rows], np.cumsum(left_match < reach)[left_place[rows]]
         _, firsts, groups = np.unique(runs[0] * (len(block) + 1) + runs[1], return_index=True, return_inverse=True)
         originals = rows[firsts]
-        is_later = (doc_ids[rows] != doc_ids[originals][groups]) | (positions[rows] != positions[originals][groups])
+        is_later = ages[rows] != ages[originals][groups]
         later[rows, reach], repeated[rows, reach] = is_later, np.bincount(groups, is_later)[groups] > 0
         if len(open_rows := originals[is_split[originals]]):
             contents = np.hstack([left[open_rows, :reach][:, ::-1], right[open_rows, : window - reach]])
             starts, digests = positions[open_rows] - reach, (contents @ factors).view(np.int64).T
-            yield _matches(doc_ids[open_rows], starts, starts + window, False, digests)
+            yield _matches(owners.take(open_rows), starts, starts + window, False, digests)
 
     for is_later, flags in ((False, repeated), (True, later)):
         # All windows of a suffix hold its seed, so together they make one span.
         rows = np.flatnonzero(flags.any(1))
         nearest, farthest = flags[rows].argmax(1), window - 1 - flags[rows, ::-1].argmax(1)
-        yield _matches(doc_ids[rows], positions[rows] - farthest, positions[rows] - nearest + window, is_later)
+        yield _matches(owners.take(rows), positions[rows] - farthest, positions[rows] - nearest + window, is_later)
+
+
+def _corpus_order(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes from the earliest in the corpus to the latest, and each one's rank. Repeated rows share theirs."""
+    places = np.stack([block[name].to_numpy() for name in ("position", "version", "doc_id")])
+    order, ranks = np.lexsort(places), np.zeros(len(block), np.int64)
+    ranks[order[1:]] = np.cumsum(np.diff(places[:, order]).any(0))
+    return order, ranks
 
 
 def _word_matrix(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +107,6 @@ def _shared_words(matrix: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     return np.insert(np.where(buckets[1:] == buckets[:-1], shared, -1), 0, -1)
 
 
-def _matches(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, later: bool, digests=None) -> pa.RecordBatch:
-    digests = [pa.nulls(len(doc_ids), pa.int64())] * 2 if digests is None else digests
-    return pa.record_batch([doc_ids, starts, ends, np.full(len(doc_ids), later), *digests], MATCH)
+def _matches(owners: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray, later: bool, digests=None) -> pa.RecordBatch:
+    digests = [pa.nulls(len(owners), pa.int64())] * 2 if digests is None else digests
+    return pa.record_batch([*owners.columns, starts, ends, np.full(len(owners), later), *digests], MATCH)

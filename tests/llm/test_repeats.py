@@ -55,5 +55,14 @@ def test_a_repeated_row_is_no_repeat_and_a_row_without_id_takes_no_part(spark):
     assert [(row["text"], row["n_repeated_words"]) for row in found] == [(prose(1, 80), 0)] * 3
 
 
+@pytest.mark.parametrize("repeats", [Repeats(), Repeats(bucket_suffixes=1)], ids=["whole seeds", "split seeds"])
+def test_different_texts_with_one_id_are_different_documents(spark, repeats):
+    texts = [prose(1, 80), prose(1, 80), prose(2, 90), f"A {prose(3, 60)}", f"B {prose(3, 60)}"]
+    rows = with_clashes(documents(spark, texts, [1, 2, 2, 3, 3]), "version")
+    found = remove_repeats(rows, repeats).select("doc_id", "n_words", "n_repeated_words", "n_removed_words", "version")
+    expected = [(1, 80, 80, 0), (2, 80, 80, 80), (2, 90, 0, 0), (3, 61, 60, 0), (3, 61, 60, 60)]
+    assert sorted(found.collect()) == [(*row, "mine") for row in expected]
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
