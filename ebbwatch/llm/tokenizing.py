@@ -1,5 +1,6 @@
 """Turning Arrow arrays of texts into token ids, with a vocabulary of the `tokenizers` library."""
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ class TextEncoder:
     """Hands whole texts to the tokenizer that a JSON definition describes, without truncation or special tokens."""
 
     def __init__(self, definition: str):
+        # A task has one core, but the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
