@@ -69,7 +69,9 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     rooted = _rooted_leaves(_signed(documents, identity, shingle_words), max_distance)
     key = unused_name(documents, "identity")
     keepers = rooted.groupBy("root").agg(F.min("first_id").alias(key))
-    return documents.withColumn(key, identity).dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    # Stored fields are nullable. With exactly that type the join needs no cast, and so no shuffle of its own.
+    distinct = documents.withColumn(key, identity.cast(keepers.schema[key].dataType)).dropDuplicates([key])
+    return distinct.join(keepers, key, "left_semi").drop(key)
 
 
 def _signed(documents: DataFrame, identity: Column, shingle_words: int) -> DataFrame:

@@ -1,7 +1,9 @@
 """Fingerprints, the trie join and connected components against plain comparison of all pairs."""
 
+import io
 import random
 from collections import Counter
+from contextlib import redirect_stdout
 
 import numpy as np
 import pytest
@@ -81,5 +83,13 @@ def test_texts_that_share_an_id_or_have_none_are_judged_one_by_one(spark):
     assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(expected)
 
 
+def test_without_a_broadcast_texts_and_keepers_are_shuffled_once_each(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with redirect_stdout(io.StringIO()) as plan:
+        drop_near_copies(documents(session, [prose(1, 40), prose(2, 40)])).explain("formatted")
+    assert sum("hashpartitioning" in line and "identity" in line for line in plan.getvalue().splitlines()) == 2
+
+
 def test_empty_table(spark):
     assert near_copy_groups(documents(spark, [])).collect() == []
