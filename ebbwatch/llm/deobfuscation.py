@@ -31,9 +31,9 @@ _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\u017f]")
 _NAME = "|".join(_DIGIT_NAMES)
 _DIGIT_NAME = re.compile(_NAME, re.I | re.A)
 _DIGITS = rf"(?:{_NAME}|[0-9]++)\b"
-_SPELLED_RUN = re.compile(
-    rf"\b(?P<plus>plus )?{_DIGITS}(?:(?:[ ]?[(\[{{]dot[)\]}}][ ]?| dot |[ ().-]{{1,3}}){_DIGITS}){{2,}}+", re.I | re.A
-)
+_PLUS = "plus "
+_BETWEEN_DIGITS = r"(?:[ ]?[(\[{]dot[)\]}][ ]?| dot |[ ().-]{1,3})"
+_SPELLED_RUN = re.compile(rf"\b(?P<plus>{_PLUS})?{_DIGITS}(?:{_BETWEEN_DIGITS}{_DIGITS}){{2,}}+", re.I | re.A)
 _BRACKETED = r"[ ]{0,2}[(\[{<] ?(?:%s) ?[)\]}>][ ]{0,2}"
 _HIDDEN_AT = _BRACKETED % "at|@" + "|_at_| @ "
 _HIDDEN_DOT = _BRACKETED % r"dot|\." + "|_dot_| dot "
@@ -45,7 +45,8 @@ _LONGEST_MAILBOX = 64
 
 # In RE2's syntax: some transducer changes a text only if it has one of these.
 DISGUISE_CUES = (
-    rf"[^\x00-\x7f\xc0-\x{{17f}}]|(?i:\b(?:{_NAME})\b|{_HIDDEN_AT}|{_HIDDEN_DOT}| at [a-z0-9-]+\.[a-z0-9-])"
+    rf"[^\x00-\x7f\xc0-\x{{17f}}]"
+    rf"|(?i:\b(?:{_NAME})\b|\b{_PLUS}[0-9]|{_HIDDEN_AT}|{_HIDDEN_DOT}| at [a-z0-9-]+\.[a-z0-9-])"
 )
 
 
@@ -108,7 +109,8 @@ def restore_at_and_dot(text: str) -> Iterator[Edit]:
     """Turn `[at]`, `(dot)`, ` dot ` and their kin into the signs that they stand for.
 
     The plain word "at" is mostly just that. It counts before a domain with a disguised dot, or between a
-    domain and something that is spelled like a mailbox and unlike a word.
+    domain and something that is spelled like a mailbox and unlike a word. That spelling is sought in the 64
+    characters before it, which is as long as a mailbox can be (RFC 5321).
     """
     for sign in _SIGN.finditer(text):
         start, end = sign.span()

@@ -44,6 +44,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Plain findings of one kind never overlap; those of different kinds may. A disguised finding is added
     unless it is a plain one again. Null and empty texts have no findings, and repeated rows have equal ones.
+    A very long text is scanned whole, other columns are kept, and an empty table stays empty.
     """
     returns = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
     find = text_function(lambda texts: [findings for _, findings in _scan(texts)], returns)
@@ -54,6 +55,7 @@ def redact(documents: DataFrame) -> DataFrame:
     """The documents, with the same columns, with a tag such as `<EMAIL>` in place of each finding.
 
     Overlapping findings share the tag of the first. Rows without findings stay as they are, null texts included.
+    Very long texts, repeated rows and empty tables fare as in `find_personal_data`.
     """
     tagged = text_function(lambda texts: [_tagged(*each) if each[1] else None for each in _scan(texts)], "string")
     return with_edited_text(documents, tagged("text"))

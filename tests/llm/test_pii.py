@@ -1,15 +1,16 @@
 """Finding personal data, plain and disguised. All addresses and numbers here are made up."""
 
 import time
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from ebbwatch.llm.deobfuscation import DISGUISE_CUES, normalise
-from ebbwatch.llm.pii import disguised_identifiers, find_personal_data, identifiers, redact
+from ebbwatch.llm.pii import _scan, disguised_identifiers, find_personal_data, identifiers, redact
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes
 
@@ -25,6 +26,7 @@ DISGUISED = [
     ("ip", "192 dot zero dot two dot 17"),
     ("card", "four one one one 1111 ١١١١ 𝟏𝟏𝟏𝟏"),
     ("phone", "plus one two zero two five five five zero one nine Nine"),
+    ("phone", "plus 1 202 555 0199"),
     ("phone", "+1 (two zero two) 555‑0199"),
 ]
 PIECES = ["a", "1", "0", "25", "256", ".", "@", "-", " ", "+", "(", "4111111111111111", "2025550199", "x.y", "1.2.3"]
@@ -39,6 +41,7 @@ def test_plain_identifiers_are_those_of_the_patterns(text):
 
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.sampled_from(PIECES + DISGUISES), max_size=10).map("".join))
+@example("plus 1.2.3")
 def test_every_character_maps_back_to_its_source_and_no_change_lacks_a_cue(text):
     normalised = normalise(text)
     spans = [normalised.source_span(at, at + 1) for at in range(len(normalised.text))]
@@ -47,6 +50,23 @@ def test_every_character_maps_back_to_its_source_and_no_change_lacks_a_cue(text)
     assert not normalised.steps or pc.match_substring_regex(pa.array([text]), DISGUISE_CUES)[0].as_py()
 
 
+def test_the_scan_with_its_cues_finds_what_one_without_them_does():
+    pieces = [*DISGUISES, "PLUS ", "1 202 555 0199", "jo.lee", "example.org", "4111 1111", "192", " ", "."]
+    texts = ["".join(parts) for parts in product(pieces, repeat=3)]
+    for text, (_, findings) in zip(texts, _scan(pa.array(texts)), strict=True):
+        assert {finding[:3] for finding in findings} == {*identifiers(text), *disguised_identifiers(text)}
+
+
+def test_every_disguise_is_redacted_without_another_cue_in_its_text(spark):
+    redacted = by_id(redact(documents(spark, [f"call {disguised} now" for _, disguised in DISGUISED])))
+    assert [row["text"] for row in redacted] == [f"call <{kind.upper()}> now" for kind, _ in DISGUISED]
+
+
+def test_a_plain_at_counts_only_after_what_is_short_enough_for_a_mailbox():
+    longest, too_long = (f"j.{'o' * size} at example.org" for size in (62, 63))
+    assert [list(disguised_identifiers(text)) for text in (longest, too_long)] == [[("email", 0, len(longest))], []]
+
+
 @pytest.mark.parametrize(("kind", "disguised"), DISGUISED)
 def test_a_disguised_span_covers_exactly_its_source(kind, disguised):
     before = "Ｎｏ\u200bte ﬂy é 😀: "
