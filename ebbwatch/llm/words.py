@@ -13,6 +13,9 @@ import xxhash
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+# A word between bytes of the first kind, as a regular expression.
+WORD = r"[^\x20\x09-\x0D]+"
+
 # Turns the bytes of the second kind into spaces.
 SPACED = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
 
@@ -46,6 +49,17 @@ class Words(NamedTuple):
         """A 64-bit hash of each word."""
         return hash_ranges(self.data, self.starts, self.ends)
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        with_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+    def numbers(self) -> np.ndarray:
+        """A number from 0 for each word, which exactly the equal words share."""
+        return self.spellings().dictionary_encode().indices.to_numpy()
+
     def room(self) -> np.ndarray:
         """For each word, how many words its text has from there on."""
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self.starts))

@@ -1,9 +1,13 @@
 """Slow and obvious versions of the corpus operators, to compare them with."""
 
+import hashlib
+import math
+import operator
 import re
 import string
 from collections import Counter, defaultdict
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, groupby
 
 import xxhash
 
@@ -126,3 +130,78 @@ def common_subsequence_length(a: list, b: list) -> int:
         for j, y in enumerate(b):
             table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
     return table[-1][-1]
+
+
+def lyndon_lengths(letters: list[int]) -> list[int]:
+    """The longest Lyndon word at a position ends where the next smaller suffix begins."""
+    ends = range(len(letters) + 1)
+    return [next(end for end in ends[at + 1 :] if letters[end:] < letters[at:]) - at for at in ends[:-1]]
+
+
+def runs(words: list, min_words: int = 6, min_periods: int = 4) -> list[tuple[int, int, int]]:
+    """The (start, length, period) of each run, by trying every period from the smallest."""
+    periods = {}
+    for period in range(1, len(words) // min_periods + 1):
+        start = 0
+        for same, stretch in groupby(map(operator.eq, words, words[period:])):
+            size = len(list(stretch))
+            if same and size + period >= max(min_words, min_periods * period):
+                periods.setdefault((start, size + period), period)
+            start += size
+    return sorted(((*place, period) for place, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def run_report(words: list[str]) -> tuple:
+    """The number of runs, the strongest with its exponent, and the digests of all runs and of the kept words."""
+    found = runs(words)
+    dropped = {at for start, length, period in found for at in range(start + period, start + length)}
+    best = max(found, key=lambda run: Fraction(*run[1:]), default=None)
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in found)
+    kept = " ".join(word for at, word in enumerate(words) if at not in dropped)
+    strongest = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    return len(found), *strongest, sha256(listed), sha256(kept), len(words), len(dropped)
+
+
+def conversations(rows: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """The (role, text) turns of each conversation, from (conv_id, turn, role, text) rows."""
+    found = defaultdict(list)
+    filled = ((conv_id, turn is not None, turn or 0, role or "", text or "") for conv_id, turn, role, text in rows)
+    for conv_id, _, _, role, text in sorted(row for row in filled if row[0] is not None):
+        found[conv_id].append((role, text))
+    return dict(found)
+
+
+def trie_report(turns_by_id: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Every prefix of every conversation, with the figures of its node."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(turns_by_id.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+            children[tuple(turns[:depth])].update(turns[depth : depth + 1])
+    leaves, saved = Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(spaced_words(node[-1][1] if node else ""))
+    report = []
+    for node, ids in members.items():
+        ends = [str(conv_id) for conv_id in ids if len(turns_by_id[conv_id]) == len(node)]
+        figures = len(ids), len(children[node]), leaves[node], saved[node], sha256(",".join(ends)), len(ends)
+        report.append((ids[0], len(node), members[node[:-1]][0] if node else None, *figures))
+    return sorted(report)
+
+
+def lower_words(text: str | None) -> list[str]:
+    return spaced_words((text or "").translate(_ASCII_LOWER))
+
+
+def unigram_scores(texts: list[str | None], training: list[str | None]) -> list[tuple[int, int, float]]:
+    """For each text: its tokens, those that the training texts have, and its log10 probability."""
+    counts = Counter(token for text in training for token in [*lower_words(text), None])
+    whole = counts.total() + 0.1 * (len(counts) + 1)
+    found = ([counts[token] for token in [*lower_words(text), None]] for text in texts)
+    return [(len(each), sum(map(bool, each)), sum(math.log10((n + 0.1) / whole) for n in each)) for each in found]
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
