@@ -29,7 +29,9 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return cut_by_size(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1, limit)
 
 
-def text_function(compute: Callable[..., np.ndarray | Sequence], returns: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[..., np.ndarray | pa.Array | Sequence], returns: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """A column function that calls `compute` on chunks of its arguments, of which the first is the text.
 
     `compute` answers with one value per row. The function is declared nondeterministic only so that the
@@ -39,7 +41,7 @@ def text_function(compute: Callable[..., np.ndarray | Sequence], returns: str) -
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = (compute(*(column[rows] for column in columns)) for rows in text_chunks(columns[0]))
+        results = (compute(*(column[rows] for column in columns)) for rows in text_chunks(columns[0], chunk_bytes))
         return pa.chunked_array([pa.array(each, arrow_type) for each in results], arrow_type).combine_chunks()
 
     function = F.arrow_udf(apply, spark_type).asNondeterministic()
