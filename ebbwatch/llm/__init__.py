@@ -6,11 +6,14 @@
 | `url_filter` | Judges URLs by rules and by a cascade of Bloom filters |
 | `main_text` | Extracts articles by comparing each page with its nearest neighbour |
 | `quality` | Rejects texts whose characters and words diverge from their language |
+| `language_model` | Scores texts by online mixing of hashed-context bit predictors |
+| `periodic` | Finds and collapses loops of words from their Lyndon roots |
 | `toxicity` | Trains and applies a bidirectional recurrent classifier |
 | `simhash` | Groups near copies by a self-join of the trie of their fingerprints |
 | `repeats` | Removes repeated passages with a sparse suffix array |
 | `decontamination` | Finds and removes passages of benchmarks |
 | `pii` | Finds and redacts personal data, disguised or not |
+| `prefix_trie` | Merges conversations that begin alike, by peeling off their last turns |
 | `packing` | Packs tokenized documents into sequences by best fit |
 
 `queries` applies each of them to a folder of tables. The rest of the library does not depend on this package.

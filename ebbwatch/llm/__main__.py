@@ -13,9 +13,12 @@ _QUERIES = {
     query.__name__: query
     for query in (
         queries.benchmark_contamination,
+        queries.conversation_prefixes,
+        queries.language_model_scores,
         queries.near_copies,
         queries.packed_pieces,
         queries.page_texts,
+        queries.periodic_runs,
         queries.personal_data,
         queries.quality_verdicts,
         queries.repeated_passages,

@@ -6,6 +6,7 @@
 | `labels` | `doc_id`, `toxic` |
 | `benchmark` | `item_id`, `text` |
 | `pages` | `page_id`, `url`, `html` |
+| `conversations` | `conv_id`, `turn`, `role`, `text` |
 """
 
 import os
@@ -13,8 +14,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.llm import decontamination, main_text, packing, pii, quality, repeats, simhash, toxicity, url_filter
+from ebbwatch.llm import (
+    decontamination,
+    language_model,
+    main_text,
+    packing,
+    periodic,
+    pii,
+    prefix_trie,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+    unigrams,
+    url_filter,
+)
+from ebbwatch.llm.batches import whole_text
 from ebbwatch.llm.url_filter import Rule
+from ebbwatch.llm.words import WORD
+from ebbwatch.sources.scratch import materialize
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -127,3 +145,52 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and the smallest id among its near copies."""
     groups = simhash.near_copy_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct beginning of the conversations, with its members and what sharing its subtree saves."""
+    return prefix_report(prefix_trie.conversation_paths(read_table(spark, folder, "conversations")))
+
+
+def prefix_report(paths: DataFrame) -> DataFrame:
+    """The nodes of the paths' trie, each with a digest of the conversations that end there."""
+    paths = materialize(paths)
+    nodes = prefix_trie.prefix_trie(paths)
+    ends = nodes.where("n_ends > 0").join(prefix_trie.ending_digests(paths), "path_id")
+    passed = nodes.where("n_ends = 0").withColumn("ends_sha256", F.sha2(F.lit(""), 256))
+    columns = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256 n_ends"
+    return ends.unionByName(passed).select(*columns.split())
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document loops, its most repetitive loop, and digests of its runs and collapsed text."""
+    return run_report(read_table(spark, folder, "documents"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """That report of any documents. The run with the most periods is shown, and of several such the first."""
+    strongest = """reduce(runs, get(runs, 0),
+        (best, run) -> if(run.length * best.period > best.length * run.period, run, best)) AS best"""
+    listed = "transform(runs, run -> concat(concat_ws(',', run.start, run.length, run.period), '\\n'))"
+    kept = F.array_join(F.regexp_extract_all(whole_text("text"), F.lit(WORD), 0), " ").alias("kept")
+    collapsed = periodic.collapse_runs(documents.select("doc_id", "text")).select("*", F.expr(strongest), kept)
+    return collapsed.selectExpr(
+        "doc_id", "bigint(size(runs)) AS n_runs", "best.start", "best.length", "best.period",
+        "1000 * best.length DIV best.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(kept, 256) AS collapsed_sha256",
+        "n_words", "n_dropped_words",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by context mixing and by unigrams, both learned from nine tenths of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    training = documents.where(~held_out)
+    model, vocabulary = language_model.train_language_model(training), unigrams.count_tokens(training)
+    kept = ["doc_id", held_out.alias("held_out"), language_model.text_cost(spark, model).alias("cost")]
+    return unigrams.score_unigrams(documents, vocabulary, kept).selectExpr(
+        "doc_id", "held_out", "n_tokens", "n_known", f"{vocabulary.tokens}L AS train_tokens", "base_score",
+        "cost.score", "cost.bits_per_byte",
+    )

@@ -105,6 +105,28 @@ def test_near_copies(spark, tiny_folder, texts):
     assert sorted(queries.near_copies(spark, tiny_folder).collect()) == expected
 
 
+def test_conversation_prefixes(spark, tiny_folder):
+    rows = [tuple(row.values()) for row in table(tiny_folder, "conversations")]
+    expected = plain.trie_report(plain.conversations(rows))
+    assert sorted(queries.conversation_prefixes(spark, tiny_folder).collect()) == expected
+
+
+def test_periodic_runs(spark, tiny_folder, texts):
+    found = [tuple(row.values())[1:] for row in by_id(queries.periodic_runs(spark, tiny_folder))]
+    assert found == [plain.run_report(plain.spaced_words(text)) for text in texts]
+
+
+def test_language_model_scores(spark, tiny_folder, texts):
+    held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in range(len(texts))]
+    base = plain.unigram_scores(texts, [text for text, out in zip(texts, held_out, strict=True) if not out])
+    total = sum(tokens for (tokens, _, _), out in zip(base, held_out, strict=True) if not out)
+    found = by_id(queries.language_model_scores(spark, tiny_folder))
+    assert [tuple(row.values())[1:6] for row in found] == [
+        (out, tokens, known, total, pytest.approx(score)) for out, (tokens, known, score) in zip(held_out, base)
+    ]
+    assert np.median([row["bits_per_byte"] for row in found if row["held_out"]]) < 3
+
+
 def test_the_command_line_writes_a_querys_result(spark, tiny_folder, texts, tmp_path):
     main(["personal_data", "--input", tiny_folder, "--output", str(tmp_path / "found")], spark)
     assert spark.read.parquet(str(tmp_path / "found")).count() == len(texts)
