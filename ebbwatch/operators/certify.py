@@ -3,7 +3,7 @@
 Apart from `location_attrs`, every step works line by line, so it also applies to a stream.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -147,25 +147,10 @@ def location_attrs(sources: Mapping[str, DataFrame], lookups: Lookups, settings:
     """One set of attributes for each location in scope, chosen by revenue.
 
     A customer name can own keys in several groups. At each location the group with the most revenue
-    wins, and its best-selling key supplies credit limit, rep and branch. Conformed lines of all dates
-    count. They are summed per key and typed address first, so no line is shuffled or judged by itself.
+    wins, and its best-selling key supplies credit limit, rep and branch. Conformed lines of all dates count.
     """
-    tests = LineTests.of(settings)
-    addresses = (
-        sources[INVOICES]
-        .withColumn("amount", money("netamountextended"))
-        .where(tests.positive_amount & tests.positive_quantity & tests.own_entity)
-        .join(lookups.products, "productkey")
-        .join(lookups.warehouses, "warehouselocationkey")
-        .groupBy(F.expr("invoiceaccountcustomerkey AS customerkey"), "zipcode", "country")
-        .agg(F.expr("sum(amount) AS amount"))
-    )
     groups = (
-        _located(with_postal_verdict(addresses))
-        .join(_keys_in_scope(sources[CUSTOMERS], tests, settings), "customerkey")
-        .repartition(*LOCATION)
-        .groupBy(*LOCATION, "customer_group", "customerkey", "customerid", "details")
-        .agg(F.expr("sum(amount) AS revenue"))
+        key_revenues(sources, lookups, settings)
         .groupBy(*LOCATION, "customer_group")
         .agg(
             F.expr("sum(revenue) AS group_revenue"),
@@ -181,6 +166,33 @@ def location_attrs(sources: Mapping[str, DataFrame], lookups: Lookups, settings:
     )
 
 
+def key_revenues(
+    sources: Mapping[str, DataFrame], lookups: Lookups, settings: Settings = DEFAULTS, per: Sequence[str] = ()
+) -> DataFrame:
+    """The `revenue` of each customer key in scope at each location, and `per` any further columns of the invoices.
+
+    Lines are summed per key and typed address first, so no line is shuffled or judged by itself. The rows carry
+    their key's group, id and other `details`, and are partitioned by location.
+    """
+    tests = LineTests.of(settings)
+    addresses = (
+        sources[INVOICES]
+        .withColumn("amount", money("netamountextended"))
+        .where(tests.positive_amount & tests.positive_quantity & tests.own_entity)
+        .join(lookups.products, "productkey")
+        .join(lookups.warehouses, "warehouselocationkey")
+        .groupBy(F.expr("invoiceaccountcustomerkey AS customerkey"), "zipcode", "country", *per)
+        .agg(F.expr("sum(amount) AS amount"))
+    )
+    return (
+        _located(with_postal_verdict(addresses))
+        .join(_keys_in_scope(sources[CUSTOMERS], tests, settings), "customerkey")
+        .repartition(*LOCATION)
+        .groupBy(*LOCATION, "customer_group", "customerkey", "customerid", "details", *per)
+        .agg(F.expr("sum(amount) AS revenue"))
+    )
+
+
 def valid_sales(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The conformed lines, with verdicts, that pass every test but that of the location's scope.
 

@@ -5,6 +5,7 @@ neither, the series. Missing values are null, never NaN.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ebbwatch.grains import ACCOUNT_WEEK, SERIES_WEEK
 from ebbwatch.operators.purchases import BY_ACCOUNT
@@ -107,7 +108,7 @@ _PLAIN = {
 _PLAIN_FOR_SERIES = {
     *_PLAIN,
     *"""recency_days n_gaps_running observed_cycle_days median_cycle_days ratio_recency_to_cycle
-    ratio_capped log_ratio spend_365 freq_365""".split(),
+    ratio_capped log_ratio spend_365 freq_365 fallback_cycle_days""".split(),
 }
 
 
@@ -127,10 +128,9 @@ def category_features(
     """
     cycle = "observed_cycle_days"
     if category_cycles is not None:
-        totals = totals.join(category_cycles, "category", "left")
-        fallback = f"coalesce(category_cycle_days, {settings.default_cycle_days}D)"
-        cycle = f"coalesce({cycle}, if(category IS NULL, NULL, {fallback}))"
-    rows = _derived(totals.selectExpr("*", f"{cycle} AS median_cycle_days").drop("category_cycle_days"))
+        totals = with_fallback_cycle(totals, category_cycles, settings)
+        cycle = f"coalesce({cycle}, if(category IS NULL, NULL, fallback_cycle_days))"
+    rows = _derived(totals.selectExpr("*", f"{cycle} AS median_cycle_days"))
 
     # The account's own row comes first among those of its Monday.
     same_monday = f"""OVER ({BY_ACCOUNT}, snapshot_dt ORDER BY category NULLS FIRST
@@ -155,6 +155,22 @@ def category_features(
     )
 
 
+def with_fallback_cycle(rows: DataFrame, cycles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add each row's `fallback_cycle_days`, from cycles per category or per category and Monday."""
+    fallback = f"coalesce(category_cycle_days, {settings.default_cycle_days}D) AS fallback_cycle_days"
+    joined = rows.join(cycles, cycles.drop("category_cycle_days").columns, "left")
+    return joined.selectExpr("* EXCEPT (category_cycle_days)", fallback)
+
+
+def on_fallback_cycle(panel: DataFrame) -> DataFrame:
+    """Finished rows in which those without a cycle of their own follow their `fallback_cycle_days` anew."""
+    return (
+        panel.withColumn("median_cycle_days", F.expr("if(n_gaps_running > 0, median_cycle_days, fallback_cycle_days)"))
+        .withColumn("ratio_recency_to_cycle", F.expr(_FIRST_STEP["ratio_recency_to_cycle"]))
+        .withColumn("log_ratio", F.expr(_SECOND_STEP["log_ratio"]))
+    )
+
+
 def _derived(rows: DataFrame) -> DataFrame:
     for step in (_FIRST_STEP, _SECOND_STEP):
         rows = rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in step.items()))

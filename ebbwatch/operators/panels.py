@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ebbwatch.functions.dates import monday_of
-from ebbwatch.grains import LOCATION
+from ebbwatch.grains import ACCOUNT, LOCATION
 from ebbwatch.operators import features, labels, purchases, trailing
 from ebbwatch.operators.joins import broadcast_if_short
 from ebbwatch.session import concurrently
@@ -29,6 +29,7 @@ class Panels:
     settings: Settings = DEFAULTS
     first_monday: date | None = None
     last_monday: date | None = None
+    settled_cycles: DataFrame | None = None
 
     @classmethod
     def of(cls, sales: DataFrame, attrs: DataFrame, panel_end: date, settings: Settings = DEFAULTS) -> "Panels":
@@ -59,6 +60,18 @@ class Panels:
         """One Monday of the same panels, at a fraction of their cost."""
         return self.between(monday, monday)
 
+    def through(self, day: date) -> "Panels":
+        """The same panels without the Mondays after a day."""
+        return replace(self, last_monday=min(day, self.panel_end))
+
+    def with_cycles_settled(self) -> "Panels":
+        """The same panels with their fallback cycles worked out, once for every part that is taken of them."""
+        return replace(self, settled_cycles=self.cycles)
+
+    def only(self, accounts: DataFrame) -> "Panels":
+        """The rows of some accounts. Their fallback cycles are still those of all series."""
+        return replace(self.with_cycles_settled(), weekly=self.weekly.join(accounts, ACCOUNT, "left_semi"))
+
     def accounts(self) -> DataFrame:
         """Features and gates of every account and Monday."""
         rows = features.account_features(self._totals)
@@ -69,12 +82,12 @@ class Panels:
 
         Without `fallback_cycles`, a series has no cycle or overdue ratio before its second purchase.
         """
-        rows = features.category_features(self._totals, self._cycles if fallback_cycles else None, self.settings)
+        rows = features.category_features(self._totals, self.cycles if fallback_cycles else None, self.settings)
         return labels.with_gates(rows, self.panel_end, labels.SERIES_INPUTS, self.settings)
 
     def both(self) -> tuple[DataFrame, DataFrame]:
         """The features of series, with fallback cycles, and those of accounts, over one stored ledger."""
-        ledger, cycles = concurrently(self.weekly.sparkSession, lambda: materialize(self._ledger), lambda: self._cycles)
+        ledger, cycles = concurrently(self.weekly.sparkSession, lambda: materialize(self._ledger), lambda: self.cycles)
         totals = self._every_monday(purchases.by_location(ledger))
         return features.category_features(totals, cycles, self.settings), features.account_features(totals)
 
@@ -86,24 +99,34 @@ class Panels:
         """The category panel with outcomes and labels."""
         return labels.label_categories(self.categories(fallback_cycles), self._calendars, self.settings)
 
+    @cached_property
+    def cycles(self) -> DataFrame:
+        """The median gap of each category, on which a series falls back until it has bought twice."""
+        if self.settled_cycles is not None:
+            return self.settled_cycles
+        days = purchases.purchase_days(self._in_scope.where("category IS NOT NULL"))
+        return broadcast_if_short(self._median_gaps(days))
+
+    def _median_gaps(self, days: DataFrame) -> DataFrame:
+        return purchases.category_cycles(days)
+
+    def _as_known(self, totals: DataFrame) -> DataFrame:
+        """The totals with the scope and attributes of their Monday, which here are the same on all Mondays."""
+        return totals
+
     @cached_property
     def _totals(self) -> DataFrame:
         if self.first_monday and self.first_monday == self.last_monday:
-            return trailing.one_monday(self._of_accounts, self.first_monday)
+            return self._as_known(trailing.one_monday(self._of_accounts, self.first_monday))
         return self._every_monday(self._ledger)
 
     def _every_monday(self, ledger: DataFrame) -> DataFrame:
-        return trailing.every_monday(ledger, self.last_monday or self.panel_end, self.first_monday)
+        return self._as_known(trailing.every_monday(ledger, self.last_monday or self.panel_end, self.first_monday))
 
     @cached_property
     def _ledger(self) -> DataFrame:
         return purchases.purchase_ledger(self._of_accounts)
 
-    @cached_property
-    def _cycles(self) -> DataFrame:
-        days = purchases.purchase_days(self._in_scope.where("category IS NOT NULL"))
-        return broadcast_if_short(purchases.category_cycles(days))
-
     @cached_property
     def _of_accounts(self) -> DataFrame:
         # Purchases without a business unit belong to no account. They only count towards fallback cycles.

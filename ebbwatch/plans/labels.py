@@ -17,19 +17,19 @@ from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.store import Store
 
 STAGE = "labels_eligibility"
+POINT_IN_TIME_PANEL = "point_in_time_panel"
 
 # For each feature panel, its labelled table and the keys that they share.
 _LABELLED = {
     "category_panel": ("labelled_categories", SERIES_WEEK),
     "account_panel": ("labelled_accounts", ACCOUNT_WEEK),
+    POINT_IN_TIME_PANEL: ("labelled_point_in_time", SERIES_WEEK),
 }
 
 
 def run_labels(run: Run) -> dict[str, DataFrame]:
     """Label the stored panels by the stored certified lines."""
-    read = run.store.read
-    days = at_both_grains(read("certified_lines").select(*SERIES, "purchase_dt").distinct())
-    return label_panels(run, read("category_panel"), read("account_panel"), days)
+    return label_panels(run, run.store.read("category_panel"), run.store.read("account_panel"), _purchase_days(run))
 
 
 def label_panels(run: Run, categories: DataFrame, accounts: DataFrame, days: DataFrame) -> dict[str, DataFrame]:
@@ -47,16 +47,30 @@ def label_panels(run: Run, categories: DataFrame, accounts: DataFrame, days: Dat
     stored = run.store.replace_all({"labelled_categories": categories, "labelled_accounts": accounts})
 
     categories = stored["labelled_categories"]
+    grains = [unique_weeks(name, stored[name], keys) for name, keys in _LABELLED.values() if name in stored]
     funnel, _ = concurrently(
         run.spark,
         lambda: run.store.table("gate_funnel").replace(labels.gate_funnel(categories, monday, settings)),
-        lambda: require(combine(*(unique_weeks(name, stored[name], keys) for name, keys in _LABELLED.values()))),
+        lambda: require(combine(*grains)),
     )
     run.log_finished(STAGE, balance.get, panel_end_dt=monday)
     return stored | {"gate_funnel": funnel}
 
 
+def label_point_in_time(run: Run) -> DataFrame:
+    """Label the stored point-in-time panel by the stored certified lines, in a table of its own."""
+    (name, keys), inputs = _LABELLED[POINT_IN_TIME_PANEL], labels.SERIES_INPUTS
+    panel = run.store.read(POINT_IN_TIME_PANEL).selectExpr(*keys, *inputs)
+    gated = labels.with_gates(panel, run.monday, inputs, run.settings)
+    calendars = materialize(labels.purchase_calendars(_purchase_days(run), run.monday, run.settings))
+    return run.store.table(name).replace(labels.label_categories(gated, calendars, run.settings))
+
+
 def read_labelled(store: Store, panel: str = "category_panel") -> DataFrame:
     """A stored feature panel with its gates and labels. Filters on the Monday reach both scans."""
     name, keys = _LABELLED[panel]
     return store.read(panel).join(store.read(name).drop(*labels.SERIES_INPUTS, *labels.ACCOUNT_INPUTS), keys)
+
+
+def _purchase_days(run: Run) -> DataFrame:
+    return at_both_grains(run.store.read("certified_lines").select(*SERIES, "purchase_dt").distinct())

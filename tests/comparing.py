@@ -6,23 +6,47 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ebbwatch.queries import sql
-from ebbwatch.sources.schemas import SCHEMAS
+from ebbwatch.sources.schemas import FOREIGN_KEYS, INVOICES, NEXT, SCHEMAS
+
+_PANEL_END = "2026-09-21"
 
 
 class Statements:
     """Runs the library's SQL over one folder in memory, and keeps each step as a table for the next."""
 
     def __init__(self, folder: str):
-        self.connection = duckdb.connect()
+        self.connection, self.panel_end = duckdb.connect(), _PANEL_END
         for name in SCHEMAS:
             self.connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
 
+    def replacing(self, **tables: str) -> "Statements":
+        """Put the results of some statements in the place of source tables. Call it before anything else is run."""
+        for name, statement in tables.items():
+            self.connection.sql(f"CREATE TABLE replaced_{name} AS {statement}")
+        for name in tables:
+            self.connection.sql(f"CREATE OR REPLACE VIEW {name} AS FROM replaced_{name}")
+        return self
+
+    def a_week_later(self) -> "Statements":
+        """Turn to the changed sources, and move the panel's end on by a week."""
+        self.panel_end = "2026-09-28"
+        dimensions = {name: f"FROM {name}{NEXT}" for name in FOREIGN_KEYS}
+        return self.replacing(**{INVOICES: sql.statement("later_invoices")}, **dimensions)
+
     def result(self, name: str, select: str = "SELECT * FROM {}") -> pa.Table:
         for step, statement in sql.steps(name).items():
-            self.connection.sql(f"CREATE TABLE IF NOT EXISTS {step} AS {statement}")
+            dated = statement.replace(_PANEL_END, self.panel_end)
+            self.connection.sql(f"CREATE TABLE IF NOT EXISTS {step} AS {dated}")
         return pa.table(self.connection.sql(select.format(name)))
 
 
+def feature_drift(statements: Statements) -> dict[str, float]:
+    """Each feature's stability index on the last Monday, which depends on the panel and on no model."""
+    statements.result("monitoring_run")
+    last = f"snapshot_dt = DATE '{statements.panel_end}' AND feature_name <> '__SCORE_P14__'"
+    return dict(statements.connection.sql(f"SELECT feature_name, psi FROM history_psi WHERE {last}").fetchall())
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding noise."""
     assert actual.column_names == expected.column_names
