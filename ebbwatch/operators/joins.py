@@ -22,3 +22,16 @@ def broadcast_if_short(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """A narrow list, computed now and marked for broadcast. If it turns out longer, it joins like any table."""
     first = rows.take(max_rows + 1)
     return rows if len(first) > max_rows else F.broadcast(literal_frame(rows.sparkSession, first, rows.schema))
+
+
+def with_maybe_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str], max_words: int = 1 << 21) -> DataFrame:
+    """Add `maybe_listed`, which is true for all rows whose keys are in `listed`, and for some others.
+
+    What is broadcast is one bit for each listed key, in a bitmap of at most `max_words` numbers, however long the
+    list is. So the rows are not shuffled, and only the marked ones need an exact join.
+    """
+    place = f"pmod(xxhash64({', '.join(keys)}), {64 * max_words})"
+    word, bit = F.expr(f"{place} DIV 64 AS bitmap_word"), f"shiftleft(1L, int({place} % 64))"
+    bitmap = listed.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bitmap"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "bitmap_word", "left")
+    return marked.selectExpr(*rows.columns, f"(coalesce(bitmap, 0) & {bit}) != 0 AS maybe_listed")

@@ -1,6 +1,9 @@
 """Stage 3: build the weekly feature panels and the location profiles."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
 
 from ebbwatch.grains import ACCOUNT_WEEK, SERIES_WEEK
 from ebbwatch.operators import profiles
@@ -15,6 +18,8 @@ from ebbwatch.plans.run import Run, row_counts
 from ebbwatch.quality.checks import require_feature_panels
 from ebbwatch.quality.report import combine, require, unique_weeks
 from ebbwatch.session import concurrently
+from ebbwatch.sources.scratch import literal_frame
+from ebbwatch.sources.store import PANEL_BUILDS
 
 STAGE = "feature_engineering"
 
@@ -22,13 +27,19 @@ STAGE = "feature_engineering"
 STORED_CATEGORY_COLUMNS = [*CATEGORY_PANEL_COLUMNS, "spend_3m_g", "last_purchase_dt"]
 
 
-def run_features(run: Run) -> dict[str, DataFrame]:
-    """Build the panels, through the run's Monday, from the stored certified lines and location attributes."""
-    return build_panels(run, run.store.read("certified_lines"), run.store.read("location_attrs"))
+class Build(NamedTuple):
+    """The panels that were once stored through `panel_end`, and the certified lines that they came from, by name."""
+
+    panel_end: date
+    tables: dict[str, DataFrame]
 
 
-def build_panels(run: Run, lines: DataFrame, attrs: DataFrame) -> dict[str, DataFrame]:
-    """Store both panels, the peak months and the top categories, and return them by name."""
+def run_features(run: Run) -> dict[str, DataFrame]:
+    """Build the panels, through the run's Monday, from the stored certified lines and location attributes.
+
+    Stores both panels, the peak months and the top categories, and returns them by name.
+    """
+    lines, attrs = run.store.read("certified_lines"), run.store.read("location_attrs")
 
     def store_panels() -> dict[str, DataFrame]:
         panels = Panels.of(lines, attrs, run.monday, run.settings).materialized()
@@ -48,6 +59,7 @@ def build_panels(run: Run, lines: DataFrame, attrs: DataFrame) -> dict[str, Data
         unique_weeks("category_panel", categories, SERIES_WEEK), unique_weeks("account_panel", accounts, ACCOUNT_WEEK)
     )
     panel_rows, profile_rows = concurrently(run.spark, lambda: require(grain), lambda: row_counts(described))
+    record_build(run)
     features = {"category": len(CATEGORY_FEATURES), "account": len(ACCOUNT_FEATURES)}
     run.log_finished(STAGE, panel_rows | profile_rows, panel_end_dt=run.monday, features=features)
     return stored
@@ -58,3 +70,24 @@ def store_profiles(run: Run, lines: DataFrame) -> dict[str, DataFrame]:
     return run.store.replace_all(
         {"peak_months": profiles.peak_months(lines, run.monday), "top_categories": profiles.top_categories(lines)}
     )
+
+
+def record_build(run: Run) -> None:
+    """Pin the present panels and lines as this Monday's. Those of the build before stay pinned, for a rerun."""
+    names = ("certified_lines", "category_panel", "account_panel")
+    pins = [*_earlier_pins(run), *((run.monday, name, run.store.table(name).version()) for name in names)]
+    schema = "panel_end date, table_name string, table_version int"
+    run.store.table(PANEL_BUILDS).replace(literal_frame(run.spark, pins, schema))
+
+
+def earlier_build(run: Run) -> Build | None:
+    """The last build of a week before the run's, whatever has been written over it since."""
+    pins = _earlier_pins(run)
+    tables = {pin.table_name: run.store.table(pin.table_name).read(pin.table_version) for pin in pins}
+    return Build(pins[0].panel_end, tables) if pins else None
+
+
+def _earlier_pins(run: Run) -> list[Row]:
+    builds = run.store.read_optional(PANEL_BUILDS)
+    pins = [pin for pin in builds.collect() if pin.panel_end < run.monday] if builds else []
+    return [pin for pin in pins if pin.panel_end == max(pins).panel_end]

@@ -1,9 +1,10 @@
 """Stage 1: freeze the warehouse sources as they are this week."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import DataQualityError, MissingInputError
@@ -13,7 +14,7 @@ from ebbwatch.operators.run_state import MASTER_DATASET, require_good_weeks
 from ebbwatch.plans.run import REGISTRY, Run, row_counts, utc_now
 from ebbwatch.session import concurrently
 from ebbwatch.sources.readers import read_sources
-from ebbwatch.sources.schemas import ALL_SOURCES, FOREIGN_KEYS, INVOICE_CHANGES, INVOICES, NEXT, SCHEMAS
+from ebbwatch.sources.schemas import ALL_SOURCES, INVOICE_CHANGES, INVOICES, NEXT, SCHEMAS
 from ebbwatch.sources.scratch import literal_frame
 from ebbwatch.sources.store import Store
 
@@ -30,7 +31,7 @@ def run_snapshot(run: Run, source_folder: str, changes: bool = False) -> DataFra
     The week is registered last of all, so one that was not finished is never loaded. A rerun replaces
     its own week only. With `changes`, the copies are of the sources after the changes delivered beside them.
     """
-    sources = _changed_sources(run, source_folder) if changes else read_sources(run.spark, source_folder, ALL_SOURCES)
+    sources = (changed_sources if changes else read_sources)(run.spark, source_folder, ALL_SOURCES)
     if run.monday in run.store.table(MASTER_DATASET).days():
         # Until the rerun is through, the week's tables are a mix of old and new copies.
         register_week(run, "RUNNING", None)
@@ -70,10 +71,12 @@ def compare_weeks(store: Store, earlier: date, later: date) -> DataFrame:
     return store.table("snapshot_changes").replace_day(changed_keys(*copies), WEEK, later).drop(WEEK)
 
 
-def _changed_sources(run: Run, folder: str) -> dict[str, DataFrame]:
-    tables = read_sources(run.spark, folder, [INVOICES, INVOICE_CHANGES, *(name + NEXT for name in FOREIGN_KEYS)])
+def changed_sources(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The invoices and the named dimensions after the changes that were delivered beside them."""
+    dimensions = [name for name in names if name != INVOICES]
+    tables = read_sources(spark, folder, [INVOICES, INVOICE_CHANGES, *(name + NEXT for name in dimensions)])
     invoices = apply_invoice_changes(tables[INVOICES], tables[INVOICE_CHANGES])
-    return {INVOICES: invoices} | {name: tables[name + NEXT] for name in FOREIGN_KEYS}
+    return {INVOICES: invoices} | {name: tables[name + NEXT] for name in dimensions}
 
 
 def _batch_id(run: Run) -> str:

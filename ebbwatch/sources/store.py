@@ -25,8 +25,9 @@ from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.formats import FORMATS, reader, writer
 from ebbwatch.sources.scratch import literal_frame
 
-# The table whose rows pin each `table_name` to the `table_version` that reports read.
+# The tables whose rows pin a `table_name` to a `table_version`: for reports, and for the next update of the panels.
 PUBLICATION = "publication"
+PANEL_BUILDS = "_panel_builds"
 
 
 @dataclass(frozen=True)
@@ -197,9 +198,9 @@ class Store:
         return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
 
     def superseded(self, name: str) -> list[str]:
-        """A table's old and unfinished writes: the folders that neither it nor the last publication uses."""
-        table, catalog = self.table(name), self.read_optional(PUBLICATION)
-        pinned = [] if catalog is None else catalog.where(catalog.table_name == name).collect()
+        """A table's old and unfinished writes: the folders that neither it nor a pinned version of it uses."""
+        table, catalogs = self.table(name), filter(None, map(self.read_optional, (PUBLICATION, PANEL_BUILDS)))
+        pinned = [entry for catalog in catalogs for entry in catalog.where(catalog.table_name == name).collect()]
         return table.folders_outside([table.version(), *(entry.table_version for entry in pinned)])
 
 
