@@ -1,9 +1,11 @@
 """Splitting labelled rows by time, so that a model is always judged on later Mondays than it saw."""
 
+import math
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import DataQualityError
@@ -21,6 +23,11 @@ class Split:
     rows: int
     positives: int
 
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether some rows have label 1 and some label 0."""
+        return 0 < self.positives < self.rows
+
     def holds(self) -> Column:
         """Whether a row's Monday lies within the split."""
         return F.col("snapshot_dt").between(self.first, self.last)
@@ -33,18 +40,32 @@ def training_population(labelled: DataFrame, settings: Settings = DEFAULTS) -> D
 
 def find_splits(population: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Split]:
     """The splits that have rows: test is the newest days, valid the days before, train the rest."""
-    per_monday = population.groupBy("snapshot_dt").agg(F.count("*"), F.sum("label"))
-    mondays = sorted(per_monday.collect())
-    members: dict[str, list] = {}
-    for monday in mondays:
-        age = (mondays[-1].snapshot_dt - monday.snapshot_dt).days
-        name = "test" if age < settings.test_days else "valid"
-        members.setdefault(name if age < settings.test_days + settings.valid_days else "train", []).append(monday)
-    splits = {}
-    for name, rows in members.items():
-        days, counts, positives = zip(*rows, strict=True)
-        splits[name] = Split(days[0], days[-1], sum(counts), sum(positives))
-    return splits
+    test, both = settings.test_days, settings.test_days + settings.valid_days
+    return _splits_by_age(_mondays(population), {"train": (both, math.inf), "valid": (test, both), "test": (0, test)})
+
+
+def purged_folds(population: DataFrame, folds: int, settings: Settings = DEFAULTS) -> list[dict[str, Split]]:
+    """The splits with rows of several folds, oldest first, whose test weeks follow each other up to the newest.
+
+    Between a fold's splits lie as many unused weeks as it takes for a label to mature.
+    """
+    if folds < 1:
+        raise ValueError("A backtest needs at least one fold")
+    test_days, valid_days = (7 * math.ceil(days / 7) for days in (settings.test_days, settings.valid_days))
+    mondays, purged_days, planned = _mondays(population), 7 * (settings.maturity_days // 7), []
+    for test in reversed(range(0, folds * test_days, test_days)):
+        valid = test + test_days + purged_days
+        train = valid + valid_days + purged_days
+        ages = {"train": (train, math.inf), "valid": (valid, valid + valid_days), "test": (test, test + test_days)}
+        planned.append(_splits_by_age(mondays, ages))
+    return planned
+
+
+def require_purged(splits: dict[str, Split], settings: Settings = DEFAULTS) -> None:
+    """Raise if the outcome period of a split's last Monday reaches into the next split."""
+    for earlier, later in pairwise(name for name in SPLIT_NAMES if name in splits):
+        if splits[earlier].last + timedelta(days=settings.maturity_days) >= splits[later].first:
+            raise DataQualityError(f"Labels of the {earlier} split look into the {later} split")
 
 
 def require_trainable(splits: dict[str, Split]) -> None:
@@ -52,7 +73,7 @@ def require_trainable(splits: dict[str, Split]) -> None:
     for name in SPLIT_NAMES:
         if name not in splits:
             raise DataQualityError(f"The {name} split has no labelled rows")
-        if not 0 < splits[name].positives < splits[name].rows:
+        if not splits[name].has_both_classes:
             raise DataQualityError(f"The {name} split has only one class")
 
 
@@ -72,3 +93,17 @@ def with_split(population: DataFrame, splits: dict[str, Split]) -> DataFrame:
         per_split("DATE'{split.first}'", "DATE") + " AS split_first_dt",
         per_split("DATE'{split.last}'", "DATE") + " AS split_last_dt",
     )
+
+
+def _mondays(population: DataFrame) -> list[Row]:
+    return sorted(population.groupBy("snapshot_dt").agg(F.count("*"), F.sum("label")).collect())
+
+
+def _splits_by_age(mondays: list[Row], ages: dict[str, tuple[int, float]]) -> dict[str, Split]:
+    """The splits that have rows, each given as a half-open range of days before the newest Monday."""
+    splits = {}
+    for name, (newest, too_old) in ages.items():
+        if rows := [row for row in mondays if newest <= (mondays[-1].snapshot_dt - row.snapshot_dt).days < too_old]:
+            days, counts, positives = zip(*rows, strict=True)
+            splits[name] = Split(days[0], days[-1], sum(counts), sum(positives))
+    return splits

@@ -20,13 +20,15 @@ from ebbwatch.operators.splits import (
     training_population,
     with_split,
 )
-from ebbwatch.plans.labels import read_labelled
+from ebbwatch.plans.labels import POINT_IN_TIME_PANEL, read_labelled
 from ebbwatch.plans.run import Run
 from ebbwatch.quality.report import require_columns
 from ebbwatch.session import concurrently
 from ebbwatch.sources.scratch import literal_frame, materialize
 from ebbwatch.sources.store import Store
 
+MODELS = "models"
+
 # How the metadata stores the fields of each split.
 _SPLIT_FACTS = (("first_dt", "date"), ("last_dt", "date"), ("rows", "bigint"), ("positives", "bigint"))
 
@@ -42,14 +44,16 @@ class Target:
 
 
 CATEGORY_LOSS = Target("model_training", "category_panel", SERIES_WEEK, CATEGORY_FEATURES)
+AS_KNOWN = Target("point_in_time_training", POINT_IN_TIME_PANEL, SERIES_WEEK, CATEGORY_FEATURES)
 ACCOUNT_CHURN = Target("account_model_training", "account_panel", ACCOUNT_WEEK, ACCOUNT_FEATURES)
 
 
 @dataclass(frozen=True)
 class Trained:
-    """The folder of a new model bundle, and that model's probability for every row of the three splits."""
+    """A new model's folder, its last useful tree, and its probability for every row of the three splits."""
 
     folder: str
+    best_iteration: int
     predictions: DataFrame
 
 
@@ -63,17 +67,36 @@ def train_and_save(run: Run, labelled: DataFrame, target: Target = CATEGORY_LOSS
 
     The promotion checks only advise: a model that fails them is saved too.
     """
-    spark, settings = run.spark, run.settings
+    population = stored_population(run, labelled, target)
+    splits = find_splits(population, run.settings)
+    require_trainable(splits)
+    folder = f"{run.store.path}/{MODELS}/{run.run_id(target.stage)}_{uuid.uuid4().hex[:8]}"
+    trained = save_bundle(run, population, splits, target, folder)
+    run.log_finished(
+        target.stage,
+        {name: split.rows for name, split in splits.items()},
+        model=folder,
+        best_iteration=trained.best_iteration,
+        promotion=evaluation_of(run, folder).read("promotion_checks").first().asDict(),
+    )
+    return trained
+
+
+def stored_population(run: Run, labelled: DataFrame, target: Target) -> DataFrame:
+    """The keys, features and labels of the rows that a model may learn from or be judged on."""
     columns = list(dict.fromkeys([*target.keys, *target.features, "label"]))
     require_columns("The labelled panel", labelled, columns)
-    population = materialize(training_population(labelled, settings).selectExpr(*columns))
-    splits = find_splits(population, settings)
-    require_trainable(splits)
+    return materialize(training_population(labelled, run.settings).selectExpr(*columns))
+
 
-    train_rows, valid_rows = (population.where(splits[name].holds()) for name in ("train", "valid"))
+def save_bundle(run: Run, population: DataFrame, splits: dict[str, Split], target: Target, folder: str) -> Trained:
+    """Train on three splits of the stored population, and save the model with its evaluation in a new folder."""
+    spark, settings = run.spark, run.settings
+    is_train, is_valid, is_test = (splits[name].holds() for name in SPLIT_NAMES)
+    train_rows, valid_rows = population.where(is_train), population.where(is_valid)
     model, curve = train(train_rows, valid_rows, target.features, target.keys, settings.boosting)
-    folder = f"{run.store.path}/models/{run.run_id(target.stage)}_{uuid.uuid4().hex[:8]}"
-    scored = score(with_split(population, splits), model).select(*target.keys, "split", "label", "p_14")
+    used = with_split(population.where(is_train | is_valid | is_test), splits)
+    scored = score(used, model).select(*target.keys, "split", "label", "p_14")
     predictions, _ = concurrently(spark, lambda: materialize(scored), lambda: model.save(spark, folder))
 
     evaluation = evaluation_of(run, folder)
@@ -85,15 +108,8 @@ def train_and_save(run: Run, labelled: DataFrame, target: Target = CATEGORY_LOSS
             "metadata": _metadata(run, model, splits),
         }
     )
-    checks = evaluation.table("promotion_checks").replace(promotion_checks(stored["metrics"], settings))
-    run.log_finished(
-        target.stage,
-        {name: split.rows for name, split in splits.items()},
-        model=folder,
-        best_iteration=model.best_iteration,
-        promotion=checks.first().asDict(),
-    )
-    return Trained(folder, predictions)
+    evaluation.table("promotion_checks").replace(promotion_checks(stored["metrics"], settings))
+    return Trained(folder, model.best_iteration, predictions)
 
 
 def evaluation_of(run: Run, model_folder: str) -> Store:
