@@ -1,5 +1,6 @@
 """A model as it is stored: an encoder table and a tree table in one folder."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -51,6 +52,11 @@ class Model:
         """The number of the last tree that scoring uses; -1 if it uses none."""
         return self.scoring_trees[-1].number if self.scoring_trees else -1
 
+    @property
+    def fingerprint(self) -> str:
+        """A digest of all that decides a score. It is the same wherever the bundle is loaded from."""
+        return hashlib.sha256(repr((self.encoder, self.scoring_trees)).encode()).hexdigest()[:16]
+
     def _tree_table(self, spark: SparkSession) -> DataFrame:
         names = dict(enumerate(self.encoder.inputs))
         rows = [

@@ -13,6 +13,7 @@ from ebbwatch.grains import SERIES, SERIES_WEEK
 from ebbwatch.model.bundle import Model
 from ebbwatch.model.scoring import explain, score
 from ebbwatch.operators import labels, reasons, reports, rollup
+from ebbwatch.plans.calibration import with_stored_calibration
 from ebbwatch.plans.labels import read_labelled
 from ebbwatch.plans.run import Run
 from ebbwatch.quality.checks import Population, score_checks
@@ -36,7 +37,10 @@ def run_scoring(run: Run, model_folder: str) -> dict[str, DataFrame]:
 
 
 def score_panel(run: Run, gated: DataFrame, model_folder: str) -> dict[str, DataFrame]:
-    """Store scores, roll-up, reasons and rejects of the run's Monday under one run id, and return them by name."""
+    """Store scores, roll-up, reasons and rejects of the run's Monday under one run id, and return them by name.
+
+    If the store has a calibration of this model, the stored `category_scores` also have `p_calibrated`.
+    """
     spark, store, run_id = run.spark, run.store, run.run_id("SCORE")
     model, panel = concurrently(
         spark,
@@ -44,9 +48,11 @@ def score_panel(run: Run, gated: DataFrame, model_folder: str) -> dict[str, Data
         lambda: store.table("latest_panel").replace(gated.where(F.col("snapshot_dt") == run.monday)),
     )
     stamp = {"scoring_run_id": F.lit(run_id)}
+    scored = with_stored_calibration(store, explain(panel.where("score_eligible = 1"), model), model)
+    scored = reasons.top_reasons(scored, model.encoder.names, scored.columns)
     explained, (panel_rows, scorable), _ = concurrently(
         spark,
-        lambda: materialize(explain(panel.where("score_eligible = 1"), model).withColumns(stamp)),
+        lambda: materialize(scored.withColumns(stamp)),
         lambda: panel.selectExpr("count(*)", "count_if(score_eligible = 1)").first(),
         lambda: require(unique("latest_panel", panel, SERIES)),
     )
@@ -54,14 +60,13 @@ def score_panel(run: Run, gated: DataFrame, model_folder: str) -> dict[str, Data
         raise DataQualityError(f"No series is eligible for scoring on {run.monday}")
 
     keys, names = [*SERIES_WEEK, "scoring_run_id"], model.encoder.names
-    ranked, top, (scores, accounts), rejects = concurrently(
+    ranked, (scores, accounts), rejects = concurrently(
         spark,
         lambda: store.table("reason_long").replace(reasons.ranked_reasons(explained, names, keys)),
-        lambda: store.table("top_reasons").replace(reasons.top_reasons(explained, names, keys)),
         lambda: _store_risk(run, explained),
         lambda: store.table("reject_log").replace(labels.rejects(panel).withColumns(stamp)),
     )
-    view = scores.join(top.drop("scoring_run_id"), SERIES_WEEK, "left").selectExpr(*VIEW_COLUMNS)
+    view = scores.selectExpr(*VIEW_COLUMNS)
     view, rejected = concurrently(spark, partial(store.table("score_view").replace, view), rejects.count)
     stored = dict(
         category_scores=scores, score_view=view, customer_rollup=accounts, reason_long=ranked, reject_log=rejects
