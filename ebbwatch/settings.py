@@ -74,6 +74,10 @@ class Settings:
     confirming_mondays: int = 2
     min_matured_rows: int = 100
 
+    # Comparing two models: how often accounts are resampled, and in how many accounts each label must occur.
+    bootstrap_draws: int = 1000
+    min_compared_accounts: int = 10
+
     @classmethod
     def from_toml(cls, path: str) -> "Settings":
         """The defaults, changed by a TOML file whose keys are these fields; `boosting` is a table."""
