@@ -140,14 +140,16 @@ def status_of(psi: str, settings: Settings = DEFAULTS) -> str:
         WHEN {psi} >= {settings.psi_watch}D THEN 'WATCH' ELSE 'STABLE' END"""
 
 
-def summarize(psi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def summarize(psi: DataFrame, settings: Settings = DEFAULTS, rollovers: Sequence[date] = ()) -> DataFrame:
     """One row per monitored Monday, with its worst status and the advice on retraining.
 
     Retraining is advised when one and the same critical feature is ACT on `confirming_mondays`
     monitored Mondays in a row, which need not be a week apart. It is never started from here.
+    `rollovers` are the Mondays on which a new model took over. Mondays of different models confirm nothing.
     """
-    runs = settings.confirming_mondays
-    streak = f"count_if(status = 'ACT') OVER (PARTITION BY feature_name ORDER BY snapshot_dt ROWS {runs - 1} PRECEDING)"
+    runs, starts = settings.confirming_mondays, f"CAST(array({_listed(rollovers)}) AS ARRAY<DATE>)"
+    same_model = f"PARTITION BY feature_name, size(filter({starts}, monday -> monday <= snapshot_dt))"
+    streak = f"count_if(status = 'ACT') OVER ({same_model} ORDER BY snapshot_dt ROWS {runs - 1} PRECEDING)"
 
     def critical_features(condition: str) -> str:
         found = f"collect_set(feature_name) FILTER (WHERE {condition})"
@@ -165,7 +167,7 @@ def summarize(psi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "CASE WHEN act_count > 0 THEN 'ACT' WHEN watch_count > 0 THEN 'WATCH' ELSE 'STABLE' END AS overall_status",
         "* EXCEPT (snapshot_dt)",
         "trigger_features != '' AS retrain_recommended",
-        "false AS model_changed",
+        f"array_contains({starts}, snapshot_dt) AS model_changed",
     )
 
 
@@ -218,5 +220,5 @@ def _slot_counts(
     )
 
 
-def _listed(names: Sequence[str | float]) -> str:
+def _listed(names: Sequence[str | float | date]) -> str:
     return ", ".join(f"'{name}'" for name in names)

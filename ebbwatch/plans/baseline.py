@@ -1,4 +1,4 @@
-"""Freezing the drift baseline, once for the life of a store."""
+"""Freezing the drift baseline of a store's first model. A later model gets its own when it takes over."""
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +8,7 @@ from ebbwatch.model.bundle import Model
 from ebbwatch.model.scoring import score
 from ebbwatch.operators import drift
 from ebbwatch.operators.splits import SPLIT_NAMES, find_splits, training_population
+from ebbwatch.plans.deployments import BASELINE
 from ebbwatch.plans.run import Run
 from ebbwatch.plans.training import evaluation_of, saved_splits
 from ebbwatch.sources.scratch import materialize
@@ -40,4 +41,4 @@ def freeze_baseline(
             splits, scores = saved_splits(evaluation), evaluation.read("test_predictions")
         else:
             scores = materialize(score(labelled.where(in_test), Model.load(run.spark, model_folder)).select("p_14"))
-    return run.store.table("drift_baseline").create(drift.build_baseline(monitored, scores, splits, run.settings))
+    return run.store.table(BASELINE).create(drift.build_baseline(monitored, scores, splits, run.settings))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from ebbwatch.errors import MissingInputError
 from ebbwatch.operators.run_state import MASTER_DATASET
-from ebbwatch.plans import features, labels, load, monitoring, outputs, publish, scoring, snapshot, training
+from ebbwatch.plans import features, labels, load, monitoring, outputs, publish, scoring, snapshot, training, upkeep
+from ebbwatch.plans.deployments import in_charge
 from ebbwatch.plans.run import REGISTRY, RUN_LOG, Run, row_counts
 from ebbwatch.sources.readers import read_source
 from ebbwatch.sources.schemas import ALL_SOURCES
@@ -18,15 +19,17 @@ from ebbwatch.sources.scratch import literal_frame, scratch_scope
 class Inputs:
     """The folder of the sources and that of the model bundle.
 
-    Without a `model`, the cycle uses the one last trained in its store, and trains the first itself. With
-    `earlier_state`, it carries on from any registry, run log and score log beside the sources. With `changes`,
-    the week's extract is the sources after the changes that were delivered beside them.
+    Without a `model`, the cycle uses the one last trained in its store, and trains the first itself. A model that
+    has taken over by a rollover comes before either. With `earlier_state`, the cycle carries on from any registry,
+    run log and score log beside the sources. With `changes`, the week's extract is the sources after the changes
+    that were delivered beside them. With `incremental`, panels of an earlier week are updated and not built anew.
     """
 
     sources: str
     model: str | None
     earlier_state: bool = True
     changes: bool = False
+    incremental: bool = False
 
 
 @dataclass(frozen=True)
@@ -46,9 +49,21 @@ def trained_model(run: Run) -> str:
     raise MissingInputError(f"No model has been trained in {run.store.path}")
 
 
+def deployed_model(run: Run, first_model: str | None) -> str:
+    """The folder of the model that scores the run's Monday."""
+    return in_charge(run.store, run.monday).model_folder or first_model or trained_model(run)
+
+
+def _panels(run: Run, inputs: Inputs) -> None:
+    if inputs.incremental and features.earlier_build(run):
+        upkeep.update_panels(run)
+    else:
+        features.run_features(run)
+
+
 def _monitor(run: Run, inputs: Inputs) -> None:
     log = read_source(run.spark, inputs.sources, "score_log", optional=True) if inputs.earlier_state else None
-    monitoring.run_monitoring(run, log, inputs.model or trained_model(run))
+    monitoring.run_monitoring(run, log, deployed_model(run, inputs.model))
 
 
 STAGES = (
@@ -64,12 +79,7 @@ STAGES = (
         lambda run, _: load.run_load(run, run.monday),
         lambda run: run.store.read("certified_lines"),
     ),
-    Stage(
-        "category_panel",
-        features.STAGE,
-        lambda run, _: features.run_features(run),
-        lambda run: run.store.read("category_panel"),
-    ),
+    Stage("category_panel", features.STAGE, _panels, lambda run: run.store.read("category_panel")),
     Stage(
         "category_labels",
         labels.STAGE,
@@ -79,7 +89,7 @@ STAGES = (
     Stage(
         "weekly_scoring",
         scoring.STAGE,
-        lambda run, inputs: scoring.run_scoring(run, inputs.model or trained_model(run)),
+        lambda run, inputs: scoring.run_scoring(run, deployed_model(run, inputs.model)),
         lambda run: run.store.read("score_view"),
     ),
     Stage("monitoring_run", monitoring.STAGE, _monitor, lambda run: run.store.read("drift_summary")),
@@ -102,7 +112,8 @@ TRAINING = Stage(
     lambda run, _: training.run_training(run),
     lambda run: training.evaluation_of(run, trained_model(run)).read("test_predictions"),
 )
-FIRST_WEEK_STAGES = (*STAGES[:4], TRAINING, *STAGES[4:])
+BEFORE_SCORING = STAGES[:4]
+FIRST_WEEK_STAGES = (*BEFORE_SCORING, TRAINING, *STAGES[4:])
 
 
 def run_cycle(run: Run, inputs: Inputs, only: str | None = None) -> DataFrame:
@@ -115,20 +126,17 @@ def run_cycle(run: Run, inputs: Inputs, only: str | None = None) -> DataFrame:
     stages = [stage for stage in week if only in (None, stage.name)]
     if not stages:
         raise ValueError(f"There is no stage {only!r}")
-    if inputs.earlier_state:
-        run.adopt(inputs.sources, REGISTRY, RUN_LOG)
-    for stage in stages if only else unfinished_stages(run, week):
-        try:
-            with scratch_scope():
-                stage.execute(run, inputs)
-        except Exception as error:
-            run.log_failed(stage.log_name, error)
-            raise
+    _execute(run, inputs, lambda: stages if only else unfinished_stages(run, week))
     counts = row_counts({stage.name: stage.output(run) for stage in stages})
     rows = [(week.index(stage) + 1, stage.name, run.monday, counts[stage.name]) for stage in stages]
     return literal_frame(run.spark, rows, "stage_no int, stage string, snapshot_dt date, row_count bigint")
 
 
+def prepare_week(run: Run, inputs: Inputs) -> None:
+    """Run the week's unfinished stages up to the labelled panel, from which a new model can then be trained."""
+    _execute(run, inputs, lambda: unfinished_stages(run, BEFORE_SCORING))
+
+
 def run_weeks(weeks: Iterable[tuple[Run, Inputs]]) -> None:
     """Run several weeks into one store, oldest first. After a stop, the weeks already published are skipped."""
     for run, inputs in weeks:
@@ -158,6 +166,19 @@ def run_monday(run: Run, source_folder: str) -> DataFrame:
     return literal_frame(run.spark, rows, "table_name string, snapshot_week date, row_count bigint")
 
 
+def _execute(run: Run, inputs: Inputs, due: Callable[[], Sequence[Stage]]) -> None:
+    """Adopt any earlier state, and run the stages that are then due."""
+    if inputs.earlier_state:
+        run.adopt(inputs.sources, REGISTRY, RUN_LOG)
+    for stage in due():
+        try:
+            with scratch_scope():
+                stage.execute(run, inputs)
+        except Exception as error:
+            run.log_failed(stage.log_name, error)
+            raise
+
+
 def _finished_before(run: Run, stage: Stage) -> bool:
     monday = str(run.monday)
     return run.last_report(stage.log_name).get("finished", monday) < monday

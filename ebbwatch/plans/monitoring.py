@@ -1,6 +1,7 @@
 """Stage 6: keep the scoring history, measure drift, and grade scores whose labels have matured."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from ebbwatch.operators.history import (
 )
 from ebbwatch.plans import performance
 from ebbwatch.plans.baseline import freeze_baseline
+from ebbwatch.plans.deployments import BASELINE, deployments
 from ebbwatch.plans.labels import read_labelled
 from ebbwatch.plans.run import Run, row_counts
 from ebbwatch.quality.checks import monitoring_checks
@@ -50,7 +52,7 @@ def monitor(
     store, incoming = run.store, as_history(scores)
     if score_log is not None:
         incoming = incoming.union(score_log.select(*HISTORY_COLUMNS))
-    history, baseline = store.table("scoring_history"), store.read_optional("drift_baseline")
+    history, baseline = store.table("scoring_history"), store.read_optional(BASELINE)
     monitored = labelled.selectExpr(*drift.PANEL_COLUMNS)
     if baseline is None:
         monitored, _ = concurrently(run.spark, partial(materialize, monitored), partial(upsert_scores, store, incoming))
@@ -61,7 +63,7 @@ def monitor(
     grade = performance.grader(monitored, history.read(), run.settings)
     drift_status, evaluation = concurrently(
         run.spark,
-        lambda: None if baseline is None else _measure_drift(run, monitored, history, baseline),
+        lambda: None if baseline is None else _measure_drift(run, monitored, history),
         lambda: performance.evaluate_matured(run, history.days(), grade, once_a_week=True),
     )
     tables = {name: store.read_optional(name) for name in ("scoring_history", "drift_metrics", "drift_summary")}
@@ -93,28 +95,34 @@ def _on_mondays_of(scores: DataFrame, history: DataFrame) -> DataFrame:
     return history.where(F.col("snapshot_dt").isin(scored_mondays(scores)))
 
 
-def _measure_drift(run: Run, monitored: DataFrame, history: Table, baseline: DataFrame) -> str | None:
+def _measure_drift(run: Run, monitored: DataFrame, history: Table) -> str | None:
     """Bring the drift tables up to date, and return the overall status of the latest Monday.
 
-    The version of each Monday's scores that was monitored is recorded last, so a stop leaves the Monday due.
+    Each Monday is measured against the baseline of the model that is in charge of it. The version of each
+    Monday's scores that was monitored is recorded last, so a stop leaves the Monday due.
     """
     store, settings = run.store, run.settings
     versions, progress = history.day_versions(), store.table("monitored_mondays")
     done = dict(progress.read().collect()) if progress.exists() else {}
     due = [day for day, version in versions.items() if day == run.monday or done.get(day) != version]
+    models = deployments(store)
+    rollovers = [model.first for model in models[1:]]
+    models = [model for model in models if any(map(model.covers, [run.monday, *due]))]
 
     def upsert(name: str, rows: DataFrame) -> DataFrame:
         return store.table(name).upsert(rows, ["snapshot_dt"])
 
+    def by_model(measure: Callable[[DataFrame, DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, (measure(model.own(rows), model.baseline.read()) for model in models))
+
     stamp = {RUN_ID: F.lit(run.run_id("MON"))}
     observed = drift.observations(monitored, history.read(), due)
-    current = upsert("drift_distributions", drift.distributions(observed, baseline).withColumns(stamp))
+    current = upsert("drift_distributions", by_model(drift.distributions, observed).withColumns(stamp))
     current = current.where(F.col("snapshot_dt").isin(due))
-    psi = upsert("drift_metrics", drift.stability(current, baseline, settings).withColumns(stamp))
+    psi = upsert("drift_metrics", by_model(partial(drift.stability, settings=settings), current).withColumns(stamp))
 
-    run_ids, summary = psi.select("snapshot_dt", RUN_ID).distinct(), drift.summarize(psi, settings)
-    baseline_id = baseline.agg(F.max("baseline_id")).scalar().alias("baseline_id")
-    summary = summary.select("snapshot_dt", baseline_id, *summary.columns[1:]).join(run_ids, "snapshot_dt")
+    run_ids, summary = psi.select("snapshot_dt", RUN_ID).distinct(), drift.summarize(psi, settings, rollovers)
+    summary = by_model(_with_baseline_id, summary).join(run_ids, "snapshot_dt")
     summary = upsert("drift_summary", summary)
     status, *_ = concurrently(
         run.spark,
@@ -124,3 +132,8 @@ def _measure_drift(run: Run, monitored: DataFrame, history: Table, baseline: Dat
     )
     progress.replace(literal_frame(run.spark, versions.items(), "snapshot_dt date, history_version int"))
     return status
+
+
+def _with_baseline_id(summary: DataFrame, baseline: DataFrame) -> DataFrame:
+    baseline_id = baseline.agg(F.max("baseline_id")).scalar().alias("baseline_id")
+    return summary.select("snapshot_dt", baseline_id, *summary.columns[1:])
