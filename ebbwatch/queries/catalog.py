@@ -11,6 +11,7 @@ from ebbwatch.queries import (
     delivery,
     eligibility,
     learning,
+    lifecycle,
     loading,
     monitoring,
     reporting,
@@ -18,7 +19,9 @@ from ebbwatch.queries import (
     streams,
 )
 
-TOPICS = (loading, behaviour, eligibility, learning, scoring, monitoring, reporting, auditing, delivery, streams)
+TOPICS = (
+    loading, behaviour, eligibility, learning, scoring, monitoring, lifecycle, reporting, auditing, delivery, streams
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

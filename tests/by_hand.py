@@ -51,3 +51,22 @@ def shapley_by_hand(tree, row) -> list[float]:
         )
         for player in players
     ]
+
+
+def pooled_violators(scores, labels) -> dict[float, float]:
+    """The isotonic fit at each distinct score: neighbours are pooled for as long as the earlier has the higher rate."""
+    pools = []
+    for score in sorted(set(scores)):
+        own = [label for value, label in zip(scores, labels, strict=True) if value == score]
+        pools.append(([score], own))
+        while len(pools) > 1 and np.mean(pools[-2][1]) > np.mean(pools[-1][1]):
+            pools[-2:] = [tuple(earlier + later for earlier, later in zip(*pools[-2:], strict=True))]
+    return {score: float(np.mean(own)) for members, own in pools for score in members}
+
+
+def weighted_aucs(labels, scores, weights) -> np.ndarray:
+    """The AUC over all pairs for each column of row weights; NaN where a class has no weight."""
+    positive, negative = weights[labels == 1].astype(float), weights[labels == 0].astype(float)
+    wins = (1 + np.sign(scores[labels == 1][:, None] - scores[labels == 0])) / 2
+    pairs = positive.sum(axis=0) * negative.sum(axis=0)
+    return (positive * (wins @ negative)).sum(axis=0) / np.where(pairs > 0, pairs, np.nan)
