@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ebbwatch.llm.words import ODD, eight_bytes
+from ebbwatch.llm.words import ODD, WHITE_SPACE, eight_bytes
 
 # The lengths of the fixed contexts. One more predictor sees the word so far, up to what a window holds.
 ORDERS = (1, 3, 5)
@@ -35,6 +35,9 @@ MAP_KNOTS = (1.0, 3.0)
 # No block moves a weight further, so a text that repeats one mistake cannot make the learning swing.
 LONGEST_STEP = 0.05
 
+_FOLDED = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower()
+_BITS_BELOW_LAST_BREAK = np.array([8 * (breaks % 128 >> 1).bit_length() for breaks in range(256)], np.uint64)
+_GATES = np.arange(PREDICTORS + 1, dtype=np.int32)
 _CODED_AT_ONCE = 8192
 _COUNTED_AT_ONCE = 8192
 
@@ -48,10 +51,9 @@ class Learning(NamedTuple):
 
 
 class Spelled(NamedTuple):
-    """Texts end to end. Each byte has the window of eight that it ends, and the `reach` of its word context."""
+    """Texts end to end, as the window of eight bytes that each byte ends. That byte is the window's highest."""
 
     windows: np.ndarray
-    reach: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
 
@@ -61,17 +63,18 @@ def spell(texts: pa.Array, padding: int = 0) -> Spelled:
 
     Further `END`s, which are not predicted, keep every context within its own text.
     """
-    plain = [b" ".join(text.lower().split()) for text in texts.cast(pa.large_binary()).to_pylist()]
+    plain = [text.translate(_FOLDED).strip() for text in texts.cast(pa.large_binary()).to_pylist()]
+    plain = [b" ".join(text.split()) if b"  " in text else text for text in plain]
     data = (END * (LONGEST_CONTEXT + 1)).join([b"", *plain, END * padding])
     lengths = np.fromiter(map(len, plain), np.int64, len(plain)) + 1
-    codes = np.frombuffer(data, np.uint8)
-    in_word = (codes != ord(" ")) & (codes != ord(END))
-    reach, unbroken = np.ones(len(codes), np.uint8), np.ones(len(codes), bool)
-    for back in range(1, LONGEST_CONTEXT):
-        unbroken[back:] &= in_word[:-back]
-        reach += unbroken
     starts = np.cumulative_sum(lengths + LONGEST_CONTEXT, include_initial=True)[:-1] + 1
-    return Spelled(eight_bytes(data), reach[LONGEST_CONTEXT:], starts, lengths)
+    return Spelled(eight_bytes(data), starts, lengths)
+
+
+def _before_word(windows: np.ndarray) -> np.ndarray:
+    """How many of each window's low bits lie before the space or `END` that its last byte's word follows."""
+    codes = windows.view(np.uint8)
+    return _BITS_BELOW_LAST_BREAK.take(np.packbits((codes == ord(" ")) | (codes == ord(END)), bitorder="little"))
 
 
 class Tables:
@@ -83,12 +86,13 @@ class Tables:
         bounds = np.cumulative_sum(16 * ((1 << bits) + 16), include_initial=True)
         self.size, self._layout = int(bounds[-1]), list(zip(bounds.tolist(), bits.tolist(), strict=False))
 
-    def cells(self, windows: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    def cells(self, windows: np.ndarray) -> np.ndarray:
         """For each predictor and half, the cell of the last byte in each window of eight."""
         past, byte = windows << 8, (windows >> 56).view(np.int64)
         halves, cells = np.array([byte >> 4, 16 + byte]), np.empty((PREDICTORS, 2, len(windows)), np.int64)
-        for own, length, (start, bits) in zip(cells, (*ORDERS, reach), self._layout, strict=True):
-            slots = past >> 64 - 8 * length
+        unused_bits = [*(64 - 8 * order for order in ORDERS), 8 + _before_word(windows)]
+        for own, unused, (start, bits) in zip(cells, unused_bits, self._layout, strict=True):
+            slots = past >> unused
             slots *= ODD
             slots >>= 64 - bits
             slots <<= 4
@@ -98,15 +102,23 @@ class Tables:
 
 
 def count_cells(counts: np.ndarray, tables: Tables, texts: pa.Array) -> None:
-    """Add every byte of the texts to the counts of its cells."""
+    """Add every byte of the texts to the counts of its cells.
+
+    Windows that no predictor can tell apart are merged first, because sorting them costs less than visiting cells.
+    """
     spelled = spell(texts)
-    edges = np.zeros(len(spelled.windows) + 1, bool)
-    edges[spelled.starts] = edges[spelled.starts + spelled.lengths] = True
-    predicted = np.logical_xor.accumulate(edges[:-1])
-    for start in range(0, len(predicted), _COUNTED_AT_ONCE):
+    places = zip(spelled.starts.tolist(), spelled.lengths.tolist(), strict=True)
+    windows = np.concatenate([spelled.windows[start : start + length] for start, length in places])
+    for part in np.split(windows, range(_COUNTED_AT_ONCE, len(windows), _COUNTED_AT_ONCE)):
+        unseen = np.minimum(_before_word(part), 8 * (LONGEST_CONTEXT - max(ORDERS)))
+        part >>= unseen
+        part <<= unseen
+    windows.sort()
+    firsts = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
+    repeats = np.diff(firsts, append=len(windows)).astype(counts.dtype)
+    for start in range(0, len(firsts), _COUNTED_AT_ONCE):
         part = slice(start, start + _COUNTED_AT_ONCE)
-        cells = tables.cells(spelled.windows[part][predicted[part]], spelled.reach[part][predicted[part]])
-        np.add.at(counts, cells.ravel(), counts.dtype.type(1))
+        np.add.at(counts, tables.cells(windows[firsts[part]]).ravel(), np.tile(repeats[part], 2 * PREDICTORS))
 
 
 def cell_odds(counts: np.ndarray) -> np.ndarray:
@@ -122,52 +134,67 @@ def cell_odds(counts: np.ndarray) -> np.ndarray:
 
 
 def code_lengths(texts: pa.Array, tables: Tables, odds: np.ndarray, learning: Learning) -> tuple[np.ndarray, ...]:
-    """For each text, the number of bytes that are predicted and the bits that they cost."""
+    """For each text, the number of bytes that are predicted and the bits that they cost.
+
+    A lane codes one text at a time, and takes on the longest one left as soon as it is free.
+    """
     width = learning.update_bytes
     spelled, offsets = spell(texts, width), np.arange(width)
-    windows, reach = (sliding_window_view(each, width) for each in (spelled.windows, spelled.reach))
-    bits, longest_first = np.zeros(len(texts)), np.argsort(-spelled.lengths)
-    for chosen in np.array_split(longest_first, len(texts) * width // _CODED_AT_ONCE + 1):
-        starts, lengths, mixers = spelled.starts[chosen], spelled.lengths[chosen], _Mixers(len(chosen), learning)
-        for done in range(0, lengths.max(initial=0), width):
-            going = np.count_nonzero(lengths > done)
-            places = starts[:going] + done
-            cells = odds.take(tables.cells(windows[places].ravel(), reach[places].ravel()), mode="clip")
-            mixers.code(cells, offsets < lengths[:going, None] - done)
-        bits[chosen] = mixers.bits
+    windows, bits = sliding_window_view(spelled.windows, width), np.zeros(len(texts))
+    waiting = np.argsort(spelled.lengths).tolist()
+    coded = np.array([waiting.pop() for _ in range(min(len(waiting), _CODED_AT_ONCE // width + 1))], int)
+    places, left, mixers = spelled.starts[coded], spelled.lengths[coded], _Mixers(len(coded), learning)
+    while len(coded):
+        cells = odds.take(tables.cells(windows[places].ravel()), mode="wrap")
+        bits[coded] += mixers.code(cells, offsets < left[:, None])
+        places, left = places + width, left - width
+        for lane in np.flatnonzero(left <= 0)[: len(waiting)].tolist():
+            coded[lane] = text = waiting.pop()
+            places[lane], left[lane] = spelled.starts[text], spelled.lengths[text]
+            mixers.restart(lane)
+        if not (going := left > 0).all():
+            coded, places, left = coded[going], places[going], left[going]
+            mixers.keep(going)
     return spelled.lengths, bits
 
 
 class _Mixers:
-    """The gated weights, the adaptive map and the `bits` spent so far of each of several texts."""
-
-    def __init__(self, texts: int, learning: Learning):
-        # A predictor that does not know its context says 0, so at first a mixer gives the mean of the others.
-        even = 1 / np.maximum(np.arange(PREDICTORS + 1, dtype=np.float32), 1)
-        self._weights, self._map = np.tile(even, (PREDICTORS, texts)), np.zeros((len(MAP_KNOTS), texts), np.float32)
-        self._first_gate = np.repeat(np.arange(texts) * len(even), learning.update_bytes)
-        self._learning, self.bits = learning, np.zeros(texts)
-
-    def code(self, cells: np.ndarray, inside: np.ndarray) -> None:
-        """Pay for the next block of the first texts, as far as it lies `inside` them, and then learn from it."""
-        (texts, width), size = inside.shape, inside.size
-        gates = self._first_gate[:size] + np.add.reduce(cells[:, 0] & 1, dtype=np.int32)
-        inputs = np.empty((PREDICTORS, 8, size), np.float32)
-        for bit in range(4):
-            inputs[:, bit::4] = cells << 24 - 8 * bit >> 24
-        mixed = np.einsum("pbn,pn->bn", inputs, (self._weights * ODDS_STEP).take(gates, axis=1, mode="clip"))
+    """The gated weights and the adaptive map of each of several lanes."""
+
+    # A predictor that does not know its context says 0, so at first a mixer gives the mean of the others.
+    _EVEN = 1 / np.maximum(_GATES, 1).astype(np.float32)
+
+    def __init__(self, lanes: int, learning: Learning):
+        self._weights = np.tile(self._EVEN, (lanes, PREDICTORS, 1))
+        self._map, self._learning = np.zeros((len(MAP_KNOTS), lanes), np.float32), learning
+
+    def restart(self, lane: int) -> None:
+        """Forget what a lane has learned."""
+        self._weights[lane], self._map[:, lane] = self._EVEN, 0
+
+    def keep(self, lanes: np.ndarray) -> None:
+        """Go on with only these lanes."""
+        self._weights, self._map = self._weights[lanes], self._map[:, lanes]
+
+    def code(self, cells: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """The bits that each lane's next block costs, as far as it lies `inside` its text. It is then learned from."""
+        (lanes, width), size = inside.shape, inside.size
+        knowing = np.add.reduce(cells[:, 0] & 1, dtype=np.int32)
+        gates = (knowing.reshape(lanes, 1, width) == _GATES[:, None]).astype(np.float32)
+        weights = (ODDS_STEP * self._weights @ gates).swapaxes(0, 1).reshape(PREDICTORS, size)
+        inputs = cells.view(np.int8).reshape(-1, size, 4).mT.astype(np.float32, order="C").reshape(PREDICTORS, 8, size)
+        mixed = np.einsum("pbn,pn->bn", inputs, weights)
         ramps = [mixed.clip(-knot, knot) for knot in MAP_KNOTS]
-        for ramp, heights in zip(ramps, self._map[:, :texts].repeat(width, axis=1), strict=True):
+        for ramp, heights in zip(ramps, self._map.repeat(width, axis=1), strict=True):
             mixed += ramp * heights
 
         errors = np.exp(-mixed.clip(-MOST_ODDS, MOST_ODDS, out=mixed), out=mixed)
         errors *= inside.ravel().astype(np.float32)
         surprise = 1 + errors
         errors /= surprise
-        self.bits[:texts] += np.log2(surprise.prod(axis=0)).reshape(texts, width).sum(axis=1)
 
-        slopes = np.einsum("pbn,bn->pn", inputs, errors)
-        steps = np.array([np.bincount(gates, slope, self._weights.shape[1]) for slope in slopes])
+        steps = np.einsum("pbn,bn->pn", inputs, errors).reshape(PREDICTORS, lanes, width).swapaxes(0, 1) @ gates.mT
         self._weights += (self._learning.mixer_rate * ODDS_STEP * steps).clip(-LONGEST_STEP, LONGEST_STEP)
-        steps = np.array([np.einsum("bn,bn->n", ramp, errors) for ramp in ramps]).reshape(-1, texts, width).sum(axis=2)
-        self._map[:, :texts] += (self._learning.map_rate * steps).clip(-LONGEST_STEP, LONGEST_STEP)
+        steps = np.array([np.einsum("bn,bn->n", ramp, errors) for ramp in ramps]).reshape(-1, lanes, width).sum(axis=2)
+        self._map += (self._learning.map_rate * steps).clip(-LONGEST_STEP, LONGEST_STEP)
+        return np.log2(surprise.prod(axis=0)).reshape(lanes, width).sum(axis=1)

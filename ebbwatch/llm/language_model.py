@@ -24,8 +24,9 @@ from ebbwatch.session import shuffle_width
 
 _BYTES_PER_SLOT = 16
 _FEWEST_SLOT_BITS = 12
-# Texts of similar length are coded side by side, and a large chunk has more of those.
+# A large chunk has enough short texts to keep the other lanes busy beside its longest one.
 _CHUNK_BYTES = 8 << 20
+_SORTED_BYTES = 4 << 20
 # A task hands in its 32-bit counters before one of them can overflow.
 _BYTES_PER_TALLY = 1 << 30
 
@@ -82,7 +83,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, learning: Learning =
 
 def _tally(batches: Iterator[pa.RecordBatch], tables: Tables, stretch: int) -> Iterator[pa.RecordBatch]:
     counts, counted = np.zeros(tables.size, np.uint32), 0
-    for texts in (batch["text"][rows] for batch in batches for rows in text_chunks(batch["text"])):
+    for texts in (batch["text"][rows] for batch in batches for rows in text_chunks(batch["text"], _SORTED_BYTES)):
         count_cells(counts, tables, texts)
         if (counted := counted + texts.nbytes) > _BYTES_PER_TALLY:
             yield _packed(counts, stretch)

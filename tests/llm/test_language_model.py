@@ -41,15 +41,13 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one_after_learning(model):
     spelled, mixers = spell(pa.array([prose(999, 12)])), _Mixers(256, Learning(update_bytes=1))
     *read, last = range(spelled.starts[0], spelled.starts[0] + 40)
 
-    def code(windows: np.ndarray, place: int) -> None:
-        cells = model.tables.cells(windows, spelled.reach[[place] * 256])
-        mixers.code(model.odds[cells], np.ones((256, 1), bool))
+    def code(windows: np.ndarray) -> np.ndarray:
+        return mixers.code(model.odds[model.tables.cells(windows)], np.ones((256, 1), bool))
 
     for place in read:
-        code(spelled.windows[[place] * 256], place)
-    before = mixers.bits.copy()
-    code(spelled.windows[last] << 8 >> 8 | np.arange(256, dtype=np.uint64) << 56, last)
-    assert np.exp2(before - mixers.bits).sum() == pytest.approx(1, abs=1e-4)
+        code(spelled.windows[[place] * 256])
+    bits = code(spelled.windows[last] << 8 >> 8 | np.arange(256, dtype=np.uint64) << 56)
+    assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_unseen_prose_costs_far_less_than_its_shuffled_letters_and_learning_helps(model):
