@@ -5,24 +5,26 @@ and takes its date and target from it. Ids are computed from the response, so a
 the same records. Nothing is shuffled.
 """
 
-import gzip
-import io
 import json
+import re
 import uuid
-import zlib
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbwatch.llm import web_records
-from ebbwatch.llm.batches import CHUNK_BYTES, as_batch, text_chunks
+from ebbwatch.llm.archive_streams import Skipped, read_records
+from ebbwatch.llm.batches import CHUNK_BYTES, as_batch, batch_rows, text_chunks
 from ebbwatch.llm.html_lines import read_page
 from ebbwatch.llm.web_records import RECORD_END, Message
 
-_RECORDS = pa.schema([("file", pa.string()), ("record_no", pa.int64()), ("record", pa.binary())])
+_ARROW_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss")
+_RECORDS = pa.schema({"file": pa.string(), "record_no": pa.int64(), "record": pa.binary(), "skipped": pa.string()})
 _DESCRIPTION = (
     "record_type", "record_id", "refers_to", "target_uri", "source_payload_digest", "block_digest", "problem"
 )
@@ -30,26 +32,34 @@ _DERIVATIVES = pa.schema([*((name, pa.string()) for name in _DESCRIPTION), ("rec
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
     """The records of the files under a path, plain or gzipped, as `file`, `record_no` from 0 and `record`.
 
-    A task holds one file as it is stored, and inflates it record by record. Where a compressed file is damaged,
-    a last row with a null record says so.
+    Each stretch of a file that gives no record has a row too, with a null record and a description in `skipped`:
+    stray bytes, a damaged gzip member, or a record over `max_record_bytes`. Reading goes on after it.
+
+    A task streams its files and holds one record at a time, so a file may have any size. Only on a file system that
+    Arrow does not know does Spark hand over each file whole, which limits it to 2 GiB.
     """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    can_stream = all(urlsplit(name).scheme in _ARROW_SCHEMES for name in files.inputFiles()[:1])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for number, record in enumerate(_records_of(content.as_buffer())):
-                    rows.append((name, number, record))
-                    if (size := size + len(record or b"")) > CHUNK_BYTES:
+        for name, source in (row for batch in batches for row in batch_rows(batch)):
+            with _opened(source) if can_stream else pa.BufferReader(source) as file:
+                for number, found in enumerate(read_records(file, max_record_bytes, name.endswith(".gz"))):
+                    if isinstance(found, Skipped):
+                        rows.append((name, number, None, f"{found.reason} ({found.size} bytes)"))
+                    else:
+                        rows.append((name, number, found, None))
+                    if (size := size + len(name) + len(found)) > CHUNK_BYTES:
                         yield as_batch(rows, _RECORDS)
                         rows, size = [], 0
         yield as_batch(rows, _RECORDS)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(split, from_arrow_schema(_RECORDS))
+    sources = files.select("path", "_metadata.file_path" if can_stream else "content")
+    return sources.mapInArrow(split, from_arrow_schema(_RECORDS))
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip", records_per_file: int = 20_000) -> None:
@@ -68,7 +78,9 @@ def build_derivatives(records: DataFrame, max_inflated_bytes: int = 256 << 20) -
 
     Records of other types give nothing, and repeated ones give the same derivatives again. A response that is
     cut short, contradicts its digests or cannot be decoded says so in `problem`, and gives what it still can.
-    A null, or anything else that is no record, gives one row with only a `problem`.
+    A null, or anything else that is no record, gives one row with only a `problem`. A very long response is
+    converted whole, unless its body inflates to over `max_inflated_bytes`, which is such a problem too. Other
+    columns are left behind, and an empty table stays empty.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,12 +92,9 @@ def build_derivatives(records: DataFrame, max_inflated_bytes: int = 256 << 20) -
     return records.select("record").mapInArrow(derive, from_arrow_schema(_DERIVATIVES))
 
 
-def _records_of(content: pa.Buffer) -> Iterator[bytes | None]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    try:
-        yield from web_records.split_records(gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield None
+def _opened(uri: str) -> pa.NativeFile:
+    file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return file_system.open_input_file(path)
 
 
 def _derive(record: bytes | None, max_inflated_bytes: int) -> Iterator[tuple]:
@@ -102,6 +111,7 @@ def _derive(record: bytes | None, max_inflated_bytes: int) -> Iterator[tuple]:
     block_digest, payload_digest = source.get("WARC-Block-Digest"), source.get("WARC-Payload-Digest")
     checks = {
         "cut short": len(block) < length,
+        "longer than declared": bool(source.body[length:].strip()),
         "wrong block digest": web_records.contradicts(block_digest, block),
         "wrong payload digest": web_records.contradicts(payload_digest, response.body),
     }

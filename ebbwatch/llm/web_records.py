@@ -4,8 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterable
+from typing import NamedTuple
 
 RECORD_END = b"\r\n\r\n"
 
@@ -14,7 +14,8 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"\s*+([0-9A-Fa-f]{1,15})[^\n]*+\n")
 _LENGTH = re.compile(r"[0-9]{1,15}")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
-_READ_BYTES = 1 << 20
+# The HTML standard asks a page to declare its encoding within so many bytes.
+_DECLARATION_BYTES = 1024
 
 
 class Message(NamedTuple):
@@ -47,20 +48,6 @@ def format_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> byt
     return "\r\n".join(lines).encode() + RECORD_END + block + RECORD_END
 
 
-def split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of an uncompressed stream, cut by their declared lengths. Bytes between records are skipped."""
-    for line in stream:
-        if line.startswith(b"WARC/"):
-            parts = [line]
-            while parts[-1].strip():
-                parts.append(stream.readline())
-            missing = Message.parse(b"".join(parts)).declared_length() or 0
-            while part := stream.read(min(missing, _READ_BYTES)):
-                parts.append(part)
-                missing -= len(part)
-            yield b"".join(parts) + (b"" if missing else RECORD_END)
-
-
 def digest(data: bytes) -> str:
     """The customary labelled digest: SHA-1 in base 32."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -100,10 +87,10 @@ def decoded_body(response: Message, max_bytes: int) -> bytes:
 
 
 def decoded_text(body: bytes, content_type: str) -> str:
-    """The body as text, by its byte order mark, its Content-Type, its own declaration, or else as UTF-8."""
+    """The body as text, by its byte order mark, its Content-Type, a declaration near its start, or else as UTF-8."""
     if body.startswith((b"\xff\xfe", b"\xfe\xff")):
         return body.decode("utf-16", "replace")
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
+    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, _DECLARATION_BYTES)
     try:
         return body.decode(declared[1].decode() if declared and body[:3] != b"\xef\xbb\xbf" else "utf-8-sig", "replace")
     except (LookupError, UnicodeError):

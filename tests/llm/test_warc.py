@@ -3,12 +3,17 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
+import tracemalloc
 
 import pytest
 
+from ebbwatch.llm import warc
 from ebbwatch.llm.__main__ import main
+from ebbwatch.llm.archive_streams import Skipped, read_records
 from ebbwatch.llm.warc import build_derivatives, read_warc, write_warc
+from ebbwatch.llm.web_records import decoded_text
 from ebbwatch.sources.scratch import literal_frame
 from tests.llm.corpora import with_clashes
 
@@ -103,7 +108,74 @@ def test_records_come_back_from_files_byte_for_byte(spark, tmp_path, compression
 def test_a_damaged_file_gives_its_whole_records_and_says_so(spark, tmp_path):
     members = [gzip.compress(each) for each in (response("1"), b"stray bytes\r\n", response("2"), response("3"))]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(members)[:-60])
-    assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == [response("1"), response("2"), None]
+    found = read_warc(spark, str(tmp_path)).collect()
+    assert [row.record for row in found[:3]] == [response("1"), None, response("2")]
+    assert response("3").startswith(found[3].record)
+    assert [row.skipped for row in found if row.record is None] == [
+        "not a WARC record (13 bytes)", f"damaged compression ({len(members[3]) - 60} bytes)"
+    ]
+
+
+def streamed(content: bytes, max_record_bytes: int = 1 << 20) -> list:
+    return list(read_records(io.BytesIO(content), max_record_bytes))
+
+
+@pytest.mark.parametrize("place", [0, 3, 40, 200, -6, -1])
+def test_one_damaged_member_of_a_hundred_costs_one_record(place):
+    written = [response(str(number)) for number in range(100)]
+    members = [bytearray(gzip.compress(each)) for each in written]
+    members[1][place] ^= 0xFF
+    assert streamed(b"".join(members)) == [written[0], Skipped(len(members[1]), "damaged compression"), *written[2:]]
+
+
+@pytest.mark.parametrize("stray", [b"x", b"\xef\xbb\xbf", b"WARC" * 16_383, bytes(200_000)], ids=len)
+def test_stray_bytes_are_reported_and_hide_no_record(stray):
+    skipped = Skipped(len(stray), "not a WARC record")
+    assert streamed(stray) == [skipped]
+    assert streamed((stray + response("1")) * 2 + stray) == [skipped, response("1")] * 2 + [skipped]
+
+
+@pytest.mark.parametrize(
+    ("length", "problem"), [(900, "cut short"), (10**14, "cut short"), (7, "longer than declared")]
+)
+def test_a_wrong_length_is_a_problem_and_swallows_no_other_record(spark, length, problem):
+    wrong = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\njust twenty bytes :)\r\n\r\n" % length
+    others = [response(str(number)) for number in range(4)]
+    assert streamed(wrong + b"".join(others)) == [wrong, *others]
+    assert build_derivatives(records(spark, [wrong])).first().problem == problem
+
+
+def test_a_record_beyond_the_limit_is_reported():
+    large = response("large", bytes(5000))
+    assert streamed(large + response("1"), 1000) == [Skipped(len(large), "record too long"), response("1")]
+
+
+def test_memory_does_not_grow_with_the_file():
+    file = io.BytesIO(gzip.compress(response("1", bytes(100_000)) * 50) * 20)
+    tracemalloc.start()
+    count, (_, peak) = sum(1 for _ in read_records(file, 1 << 30)), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 1000 and peak < 8 << 20
+
+
+def test_a_file_over_two_gibibytes_is_read(spark, tmp_path):
+    with open(tmp_path / "with a hole.warc", "wb") as file:
+        file.write(response("1"))
+        file.seek(1 << 31, io.SEEK_CUR)
+        file.write(response("2"))
+    found = [row.record or row.skipped for row in read_warc(spark, str(tmp_path)).collect()]
+    assert found == [response("1"), f"not a WARC record ({1 << 31} bytes)", response("2")]
+
+
+def test_files_that_only_spark_can_open_give_the_same_records(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(response("1")) * 2)
+    monkeypatch.setattr(warc, "_ARROW_SCHEMES", ())
+    assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == [response("1")] * 2
+
+
+def test_a_page_declares_its_encoding_within_its_first_kibibyte():
+    declared = b"<meta charset=latin-1>\xe9"
+    assert [decoded_text(b" " * size + declared, "text/html")[-1] for size in (1000, 1024)] == ["é", "\ufffd"]
 
 
 def test_the_command_line_turns_archives_into_archives_of_derivatives(spark, tmp_path):
