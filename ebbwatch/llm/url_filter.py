@@ -17,7 +17,6 @@ from ebbwatch.llm.frames import bounded_shares
 from ebbwatch.sources.scratch import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_LONGEST_DOMAIN = 253
 
 
 class Rule(NamedTuple):
@@ -46,7 +45,8 @@ def filter_urls(
     The longest rule that fits decides, and the earlier of two equally long ones. Without one, a URL is
     blocked when the `key` column of `blocklist` has its page (`host/path`), its domain or a parent domain;
     `listed_key` is the most specific of these. A null URL, or one without `://`, has an empty host and path
-    and is allowed. Null and repeated keys change nothing, and neither table needs to have rows.
+    and is allowed. Null and repeated keys change nothing, and neither table needs to have rows. Hosts and
+    paths may have any length. Repeated rows are judged alike, and other columns are kept.
 
     A cascade is broadcast for at most `max_keys_at_once` keys, at 2 to 10 bytes each. A longer list is
     dealt into shares, and the pages are stored between one share and the next.
@@ -56,7 +56,8 @@ def filter_urls(
     spelled = F.concat(_ascii_lower(domain), F.substr(key, F.length(domain) + 1))
     listed = blocklist.select(spelled.alias("key")).where(key != "").distinct()
     rows = pages.withColumns({"host": host_of("url"), "path": path_of("url"), "listed_key": F.lit(None).cast("string")})
-    keys = _keys(F.col("host"), F.col("path"))
+    longest_domain = blocklist.where(~key.contains("/")).agg(F.max(F.length(key))).first()[0] or 0
+    keys = _keys(F.col("host"), F.col("path"), longest_domain)
     universe = rows.select(F.explode(keys).alias("key"))
     for number, share in enumerate(bounded_shares(listed, key, F.lit(1), max_keys_at_once)):
         look_up = first_listed(pages.sparkSession, build_cascade(listed.where(share), universe.where(share)))
@@ -75,9 +76,12 @@ def domains_named_after(pages: DataFrame, words: Iterable[str]) -> DataFrame:
     ).distinct()
 
 
-def _keys(host: Column, path: Column) -> Column:
-    """The keys under which a URL may be listed, from its page to its top-level domain."""
-    domain = F.right(_domain(host), F.lit(_LONGEST_DOMAIN + 1))
+def _keys(host: Column, path: Column, longest_domain: int) -> Column:
+    """The keys under which a URL may be listed, from its page to its top-level domain.
+
+    Domains longer than the longest listed one cannot match, and a host of very many labels would have very many.
+    """
+    domain = F.right(_domain(host), F.lit(longest_domain + 1))
     labels = F.regexp_count(domain, F.lit(r"\.")) + 1
     parents = F.transform(F.array_repeat(domain, labels), lambda name, index: _last_labels(name, index + 1))
     return F.array_prepend(F.reverse(parents), F.concat(_domain(host), F.when(path == "", "/").otherwise(path)))

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import operator
+import os
 import re
 import string
 from collections import Counter, defaultdict
@@ -205,3 +206,30 @@ def unigram_scores(texts: list[str | None], training: list[str | None]) -> list[
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def url_verdict(url: str | None, rules: tuple, listed: set[str]) -> tuple:
+    """A plain URL's host, path, rule, verdict and most specific listed key."""
+    host, slash, rest = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = host.translate(_ASCII_LOWER), slash + rest
+    domains = [host.split(".", cuts)[-1] for cuts in range(host.count(".") + 1)]
+    key = next((key for key in [host + (path or "/"), *domains] if key in listed), None)
+    fitting = [(name + start, verdict) for verdict, name, start in rules if name in domains and path.startswith(start)]
+    rule, verdict = max(fitting, key=lambda rule: len(rule[0]), default=(None, "block" if key else "allow"))
+    return host, path, rule, verdict, key
+
+
+def differenced(pages: list[tuple[str, list[str]]], nearby: int) -> list[list[str]]:
+    """Each page's lines without those of its nearest pages. All pages must have their lines in one common order."""
+    order, kept = sorted(range(len(pages)), key=lambda number: (pages[number][0], str(number))), {}
+    for place, number in enumerate(order):
+        (url, lines), partners = pages[number], defaultdict(list)
+        for side in (order[:place][::-1], order[place + 1 :]):
+            for other_url, other_lines in (pages[other] for other in side[:nearby]):
+                nearness = len(os.path.commonprefix([url.split("/")[2:-1], other_url.split("/")[2:-1]]))
+                if nearness and not set(lines) <= set(other_lines):
+                    partners[nearness].append(set(other_lines))
+                    break
+        shared = set.intersection(*partners[max(partners)]) if partners else set()
+        kept[number] = [line for line in lines if line not in shared]
+    return [kept[number] for number in range(len(pages))]

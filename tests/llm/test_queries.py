@@ -52,11 +52,13 @@ def test_toxicity_of_held_out_documents(spark, data_folder):
     assert rejected[0] < 0.05 and rejected[1] > 0.75
 
 
-def test_url_verdicts(spark, tiny_folder):
-    for row in by_id(queries.url_verdicts(spark, tiny_folder), "page_id"):
-        is_unwanted = not set(re.split("[.-]", row["host"])).isdisjoint(queries.UNWANTED_TRADES)
-        assert row["listed_key"] == (row["host"] if is_unwanted else None)
-        assert row["rule"] or row["verdict"] == ("block" if is_unwanted else "allow")
+def test_url_verdicts(spark, data_folder):
+    folder = os.path.join(data_folder, "sf0.01")
+    urls = [row["url"] for row in table(folder, "pages")]
+    hosts = (plain.url_verdict(url, (), set())[0] for url in urls)
+    listed = {host for host in hosts if not set(re.split("[.-]", host)).isdisjoint(queries.UNWANTED_TRADES)}
+    found = [tuple(row.values())[1:] for row in by_id(queries.url_verdicts(spark, folder), "page_id")]
+    assert listed and found == [plain.url_verdict(url, queries.URL_RULES, listed) for url in urls]
 
 
 def test_repeated_passages(spark, tiny_folder, texts):
@@ -151,6 +153,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tiny_folder, texts):
     ]
 
 
+def test_a_very_long_text_goes_through_every_stage_whole(spark, tiny_folder):
+    body = "\n".join([prose(1, 30)] * 3000)
+    # The address is made up.
+    docs = documents(spark, [f"{body} jo@example.org"])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, tiny_folder))
+    expected = Tokenizer.from_file(queries.word_tokens().path).encode(f"{body} <EMAIL>", add_special_tokens=False).ids
+    ids = np.frombuffer(b"".join(row["ids"] for row in by_id(docs, "piece")), "<u4")
+    assert len(expected) > 100_000 and ids.tolist() == [*expected, 0]
+
+
 def test_the_pipeline_on_empty_tables(spark, tiny_folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_schema(f"{tiny_folder}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")

@@ -47,6 +47,13 @@ def test_rules_come_before_the_list(spark, keys_at_once):
     ] == CASES
 
 
+def test_a_listed_host_of_any_length_is_blocked_with_its_subdomains(spark):
+    host = "label." * 60 + "org"
+    urls = [f"http://{name}/x" for name in (host, "a." * 20_000 + host, f"x{host}", host[6:])]
+    judged = by_id(filter_urls(pages(spark, urls), keys(spark, [host])), "page_id")
+    assert [row["listed_key"] for row in judged] == [host, host, None, None]
+
+
 def test_the_cascade_is_exact_where_its_first_filter_is_not(spark):
     universe = [f"site{number}.org" for number in range(30_000)]
     cascade = build_cascade(keys(spark, [*universe[::7], "elsewhere"]), keys(spark, universe * 2).repartition(4))
