@@ -34,8 +34,13 @@ def _common_start(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of `a` and each prefix of `b`."""
-    row = np.zeros(len(b) + 1, np.int32)
+    """The length of the longest common subsequence of `a` and each prefix of `b`.
+
+    A whole row of the table is one number, whose bits are 0 where the length grows (Crochemore et al., IPL 2001).
+    """
+    level = everywhere = (1 << len(b)) - 1
     for item in a:
-        row[1:] = np.maximum.accumulate(np.where(b == item, row[:-1] + 1, row[1:]))
-    return row
+        matches = level & int.from_bytes(np.packbits(b == item, bitorder="little"), "little")
+        level = (level + matches | level - matches) & everywhere
+    bits = np.frombuffer((level ^ everywhere).to_bytes(len(b) // 8 + 1, "little"), np.uint8)
+    return np.cumulative_sum(np.unpackbits(bits, count=len(b), bitorder="little"), include_initial=True)

@@ -5,6 +5,7 @@ The reader takes broken markup as a browser would, in time that is linear in the
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -13,11 +14,13 @@ PROSE = 1  # in a paragraph, heading, quotation, list item or table cell
 HEADLINE = 2
 ARTICLE = 4  # in what the page declares to be its content
 LINK = 8  # nothing but links
-FURNITURE = 16  # in a menu, footer, sidebar, advert, notice or comment
-WRAPPED = 32  # likewise, but by an element that may also wrap the article
-_HIDDEN = 64
+FURNITURE = 16  # in a menu, footer, sidebar or dialog, or among the readers' comments
+WRAPPED = 32  # in an element that looks like furniture, but may also wrap the article
+NAMED = 64  # in an element that is named like furniture, even if it does wrap an article
+_HIDDEN = 128
 
-_PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE_TAGS = _HEADING_TAGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _BLOCK_TAGS = _PROSE_TAGS | frozenset(
     """address article aside body br center details dialog div dl fieldset figure footer form header hgroup hr html
     legend main menu nav ol section summary table tbody tfoot thead tr ul""".split()
@@ -32,7 +35,14 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies share sidebar social sponsor sponsored subscribe toolbar""".split()
 )
-_LAYOUT_WORDS = frozenset("has no with without category tag".split())
+_COMMENT_WORDS = frozenset("comment comments replies".split())
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsored".split())
+# Words that only say where or what kind such a part is, and words that show a name to describe the page instead.
+_QUALIFIERS = frozenset(
+    """area bar block bottom box buttons container inline left links list posts reader right section site slot top
+    user widget wrapper""".split()
+)
+_LAYOUT_WORDS = frozenset("has no with without category tag layout".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -54,10 +64,13 @@ class Page(NamedTuple):
     links: list[str]
 
 
-def read_page(html: str) -> Page:
-    """Drop markup, scripts and styles, decode references, and turn white space within a block into one space."""
+def read_page(html: str, inline_adverts: bool = True) -> Page:
+    """Drop markup, scripts and styles, decode references, and turn white space within a block into one space.
+
+    An advert in the middle of a line cannot be told apart later, so it goes now unless `inline_adverts` are wanted.
+    """
     title, lines, kinds, links = None, [], [], []
-    elements, pieces, unlinked = _OpenElements(), [], False
+    elements, pieces, unlinked = _OpenElements(inline_adverts), [], False
     parts = iter([*_MARKUP.split(html.removeprefix("\ufeff")), None, None, "", "hr", ""])
     for text, raw_tag, raw_text, closing, tag, attributes in zip(*[parts] * 6, strict=True):
         kind = elements.kind
@@ -86,8 +99,8 @@ def read_page(html: str) -> Page:
 class _OpenElements:
     """The elements around the current position, and the `kind` of text that they make it."""
 
-    def __init__(self):
-        self.kind, self.saw_link = 0, False
+    def __init__(self, inline_adverts: bool):
+        self.kind, self.saw_link, self._inline_adverts = 0, False, inline_adverts
         self._block, self._stack, self._counts = "", [], Counter()
 
     def open(self, tag: str, attributes: dict[str, str]) -> None:
@@ -105,6 +118,8 @@ class _OpenElements:
             self.kind, self._block = _block_kind(tag, attributes, self.kind), tag
         elif tag == "a" and "href" in attributes:
             self.kind, self.saw_link = self.kind | LINK, True
+        if not (is_block or self._inline_adverts) and any(_says_only(it, _ADVERT_WORDS) for it in _names(attributes)):
+            self.kind |= _HIDDEN
 
     def close(self, tag: str) -> None:
         closed = None
@@ -122,15 +137,28 @@ def _block_kind(tag: str, attributes: dict[str, str], kind: int) -> int:
         kind |= FURNITURE
     elif tag == "form" or (tag == "header" and not kind & ARTICLE):
         kind |= WRAPPED
-    if attributes and tag not in ("html", "body", "main"):
-        for name in " ".join(attributes.get(each, "") for each in ("class", "id", "role")).split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            is_header = "header" in words and not kind & ARTICLE
-            if (is_header or not _FURNITURE_WORDS.isdisjoint(words)) and _LAYOUT_WORDS.isdisjoint(words):
-                kind |= FURNITURE if words[0] in _FURNITURE_WORDS else WRAPPED
+    for words in () if tag in ("html", "body", "main") else _names(attributes):
+        if kind & ARTICLE:
+            # An article's own headings and sections are named after their subjects, such as "related-work".
+            is_furniture = tag not in _HEADING_TAGS and _says_only(words, _FURNITURE_WORDS)
+        else:
+            is_furniture = "header" in words or not _FURNITURE_WORDS.isdisjoint(words)
+            is_furniture = is_furniture and _LAYOUT_WORDS.isdisjoint(words) and words[0] != "content"
+        if is_furniture:
+            kind |= FURNITURE if _says_only(words, _COMMENT_WORDS) else WRAPPED | NAMED
     return kind
 
 
+def _names(attributes: dict[str, str]) -> Iterator[list[str]]:
+    """The words of each class, id and role."""
+    for name in " ".join(attributes.get(each, "") for each in ("class", "id", "role")).split() if attributes else ():
+        yield [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _says_only(words: list[str], subjects: frozenset[str]) -> bool:
+    return not subjects.isdisjoint(words) and all(word in subjects or word in _QUALIFIERS for word in words)
+
+
 def _decoded(text: str) -> str:
     """The text with its references decoded. A number beyond Unicode is shortened first, as it may not parse."""
     return unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", text) if "&#" in text else text)

@@ -1,35 +1,36 @@
 """Extracting the main text of web pages by deleting what they share with their nearest neighbours.
 
 Pages of one host with similar paths come from one template. Sorted by host and path, each page is paired with
-the nearer of the two pages beside it, or with both if they are equally near. The pair's lines are aligned by
-their longest common subsequence, and the aligned lines are template.
+the nearer of the two pages beside it, or with both if they are equally near; copies of the page are passed over.
+The pair's lines are aligned by their longest common subsequence, and the aligned lines are template.
 
-Two things differencing cannot know are taken from the markup where a page offers them: paragraphs of a declared
-article stay even if a neighbour has them too, and furniture goes even if its text differs on every page.
+Two articles may quote the same paragraph. So a paragraph of a declared article is template only if every nearby
+page of the host has it too, and there are at least two of them. Furniture whose text differs on every page is
+beyond differencing, and goes by its markup afterwards.
 
 Each page is parsed once and its lines are shuffled once, into ranges of equal size that ignore host borders.
-The first and last page of a range are also sent to the range beside it, so the cuts do not affect the result.
+The first and last pages of a range are also sent to the ranges beside it, so the cuts do not affect the result.
 """
 
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import takewhile
+from itertools import chain, islice, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from ebbwatch.llm.alignment import aligned_positions
 from ebbwatch.llm.batches import as_batch, batch_rows, text_chunks, whole_text
-from ebbwatch.llm.html_lines import ARTICLE, FURNITURE, HEADLINE, LINK, PROSE, WRAPPED, read_page
+from ebbwatch.llm.html_lines import ARTICLE, FURNITURE, HEADLINE, LINK, NAMED, PROSE, WRAPPED, read_page
 from ebbwatch.llm.url_filter import host_of, path_of
 from ebbwatch.session import shuffle_width
 
-# With the same title, a neighbour that leaves less than this share of a page's text is the same article.
-_OWN_SHARE = 0.2
+# So many pages to either side of a page count as near it.
+NEARBY = 4
 _SEPARATOR = "\x00"
 
 
@@ -41,23 +42,30 @@ class _Lines(NamedTuple):
     key: str
     range: int
     guest: bool
-    title: str
+    headline: str
     text: str
     kinds: bytes
 
 
+class _Ranges(NamedTuple):
+    """The first key of each range, and the lowest and highest key that it needs to see."""
+
+    starts: list[str]
+    lowest: list[str]
+    highest: list[str]
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row for each (`page_id`, `url`, `html`) row: its id, its URL and its main `text`, a line per block.
 
     `n_shared_lines` were deleted by differencing and `n_marked_lines` after that by their markup. A null page
     has an empty text. A page without a host, alone on its host, or only between copies of itself has no partner
-    and is judged by its markup. Equal URLs are ordered by id, and repeated rows are repeated.
+    and is judged by its markup. Equal URLs are ordered by id, and repeated rows are repeated. Very long pages are
+    aligned whole, other columns are left behind, and an empty table stays empty.
     """
     key = F.concat_ws(_SEPARATOR, host_of("url"), path_of("url"), F.col("page_id").cast("string")).alias("key")
     rows = pages.select("page_id", F.make_valid_utf8("url").alias("url"), key, whole_text("html").alias("html"))
-    ranges = rows.select("key").repartitionByRange(shuffle_width(pages.sparkSession), "key")
-    edges = ranges.groupBy(F.spark_partition_id().alias("range")).agg(F.min("key"), F.max("key")).drop("range")
-    edges = sorted(map(tuple, edges.collect()))
+    ranges = _ranges(rows.select("key"))
 
     identity = list(to_arrow_schema(rows.select("page_id", "url").schema))
     types = [pa.string(), pa.int32(), pa.bool_(), pa.string(), pa.string(), pa.binary()]
@@ -65,67 +73,102 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     result = pa.schema(
         [*identity, ("text", pa.string()), ("n_shared_lines", pa.int64()), ("n_marked_lines", pa.int64())]
     )
-    lines = rows.mapInArrow(partial(_parse, edges=edges, schema=parsed), from_arrow_schema(parsed))
-    ordered = lines.repartitionById(max(len(edges), 1), "range").sortWithinPartitions("key", "text")
+    lines = rows.mapInArrow(partial(_parse, ranges=ranges, schema=parsed), from_arrow_schema(parsed))
+    ordered = lines.repartitionById(max(len(ranges.starts), 1), "range").sortWithinPartitions("key", "text")
     return ordered.mapInArrow(partial(_difference, schema=result), from_arrow_schema(result))
 
 
-def _parse(
-    batches: Iterator[pa.RecordBatch], edges: list[tuple[str, str]], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    later_starts = [first for first, _ in edges[1:]]
+def _ranges(keys: DataFrame) -> _Ranges:
+    """Cut the keys into ranges. What is collected is the few keys at either end of each."""
+    dealt = keys.repartitionByRange(shuffle_width(keys.sparkSession), "key").withColumn("range", F.spark_partition_id())
+    ranks = (F.dense_rank().over(Window.partitionBy("range").orderBy(order("key"))) for order in (F.asc, F.desc))
+    ends = dealt.withColumn("rank", F.least(*ranks)).where(F.col("rank") <= NEARBY)
+    ends = sorted(row[1] for row in ends.groupBy("range").agg(F.sort_array(F.collect_set("key"))).collect())
+    known = [key for each in ends for key in each]
+    return _Ranges(
+        [each[0] for each in ends],
+        [known[max(bisect_left(known, each[0]) - NEARBY, 0)] for each in ends],
+        [known[min(bisect_left(known, each[-1]) + NEARBY, len(known) - 1)] for each in ends],
+    )
+
+
+def _parse(batches: Iterator[pa.RecordBatch], ranges: _Ranges, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in text_chunks(batch["html"]):
             parsed = []
             for page_id, url, key, html in batch_rows(batch[chunk]):
-                page, home = read_page(html), bisect_right(later_starts, key)
-                headlines = [line for line, kind in zip(page.lines, page.kinds, strict=True) if kind & HEADLINE]
-                content = "\n".join([page.title, *headlines]), "\n".join(page.lines), bytes(page.kinds)
-                for target in range(home - (key == edges[home][0]), home + (key == edges[home][1]) + 1):
-                    if 0 <= target < len(edges):
-                        parsed.append(_Lines(page_id, url, key, target, target != home, *content))
+                page, home = read_page(html, inline_adverts=False), bisect_right(ranges.starts, key) - 1
+                marked = zip(page.lines, page.kinds, strict=True)
+                headline = "\n".join(line for line, kind in marked if kind & HEADLINE and _is_article(kind))
+                content = headline and f"{page.title}\n{headline}", "\n".join(page.lines), bytes(page.kinds)
+                for target in range(bisect_left(ranges.highest, key), bisect_right(ranges.lowest, key)):
+                    parsed.append(_Lines(page_id, url, key, target, target != home, *content))
             yield as_batch(parsed, schema)
 
 
 def _difference(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     def extracted(pages: list[_Lines | None]) -> pa.RecordBatch:
-        triples = zip(pages, pages[1:], pages[2:], strict=False)
-        return as_batch([_extract(page, before, after) for before, page, after in triples if not page.guest], schema)
+        places = (at for at in range(NEARBY, len(pages) - NEARBY) if pages[at] and not pages[at].guest)
+        rows = [_extract(pages[at], pages[at - NEARBY : at][::-1], pages[at + 1 : at + 1 + NEARBY]) for at in places]
+        return as_batch(rows, schema)
 
-    recent: list[_Lines | None] = [None]
+    recent: list[_Lines | None] = [None] * 2 * NEARBY
     for batch in batches:
         for chunk in text_chunks(batch["text"]):
-            recent = [*recent[-2:], *map(_Lines._make, batch_rows(batch[chunk]))]
+            recent = [*recent[-2 * NEARBY :], *map(_Lines._make, batch_rows(batch[chunk]))]
             yield extracted(recent)
-    yield extracted([*recent[-2:], None])
+    yield extracted([*recent[-2 * NEARBY :], *[None] * NEARBY])
 
 
-def _extract(page: _Lines, *neighbours: _Lines | None) -> tuple:
+def _extract(page: _Lines, *sides: list[_Lines | None]) -> tuple:
     lines = page.text.splitlines()
-    alignments = _alignments(page, lines, [other for other in neighbours if other])
-    own = []
-    for number, kind in enumerate(page.kinds):
-        shared = [number in aligned for aligned in alignments]
-        if not any(shared) or (kind & PROSE and (_is_article(kind) or not all(shared))):
-            own.append((lines[number], kind))
-    if any(_is_article(kind) for _, kind in own):
-        kept = [line for line, kind in own if _is_article(kind) or kind == PROSE | HEADLINE]
-    else:
-        kept = [line for line, kind in own if not kind & (FURNITURE | WRAPPED) and (kind & HEADLINE or not kind & LINK)]
-    return page.page_id, page.url, "\n".join(kept), len(lines) - len(own), len(own) - len(kept)
-
-
-def _alignments(page: _Lines, lines: list[str], neighbours: list[_Lines]) -> list[set[int]]:
-    """The page's lines that align with each of its nearest neighbours on the host, copies of it apart."""
-    sizes = [0 if kind & (FURNITURE | WRAPPED) else len(line) for line, kind in zip(lines, page.kinds, strict=True)]
-    by_nearness: dict[int, list[set[int]]] = {0: []}
-    for other in neighbours:
-        if nearness := _shared_steps(page.key, other.key):
+    shared = _template(page, lines, sides)
+    own = [(lines[number], kind) for number, kind in enumerate(page.kinds) if number not in shared]
+    kept = _without_furniture(own)
+    return page.page_id, page.url, "\n".join(kept), len(shared), len(own) - len(kept)
+
+
+def _template(page: _Lines, lines: list[str], sides: Sequence[list[_Lines | None]]) -> set[int]:
+    """The lines to delete: loose text that one partner has, and prose that all have."""
+    further = [_alignments(page, lines, side) for side in sides]
+    beside = [found for side in further for found in islice(side, 1)]
+    partners = [aligned for nearness, aligned in beside if nearness == max(each for each, _ in beside)]
+    shared, in_article = set(), set()
+    for number in set().union(*partners):
+        if not page.kinds[number] & PROSE:
+            shared.add(number)
+        elif all(number in aligned for aligned in partners):
+            (in_article if _is_article(page.kinds[number]) else shared).add(number)
+    if in_article and len(nearby := [aligned for _, aligned in chain(beside, *further)]) > 1:
+        shared |= in_article.intersection(*nearby)
+    return shared
+
+
+def _alignments(page: _Lines, lines: list[str], side: list[_Lines | None]) -> Iterator[tuple[int, set[int]]]:
+    """How near each page of the host to one side is, and which of our lines align with it. Copies are left out.
+
+    A copy has the same title over the same headline of an article, or else has every line that is not furniture.
+    """
+    content = {number for number, kind in enumerate(page.kinds) if not kind & (FURNITURE | WRAPPED)}
+    for other in filter(None, side):
+        if (nearness := _shared_steps(page.key, other.key)) and not (page.headline and page.headline == other.headline):
             aligned = set(aligned_positions(lines, other.text.splitlines()))
-            left = sum(size for number, size in enumerate(sizes) if number not in aligned)
-            if left > (_OWN_SHARE * sum(sizes) if page.title and page.title == other.title else 0):
-                by_nearness.setdefault(nearness, []).append(aligned)
-    return by_nearness[max(by_nearness)]
+            if not aligned.issuperset(content or range(len(lines))):
+                yield nearness, aligned
+
+
+def _without_furniture(marked: list[tuple[str, int]]) -> list[str]:
+    """The most trusted part of a page that has any body text: a declared article, unmarked text, or wrapped prose."""
+    choices = (
+        lambda kind: _is_article(kind) and not kind & NAMED or kind == PROSE | HEADLINE,
+        lambda kind: _is_article(kind) or kind == PROSE | HEADLINE,
+        lambda kind: not kind & (FURNITURE | WRAPPED) and (kind & HEADLINE or not kind & LINK),
+        lambda kind: kind & (PROSE | LINK | FURNITURE) == PROSE,
+    )
+    declared = any(_is_article(kind) for _, kind in marked)
+    parts = [[each for each in marked if wanted(each[1])] for wanted in (choices[:2] if declared else choices[2:])]
+    with_body = (part for part in parts if any(not kind & HEADLINE for _, kind in part))
+    return [line for line, _ in next(with_body, parts[-1] if declared else parts[0])]
 
 
 def _shared_steps(ours: str, theirs: str) -> int:

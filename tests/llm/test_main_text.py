@@ -1,5 +1,6 @@
 """Reading pages as lines, aligning them and deleting templates. All pages here are made up."""
 
+import random
 import time
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from ebbwatch.llm.alignment import aligned_positions
 from ebbwatch.llm.html_lines import read_page
-from ebbwatch.llm.main_text import extract_main_text
+from ebbwatch.llm.main_text import NEARBY, extract_main_text
 from ebbwatch.sources.scratch import literal_frame
 from tests.llm import plain
 from tests.llm.corpora import by_id, prose, with_clashes
@@ -81,7 +82,7 @@ def test_copies_and_one_shared_paragraph_do_not_cost_an_article(spark):
     ) == articles
 
 
-def test_markup_removes_changing_furniture_and_protects_the_article(spark):
+def test_markup_removes_changing_furniture_and_differencing_reaches_into_the_article(spark):
     def page(at):
         return f"""<body class="sidebar"><header><h1>Site {at}</h1></header><nav>Menu {at}</nav>
             <div class=ad>Buy {at}</div><form><div class="page has-sidebar">
@@ -90,7 +91,52 @@ def test_markup_removes_changing_furniture_and_protects_the_article(spark):
             <div class="comments"><article><p>First {at}</article></div>Loose {at}<footer>Foot {at}</footer>"""
 
     found = extracted(spark, [(f"http://a.org/{at}", page(at)) for at in range(3)])
-    assert found == [f"Title {at}\nOn every page.\nOwn {at}" for at in range(3)]
+    assert found == [f"Title {at}\nOwn {at}" for at in range(3)]
+
+
+def test_a_paragraph_of_an_article_stays_unless_all_of_several_nearby_pages_have_it(spark):
+    def page(host, at, quoted):
+        return f"http://{host}/{at}", f"<main><p>Own {at}{'<p>Quoted' * quoted}<p>Subscribe today.</main>"
+
+    found = extracted(spark, [page("a.org" if at < 4 else "b.org", at, at < 3) for at in range(6)])
+    assert found[:4] == ["Own 0\nQuoted", "Own 1\nQuoted", "Own 2\nQuoted", "Own 3"]
+    assert found[4:] == ["Own 4\nSubscribe today.", "Own 5\nSubscribe today."]
+
+
+@pytest.mark.parametrize("size", [5, 60])
+def test_a_long_template_under_one_title_goes_however_short_the_story_is(spark, size):
+    template = "".join(f"<p>{prose(-line, 12)}" for line in range(100, 120))
+    pages = [(f"http://a.org/{at}", f"<title>News</title>{template}<p>{prose(at, size)}") for at in range(4)]
+    assert extracted(spark, pages) == [prose(at, size) for at in range(4)]
+
+
+def test_names_delete_neither_an_articles_own_prose_nor_its_ancestors(spark):
+    cases = {
+        '<article><h2 id="related-work">A</h2><section id="social-history"><p>B</section></article>': "A\nB",
+        '<article><p>A <span class="ad">BUY NOW</span>B<div class="share-buttons"><p>Tweet</div></article>': "A B",
+        '<div class="content-sidebar-wrap"><p>A<div class="sidebar"><p>Links</div></div>': "A",
+        '<div class="sidebar-right"><article><p>A</article><p>Links</div>': "A",
+        '<article><p>A</article><div class="related"><article><p>Teaser</article></div>': "A",
+        '<div class="page-nav-wrap"><p>A<p><a href="/">Home</a></div><div id="comments"><p>First!</div>': "A",
+    }
+    assert extracted(spark, [(None, html) for html in cases]) == list(cases.values())
+
+
+def test_unmarked_pages_lose_what_plain_pairing_and_alignment_take(spark):
+    draw, pages = random.Random(6), []
+    for number in range(150):
+        url = f"http://{draw.choice('aaabbc')}.org/{draw.choice(['', 'x/', 'x/y/', 'z/'])}{draw.randrange(30)}"
+        lines = [f"line {each}" for each in sorted(draw.sample(range(7), draw.randint(1, 5)))]
+        pages.append((url, lines + [f"own {number}"] * draw.randint(0, 1)))
+    found = extracted(spark, [(url, "".join(f"<p>{line}" for line in lines)) for url, lines in pages])
+    assert found == ["\n".join(lines) for lines in plain.differenced(pages, NEARBY)]
+
+
+def test_two_very_long_pages_in_different_orders_are_aligned_soon():
+    lines, started = list(range(20_000)), time.process_time()
+    assert len(aligned_positions(lines, [*lines[15_000:], *lines[:15_000]])) == 15_000
+    assert 200 < len(aligned_positions(lines, random.Random(1).sample(lines, len(lines)))) < 350
+    assert time.process_time() - started < 10
 
 
 def test_odd_pages(spark):
