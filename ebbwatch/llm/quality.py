@@ -25,12 +25,20 @@ from ebbwatch.sources.scratch import materialize
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+# What ordinary prose has of these classes in any script. The rest is small letters, other letters and spaces.
+PROSE_SHARES = {"upper case": 0.025, "digit": 0.01, "punctuation": 0.04, "symbol": 0.004, "other": 0.001}
+CHARACTERS_PER_WORD = 6
+
 
 class Rules(NamedTuple):
     """The limits of the base rules, of the two distances and of what makes a reference.
 
     A distance may exceed its limit by what chance explains at the document's length. A word is common when
     it is at least `common_share` of its language, so a language has at most the inverse of that many.
+
+    Every language counts as if it had `prior_words` more words of ordinary prose, none of them common. That hardly
+    matters to a large language, and gives a small one a reference that its own junk cannot set. As far as a reference
+    rests on this guess, its characters may be up to `prior_distance` further off.
     """
 
     min_words: int = 10
@@ -40,7 +48,8 @@ class Rules(NamedTuple):
     min_judged_characters: int = 250
     min_judged_words: int = 30
     common_share: float = 0.002
-    min_reference_words: int = 2000
+    prior_words: int = 2000
+    prior_distance: float = 0.3
     max_languages: int = 2000
 
 
@@ -53,6 +62,7 @@ class Reference(NamedTuple):
     classes: np.ndarray
     words: np.ndarray
     bins: np.ndarray
+    guessed_share: float
 
 
 def assess_quality(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -60,8 +70,9 @@ def assess_quality(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     `base_failed` marks texts with too few words, or too many in five-word windows that recur; a null text has
     no words. `character_distance` and `word_distance` run from 0 to 1. They are null, and reject nothing, when
-    the text is too short or its language has too little text for a reference. Rows with a null `lang` form a
-    language of their own, and repeated rows are judged alike.
+    the text is too short. Every language has a reference, however small it is and even if it has no common word.
+    Rows with a null `lang` form a language of their own, and repeated rows are judged alike. A very long text is
+    counted whole, other columns are left behind, and an empty table stays empty.
 
     A reference counts each family of copies once, so that no one text can redefine its language. It is made
     from all that pass the base rules, and then again without those that diverge from the first.
@@ -104,7 +115,7 @@ def _language_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, p
 
 
 def _candidate_words(texts: DataFrame, rules: Rules) -> dict[str, list[str]]:
-    """For each language with enough text, a short list of words that is sure to hold all common ones.
+    """For each language, a short list of words that is sure to hold all common ones.
 
     A chunk reports only the words that have half the common share in it. What goes unreported of a word is
     then under half that share overall, so a common word's reports add up to the other half at least.
@@ -118,7 +129,7 @@ def _candidate_words(texts: DataFrame, rules: Rules) -> dict[str, list[str]]:
 
     reports = texts.drop("doc_id").mapInArrow(report, "lang string, word string, n bigint")
     sums = materialize(reports.groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    totals = sums.where(f"word IS NULL AND n >= {rules.min_reference_words}").selectExpr("lang", "n AS total")
+    totals = sums.where("word IS NULL").selectExpr("lang", "n AS total")
     candidates = sums.join(totals, "lang").where(F.col("n") >= half * F.col("total"))
     lists = candidates.groupBy("lang").agg(F.sort_array(F.collect_list("word"))).take(rules.max_languages + 1)
     if len(lists) > rules.max_languages:
@@ -150,19 +161,25 @@ def _families(profiles: DataFrame) -> DataFrame:
 def _references(overall: dict[str, list], trusted: dict[str, list], rules: Rules) -> dict[str, tuple]:
     """The fields of each language's `Reference`, from the totals of all documents and of the trusted ones."""
     references = {}
-    for language, (classes, words) in trusted.items():
-        if words.sum() >= rules.min_reference_words:
-            shares = np.minimum(words / words.sum(), overall[language][1] / overall[language][1].sum())[:-1]
-            common = np.argsort(-shares, kind="stable")[: np.count_nonzero(shares >= rules.common_share)]
-            bins = np.full(len(words), len(common).bit_length())
-            bins[common] = np.log2(np.arange(len(common)) + 1)
-            references[language] = (classes / classes.sum(), np.bincount(bins, words) / words.sum(), bins)
+    fixed = np.array([PROSE_SHARES.get(name, 0) for name in text_profiles.CHARACTER_CLASSES])
+    for language, (all_classes, all_words) in overall.items():
+        classes, words = trusted.get(language, (0 * all_classes, 0 * all_words))
+        script = (fixed == 0) * (all_classes + 1)
+        guess = (fixed + (1 - fixed.sum()) * script / script.sum()) * CHARACTERS_PER_WORD * rules.prior_words
+        characters = classes.sum() + guess.sum()
+
+        shares = np.minimum(*(counts[:-1] / (counts.sum() + rules.prior_words) for counts in (words, all_words)))
+        common = np.argsort(-shares, kind="stable")[: np.count_nonzero(shares >= rules.common_share)]
+        bins = np.full(len(words), len(common).bit_length())
+        bins[common] = np.log2(np.arange(len(common)) + 1)
+        binned = np.bincount(bins, words) / words.sum() if len(common) else np.ones(1)
+        references[language] = ((classes + guess) / characters, binned, bins, guess.sum() / characters)
     return references
 
 
 def _totals(profiles: DataFrame) -> dict[str, list[np.ndarray]]:
-    """The sums of the class counts and of the word counts, for each language that has words to count."""
-    cells = profiles.where(F.size("words") > 1).select("lang", F.posexplode(F.concat("classes", "words")))
+    """The sums of the class counts and of the word counts, for each language."""
+    cells = profiles.select("lang", F.posexplode(F.concat("classes", "words")))
     sums = cells.groupBy("lang", "pos").agg(F.sum("col").alias("n"))
     rows = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "n")))["n"]).collect()
     return {language: np.split(np.array(counts), [len(text_profiles.CHARACTER_CLASSES)]) for language, counts in rows}
@@ -181,15 +198,14 @@ def _compared(profiles: DataFrame, references: dict[str, tuple], rules: Rules) -
 def _compare(batch: pa.RecordBatch, references: dict[str, tuple], rules: Rules) -> pa.Array:
     distances, diverges = np.full((2, len(batch)), np.nan), np.zeros(len(batch), bool)
     for language, rows in _by_language(batch):
-        if language not in references:
-            continue
         reference = Reference(*references[language])
         classes, words = (
             batch[name].take(rows).flatten().to_numpy().reshape(len(rows), -1) for name in ("classes", "words")
         )
         binned = words @ np.eye(len(reference.words))[reference.bins]
+        character_limit = np.hypot(rules.max_character_distance, reference.guessed_share * rules.prior_distance)
         for distance, counts, expected, limit, least in (
-            (distances[0], classes, reference.classes, rules.max_character_distance, rules.min_judged_characters),
+            (distances[0], classes, reference.classes, character_limit, rules.min_judged_characters),
             (distances[1], binned, reference.words, rules.max_word_distance, rules.min_judged_words),
         ):
             size = counts.sum(1)

@@ -1,11 +1,13 @@
 """The base counts against plain counting, and the verdicts of the distances."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.quality import assess_quality, jensen_shannon_distance
-from tests.llm import plain
+from tests.llm import plain, plain_quality
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 
 CLEAN = [prose(seed, 20 + 4 * seed) for seed in range(100)]
@@ -42,11 +44,30 @@ def test_junk_goes_and_prose_stays_even_when_most_of_the_corpus_is_copies_of_jun
     assert not any(row["base_failed"] for row in found)
 
 
-def test_short_texts_and_rare_languages_are_not_judged(spark):
-    rows = documents(spark, ["A B C D E F G H I J", JUNK[0], JUNK[0], *CLEAN])
-    found = by_id(assess_quality(rows.withColumn("lang", F.when(F.col("doc_id") == 1, "rare"))))
-    assert {(row["kept"], row["character_distance"], row["word_distance"]) for row in found[:2]} == {(True, None, None)}
-    assert not found[2]["kept"]
+def test_short_texts_are_not_judged_but_rare_languages_and_unspaced_scripts_are(spark):
+    draw = random.Random(4)
+    unspaced = [" ".join("".join(map(chr, draw.choices(range(0x4E00, 0x5E00), k=9))) for _ in range(40)) for _ in CLEAN]
+    languages = {
+        None: (["A B C D E F G H I J", *CLEAN], JUNK[:1]),
+        "rare": (CLEAN[-2:], JUNK[:1]),
+        "only junk": ([], JUNK[3:]),
+        "unspaced": (unspaced, [" ".join(f"$$${number}###" for number in range(100, 140))]),
+        "rare and unspaced": (unspaced[:1], []),
+    }
+    rows = [(lang, text, kept) for lang, parts in languages.items() for kept in (1, 0) for text in parts[1 - kept]]
+    lang = F.get(F.lit([row[0] for row in rows]), F.col("doc_id").cast("int"))
+    found = by_id(assess_quality(documents(spark, [row[1] for row in rows]).withColumn("lang", lang)))
+    assert [row["kept"] for row in found] == [row[2] for row in rows]
+    assert [(row["character_distance"] is None, row["word_distance"] is None) for row in found] == [
+        (len(text) < 250, len(text.split()) < 30) for _, text, _ in rows
+    ]
+
+
+def test_distances_and_verdicts_are_those_of_plain_histograms(spark):
+    texts = CLEAN + JUNK + JUNK[1:2] * 5 + ODD_TEXTS
+    found = by_id(assess_quality(documents(spark, texts)))
+    expected = [pytest.approx(each) for each in plain_quality.verdicts(texts)]
+    assert [(row["kept"], row["character_distance"], row["word_distance"]) for row in found] == expected
 
 
 def test_distances_do_not_depend_on_partitioning(spark):
