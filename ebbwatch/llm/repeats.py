@@ -22,11 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ebbwatch.llm import suffixes
 from ebbwatch.llm.batches import text_chunks, text_function, whole_groups, whole_text
 from ebbwatch.llm.frames import SPANS, as_splittable, materialize_and_free, unused_name, with_edited_text, with_fields
-from ebbwatch.llm.words import character_spans, merged, split_words, without_spans
+from ebbwatch.llm.words import WORD, character_spans, merged, split_words, without_spans
 
 # A version is a hash of the text, which tells apart the documents that share an id.
 _DOCUMENT = ["doc_id", "version"]
-_WORD = r"[^\x20\x09-\x0D]+"
 _SUFFIXES_AT_ONCE = 4096
 _OUTCOME = f"""struct<n_words: bigint, n_repeated_words: bigint, n_removed_words: bigint,
     repeated_spans: {SPANS}, removed_spans: {SPANS}, remainder: string>"""
@@ -50,7 +49,7 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
 
     Null and short texts stay as they are, and so do rows without an id, which take no part. Repeated rows
     are the same document, and not a repeat of it. Different texts with one id are different documents, in the
-    order of their hashes.
+    order of their hashes. A very long text is searched whole, other columns are kept, and an empty table stays empty.
     """
     if not 0 < repeats.seed_words <= repeats.min_words:
         raise ValueError("A seed needs at least one word, and at most min_words.")
@@ -89,8 +88,9 @@ def _shared_anchors(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
 def _suffixes(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     """Each anchor with the words of its windows: the `suffix` from it on, and the `prefix` before it, reversed."""
-    words = F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")
-    rows = texts.join(anchors, _DOCUMENT).select(*_DOCUMENT, "anchors", words)
+    words = F.regexp_extract_all("text", F.lit(WORD), 0).alias("words")
+    # Repeats of one row would all go to the same buckets, however many there are.
+    rows = texts.dropDuplicates(_DOCUMENT).join(anchors, _DOCUMENT).select(*_DOCUMENT, "anchors", words)
     return rows.select(*_DOCUMENT, "words", F.inline("anchors")).selectExpr(
         *_DOCUMENT,
         "position",

@@ -4,7 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from ebbwatch.llm import repeats as repeats_module
 from ebbwatch.llm.repeats import Repeats, remove_repeats
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -64,5 +66,19 @@ def test_different_texts_with_one_id_are_different_documents(spark, repeats):
     assert sorted(found.collect()) == [(*row, "mine") for row in expected]
 
 
+def test_many_repeats_of_one_row_fill_no_bucket(spark, monkeypatch):
+    sizes, match = [], repeats_module._match
+
+    def measured(suffixes, window):
+        sizes.extend(row["count"] for row in suffixes.groupBy("bucket").count().collect())
+        return match(suffixes, window)
+
+    monkeypatch.setattr(repeats_module, "_match", measured)
+    rows = spark.range(100_001).select(F.expr("if(id = 0, 2L, 1L) AS doc_id"), F.lit(prose(1, 52)).alias("text"))
+    found = remove_repeats(rows).groupBy("doc_id", "n_repeated_words", "n_removed_words").count()
+    assert sorted(found.collect()) == [(1, 52, 0, 100_000), (2, 52, 52, 1)]
+    assert max(sizes) <= 2
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
