@@ -113,7 +113,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
     and `contaminated` is the verdict. These replace columns of the same names.
 
     Each row is judged by its own text, so repeated rows get equal results. A null text has no words, and an
-    empty benchmark hits nothing.
+    empty benchmark hits nothing. A very long text is scanned whole, other columns are kept, and an empty table
+    of documents stays empty.
     """
     rows, findings, working = _with_findings(documents, benchmark, overlap, cut=False)
     return with_fields(rows, findings.dropFields("word_spans", "remainder")).drop(*working)
@@ -129,7 +130,7 @@ def decontaminate(
 
     "documents" drops the contaminated ones, "spans" cuts the passages out of every document, and "both"
     drops the contaminated ones and cuts the passages out of the rest. Rows without a hit stay as they are,
-    null texts included.
+    null texts included. Very long texts, repeated rows and empty tables fare as in `find_contamination`.
     """
     if remove not in ("documents", "spans", "both"):
         raise ValueError(f"Cannot remove {remove!r}")

@@ -84,7 +84,7 @@ def cut_pieces(documents: DataFrame, tokens: Tokens, capacity: int = 2048) -> Da
 
     Returns `doc_id`, `piece` from 0, the `start` of the piece among its document's ids, its `length`, and its
     `ids` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is
-    tokenized, even if it is repeated or has no id.
+    tokenized, even if it is repeated or has no id. Other columns are left behind, and an empty table has no pieces.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"json": Path(tokens.path).read_text(encoding="utf-8")})
     rows = documents.select("doc_id", whole_text("text").alias("text"))

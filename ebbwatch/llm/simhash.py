@@ -50,7 +50,8 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the smallest
     `doc_id` that links lead to, the document's own included. Null and empty texts share the fingerprint zero
-    and are linked like any others. Repeated rows are repeated, and a null id never names a component.
+    and are linked like any others. Repeated rows are repeated, and a null id never names a component. A very
+    long text is fingerprinted whole, other columns are left behind, and an empty table stays empty.
     """
     signed = _signed(documents, F.col("doc_id"), shingle_words)
     rooted = _rooted_leaves(signed, max_distance)
@@ -63,7 +64,8 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each group, with all its columns: the one with the smallest `doc_id`, nulls last.
 
     Different texts that share an id, or have none, are different documents, and their hashes break a tie. Of
-    rows with the same id and text, any one stands for all. Null and empty texts form one group.
+    rows with the same id and text, any one stands for all. Null and empty texts form one group, a very
+    long text is fingerprinted whole, and an empty table stays empty.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
     rooted = _rooted_leaves(_signed(documents, identity, shingle_words), max_distance)

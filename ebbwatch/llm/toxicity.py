@@ -118,7 +118,8 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
 def score_toxicity(documents: DataFrame, classifier: Classifier, column: str = "score") -> DataFrame:
     """Add the probability that each whole `text` is toxic, replacing any column of that name.
 
-    Nothing but the text enters a score, so repeated rows score alike. A null or wordless text scores 0.
+    Nothing but the text enters a score, so repeated rows score alike. A null or wordless text scores 0, and
+    a very long one is read to its last window. Other columns are kept, and an empty table stays empty.
     """
     words, characters, *network = classifier
     shared = documents.sparkSession.sparkContext.broadcast((tuple(words), tuple(characters), network))
@@ -131,7 +132,7 @@ def score_toxicity(documents: DataFrame, classifier: Classifier, column: str = "
 
 
 def drop_toxic(documents: DataFrame, classifier: Classifier, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold, with the same columns."""
+    """The documents that score below the threshold, and not on it, with the same columns. See `score_toxicity`."""
     score = unused_name(documents, "score")
     return score_toxicity(documents, classifier, score).where(F.col(score) < threshold).drop(score)
 

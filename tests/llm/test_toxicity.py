@@ -9,6 +9,7 @@ import pytest
 from ebbwatch.llm import recurrent
 from ebbwatch.llm.lexicon import Inputs
 from ebbwatch.llm.toxicity import THRESHOLD, Classifier, Training, drop_toxic, score_toxicity, train_classifier
+from ebbwatch.llm.words import split_words
 from ebbwatch.sources.scratch import literal_frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 
@@ -52,6 +53,41 @@ def test_gradients_equal_finite_differences():
             weights[name][index] -= 1e-7
 
 
+def score_by_hand(classifier: Classifier, text: str) -> float:
+    """The network run word by word over every window of a text of plain words."""
+    weights, size = classifier.weights, classifier.window
+
+    def vector(word: str) -> np.ndarray:
+        padded = f" {word} ".encode()
+        runs = [padded[at : at + length] for length in (3, 4, 5, 6) for at in range(len(padded) - length + 1)]
+        rows = classifier.characters.rows(np.array([int.from_bytes(run, "little") for run in runs], np.uint64))
+        (own,) = classifier.words.rows(split_words(pa.array([word])).hashes())
+        return np.concatenate([weights["words"][own], weights["characters"][rows[rows > 0]].sum(0)])
+
+    def states(vectors: list[np.ndarray], direction: int) -> list[np.ndarray]:
+        found = [np.zeros(weights["recurrent"].shape[2])]
+        for each in vectors:
+            given = (weights["input"][direction] @ each + weights["gate_bias"][direction, :, 0]).reshape(3, -1)
+            recalled = (weights["recurrent"][direction] @ found[-1]).reshape(3, -1)
+            update, reset = 1 / (1 + np.exp(-given[1:] - recalled[1:]))
+            found.append((1 - update) * found[-1] + update * np.tanh(given[0] + reset * recalled[0]))
+        return found[1:]
+
+    vectors, worst = [vector(word) for word in text.split()], -np.inf
+    last = max(len(vectors) - size, 0)
+    for window in (vectors[start : start + size] for start in [*range(0, last, classifier.stride), last]):
+        outputs = np.hstack([states(window, 0), states(window[::-1], 1)[::-1]])
+        pooled = np.average(outputs, axis=0, weights=np.exp(outputs @ weights["attention"]))
+        worst = max(worst, pooled @ weights["output"] + weights["bias"][0])
+    return 1 / (1 + np.exp(-worst))
+
+
+def test_a_score_is_that_of_the_worst_window_read_word_by_word(classifier):
+    texts = [prose(3000, 96), prose(3001, 97), prose(3002, 400), f"{prose(3003, 300)} zorgle"]
+    expected = [score_by_hand(classifier, text) for text in texts]
+    assert classifier.scores(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+
+
 def test_unseen_texts_and_unseen_forms_of_a_word_are_told_apart(classifier):
     clean, toxic = ([make(seed, seed % 200) for seed in range(1005, 1105)] for make in (prose, insulting))
     inflected = [insulting(seed, 50, ["ZORGLINGS", "wexworts"]) for seed in range(2000, 2020)]
