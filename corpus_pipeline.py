@@ -3,8 +3,9 @@
 Toxic documents go, then near copies, then documents that a benchmark contaminates. Personal data in the rest is
 replaced by tags, and the texts are tokenized and packed. Each stage is stored before the next one reads it.
 
-`sf_dir` holds the Parquet tables `documents`, `labels` and `benchmark`. Every stage takes empty tables, nulls,
-repeated rows and further columns as its operator's docstring says.
+`sf_dir` holds the Parquet tables `documents`, `labels` and `benchmark`. In every stage an empty table stays empty,
+a null text counts as an empty one, and a very long text is read whole. All stages but the last keep further columns
+as they are, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,42 @@ from ebbwatch.llm.frames import materialize_and_free
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier trained on the folder's labels does not reject."""
+    """The documents that a classifier trained on the folder's labels does not reject.
+
+    A score on the threshold rejects. Texts without words stay, and repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_classifier(spark, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The first document of each group of near copies.
+
+    Null ids come last, and a hash of the text breaks a tie of ids. Repeated rows are copies, as are all empty texts.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of which less than a twentieth comes from the benchmark."""
+    """The documents of which less than a twentieth comes from the benchmark.
+
+    Texts without words stay, and repeated rows stay or go together.
+    """
     return decontamination.decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with tags in place of addresses, card numbers and phone numbers."""
+    """All documents, with tags in place of addresses, card numbers and phone numbers.
+
+    A null text stays null, and repeated rows are redacted alike.
+    """
     return pii.redact(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their token ids, each at its place in a sequence of at most 2048 tokens."""
+    """The documents' pieces with their token ids, each at its place in a sequence of at most 2048 tokens.
+
+    An empty text is the end id alone. Every row is packed, and pieces of equal length go in the order of their ids.
+    """
     pieces = packing.pack_documents(docs, queries.word_tokens())
     return pieces.selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"

@@ -68,9 +68,9 @@ def test_each_fold_is_graded_on_its_own_test_rows_and_one_without_train_rows_has
     rows = backtest.backtest(run, point_in_time.known_panels(run, extract.sources).labelled_categories(), folds=4)
     assert set(values(rows.where("fold_no = 1"), "train_rows", "p_14", *backtest.GRADES)) == {(0, *[None] * 4)}
 
-    usual, columns = rows.where("fold_no > 1").withColumn("fold_no", rows.fold_no - 1), [*SERIES_WEEK, "fold_no", "label"]
-    tested = statements.result("fold_members", "FROM {} WHERE split = 'test'")
-    assert_same_rows(usual.select(*columns).toArrow(), tested.select(columns))
+    usual = rows.where("fold_no > 1").withColumn("fold_no", rows.fold_no - 1)
+    tested = statements.result("fold_members", "SELECT * EXCLUDE (split) FROM {} WHERE split = 'test'")
+    assert_same_rows(usual.select(*tested.column_names).toArrow(), tested)
     sizes = Counter((row["fold_no"], row["split"]) for row in statements.result("fold_members").to_pylist())
     for number, (_, folder) in enumerate(values(run.store.read(backtest.FOLDS), "fold_no", "model")[1:], 1):
         fold = sorted(usual.where(f"fold_no = {number}").collect())
