@@ -14,6 +14,8 @@ _IDS = pa.list_(pa.uint32())
 _ENCODED_AT_ONCE_BYTES = 32 << 10
 _LOOKED_UP_AT_ONCE_BYTES = 8 << 20
 _REMEMBERED_BYTES = 5 << 20
+_WORDS_PER_LINE = 32
+_DIVIDER = "^"
 
 
 class TextEncoder:
@@ -49,6 +51,7 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._words, self._spellings = pa.array([], pa.string()), pa.array([], _IDS)
+        self._divider = self._ids(pa.array([_DIVIDER]))[0].as_py()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """As for whole texts."""
@@ -65,7 +68,27 @@ class WordEncoder(TextEncoder):
         words, known = pc.ascii_split_whitespace(texts), len(self._words)
         # Words are numbered as they first appear, so those that are remembered keep their numbers.
         numbered = pa.concat_arrays([self._words.cast(texts.type), words.values]).dictionary_encode()
-        spellings = pa.concat_arrays([self._spellings, self._ids(numbered.dictionary[known:])])
+        spellings = pa.concat_arrays([self._spellings, self._word_ids(numbered.dictionary[known:])])
         remembered = next(text_chunks(numbered.dictionary, _REMEMBERED_BYTES))
         self._words, self._spellings = numbered.dictionary[remembered], spellings[remembered]
         return words.offsets.to_numpy().copy(), numbered.indices[known:], spellings
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. The tokenizer is slow to start on a text, so words go in lines with a divider.
+
+        A line in which the divider's id turns up more often than it was put in is done again word by word.
+        """
+        if len(self._divider) != 1 or not len(words):
+            return self._ids(words)
+        starts = np.arange(0, len(words), _WORDS_PER_LINE)
+        ended = pc.binary_join_element_wise(words.cast(pa.string()), _DIVIDER, " ")
+        lines = self._ids(pc.binary_join(pa.ListArray.from_arrays([*starts, len(words)], ended), " "))
+        dividers = np.add.reduceat(lines.values.to_numpy() == self._divider[0], lines.offsets.to_numpy()[:-1])
+        is_clear = dividers == np.diff(starts, append=len(words))
+
+        ids = lines.filter(is_clear).flatten().to_numpy()
+        ends = np.flatnonzero(ids == self._divider[0])
+        divided = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        again = np.repeat(~is_clear, _WORDS_PER_LINE)[: len(words)]
+        places = np.where(again, len(divided) + np.cumsum(again), np.cumsum(~again)) - 1
+        return pa.concat_arrays([divided, self._ids(words.filter(again))]).take(places)

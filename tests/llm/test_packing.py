@@ -32,7 +32,7 @@ def test_the_tree_finds_the_tightest_bin(case):
 def test_sequences_give_back_every_document(spark, vocabulary):
     tokens = Tokens(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), 0, vocabulary.startswith("word"))
     texts = ["a " * 63, "a " * 64, "It's ΟΔΟΣ e\u0301 \u0301x<|endoftext|> 12 \x1c\x85", *ODD_TEXTS, prose(0, 20_000)]
-    texts += [prose(seed, seed) for seed in range(30)]
+    texts += [*(prose(seed, seed) for seed in range(30)), "x^2 ^ ^^ y^", prose(99, 300)]
     placed = pack_documents(with_clashes(documents(spark, texts), "ids", "offset"), tokens, capacity=64)
     pieces = sorted(placed.collect(), key=lambda row: (row.doc_id, row.piece))
     sequences = {
