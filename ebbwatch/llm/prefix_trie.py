@@ -66,7 +66,7 @@ def prefix_trie(paths: DataFrame, fan_in: int = 256, block_bytes: int = CHUNK_BY
     rows = paths.selectExpr("path", "conv_id", *(f"{count}L AS {name}" for name, count in counts.items()))
     ranges, passes = shuffle_width(paths.sparkSession), []
     while ranges:
-        dealt = rows.repartitionByRange(ranges, "path", "conv_id") if ranges > 1 else rows.coalesce(1)
+        dealt = rows.repartitionByRange(ranges, "path", "conv_id") if ranges > 1 else rows.repartition(1)
         peel = partial(peel_range, whole=ranges == 1, block_bytes=block_bytes)
         peeled = materialize(dealt.sortWithinPartitions("path").mapInArrow(peel, from_arrow_schema(PEELED)))
         passes.append(peeled.where("path IS NULL"))

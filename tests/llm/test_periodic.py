@@ -43,7 +43,8 @@ def test_grouping_gives_the_longest_lyndon_words(letters):
 @given(st.lists(REPETITIVE, max_size=3), st.sampled_from([(6, 4), (2, 2), (9, 3)]))
 def test_all_runs_are_found_and_none_crosses_into_the_next_sequence(sequences, limits):
     starts = np.cumsum([0, *map(len, sequences)]).tolist()
-    expected = [(at + start, *rest) for at, each in zip(starts, sequences) for start, *rest in plain.runs(each, *limits)]
+    found = [plain.runs(each, *limits) for each in sequences]
+    expected = [(at + start, *rest) for at, runs in zip(starts, found) for start, *rest in runs]
     assert runs_of(sequences, *limits) == expected
 
 

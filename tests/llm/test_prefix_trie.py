@@ -63,7 +63,10 @@ def test_very_deep_conversations_take_no_more_passes(spark):
     nodes = prefix_trie.prefix_trie(prefix_trie.conversation_paths(turns))
     assert nodes.count() == 1 + 15_000 + 2 * 5000
     assert sorted(nodes.where("depth IN (0, 15000, 15001)").select(*FIGURES).collect()) == [
-        (0, 0, None, 2, 1, 2, 30_000), (0, 15_000, 0, 2, 2, 2, 2), (0, 15_001, 0, 1, 1, 1, 0), (1, 15_001, 0, 1, 1, 1, 0)
+        (0, 0, None, 2, 1, 2, 30_000),
+        (0, 15_000, 0, 2, 2, 2, 2),
+        (0, 15_001, 0, 1, 1, 1, 0),
+        (1, 15_001, 0, 1, 1, 1, 0),
     ]
 
 
