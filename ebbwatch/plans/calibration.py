@@ -52,6 +52,7 @@ def calibrate(run: Run, labelled: DataFrame, model: Model) -> DataFrame:
 
 def with_stored_calibration(store: Store, scored: DataFrame, model: Model) -> DataFrame:
     """The model's scores, with `p_calibrated` if the store has a calibration for that very model."""
-    knots = store.read_optional(CALIBRATIONS)
-    calibration = knots and Calibration.from_table(knots.where(F.col("model") == model.fingerprint))
+    if (knots := store.read_optional(CALIBRATIONS)) is None:
+        return scored
+    calibration = Calibration.from_table(knots.where(F.col("model") == model.fingerprint))
     return calibration.apply(scored) if calibration else scored

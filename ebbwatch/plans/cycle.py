@@ -121,8 +121,8 @@ def run_cycle(run: Run, inputs: Inputs, only: str | None = None) -> DataFrame:
 
     After a stop or a failure, calling this again continues with the first unfinished stage.
     """
-    needs_model = inputs.model is None and not _finished_before(run, TRAINING)
-    week = FIRST_WEEK_STAGES if needs_model else STAGES
+    has_model = inputs.model or in_charge(run.store, run.monday).bundle or _finished_before(run, TRAINING)
+    week = STAGES if has_model else FIRST_WEEK_STAGES
     stages = [stage for stage in week if only in (None, stage.name)]
     if not stages:
         raise ValueError(f"There is no stage {only!r}")

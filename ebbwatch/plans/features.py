@@ -89,5 +89,5 @@ def earlier_build(run: Run) -> Build | None:
 
 def _earlier_pins(run: Run) -> list[Row]:
     builds = run.store.read_optional(PANEL_BUILDS)
-    pins = [pin for pin in builds.collect() if pin.panel_end < run.monday] if builds else []
+    pins = [] if builds is None else [pin for pin in builds.collect() if pin.panel_end < run.monday]
     return [pin for pin in pins if pin.panel_end == max(pins).panel_end]

@@ -199,7 +199,8 @@ class Store:
 
     def superseded(self, name: str) -> list[str]:
         """A table's old and unfinished writes: the folders that neither it nor a pinned version of it uses."""
-        table, catalogs = self.table(name), filter(None, map(self.read_optional, (PUBLICATION, PANEL_BUILDS)))
+        table = self.table(name)
+        catalogs = [catalog.read() for catalog in map(self.table, (PUBLICATION, PANEL_BUILDS)) if catalog.exists()]
         pinned = [entry for catalog in catalogs for entry in catalog.where(catalog.table_name == name).collect()]
         return table.folders_outside([table.version(), *(entry.table_version for entry in pinned)])
 

@@ -70,3 +70,9 @@ def weighted_aucs(labels, scores, weights) -> np.ndarray:
     wins = (1 + np.sign(scores[labels == 1][:, None] - scores[labels == 0])) / 2
     pairs = positive.sum(axis=0) * negative.sum(axis=0)
     return (positive * (wins @ negative)).sum(axis=0) / np.where(pairs > 0, pairs, np.nan)
+
+
+def stability_index(baseline_counts, current_counts) -> float:
+    """The population stability index of two histograms."""
+    then, now = (np.maximum(np.divide(counts, sum(counts)), 1e-6) for counts in (baseline_counts, current_counts))
+    return float(((now - then) * np.log(now / then)).sum())
