@@ -11,7 +11,6 @@ A slot serves half a byte. For each of its 16 values it has one cell, which hold
 four bits, each in favour of the bit that it is. So half a byte costs each predictor one look-up.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +28,7 @@ END = b"\n"
 PRIOR_COUNT = 0.25
 # Cells hold log-odds in steps of this size, as one signed byte each.
 ODDS_STEP = 1 / 10
+# No bit is held to be surer than this, so the eight probabilities of a byte can be multiplied in single precision.
 MOST_ODDS = 11.0
 # The map is linear between these log-odds and their negatives.
 MAP_KNOTS = (1.0, 3.0)

@@ -184,7 +184,10 @@ def run_report(documents: DataFrame) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log10 probability by context mixing and by unigrams, both learned from nine tenths of them."""
+    """Each document's log10 probability by context mixing and by unigrams, both learned from nine tenths of them.
+
+    A document without an id is scored, but is neither learned from nor called held out.
+    """
     documents = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     training = documents.where(~held_out)
