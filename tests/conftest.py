@@ -8,6 +8,13 @@ import pytest
 from ebbwatch.session import start_session
 from ebbwatch.sources.schemas import INVOICES, SCHEMAS
 
+_CONF = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    # Thousands of small queries make much garbage and much generated code.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=768m",
+}
+
 # The columns that the rough copy of the tables has gaps in.
 _GAPS = {
     INVOICES: SCHEMAS[INVOICES].names,
@@ -18,7 +25,7 @@ _GAPS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    session = start_session("local[*]", _CONF)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
