@@ -66,6 +66,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return reader(spark, "parquet", rows.schema).load(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into the shared checkpoint folder.
+
+    Unlike a Parquet table, this keeps the partitions and the order within them, and is read one row at a time. So it
+    suits sorted rows and very large ones. Spark's cleaner frees it, and no `scratch_scope`.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialise independent frames side by side."""
     return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
