@@ -11,6 +11,7 @@ A slot serves half a byte. For each of its 16 values it has one cell, which hold
 four bits, each in favour of the bit that it is. So half a byte costs each predictor one look-up.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -101,8 +102,8 @@ class Tables:
         return cells
 
 
-def count_cells(counts: np.ndarray, tables: Tables, texts: pa.Array) -> None:
-    """Add every byte of the texts to the counts of its cells.
+def visited_cells(tables: Tables, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cells of every byte of the texts, some at a time, with how many bytes each stands for. Cells can recur.
 
     Windows that no predictor can tell apart are merged first, because sorting them costs less than visiting cells.
     """
@@ -115,10 +116,10 @@ def count_cells(counts: np.ndarray, tables: Tables, texts: pa.Array) -> None:
         part <<= unseen
     windows.sort()
     firsts = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
-    repeats = np.diff(firsts, append=len(windows)).astype(counts.dtype)
+    repeats = np.diff(firsts, append=len(windows)).astype(np.uint32)
     for start in range(0, len(firsts), _COUNTED_AT_ONCE):
         part = slice(start, start + _COUNTED_AT_ONCE)
-        np.add.at(counts, tables.cells(windows[firsts[part]]).ravel(), np.tile(repeats[part], 2 * PREDICTORS))
+        yield tables.cells(windows[firsts[part]]).ravel(), np.tile(repeats[part], 2 * PREDICTORS)
 
 
 def cell_odds(counts: np.ndarray) -> np.ndarray:

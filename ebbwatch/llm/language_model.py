@@ -1,12 +1,14 @@
 """Scoring texts by how well a context-mixing model of the corpus compresses them.
 
 Training counts every byte of every training text in each of its contexts. Tasks count by themselves and shuffle
-only their counters, each stretch of which is summed by one task. No text is shuffled, in training or in scoring,
-and no frequent context makes one task larger than another.
+only their counters, each stretch of which is summed by one task, so no frequent context makes a task large.
+
+The tables grow with the corpus. While they are within a checked size they are broadcast, and no text is shuffled.
+Larger ones stay spread over the cluster, and texts fetch the cells that they need. The scores are the same.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -14,60 +16,90 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.batches import batch_rows, text_chunks, text_function, whole_text
-from ebbwatch.llm.context_mixing import Learning, Tables, cell_odds, code_lengths, count_cells
-from ebbwatch.llm.frames import with_fields
+from ebbwatch.llm.context_mixing import Learning, Tables, cell_odds, code_lengths, visited_cells
+from ebbwatch.llm.frames import materialize_and_free, unused_name, with_fields
+from ebbwatch.llm.stretches import Excerpt, Stretches, by_stretch, map_texts, places
 from ebbwatch.session import shuffle_width
+from ebbwatch.sources.scratch import checkpointed
 
 _BYTES_PER_SLOT = 16
+_EARLY_SLOTS = 1 << 17
+_SLOTS_PER_ROOT = 16
 _FEWEST_SLOT_BITS = 12
+_LONGEST_STRETCH = 1 << 20
 # A large chunk has enough short texts to keep the other lanes busy beside its longest one.
 _CHUNK_BYTES = 8 << 20
 _SORTED_BYTES = 4 << 20
 # A task hands in its 32-bit counters before one of them can overflow.
 _BYTES_PER_TALLY = 1 << 30
+# A task that cannot hold the tables keeps about this many counters, and as many visits that are yet to be added.
+_CELLS_PER_TALLY = 1 << 21
+_COST = "struct<n_bytes: bigint, score: double, bits_per_byte: double>"
+
+Visits = tuple[np.ndarray, np.ndarray]
 
 
 class LanguageModel(NamedTuple):
-    """What the predictors have learned: the log-odds in each cell of their hashed tables."""
+    """What the predictors have learned: the log-odds in each cell of their hashed tables, as an array or stored."""
 
     tables: Tables
-    odds: np.ndarray
+    odds: np.ndarray | Stretches
+
+
+def tables_for(n_bytes: int) -> Tables:
+    """Tables for a corpus of this size. New contexts come in proportion to it at first, and then as its square root."""
+    slots = min(n_bytes // _BYTES_PER_SLOT, _EARLY_SLOTS + _SLOTS_PER_ROOT * math.isqrt(n_bytes))
+    return Tables(max(slots.bit_length(), _FEWEST_SLOT_BITS))
 
 
-def train_language_model(documents: DataFrame, max_slot_bits: int = 18) -> LanguageModel:
+def train_language_model(documents: DataFrame, max_broadcast_bytes: int = 128 << 20) -> LanguageModel:
     """Count the contexts of each whole `text`. Repeated rows count each time, and a null text is an empty one.
 
-    The tables grow with the corpus, up to `2 ** max_slot_bits` slots for each predictor. That bounds the model,
-    which is collected and broadcast, to 256 bytes a slot. Beyond it every byte is still counted, but more contexts
-    share a slot. The model of an empty table takes eight bits for each byte.
+    Tables of more than `max_broadcast_bytes` are never held whole, by a task or by the driver. That costs time and
+    changes no score. The model of an empty table takes eight bits for each byte.
     """
     texts = documents.select(whole_text("text").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tables = Tables(min(max((size // _BYTES_PER_SLOT).bit_length(), _FEWEST_SLOT_BITS), max_slot_bits))
-    stretch = 16 * math.ceil(tables.size / 16 / shuffle_width(documents.sparkSession))
-
-    tallies = texts.mapInArrow(partial(_tally, tables=tables, stretch=stretch), "start int, used binary, counts binary")
-    summed = tallies.repartition("start").sortWithinPartitions("start").mapInArrow(_sum, "start int, odds binary")
-    odds = np.zeros(tables.size, np.int32)
+    tables = tables_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    stretch = min(16 * math.ceil(tables.size / 16 / shuffle_width(documents.sparkSession)), _LONGEST_STRETCH)
+    fits = 4 * tables.size <= max_broadcast_bytes
+
+    tally = partial(_tally_in_place if fits else _tally_by_sorting, tables=tables, stretch=stretch)
+    tallies = texts.mapInArrow(tally, "start bigint, gaps binary, counts binary")
+    ordered = tallies.repartition("start").sortWithinPartitions("start")
+    summed = ordered.mapInArrow(partial(_sum, stretch=stretch), "start bigint, values binary")
+    if not fits:
+        return LanguageModel(tables, Stretches(checkpointed(summed), stretch))
+    odds = np.zeros(tables.size + stretch, np.int32)
     for start, cells in summed.collect():
         odds[start : start + stretch] = np.frombuffer(cells, "<i4")
-    return LanguageModel(tables, odds)
+    return LanguageModel(tables, odds[: tables.size])
+
 
+def text_costs(documents: DataFrame, model: LanguageModel, learning: Learning = Learning()) -> tuple[DataFrame, Column]:
+    """The rows, and over them a struct of the `n_bytes` predicted of each `text`, its `score` and `bits_per_byte`.
 
-def text_cost(spark: SparkSession, model: LanguageModel, learning: Learning = Learning()) -> Column:
-    """A struct of the `n_bytes` that are predicted of a row's `text`, its `score` and its `bits_per_byte`."""
-    tables, odds = model.tables, spark.sparkContext.broadcast(model.odds)
+    The rows may have gained a working column. The struct comes apart from them so that a caller can work it out in
+    one pass with other functions of the text.
+    """
+    tables = model.tables
 
-    def cost(texts: pa.Array) -> pa.Array:
-        lengths, bits = code_lengths(texts, tables, odds.value, learning)
+    def cost(texts: pa.Array, odds: np.ndarray | Excerpt) -> pa.Array:
+        lengths, bits = code_lengths(texts, tables, odds, learning)
         columns = {"n_bytes": lengths, "score": -bits * math.log10(2), "bits_per_byte": bits / lengths}
         return pa.record_batch(columns).to_struct_array()
 
-    return text_function(cost, "struct<n_bytes: bigint, score: double, bits_per_byte: double>", _CHUNK_BYTES)("text")
+    if not isinstance(model.odds, Stretches):
+        shared = documents.sparkSession.sparkContext.broadcast(model.odds)
+        return documents, text_function(lambda texts: cost(texts, shared.value), _COST, _CHUNK_BYTES)("text")
+
+    text, digest, result = whole_text("text"), unused_name(documents, "digest"), unused_name(documents, "cost")
+    costs = map_texts(documents.select(text.alias("text")), model.odds, partial(_needed, tables), cost, _COST)
+    keyed = documents.withColumn(digest, F.unhex(F.sha2(text, 256)))
+    return keyed.join(materialize_and_free(costs).toDF(digest, result), digest).drop(digest), F.col(result)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, learning: Learning = Learning()) -> DataFrame:
@@ -78,38 +110,74 @@ def score_texts(documents: DataFrame, model: LanguageModel, learning: Learning =
     Equal texts get equal scores, and an empty table stays empty. Columns with the three names are replaced, and
     all others are kept.
     """
-    return with_fields(documents, text_cost(documents.sparkSession, model, learning))
-
-
-def _tally(batches: Iterator[pa.RecordBatch], tables: Tables, stretch: int) -> Iterator[pa.RecordBatch]:
-    counts, counted = np.zeros(tables.size, np.uint32), 0
-    for texts in (batch["text"][rows] for batch in batches for rows in text_chunks(batch["text"], _SORTED_BYTES)):
-        count_cells(counts, tables, texts)
-        if (counted := counted + texts.nbytes) > _BYTES_PER_TALLY:
-            yield _packed(counts, stretch)
-            counts[:], counted = 0, 0
-    if counted:
-        yield _packed(counts, stretch)
-
-
-def _packed(counts: np.ndarray, stretch: int) -> pa.RecordBatch:
-    """Each stretch of counters as a bit for every counter and the values of those in use."""
-    starts = np.arange(0, len(counts), stretch, dtype=np.int32)
-    parts = [(part, part > 0) for part in np.split(counts, starts[1:])]
-    return pa.record_batch(
-        {
-            "start": starts,
-            "used": [np.packbits(used).tobytes() for _, used in parts],
-            "counts": [part.compress(used).tobytes() for part, used in parts],
-        }
-    )
-
-
-def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, cost = text_costs(documents, model, learning)
+    return with_fields(rows, cost).drop(*set(rows.columns) - set(documents.columns))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.Array]]:
+    """The texts in chunks, and the chunks in runs that are short enough for one tally."""
+    counted = 0
+
+    def run_of(texts: pa.Array) -> int:
+        nonlocal counted
+        return (counted := counted + texts.nbytes) // _BYTES_PER_TALLY
+
+    chunks = (batch["text"][rows] for batch in batches for rows in text_chunks(batch["text"], _SORTED_BYTES))
+    return map(itemgetter(1), groupby(chunks, run_of))
+
+
+def _tally_in_place(batches: Iterator[pa.RecordBatch], tables: Tables, stretch: int) -> Iterator[pa.RecordBatch]:
+    for run in _chunks(batches):
+        counts = np.zeros(tables.size, np.uint32)
+        for cells, repeats in (visits for texts in run for visits in visited_cells(tables, texts)):
+            np.add.at(counts, cells, repeats)
+        used = np.flatnonzero(counts > 0)
+        yield by_stretch(used, stretch, counts=counts[used])
+
+
+def _tally_by_sorting(batches: Iterator[pa.RecordBatch], tables: Tables, stretch: int) -> Iterator[pa.RecordBatch]:
+    for run in _chunks(batches):
+        for cells, counts in _merged(visits for texts in run for visits in visited_cells(tables, texts)):
+            yield by_stretch(cells, stretch, counts=counts)
+
+
+def _merged(visits: Iterable[Visits]) -> Iterator[Visits]:
+    """The visits added up by cell, in as many parts as bounded memory calls for. Each part's cells ascend."""
+
+    def added(parts: list[Visits]) -> Visits:
+        cells, repeats = map(np.concatenate, zip(*parts, strict=True))
+        distinct, numbers = np.unique(cells, return_inverse=True)
+        return distinct, np.bincount(numbers, repeats).astype(np.uint32)
+
+    waiting, unmerged = [], 0
+    for part in visits:
+        waiting.append(part)
+        if (unmerged := unmerged + len(part[0])) > _CELLS_PER_TALLY:
+            waiting, unmerged = [added(waiting)], 0
+            if len(waiting[0][0]) > _CELLS_PER_TALLY:
+                yield waiting.pop()
+    if waiting:
+        yield added(waiting)
+
+
+def _needed(tables: Tables, texts: pa.Array) -> np.ndarray:
+    """The different cells that coding the texts reads, in order."""
+    waiting, unmerged = [], 0
+    for cells, _ in visited_cells(tables, texts):
+        waiting.append(cells)
+        if (unmerged := unmerged + len(cells)) > max(_CELLS_PER_TALLY, len(waiting[0])):
+            waiting, unmerged = [_distinct(waiting)], 0
+    return _distinct(waiting)
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    cells = np.sort(np.concatenate(parts))
+    return cells[np.append(True, cells[1:] != cells[:-1])]
+
+
+def _sum(batches: Iterator[pa.RecordBatch], stretch: int) -> Iterator[pa.RecordBatch]:
     for start, tallies in groupby((row for batch in batches for row in batch_rows(batch)), itemgetter(0)):
-        total = None
-        for _, used, counts in tallies:
-            total = np.zeros(8 * len(used), np.int64) if total is None else total
-            cells = np.flatnonzero(np.unpackbits(np.frombuffer(used, np.uint8)).view(bool))
-            total[cells] += np.frombuffer(counts, np.uint32)
-        yield pa.record_batch({"start": pa.array([start], pa.int32()), "odds": [cell_odds(total).tobytes()]})
+        total = np.zeros(stretch, np.int64)
+        for _, gaps, counts in tallies:
+            total[places(gaps)] += np.frombuffer(counts, np.uint32)
+        yield pa.record_batch({"start": [start], "values": [cell_odds(total).tobytes()]})

@@ -192,8 +192,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     training = documents.where(~held_out)
     model, vocabulary = language_model.train_language_model(training), unigrams.count_tokens(training)
-    kept = ["doc_id", held_out.alias("held_out"), language_model.text_cost(spark, model).alias("cost")]
-    return unigrams.score_unigrams(documents, vocabulary, kept).selectExpr(
+    rows, cost = language_model.text_costs(documents, model)
+    kept = ["doc_id", held_out.alias("held_out"), cost.alias("cost")]
+    return unigrams.score_unigrams(rows, vocabulary, kept).selectExpr(
         "doc_id", "held_out", "n_tokens", "n_known", f"{vocabulary.tokens}L AS train_tokens", "base_score",
         "cost.score", "cost.bits_per_byte",
     )

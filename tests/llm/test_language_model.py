@@ -2,14 +2,16 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ebbwatch.llm import language_model, unigrams
-from ebbwatch.llm.context_mixing import Learning, Tables, _Mixers, code_lengths, spell
-from ebbwatch.llm.language_model import score_texts, train_language_model
+from ebbwatch.llm.context_mixing import Learning, Tables, _Mixers, code_lengths, spell, visited_cells
+from ebbwatch.llm.language_model import score_texts, tables_for, train_language_model
+from ebbwatch.llm.stretches import Stretches, by_stretch, places
 from tests.llm import plain, plain_mixing
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -22,9 +24,10 @@ def model(spark):
     return train_language_model(documents(spark, [prose(seed, 400) for seed in range(150)]))
 
 
-def test_scores_are_those_of_mixing_bit_by_bit(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "_BYTES_PER_TALLY", 100)
-    small = train_language_model(documents(spark, TRAINING))
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 30])
+def test_scores_are_those_of_mixing_bit_by_bit(spark, max_broadcast_bytes):
+    small = train_language_model(documents(spark, TRAINING), max_broadcast_bytes)
+    assert isinstance(small.odds, Stretches) == (max_broadcast_bytes == 0)
     assert small.tables.size == Tables(12).size
     counts = plain_mixing.count_bits(TRAINING, 12)
     rows = with_clashes(documents(spark, SCORED * 2, [*range(len(SCORED))] * 2), "score", "result")
@@ -58,9 +61,46 @@ def test_unseen_prose_costs_far_less_than_its_shuffled_letters_and_learning_help
     assert all(bits < code_lengths(texts, *model, Learning(0, 0))[1])
 
 
-def test_the_tables_grow_with_the_corpus_up_to_their_bound(spark, model):
+def test_the_tables_grow_with_the_corpus_at_every_size(model):
     assert model.tables.size == Tables(15).size
-    assert train_language_model(documents(spark, [prose(1, 30_000)]), max_slot_bits=13).tables.size == Tables(13).size
+    sizes = [tables_for(10**power).size for power in range(5, 16)]
+    assert sizes == sorted(set(sizes))
+
+
+def test_a_stored_model_scores_like_a_broadcast_one_across_blocks_and_copies(spark, model):
+    stored = train_language_model(documents(spark, [prose(seed, 400) for seed in range(150)]).repartition(3), 0)
+    texts = [*(prose(seed, 20 * seed) for seed in range(130, 170)), *[prose(7, 50)] * 500, *ODD_TEXTS]
+    rows = with_clashes(documents(spark, texts), "digest", "cost", "block")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        fetched = by_id(score_texts(rows, stored))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = by_id(score_texts(rows, model))
+    assert fetched == [pytest.approx(row) for row in expected] and list(fetched[0]) == list(expected[0])
+
+
+@pytest.mark.parametrize(
+    "tally, slot_bits",
+    [(language_model._tally_in_place, 12), *((language_model._tally_by_sorting, bits) for bits in (12, 30))],
+)
+def test_tallies_that_are_handed_in_early_lose_no_count(monkeypatch, tally, slot_bits):
+    for name, value in {"_BYTES_PER_TALLY": 6000, "_SORTED_BYTES": 500, "_CELLS_PER_TALLY": 3000}.items():
+        monkeypatch.setattr(language_model, name, value)
+    tables, texts = Tables(slot_bits), pa.array([prose(seed, 150) for seed in range(20)])
+    expected, found = Counter(), Counter()
+    for cells, repeats in visited_cells(tables, texts):
+        expected.update(cells.repeat(repeats).tolist())
+    parts = list(tally([pa.record_batch({"text": texts})], tables, 1 << slot_bits))
+    for row in (row for part in parts for row in part.to_pylist()):
+        found.update((row["start"] + places(row["gaps"])).repeat(np.frombuffer(row["counts"], np.uint32)).tolist())
+    assert len(parts) > 1 and found == expected
+    assert language_model._needed(tables, texts).tolist() == sorted(expected)
+
+
+def test_cells_at_the_ends_of_a_stretch_stay_in_it():
+    rows = by_stretch(np.array([16, 31, 32, 80]), 16).to_pylist()
+    assert [(row["start"], places(row["gaps"]).tolist()) for row in rows] == [(16, [0, 15]), (32, [0]), (80, [0])]
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 300, 1 << 20])
@@ -73,9 +113,10 @@ def test_unigram_scores_do_not_depend_on_what_is_broadcast(spark, max_broadcast_
     assert [tuple(row.values())[1:] for row in scored] == expected
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 30])
+def test_empty_tables(spark, max_broadcast_bytes):
     nothing, one = documents(spark, []), documents(spark, ["ab"])
-    untrained, vocabulary = train_language_model(nothing), unigrams.count_tokens(nothing)
+    untrained, vocabulary = train_language_model(nothing, max_broadcast_bytes), unigrams.count_tokens(nothing)
     assert score_texts(nothing, untrained).collect() == unigrams.score_unigrams(nothing, vocabulary).collect() == []
     assert score_texts(one, untrained).first().bits_per_byte == 8
     assert unigrams.score_unigrams(one, vocabulary).collect() == [(0, 2, 0, 0.0)]
