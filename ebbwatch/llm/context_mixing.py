@@ -8,7 +8,8 @@ The counts come from the training corpus. Weights and map start afresh with each
 read, so a text's cost depends on no other text that is scored. Many texts advance side by side.
 
 A slot serves half a byte. For each of its 16 values it has one cell, which holds the log-odds of that value's
-four bits, each in favour of the bit that it is. So half a byte costs each predictor one look-up.
+four bits, each in favour of the bit that it is. So half a byte costs each predictor one look-up. Values that begin
+alike share their first bits, so a slot is stored and sent as just the 15 nodes of its tree of bits.
 """
 
 from collections.abc import Iterator
@@ -38,6 +39,8 @@ LONGEST_STEP = 0.05
 
 _FOLDED = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower()
 _BITS_BELOW_LAST_BREAK = np.array([8 * (breaks % 128 >> 1).bit_length() for breaks in range(256)], np.uint64)
+_NODES = np.array([16 + value >> 4 - bit for value in range(16) for bit in range(4)])
+_SIGNS = np.array([1 if value >> 3 - bit & 1 else -1 for value in range(16) for bit in range(4)], np.int8)
 _GATES = np.arange(PREDICTORS + 1, dtype=np.int32)
 _CODED_AT_ONCE = 8192
 _COUNTED_AT_ONCE = 8192
@@ -122,15 +125,22 @@ def visited_cells(tables: Tables, texts: pa.Array) -> Iterator[tuple[np.ndarray,
         yield tables.cells(windows[firsts[part]]).ravel(), np.tile(repeats[part], 2 * PREDICTORS)
 
 
-def cell_odds(counts: np.ndarray) -> np.ndarray:
-    """The cells for the counts of whole slots. A cell is odd if its slot has been counted in at all."""
-    odds = np.empty((len(counts) // 16, 16, 4), np.int8)
+def node_odds(counts: np.ndarray) -> np.ndarray:
+    """For the counts of whole slots, 16 bytes each: the log-odds of a one at its nodes, numbered from 1 by level."""
+    odds = np.zeros((len(counts) // 16, 16), np.int8)
     for bit in range(4):
         halves = counts.reshape(len(odds), 1 << bit, 2, -1).sum(axis=3) + PRIOR_COUNT
         for_one = np.clip(np.rint(np.log(halves[..., 1] / halves[..., 0]) / ODDS_STEP), -127, 127).astype(np.int8)
         if bit == 0:
             for_one |= halves.sum(axis=2) > 2 * PRIOR_COUNT
-        odds[..., bit] = np.stack([-for_one, for_one], axis=2).reshape(len(odds), -1).repeat(8 >> bit, axis=1)
+        odds[:, 1 << bit : 2 << bit] = for_one
+    return odds.ravel()
+
+
+def cell_odds(nodes: np.ndarray) -> np.ndarray:
+    """The cells for the nodes of whole slots. A cell is odd if its slot has been counted in at all."""
+    odds = nodes.reshape(-1, 16).take(_NODES, axis=1)
+    odds *= _SIGNS
     return odds.view("<i4").ravel()
 
 

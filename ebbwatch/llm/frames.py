@@ -1,6 +1,7 @@
 """Small DataFrame helpers that several operators share."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,13 +54,14 @@ def bounded_shares(rows: DataFrame, key: Column, size: Column, limit: int) -> li
     return [F.pmod(F.xxhash64(key), F.lit(count)) == share for share in range(count)]
 
 
-def materialize_and_free(rows: DataFrame) -> DataFrame:
+def materialize_and_free(rows: DataFrame, stored: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Store the rows in the shared scratch folder, and give back the shuffle files that led to them at once."""
     conf = rows.sparkSession.conf
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        # A frame takes the setting over when it is made.
+        return stored(rows.select("*"))
     finally:
         conf.set(_FREE_SHUFFLES, before)
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.batches import batch_rows, text_chunks, text_function, whole_text
-from ebbwatch.llm.context_mixing import Learning, Tables, cell_odds, code_lengths, visited_cells
+from ebbwatch.llm.context_mixing import Learning, Tables, cell_odds, code_lengths, node_odds, visited_cells
 from ebbwatch.llm.frames import materialize_and_free, unused_name, with_fields
 from ebbwatch.llm.stretches import Excerpt, Stretches, by_stretch, map_texts, places
 from ebbwatch.session import shuffle_width
@@ -44,10 +44,10 @@ Visits = tuple[np.ndarray, np.ndarray]
 
 
 class LanguageModel(NamedTuple):
-    """What the predictors have learned: the log-odds in each cell of their hashed tables, as an array or stored."""
+    """What the predictors have learned: the log-odds at each node of their hashed tables, as an array or stored."""
 
     tables: Tables
-    odds: np.ndarray | Stretches
+    nodes: np.ndarray | Stretches
 
 
 def tables_for(n_bytes: int) -> Tables:
@@ -60,23 +60,24 @@ def train_language_model(documents: DataFrame, max_broadcast_bytes: int = 128 <<
     """Count the contexts of each whole `text`. Repeated rows count each time, and a null text is an empty one.
 
     Tables of more than `max_broadcast_bytes` are never held whole, by a task or by the driver. That costs time and
-    changes no score. The model of an empty table takes eight bits for each byte.
+    changes no score. Smaller ones take four times their size in each worker. The model of an empty table takes
+    eight bits for each byte.
     """
     texts = documents.select(whole_text("text").alias("text"))
     tables = tables_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     stretch = min(16 * math.ceil(tables.size / 16 / shuffle_width(documents.sparkSession)), _LONGEST_STRETCH)
-    fits = 4 * tables.size <= max_broadcast_bytes
+    fits = tables.size <= max_broadcast_bytes
 
     tally = partial(_tally_in_place if fits else _tally_by_sorting, tables=tables, stretch=stretch)
     tallies = texts.mapInArrow(tally, "start bigint, gaps binary, counts binary")
     ordered = tallies.repartition("start").sortWithinPartitions("start")
-    summed = ordered.mapInArrow(partial(_sum, stretch=stretch), "start bigint, values binary")
+    summed = ordered.mapInArrow(partial(_sum, stretch=stretch), "start bigint, nodes binary")
     if not fits:
-        return LanguageModel(tables, Stretches(checkpointed(summed), stretch))
-    odds = np.zeros(tables.size + stretch, np.int32)
-    for start, cells in summed.collect():
-        odds[start : start + stretch] = np.frombuffer(cells, "<i4")
-    return LanguageModel(tables, odds[: tables.size])
+        return LanguageModel(tables, Stretches(materialize_and_free(summed, checkpointed), stretch))
+    nodes = np.zeros(tables.size + stretch, np.int8)
+    for start, part in summed.collect():
+        nodes[start : start + stretch] = np.frombuffer(part, np.int8)
+    return LanguageModel(tables, nodes[: tables.size])
 
 
 def text_costs(documents: DataFrame, model: LanguageModel, learning: Learning = Learning()) -> tuple[DataFrame, Column]:
@@ -92,12 +93,12 @@ def text_costs(documents: DataFrame, model: LanguageModel, learning: Learning =
         columns = {"n_bytes": lengths, "score": -bits * math.log10(2), "bits_per_byte": bits / lengths}
         return pa.record_batch(columns).to_struct_array()
 
-    if not isinstance(model.odds, Stretches):
-        shared = documents.sparkSession.sparkContext.broadcast(model.odds)
-        return documents, text_function(lambda texts: cost(texts, shared.value), _COST, _CHUNK_BYTES)("text")
+    if not isinstance(model.nodes, Stretches):
+        shared = documents.sparkSession.sparkContext.broadcast({"nodes": model.nodes})
+        return documents, text_function(lambda texts: cost(texts, _cells_of(shared.value)), _COST, _CHUNK_BYTES)("text")
 
     text, digest, result = whole_text("text"), unused_name(documents, "digest"), unused_name(documents, "cost")
-    costs = map_texts(documents.select(text.alias("text")), model.odds, partial(_needed, tables), cost, _COST)
+    costs = map_texts(documents.select(text.alias("text")), model.nodes, partial(_needed, tables), cost, _COST)
     keyed = documents.withColumn(digest, F.unhex(F.sha2(text, 256)))
     return keyed.join(materialize_and_free(costs).toDF(digest, result), digest).drop(digest), F.col(result)
 
@@ -114,6 +115,14 @@ def score_texts(documents: DataFrame, model: LanguageModel, learning: Learning =
     return with_fields(rows, cost).drop(*set(rows.columns) - set(documents.columns))
 
 
+def _cells_of(shared: dict[str, np.ndarray]) -> np.ndarray:
+    """A worker keeps its copy of a broadcast from task to task, so it turns the nodes into cells only once."""
+    if "cells" not in shared:
+        shared["cells"] = cell_odds(shared["nodes"])
+        del shared["nodes"]
+    return shared["cells"]
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.Array]]:
     """The texts in chunks, and the chunks in runs that are short enough for one tally."""
     counted = 0
@@ -146,8 +155,11 @@ def _merged(visits: Iterable[Visits]) -> Iterator[Visits]:
 
     def added(parts: list[Visits]) -> Visits:
         cells, repeats = map(np.concatenate, zip(*parts, strict=True))
-        distinct, numbers = np.unique(cells, return_inverse=True)
-        return distinct, np.bincount(numbers, repeats).astype(np.uint32)
+        # With its place in its low bits, a cell needs only a plain sort, which is much faster than an indirect one.
+        bits = len(cells).bit_length()
+        keys = np.sort(cells << bits | np.arange(len(cells)))
+        firsts = np.flatnonzero(np.diff(keys >> bits, prepend=-1))
+        return keys[firsts] >> bits, np.add.reduceat(repeats[keys & (1 << bits) - 1], firsts, dtype=np.uint32)
 
     waiting, unmerged = [], 0
     for part in visits:
@@ -180,4 +192,4 @@ def _sum(batches: Iterator[pa.RecordBatch], stretch: int) -> Iterator[pa.RecordB
         total = np.zeros(stretch, np.int64)
         for _, gaps, counts in tallies:
             total[places(gaps)] += np.frombuffer(counts, np.uint32)
-        yield pa.record_batch({"start": [start], "values": [cell_odds(total).tobytes()]})
+        yield pa.record_batch({"start": [start], "nodes": [node_odds(total).tobytes()]})

@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.batches import batch_rows, text_chunks
+from ebbwatch.llm.context_mixing import cell_odds
+from ebbwatch.llm.frames import materialize_and_free
 from ebbwatch.sources.scratch import checkpointed
 
 _BLOCK_BYTES = 8 << 20
 
 
 class Stretches(NamedTuple):
-    """Stored `rows` of a `start` and the `length` 32-bit `values` from there on. A stretch of zeros needs no row."""
+    """Stored `rows` of a `start` and the `nodes` of the `length` cells from there on. An unused stretch has none."""
 
     rows: DataFrame
     length: int
@@ -71,7 +73,7 @@ def map_texts(
 ) -> DataFrame:
     """For each different `text`, its SHA-256 `digest` and the `result` that `compute` gives from the `needed` cells."""
     blocks = texts.select("text").distinct().mapInArrow(_blocks, "texts array<string>")
-    blocks = checkpointed(blocks.select(F.monotonically_increasing_id().alias("block"), "texts"))
+    blocks = materialize_and_free(blocks.select(F.monotonically_increasing_id().alias("block"), "texts"), checkpointed)
     ask = partial(_ask, needed=needed, length=table.length)
     requests = blocks.mapInArrow(ask, "start bigint, gaps binary, block bigint")
     answers = _each_before_its_own(table.rows, requests, "start", "block").mapInArrow(
@@ -107,9 +109,9 @@ def _ask(
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held_start, held = None, None
-    for start, values, gaps, block in (row for batch in batches for row in batch_rows(batch)):
+    for start, nodes, gaps, block in (row for batch in batches for row in batch_rows(batch)):
         if block is None:
-            held_start, held = start, np.frombuffer(values, "<i4")
+            held_start, held = start, cell_odds(np.frombuffer(nodes, np.int8))
         elif start == held_start:
             asked = places(gaps)
             known = asked[held[asked] != 0]

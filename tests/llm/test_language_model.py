@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from ebbwatch.llm import language_model, unigrams
-from ebbwatch.llm.context_mixing import Learning, Tables, _Mixers, code_lengths, spell, visited_cells
+from ebbwatch.llm.context_mixing import Learning, Tables, _Mixers, cell_odds, code_lengths, spell, visited_cells
 from ebbwatch.llm.language_model import score_texts, tables_for, train_language_model
 from ebbwatch.llm.stretches import Stretches, by_stretch, places
 from tests.llm import plain, plain_mixing
@@ -27,7 +27,7 @@ def model(spark):
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 30])
 def test_scores_are_those_of_mixing_bit_by_bit(spark, max_broadcast_bytes):
     small = train_language_model(documents(spark, TRAINING), max_broadcast_bytes)
-    assert isinstance(small.odds, Stretches) == (max_broadcast_bytes == 0)
+    assert isinstance(small.nodes, Stretches) == (max_broadcast_bytes == 0)
     assert small.tables.size == Tables(12).size
     counts = plain_mixing.count_bits(TRAINING, 12)
     rows = with_clashes(documents(spark, SCORED * 2, [*range(len(SCORED))] * 2), "score", "result")
@@ -45,7 +45,7 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one_after_learning(model):
     *read, last = range(spelled.starts[0], spelled.starts[0] + 40)
 
     def code(windows: np.ndarray) -> np.ndarray:
-        return mixers.code(model.odds[model.tables.cells(windows)], np.ones((256, 1), bool))
+        return mixers.code(cell_odds(model.nodes)[model.tables.cells(windows)], np.ones((256, 1), bool))
 
     for place in read:
         code(spelled.windows[[place] * 256])
@@ -56,9 +56,10 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one_after_learning(model):
 def test_unseen_prose_costs_far_less_than_its_shuffled_letters_and_learning_helps(model):
     text = prose(1000, 20_000)
     texts = pa.array([text, "".join(random.Random(1).sample(text, len(text)))])
-    lengths, bits = code_lengths(texts, *model, Learning())
+    tables, odds = model.tables, cell_odds(model.nodes)
+    lengths, bits = code_lengths(texts, tables, odds, Learning())
     assert bits[0] / lengths[0] < 2.2 and bits[1] / lengths[1] > 4
-    assert all(bits < code_lengths(texts, *model, Learning(0, 0))[1])
+    assert all(bits < code_lengths(texts, tables, odds, Learning(0, 0))[1])
 
 
 def test_the_tables_grow_with_the_corpus_at_every_size(model):
