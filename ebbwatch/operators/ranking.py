@@ -6,7 +6,7 @@ rows is what keeps the two readings consistent when an executor is lost between
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from ebbwatch.sources.scratch import literal_frame, materialize
 
 Order = Sequence[Column | str]
+Storing = Callable[[DataFrame], DataFrame]
 
 
-def with_rank(rows: DataFrame, order: Order, name: str, total: str | None = None) -> DataFrame:
-    """Add each row's position from 1 in an order without ties and, if named, the `total` of rows."""
-    placed = sort_into_ranges(rows, order, rows.columns)
+def with_rank(
+    rows: DataFrame, order: Order, name: str, total: str | None = None, stored: Storing = materialize
+) -> DataFrame:
+    """Add each row's position from 1 in an order without ties and, if named, the `total` of rows.
+
+    Rows that are `stored` by `checkpointed` also come back in that order, and can be written without another sort.
+    """
+    placed = sort_into_ranges(rows, order, rows.columns, stored)
     ranked = with_range_offsets(placed, [], {"rows": F.lit(1)})
     added = [f"rows_before + slot - first_slot + 1 AS {name}", *([f"rows_total AS {total}"] if total else [])]
     return ranked.selectExpr(*rows.columns, *added)
@@ -34,7 +40,7 @@ def with_small_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def sort_into_ranges(rows: DataFrame, order: Order, columns: Sequence[str]) -> DataFrame:
+def sort_into_ranges(rows: DataFrame, order: Order, columns: Sequence[str], stored: Storing = materialize) -> DataFrame:
     """The columns, stored with the number of their sort range and a `slot` that counts up within it.
 
     Finding the ranges reads the rows once more, so costly ones should be stored first.
@@ -42,7 +48,7 @@ def sort_into_ranges(rows: DataFrame, order: Order, columns: Sequence[str]) -> D
     placed = rows.orderBy(*order).selectExpr(
         *columns, "spark_partition_id() AS sort_range", "monotonically_increasing_id() AS slot"
     )
-    return materialize(placed)
+    return stored(placed)
 
 
 def with_range_offsets(placed: DataFrame, groups: Sequence[str], weights: dict[str, Column]) -> DataFrame:

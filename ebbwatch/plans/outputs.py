@@ -36,14 +36,9 @@ def run_outputs(run: Run, audit: bool = True) -> dict[str, DataFrame]:
         "column_glossary": literal_frame(spark, calls.GLOSSARY, "column string, heading string, meaning string"),
         "action_list": literal_frame(spark, ACTION_ROWS, "value_band string, risk_tier string, action string"),
     }
-
-    def export_list() -> DataFrame:
-        numbered = calls.call_list(scores, reasons, attrs, peaks, top)
-        return export.table("call_list").replace(numbered.orderBy("list_rank"))
-
     entries, feed, stored = concurrently(
         spark,
-        export_list,
+        lambda: export.table("call_list").replace(calls.call_list(scores, reasons, attrs, peaks, top)),
         lambda: store_feed(store, rollup.with_location(scores, attrs)),
         lambda: export.replace_all(guides),
     )

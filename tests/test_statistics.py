@@ -5,12 +5,13 @@ import random
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import DataQualityError
 from ebbwatch.operators import metrics, quantiles, ranking, splits
-from ebbwatch.sources.scratch import literal_frame
+from ebbwatch.sources.scratch import checkpointed, literal_frame
 from tests.builders import days_after, values
 from tests.by_hand import metrics_by_hand
 
@@ -51,6 +52,18 @@ def test_ranks_follow_the_order_across_ranges(spark, many_ranges):
     assert [row[1:] for row in found] == sorted((-row.size, row.id, 3000) for row in rows.collect())
 
 
+def test_checkpointed_ranks_are_written_in_order_without_another_sort(spark, many_ranges, tmp_path, capsys):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 50, hash(id) % 100) AS size")
+    ranked = ranking.with_rank(rows, [F.desc("size"), "id"], "place", stored=checkpointed)
+    ranked.write.parquet(str(tmp_path / "ranked"))
+    files = sorted((tmp_path / "ranked").glob("part-*"))
+    written = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 1 and [row["place"] for row in written] == list(range(1, 3001))
+    assert [(-row["size"], row["id"]) for row in written] == sorted((-row.size, row.id) for row in rows.collect())
+    ranked.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_no_rows_have_no_ranks(spark):
     assert ranking.with_rank(spark.range(0), ["id"], "place").collect() == []
 
