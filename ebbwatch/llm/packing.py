@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.batches import whole_text
 from ebbwatch.llm.tokenizing import TextEncoder, WordEncoder
-from ebbwatch.session import shuffle_width
 
 _PIECE = "piece int, start bigint, length bigint, ids binary"
+# What a piece weighs in a shuffle without its ids.
+_ROW_BYTES = 64
 
 
 class Tokens(NamedTuple):
@@ -105,11 +106,12 @@ def cut_pieces(documents: DataFrame, tokens: Tokens, capacity: int = 2048) -> Da
 def place_pieces(pieces: DataFrame, shards: int, capacity: int = 2048) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with `doc_id`, `piece` and `length`, replacing such columns.
 
-    Pieces of equal length are placed in the order of their ids, so a repeated task gives the same sequences.
+    Each shard has a task of its own. Pieces of equal length are placed in the order of their ids, so a repeated
+    task gives the same sequences.
     """
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
     dealt = pieces.drop("sequence_id", "offset").withColumn("sequence_id", shard)
-    dealt = dealt.repartitionById(min(shards, shuffle_width(pieces.sparkSession)), F.col("sequence_id").cast("int"))
+    dealt = dealt.repartitionById(shards, F.col("sequence_id").cast("int"))
     ordered = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,9 +129,10 @@ def place_pieces(pieces: DataFrame, shards: int, capacity: int = 2048) -> DataFr
     return ordered.mapInArrow(place, ordered.withColumn("offset", F.col("sequence_id")).schema)
 
 
-def shard_count(documents: DataFrame, documents_per_shard: int = 30_000) -> int:
-    """How many shards to pack in. Sharding costs about one sequence in each."""
-    return max(1, math.ceil(documents.count() / documents_per_shard))
+def shard_count(documents: DataFrame, bytes_per_shard: int = 64 << 20) -> int:
+    """How many shards to pack in, by the size of the texts and their rows. Each costs about one sequence."""
+    size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
+    return max(1, math.ceil(size / bytes_per_shard))
 
 
 def pack_documents(documents: DataFrame, tokens: Tokens, capacity: int = 2048) -> DataFrame:

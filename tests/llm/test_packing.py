@@ -9,7 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ebbwatch.llm.packing import BestFit, Tokens, assemble_sequences, cut_pieces, pack_documents, place_pieces
+from ebbwatch.llm.packing import (
+    BestFit,
+    Tokens,
+    assemble_sequences,
+    cut_pieces,
+    pack_documents,
+    place_pieces,
+    shard_count,
+)
 from ebbwatch.llm.queries import word_tokens
 from ebbwatch.sources.scratch import literal_frame
 from tests.llm import plain
@@ -60,6 +68,14 @@ def test_shards_share_no_sequence_and_do_not_depend_on_partitioning(spark):
     assert len(placed) == 3000 and max(loads.values()) == 100 and len(loads) < 1.03 * loads.total() / 100
 
 
+def test_shards_follow_the_size_of_the_texts_and_tasks_follow_the_shards(spark):
+    tables = [], ["a"] * 10, [None] * 100, ["a" * 936] * 10, ["é" * 968] * 10
+    assert [shard_count(documents(spark, texts), bytes_per_shard=1000) for texts in tables] == [1, 1, 7, 10, 20]
+    pieces = spark.range(2000).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 100 AS length")
+    tasks = place_pieces(pieces, shards=20, capacity=100).selectExpr("spark_partition_id()", "sequence_id % 20")
+    assert set(tasks.collect()) == {(shard, shard) for shard in range(20)}
+
+
 def test_null_text_is_the_end_id_alone_and_an_empty_table_has_no_pieces(spark):
     assert cut_pieces(documents(spark, [None]), word_tokens()).collect() == [(0, 0, 0, 1, bytes(4))]
     assert pack_documents(documents(spark, []), word_tokens()).collect() == []
