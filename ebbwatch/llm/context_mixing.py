@@ -7,9 +7,9 @@
 The counts come from the training corpus. Weights and map start afresh with each text and learn from it as it is
 read, so a text's cost depends on no other text that is scored. Many texts advance side by side.
 
-A slot serves half a byte. For each of its 16 values it has one cell, which holds the log-odds of that value's
-four bits, each in favour of the bit that it is. So half a byte costs each predictor one look-up. Values that begin
-alike share their first bits, so a slot is stored and sent as just the 15 nodes of its tree of bits.
+A slot serves half a byte, and is counted in one cell for each of its 16 values. What is kept of it are the log-odds
+at the nodes of its tree of bits, as two branches: the root and the seven nodes that follow one first bit. A branch
+is one 64-bit word, so half a byte costs each predictor one look-up, in the same form that is stored and sent.
 """
 
 from collections.abc import Iterator
@@ -27,8 +27,10 @@ PREDICTORS = len(ORDERS) + 1
 LONGEST_CONTEXT = 7
 
 END = b"\n"
+BRANCH = np.dtype("<u8")
+CELLS_PER_BRANCH = 8
 PRIOR_COUNT = 0.25
-# Cells hold log-odds in steps of this size, as one signed byte each.
+# Nodes hold log-odds in steps of this size, as one signed byte each.
 ODDS_STEP = 1 / 10
 # No bit is held to be surer than this, so the eight probabilities of a byte can be multiplied in single precision.
 MOST_ODDS = 11.0
@@ -39,8 +41,10 @@ LONGEST_STEP = 0.05
 
 _FOLDED = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower()
 _BITS_BELOW_LAST_BREAK = np.array([8 * (breaks % 128 >> 1).bit_length() for breaks in range(256)], np.uint64)
-_NODES = np.array([16 + value >> 4 - bit for value in range(16) for bit in range(4)])
-_SIGNS = np.array([1 if value >> 3 - bit & 1 else -1 for value in range(16) for bit in range(4)], np.int8)
+# By half, bit and byte: where in its branch the bit's node lies, and whether the bit is a one or a zero.
+_HALVES, _DEPTHS = np.array(divmod(np.arange(256), 16))[:, None], np.arange(4)[:, None]
+_SHIFTS = (8 * ((8 | _HALVES) >> 4 - _DEPTHS)).astype(np.uint64)
+_SIGNS = np.where(_HALVES >> 3 - _DEPTHS & 1, 1, -1).astype(np.int8)
 _GATES = np.arange(PREDICTORS + 1, dtype=np.int32)
 _CODED_AT_ONCE = 8192
 _COUNTED_AT_ONCE = 8192
@@ -126,25 +130,32 @@ def visited_cells(tables: Tables, texts: pa.Array) -> Iterator[tuple[np.ndarray,
 
 
 def node_odds(counts: np.ndarray) -> np.ndarray:
-    """For the counts of whole slots, 16 bytes each: the log-odds of a one at its nodes, numbered from 1 by level."""
-    odds = np.zeros((len(counts) // 16, 16), np.int8)
-    for bit in range(4):
-        halves = counts.reshape(len(odds), 1 << bit, 2, -1).sum(axis=3) + PRIOR_COUNT
-        for_one = np.clip(np.rint(np.log(halves[..., 1] / halves[..., 0]) / ODDS_STEP), -127, 127).astype(np.int8)
-        if bit == 0:
-            for_one |= halves.sum(axis=2) > 2 * PRIOR_COUNT
-        odds[:, 1 << bit : 2 << bit] = for_one
+    """For the counts of whole slots: the log-odds of a one at the nodes of each branch, level by level.
+
+    A root is odd if its slot has been counted in at all.
+    """
+    odds = np.empty((len(counts) // 16, 2, CELLS_PER_BRANCH), np.int8)
+    for first in (4, 2, 1, 0):
+        zeros, ones = counts[::2], counts[1::2]
+        steps = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)) / ODDS_STEP
+        for_one, counts = np.rint(steps).clip(-127, 127).astype(np.int8), zeros + ones
+        if first:
+            odds[..., first : 2 * first] = for_one.reshape(-1, 2, first)
+        else:
+            odds[..., 0] = (for_one | (counts > 0))[:, None]
     return odds.ravel()
 
 
-def cell_odds(nodes: np.ndarray) -> np.ndarray:
-    """The cells for the nodes of whole slots. A cell is odd if its slot has been counted in at all."""
-    odds = nodes.reshape(-1, 16).take(_NODES, axis=1)
-    odds *= _SIGNS
-    return odds.view("<i4").ravel()
+def bit_odds(tables: Tables, branches: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """By predictor, bit and window: the log-odds in favour of the bits that the windows' last bytes have."""
+    found = branches.take(tables.cells(windows) // CELLS_PER_BRANCH, mode="wrap")
+    byte, odds = (windows >> 56).view(np.int64), np.empty((PREDICTORS, 2, 4, len(windows)), np.int8)
+    np.right_shift(found[:, :, None], _SHIFTS.take(byte, axis=2), out=odds, casting="unsafe")
+    odds *= _SIGNS.take(byte, axis=2)
+    return odds.reshape(PREDICTORS, 8, -1)
 
 
-def code_lengths(texts: pa.Array, tables: Tables, odds: np.ndarray, learning: Learning) -> tuple[np.ndarray, ...]:
+def code_lengths(texts: pa.Array, tables: Tables, branches: np.ndarray, learning: Learning) -> tuple[np.ndarray, ...]:
     """For each text, the number of bytes that are predicted and the bits that they cost.
 
     A lane codes one text at a time, and takes on the longest one left as soon as it is free.
@@ -156,8 +167,7 @@ def code_lengths(texts: pa.Array, tables: Tables, odds: np.ndarray, learning: Le
     coded = np.array([waiting.pop() for _ in range(min(len(waiting), _CODED_AT_ONCE // width + 1))], int)
     places, left, mixers = spelled.starts[coded], spelled.lengths[coded], _Mixers(len(coded), learning)
     while len(coded):
-        cells = odds.take(tables.cells(windows[places].ravel()), mode="wrap")
-        bits[coded] += mixers.code(cells, offsets < left[:, None])
+        bits[coded] += mixers.code(bit_odds(tables, branches, windows[places].ravel()), offsets < left[:, None])
         places, left = places + width, left - width
         for lane in np.flatnonzero(left <= 0)[: len(waiting)].tolist():
             coded[lane] = text = waiting.pop()
@@ -187,13 +197,13 @@ class _Mixers:
         """Go on with only these lanes."""
         self._weights, self._map = self._weights[lanes], self._map[:, lanes]
 
-    def code(self, cells: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    def code(self, odds: np.ndarray, inside: np.ndarray) -> np.ndarray:
         """The bits that each lane's next block costs, as far as it lies `inside` its text. It is then learned from."""
         (lanes, width), size = inside.shape, inside.size
-        knowing = np.add.reduce(cells[:, 0] & 1, dtype=np.int32)
+        knowing = np.add.reduce(odds[:, 0] & 1, dtype=np.int32)
         gates = (knowing.reshape(lanes, 1, width) == _GATES[:, None]).astype(np.float32)
         weights = (ODDS_STEP * self._weights @ gates).swapaxes(0, 1).reshape(PREDICTORS, size)
-        inputs = cells.view(np.int8).reshape(-1, size, 4).mT.astype(np.float32, order="C").reshape(PREDICTORS, 8, size)
+        inputs = odds.astype(np.float32)
         mixed = np.einsum("pbn,pn->bn", inputs, weights)
         ramps = [mixed.clip(-knot, knot) for knot in MAP_KNOTS]
         for ramp, heights in zip(ramps, self._map.repeat(width, axis=1), strict=True):

@@ -4,7 +4,7 @@ Training counts every byte of every training text in each of its contexts. Tasks
 only their counters, each stretch of which is summed by one task, so no frequent context makes a task large.
 
 The tables grow with the corpus. While they are within a checked size they are broadcast, and no text is shuffled.
-Larger ones stay spread over the cluster, and texts fetch the cells that they need. The scores are the same.
+Larger ones stay spread over the cluster, and texts fetch the branches that they need. The scores are the same.
 """
 
 import math
@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.batches import batch_rows, text_chunks, text_function, whole_text
-from ebbwatch.llm.context_mixing import Learning, Tables, cell_odds, code_lengths, node_odds, visited_cells
+from ebbwatch.llm.context_mixing import (
+    BRANCH,
+    CELLS_PER_BRANCH,
+    Learning,
+    Tables,
+    code_lengths,
+    node_odds,
+    visited_cells,
+)
 from ebbwatch.llm.frames import materialize_and_free, unused_name, with_fields
 from ebbwatch.llm.stretches import Excerpt, Stretches, by_stretch, map_texts, places
 from ebbwatch.session import shuffle_width
@@ -36,8 +44,11 @@ _CHUNK_BYTES = 8 << 20
 _SORTED_BYTES = 4 << 20
 # A task hands in its 32-bit counters before one of them can overflow.
 _BYTES_PER_TALLY = 1 << 30
-# A task that cannot hold the tables keeps about this many counters, and as many visits that are yet to be added.
+# Up to this many cells, a task has a counter for each.
+_MOST_COUNTERS = 1 << 26
+# With more cells, it keeps about this many counters, and as many visits that are yet to be added.
 _CELLS_PER_TALLY = 1 << 21
+_TALLY = "start bigint, gaps binary, counts binary"
 _COST = "struct<n_bytes: bigint, score: double, bits_per_byte: double>"
 
 Visits = tuple[np.ndarray, np.ndarray]
@@ -60,16 +71,15 @@ def train_language_model(documents: DataFrame, max_broadcast_bytes: int = 128 <<
     """Count the contexts of each whole `text`. Repeated rows count each time, and a null text is an empty one.
 
     Tables of more than `max_broadcast_bytes` are never held whole, by a task or by the driver. That costs time and
-    changes no score. Smaller ones take four times their size in each worker. The model of an empty table takes
-    eight bits for each byte.
+    changes no score. The model of an empty table takes eight bits for each byte.
     """
     texts = documents.select(whole_text("text").alias("text"))
     tables = tables_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     stretch = min(16 * math.ceil(tables.size / 16 / shuffle_width(documents.sparkSession)), _LONGEST_STRETCH)
     fits = tables.size <= max_broadcast_bytes
 
-    tally = partial(_tally_in_place if fits else _tally_by_sorting, tables=tables, stretch=stretch)
-    tallies = texts.mapInArrow(tally, "start bigint, gaps binary, counts binary")
+    tally = _tally_in_place if fits and tables.size <= _MOST_COUNTERS else _tally_by_sorting
+    tallies = texts.mapInArrow(partial(tally, tables=tables, stretch=stretch), _TALLY)
     ordered = tallies.repartition("start").sortWithinPartitions("start")
     summed = ordered.mapInArrow(partial(_sum, stretch=stretch), "start bigint, nodes binary")
     if not fits:
@@ -88,14 +98,14 @@ def text_costs(documents: DataFrame, model: LanguageModel, learning: Learning =
     """
     tables = model.tables
 
-    def cost(texts: pa.Array, odds: np.ndarray | Excerpt) -> pa.Array:
-        lengths, bits = code_lengths(texts, tables, odds, learning)
+    def cost(texts: pa.Array, branches: np.ndarray | Excerpt) -> pa.Array:
+        lengths, bits = code_lengths(texts, tables, branches, learning)
         columns = {"n_bytes": lengths, "score": -bits * math.log10(2), "bits_per_byte": bits / lengths}
         return pa.record_batch(columns).to_struct_array()
 
     if not isinstance(model.nodes, Stretches):
-        shared = documents.sparkSession.sparkContext.broadcast({"nodes": model.nodes})
-        return documents, text_function(lambda texts: cost(texts, _cells_of(shared.value)), _COST, _CHUNK_BYTES)("text")
+        shared = documents.sparkSession.sparkContext.broadcast(model.nodes.view(BRANCH))
+        return documents, text_function(lambda texts: cost(texts, shared.value), _COST, _CHUNK_BYTES)("text")
 
     text, digest, result = whole_text("text"), unused_name(documents, "digest"), unused_name(documents, "cost")
     costs = map_texts(documents.select(text.alias("text")), model.nodes, partial(_needed, tables), cost, _COST)
@@ -115,14 +125,6 @@ def score_texts(documents: DataFrame, model: LanguageModel, learning: Learning =
     return with_fields(rows, cost).drop(*set(rows.columns) - set(documents.columns))
 
 
-def _cells_of(shared: dict[str, np.ndarray]) -> np.ndarray:
-    """A worker keeps its copy of a broadcast from task to task, so it turns the nodes into cells only once."""
-    if "cells" not in shared:
-        shared["cells"] = cell_odds(shared["nodes"])
-        del shared["nodes"]
-    return shared["cells"]
-
-
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.Array]]:
     """The texts in chunks, and the chunks in runs that are short enough for one tally."""
     counted = 0
@@ -140,8 +142,9 @@ def _tally_in_place(batches: Iterator[pa.RecordBatch], tables: Tables, stretch:
         counts = np.zeros(tables.size, np.uint32)
         for cells, repeats in (visits for texts in run for visits in visited_cells(tables, texts)):
             np.add.at(counts, cells, repeats)
-        used = np.flatnonzero(counts > 0)
-        yield by_stretch(used, stretch, counts=counts[used])
+        for start in range(0, tables.size, stretch):
+            if len(used := start + np.flatnonzero(counts[start : start + stretch] > 0)):
+                yield by_stretch(used, stretch, counts=counts[used])
 
 
 def _tally_by_sorting(batches: Iterator[pa.RecordBatch], tables: Tables, stretch: int) -> Iterator[pa.RecordBatch]:
@@ -173,10 +176,10 @@ def _merged(visits: Iterable[Visits]) -> Iterator[Visits]:
 
 
 def _needed(tables: Tables, texts: pa.Array) -> np.ndarray:
-    """The different cells that coding the texts reads, in order."""
+    """The first cells of the different branches that coding the texts reads, in order."""
     waiting, unmerged = [], 0
     for cells, _ in visited_cells(tables, texts):
-        waiting.append(cells)
+        waiting.append(cells & -CELLS_PER_BRANCH)
         if (unmerged := unmerged + len(cells)) > max(_CELLS_PER_TALLY, len(waiting[0])):
             waiting, unmerged = [_distinct(waiting)], 0
     return _distinct(waiting)

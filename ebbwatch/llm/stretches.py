@@ -1,6 +1,6 @@
 """A table of cells that no single task has to hold: it is cut into stretches, one row each.
 
-Texts read such a table block by block. A block asks each stretch once for the different cells that it needs, and
+Texts read such a table block by block. A block asks each stretch once for the different branches that it needs, and
 the answers are brought back to it. Cells are hashed and copies of a text are asked for once, so neither a frequent
 context nor a frequent text makes one task larger than another. A task holds one stretch or one block at a time.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.batches import batch_rows, text_chunks
-from ebbwatch.llm.context_mixing import cell_odds
+from ebbwatch.llm.context_mixing import BRANCH, CELLS_PER_BRANCH
 from ebbwatch.llm.frames import materialize_and_free
 from ebbwatch.sources.scratch import checkpointed
 
@@ -34,19 +34,19 @@ class Stretches(NamedTuple):
 
 
 class Excerpt:
-    """Some cells of a table, which can be read like the whole array. All others are zero."""
+    """Some branches of a table, which can be read like the whole array of them. All others are zero."""
 
     def __init__(self, answers: Iterable[tuple[int, bytes, bytes]]):
-        cells, values = [np.array([-1])], [np.zeros(1, "<i4")]
+        cells, values = [np.array([-1])], [np.zeros(1, BRANCH)]
         for start, gaps, found in answers:
             cells.append(start + places(gaps))
-            values.append(np.frombuffer(found, "<i4"))
-        self._cells, self._values = pd.Index(np.concatenate(cells)), np.concatenate(values)
+            values.append(np.frombuffer(found, BRANCH))
+        self._branches, self._values = pd.Index(np.concatenate(cells) // CELLS_PER_BRANCH), np.concatenate(values)
 
-    def take(self, cells: np.ndarray, mode: str) -> np.ndarray:
-        """The values of these cells, in their shape."""
-        found = self._cells.get_indexer(cells.ravel()).clip(0)
-        return self._values.take(found, mode=mode).reshape(cells.shape)
+    def take(self, branches: np.ndarray, mode: str) -> np.ndarray:
+        """The values of these branches, in their shape."""
+        found = self._branches.get_indexer(branches.ravel()).clip(0)
+        return self._values.take(found, mode=mode).reshape(branches.shape)
 
 
 def by_stretch(cells: np.ndarray, length: int, **beside: np.ndarray) -> pa.RecordBatch:
@@ -71,7 +71,10 @@ def map_texts(
     compute: Callable[[pa.Array, Excerpt], pa.Array],
     returns: str,
 ) -> DataFrame:
-    """For each different `text`, its SHA-256 `digest` and the `result` that `compute` gives from the `needed` cells."""
+    """For each different `text`, its SHA-256 `digest` and the `result` that `compute` gives from the table.
+
+    `needed` names the branches that some texts read, each by its first cell.
+    """
     blocks = texts.select("text").distinct().mapInArrow(_blocks, "texts array<string>")
     blocks = materialize_and_free(blocks.select(F.monotonically_increasing_id().alias("block"), "texts"), checkpointed)
     ask = partial(_ask, needed=needed, length=table.length)
@@ -111,11 +114,12 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held_start, held = None, None
     for start, nodes, gaps, block in (row for batch in batches for row in batch_rows(batch)):
         if block is None:
-            held_start, held = start, cell_odds(np.frombuffer(nodes, np.int8))
+            held_start, held = start, np.frombuffer(nodes, BRANCH)
         elif start == held_start:
             asked = places(gaps)
-            known = asked[held[asked] != 0]
-            answer = {"block": block, "start": start, "gaps": _gaps(known), "values": held[known].tobytes()}
+            values = held[asked // CELLS_PER_BRANCH]
+            known = values != 0
+            answer = {"block": block, "start": start, "gaps": _gaps(asked[known]), "values": values[known].tobytes()}
             yield pa.RecordBatch.from_pylist([answer])
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from ebbwatch.llm import language_model, unigrams
-from ebbwatch.llm.context_mixing import Learning, Tables, _Mixers, cell_odds, code_lengths, spell, visited_cells
+from ebbwatch.llm.context_mixing import BRANCH, Learning, Tables, _Mixers, bit_odds, code_lengths, spell, visited_cells
 from ebbwatch.llm.language_model import score_texts, tables_for, train_language_model
 from ebbwatch.llm.stretches import Stretches, by_stretch, places
 from tests.llm import plain, plain_mixing
@@ -45,7 +45,7 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one_after_learning(model):
     *read, last = range(spelled.starts[0], spelled.starts[0] + 40)
 
     def code(windows: np.ndarray) -> np.ndarray:
-        return mixers.code(cell_odds(model.nodes)[model.tables.cells(windows)], np.ones((256, 1), bool))
+        return mixers.code(bit_odds(model.tables, model.nodes.view(BRANCH), windows), np.ones((256, 1), bool))
 
     for place in read:
         code(spelled.windows[[place] * 256])
@@ -56,7 +56,7 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one_after_learning(model):
 def test_unseen_prose_costs_far_less_than_its_shuffled_letters_and_learning_helps(model):
     text = prose(1000, 20_000)
     texts = pa.array([text, "".join(random.Random(1).sample(text, len(text)))])
-    tables, odds = model.tables, cell_odds(model.nodes)
+    tables, odds = model.tables, model.nodes.view(BRANCH)
     lengths, bits = code_lengths(texts, tables, odds, Learning())
     assert bits[0] / lengths[0] < 2.2 and bits[1] / lengths[1] > 4
     assert all(bits < code_lengths(texts, tables, odds, Learning(0, 0))[1])
@@ -96,7 +96,7 @@ def test_tallies_that_are_handed_in_early_lose_no_count(monkeypatch, tally, slot
     for row in (row for part in parts for row in part.to_pylist()):
         found.update((row["start"] + places(row["gaps"])).repeat(np.frombuffer(row["counts"], np.uint32)).tolist())
     assert len(parts) > 1 and found == expected
-    assert language_model._needed(tables, texts).tolist() == sorted(expected)
+    assert language_model._needed(tables, texts).tolist() == sorted({cell - cell % 8 for cell in expected})
 
 
 def test_cells_at_the_ends_of_a_stretch_stay_in_it():
