@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.grains import SERIES, SERIES_WEEK
+from ebbwatch.operators.purchases import join_by_location
 from ebbwatch.operators.upkeep import changed_rows
 
 # The features that follow from a location's attributes or a category's fallback cycle. No other can look ahead.
@@ -24,13 +25,13 @@ def leakage_by_monday(ordinary: DataFrame, known: DataFrame, features: Sequence[
     `unknown_rows` exist only because of later invoices. `restated_rows` were known, but with another value in any of
     the `features`, each of which has a count of its own too. `leaked_share` is the share of both kinds together.
 
-    Only the keys and these features are read and shuffled. The join is one to one, so no key is hot.
+    Only the keys and these features are read. Panels that are still partitioned by location are not shuffled.
     """
 
     def side(panel: DataFrame, name: str) -> DataFrame:
         return panel.select(*SERIES_WEEK, F.struct(*features).alias(name))
 
-    pairs = side(ordinary, "before").join(side(known, "after"), SERIES_WEEK, "left").drop(*SERIES)
+    pairs = join_by_location(side(ordinary, "before"), side(known, "after"), SERIES_WEEK, "left").drop(*SERIES)
     leaks = changed_rows(pairs).groupBy("snapshot_dt").agg(
         F.expr("count_if(change_type = 'REMOVED') AS unknown_rows"),
         F.expr("count_if(change_type = 'RESTATED') AS restated_rows"),

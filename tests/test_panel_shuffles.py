@@ -30,3 +30,12 @@ def test_lines_are_shuffled_once_and_stored_purchases_never(panels):
     assert shuffle_keys(stored.labelled_categories()) == [LOCATION]
     assert [shuffle_keys(panel) for panel in stored.both()] == [[], []]
     assert not [table for table in stored.weekly.sparkSession.catalog.listTables() if not table.isTemporary]
+
+
+def test_the_leakage_audit_shuffles_no_panel_row(panels, monkeypatch):
+    paired, stored = [], panels.materialized()
+    monkeypatch.setattr(leakage, "changed_rows", lambda pairs: paired.append(pairs) or changed_rows(pairs))
+    report = leakage.leakage_by_monday(stored.categories(), stored.since(MONDAY).categories())
+    assert {tuple(keys) for keys in shuffle_keys(paired[0])} == {tuple(LOCATION)}
+    assert "REPARTITION" not in physical_plan(paired[0])
+    assert values(report, "sum(panel_rows)", "sum(unknown_rows)", "sum(restated_rows)") == [(35, 6, 0)]
