@@ -136,7 +136,10 @@ def _with_future_days(panel: DataFrame, calendars: DataFrame, owners: dict[str,
         for owner, category in owners.items()
     )
     counts = (f"{_outcome_days(f'{owner}_calendar', settings)} AS {owner}_future_days" for owner in owners)
-    return panel.join(calendars, LOCATION, "left").selectExpr("*", *chosen).selectExpr(*panel.columns, *counts)
+    # A filter on the label would be pushed through a plain projection, and look a calendar up anew at each of its
+    # many uses. It stops at this one-row generator.
+    counted = f"inline(array(struct({', '.join(counts)})))"
+    return panel.join(calendars, LOCATION, "left").selectExpr("*", *chosen).selectExpr(*panel.columns, counted)
 
 
 def _outcome_days(calendar: str, settings: Settings) -> str:

@@ -39,3 +39,9 @@ def test_the_leakage_audit_shuffles_no_panel_row(panels, monkeypatch):
     assert {tuple(keys) for keys in shuffle_keys(paired[0])} == {tuple(LOCATION)}
     assert "REPARTITION" not in physical_plan(paired[0])
     assert values(report, "sum(panel_rows)", "sum(unknown_rows)", "sum(restated_rows)") == [(35, 6, 0)]
+
+
+def test_a_filter_on_the_label_looks_no_calendar_up_again(panels):
+    labelled = panels.labelled_categories().where("label IS NOT NULL").select("snapshot_dt", "label")
+    assert not [line for line in physical_plan(labelled).splitlines() if "Filter" in line and "calendars#" in line]
+    assert values(labelled) == [(MONDAY, 0)]
