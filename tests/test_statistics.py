@@ -82,6 +82,12 @@ def test_an_exact_median_is_found_among_nearly_equal_values(spark, samples):
     assert median == np.median(samples["clustered"])
 
 
+def test_exact_quantiles_merge_batches_without_a_row_for_every_value(spark, samples, monkeypatch):
+    monkeypatch.delattr(quantiles, "_stacked")
+    found = quantiles.exact_quantiles(frame_of(spark, samples).repartition(5), ["spread", "mostly_zero"], 4)
+    assert found == {name: np.quantile(samples[name], np.linspace(0, 1, 5)).tolist() for name in found}
+
+
 def test_estimated_deciles_keep_their_rank_error(spark, samples):
     rows = quantiles.estimated_deciles(frame_of(spark, samples), list(samples)).collect()
     assert len(rows) == 9 * len(samples)
