@@ -20,7 +20,17 @@ from ebbwatch.operators.labels import GATE_COLUMNS, OUTCOME_COLUMNS
 from ebbwatch.operators.reasons import TOP_REASONS
 from ebbwatch.operators.reports import side_by_side
 from ebbwatch.operators.run_state import IS_GOOD_SNAPSHOT
-from ebbwatch.quality.report import Check, combine, every, examine, overall, require_columns, some, unique
+from ebbwatch.quality.report import (
+    Check,
+    combine,
+    every,
+    examine,
+    overall,
+    require_columns,
+    some,
+    unique,
+    unique_weeks,
+)
 from ebbwatch.settings import DEFAULTS, Settings
 
 SCORING_TABLES = ("score_view", "customer_rollup", "reason_long", "reject_log")
@@ -71,7 +81,7 @@ def require_feature_panels(categories: DataFrame, accounts: DataFrame) -> None:
 
 def panel_checks(subject: str, panel: DataFrame, keys: list[str]) -> DataFrame:
     """Whether a panel has rows, one per key, each with a postal code and on a Monday."""
-    return combine(examine(subject, panel, _grain_checks()), unique(subject, panel, keys))
+    return combine(examine(subject, panel, _grain_checks()), unique_weeks(subject, panel, keys))
 
 
 def label_checks(categories: DataFrame, accounts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,7 +98,7 @@ def label_checks(categories: DataFrame, accounts: DataFrame, settings: Settings
     }
     return combine(
         examine("category_labels", aged, checks),
-        unique("category_labels", categories, SERIES_WEEK),
+        unique_weeks("category_labels", categories, SERIES_WEEK),
         panel_checks("account_labels", accounts, ACCOUNT_WEEK),
     )
 

@@ -45,3 +45,11 @@ def test_a_filter_on_the_label_looks_no_calendar_up_again(panels):
     labelled = panels.labelled_categories().where("label IS NOT NULL").select("snapshot_dt", "label")
     assert not [line for line in physical_plan(labelled).splitlines() if "Filter" in line and "calendars#" in line]
     assert values(labelled) == [(MONDAY, 0)]
+
+
+def test_label_checks_find_repeated_keys_without_a_shuffle_by_monday(panels):
+    categories, accounts = materialize_all(panels.labelled_categories(), panels.labelled_accounts())
+    report = label_checks(categories.union(categories.where(categories.snapshot_dt == MONDAY)), accounts)
+    assert not [keys for keys in shuffle_keys(report) if "snapshot_dt" in keys]
+    repeated = values(report.where("check_name = 'unique_key'"), "subject", "checked", "failures")
+    assert repeated == [("account_labels", 35, 0), ("category_labels", 36, 1)]
