@@ -23,6 +23,16 @@ def panels(spark):
     return panels_of(without_broadcasts(spark), sales, days_after(MONDAY, 196))
 
 
+def test_a_stored_panel_meets_its_labels_by_location(spark, tmp_path):
+    store = Store(without_broadcasts(spark), str(tmp_path))
+    rows = [A_SERIES | {"snapshot_dt": days_after(MONDAY, 7 * no), "spend": no, "label": no % 2} for no in range(3)]
+    both = frame(store.spark, f"{SERIES_SCHEMA}, snapshot_dt date, spend int, label int", rows)
+    store.replace_all({"category_panel": both.drop("label"), "labelled_categories": both.drop("spend")})
+    labelled = read_labelled(store)
+    assert shuffle_keys(labelled) == [LOCATION, LOCATION]
+    assert values(labelled, "spend", "label") == [(0, 0), (1, 1), (2, 0)]
+
+
 def test_lines_are_shuffled_once_and_stored_purchases_never(panels):
     assert shuffle_keys(panels.weekly) == [[*ACCOUNT, "week"]]
     stored = panels.materialized()
