@@ -2,15 +2,13 @@
 
 import time
 from datetime import date
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
 from ebbwatch import session
 from ebbwatch.plans import features, load, upkeep
 from ebbwatch.plans.run import Run
-from ebbwatch.sources.scratch import checkpoint_root
+from ebbwatch.sources import scratch
 from ebbwatch.sources.store import Store
 from tests.builders import sources, values
 
@@ -33,14 +31,13 @@ def test_a_long_step_releases_its_shuffles_but_none_that_is_still_needed(spark,
     assert not tracker.containsShuffle(spent) and tracker.containsShuffle(needed) and rows.count() == 100
 
 
-def test_upkeep_stores_compact_tables_and_leaves_no_scratch_behind(spark, tmp_path):
+def test_upkeep_stores_compact_tables_and_leaves_no_scratch_behind(spark, tmp_path, monkeypatch):
     run, tables = Run(Store(spark, str(tmp_path)), date(2024, 3, 11)), sources(spark)
     load.certify_sources(run, tables, run.monday)
     features.run_features(run)
-    scratch = Path(urlparse(checkpoint_root(spark)).path)
-    before = set(scratch.iterdir())
+    monkeypatch.setattr(scratch, "checkpoint_root", lambda _: str(tmp_path / "scratch"))
     changes = upkeep.run_upkeep(run.a_week_later(), tables)
-    assert set(scratch.iterdir()) <= before
+    assert list((tmp_path / "scratch").iterdir()) == []
     assert values(changes, "snapshot_dt", "change_type") == [(date(2024, 3, 18), "ADDED")]
     files = [pq.read_metadata(file) for file in tmp_path.glob("category_panel/*/*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
