@@ -1,6 +1,7 @@
 """The disk space that long jobs take, and give back."""
 
 import time
+from contextlib import contextmanager
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -41,3 +42,15 @@ def test_upkeep_stores_compact_tables_and_leaves_no_scratch_behind(spark, tmp_pa
     assert values(changes, "snapshot_dt", "change_type") == [(date(2024, 3, 18), "ADDED")]
     files = [pq.read_metadata(file) for file in tmp_path.glob("category_panel/*/*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_the_shuffles_of_purchases_are_released_before_the_panels_are_written(spark, tmp_path, monkeypatch):
+    @contextmanager
+    def recording(_):
+        yield
+        written.append(run.store.table("category_panel").exists())
+
+    run, written = Run(Store(spark, str(tmp_path)), date(2024, 3, 11)), []
+    load.certify_sources(run, sources(spark), run.monday)
+    monkeypatch.setattr(features, "releasing_shuffles", recording)
+    assert features.run_features(run)["category_panel"].count() == 2 and written == [False]
