@@ -23,6 +23,8 @@ from ebbwatch.sources.scratch import literal_frame
 _CELL_BITS = 45
 _SPLITS = 1 << 20
 _VALUES_AT_ONCE = 1 << 22
+# A sketch sorts so many values at a time, which is most of its work unless they come in order.
+_SKETCH_RUN = 50_000
 
 
 @dataclass(frozen=True)
@@ -104,9 +106,24 @@ def estimated_deciles(rows: DataFrame, columns: Sequence[str], rank_error: float
 
 
 def _stacked(rows: DataFrame, columns: dict[int, str]) -> DataFrame:
-    """The values of the numbered columns, one per row."""
-    values = rows.selectExpr(f"posexplode(array({', '.join(f'double({name})' for name in columns.values())}))")
-    return values.selectExpr(f"array({', '.join(map(str, columns))})[pos] AS column_no", "col AS value")
+    """The values of the numbered columns, one per row, in sorted runs."""
+    values = rows.selectExpr(*(f"double({name}) AS column_{no}" for no, name in columns.items()))
+    runs = values.mapInArrow(partial(_sorted_runs, list(columns)), "column_no bigint, run array<double>")
+    return runs.selectExpr("int(column_no) AS column_no", "explode(run) AS value")
+
+
+def _sorted_runs(column_nos: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(column_no: int, values: pa.Array | np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([[column_no], pa.ListArray.from_arrays([0, len(values)], values)], ["column_no", "run"])
+
+    waiting = dict.fromkeys(column_nos, np.empty(0))
+    for table in gathered(batches):
+        for column_no, column in zip(column_nos, table.columns, strict=True):
+            values = np.concatenate([waiting[column_no], column.drop_null().to_numpy()])
+            *whole, waiting[column_no] = np.split(values, range(_SKETCH_RUN, len(values), _SKETCH_RUN))
+            yield from (run(column_no, np.sort(part)) for part in whole)
+            yield run(column_no, pa.nulls(column.null_count, pa.float64()))
+    yield from (run(column_no, np.sort(rest)) for column_no, rest in waiting.items())
 
 
 def _histogram(rows: DataFrame, columns: dict[int, str], cut: Callable, group: str, bucket: str) -> DataFrame:
@@ -124,7 +141,7 @@ def _histogram(rows: DataFrame, columns: dict[int, str], cut: Callable, group: s
 def _counted(
     column_nos: list[int], cut: Callable, names: list[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for table in _gathered(batches):
+    for table in gathered(batches):
         for column_no, column in zip(column_nos, table.columns, strict=True):
             numbers = column.to_numpy()
             for group, values, buckets in cut(column_no, np.sort(numbers[np.isfinite(numbers)])):
@@ -135,7 +152,8 @@ def _counted(
                     yield pa.record_batch(list(counts), names)
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's batches, put together into tables of a few million values."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
