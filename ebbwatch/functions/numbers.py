@@ -1,5 +1,7 @@
 """Numbers: missing values, money, rounding and printing."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,22 @@ def denoised(number: Column | str) -> Column:
     return F.when(size < 2.0**22, rounded).otherwise(number)
 
 
+def least_reaching(bound: float) -> float:
+    """The smallest number that is at or above a finite bound once it is `denoised`.
+
+    Comparing with this gives the same answer as denoising every number first.
+    """
+
+    def reaches(number: float) -> bool:
+        size = abs(number)
+        return (math.copysign(math.floor(size * 1e9 + 0.5), number) / 1e9 if size < 2.0**22 else number) >= bound
+
+    low, high = bound - 1e-8, bound + 1e-8
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (low, middle) if reaches(middle) else (middle, high)
+    return high
+
+
 def printed(number: Column, decimals: int = 0) -> Column:
     """The number with fixed decimals, rounded half to even, without thousands separators."""
     half_step = float(f"5e-{decimals + 1}")

@@ -1,17 +1,21 @@
 """Whether the customers being scored still look like those that the model learned from."""
 
-import math
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
-from itertools import pairwise, zip_longest
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import MissingInputError
-from ebbwatch.functions.numbers import denoised
+from ebbwatch.functions.numbers import denoised, least_reaching
 from ebbwatch.grains import SERIES, SERIES_WEEK
-from ebbwatch.operators.quantiles import exact_quantiles
+from ebbwatch.operators.quantiles import exact_quantiles, gathered
 from ebbwatch.operators.ranking import with_small_rank
 from ebbwatch.operators.splits import Split
 from ebbwatch.settings import DEFAULTS, Settings
@@ -215,20 +219,37 @@ def _slot_counts(
     A number counts by its `slot`, the number of edges at or below it. A text has slot 0 and counts by
     its `level`. A null has neither.
     """
-    numbers = (f"if({name} IS NULL, NULL, 0D)" if name in CATEGORICAL else f"double({name})" for name in features)
-    levels = (f"if(i = {i}, {name}, NULL)" for i, name in enumerate(features) if name in CATEGORICAL)
-    # The first edge of every feature, then the second, and so on. No value reaches an edge that is absent.
-    cuts = zip_longest(*(edges.get(name) or [math.inf] for name in features), fillvalue=math.inf)
-    passed = (f"int(value >= CAST(array({_listed(cut)}) AS ARRAY<DOUBLE>)[i])" for cut in cuts)
-    return (
-        rows.selectExpr("*", f"posexplode(array({', '.join(numbers)})) AS (i, value)")
-        .withColumn("value", denoised("value"))
-        .selectExpr(*groups, "i", f"{' + '.join(passed)} AS slot", f"coalesce({', '.join([*levels, 'NULL'])}) AS level")
-        .groupBy(*groups, "i", "slot", F.expr("string(level) AS level"))
-        .count()
-        .selectExpr(*groups, f"array({_listed(features)})[i] AS feature_name", "slot", "level", "count AS row_count")
-    )
+    cuts = {name: [*map(least_reaching, edges.get(name, ()))] for name in features if name not in CATEGORICAL}
+    values = (f"{'double' if name in cuts else 'string'}({name}) AS {name}" for name in features)
+    schema = [f"{name} {kind}" for name, kind in rows.select(*groups).dtypes]
+    schema.append("feature_name string, slot int, level string, row_count bigint")
+    counts = rows.selectExpr(*groups, *values).mapInArrow(partial(_counted, groups, cuts), ", ".join(schema))
+    return counts.groupBy(*groups, "feature_name", "slot", "level").agg(F.sum("row_count").alias("row_count"))
+
+
+def _counted(
+    groups: list[str], cuts: Mapping[str, Sequence[float]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The counts of a task's rows, column by column, which spares Spark one row for every value."""
+    for table in gathered(batches):
+        for name in table.column_names[len(groups) :]:
+            values, absent = table[name], table[name].is_null().to_numpy()
+            slots = np.searchsorted(cuts[name], values.to_numpy(), "right") if name in cuts else np.zeros(len(values))
+            keys = table.select(groups).append_column("slot", pa.array(slots.astype(np.int32), mask=absent))
+            keys = keys if name in cuts else keys.append_column("level", values)
+            counts = keys.group_by(keys.column_names, use_threads=False).aggregate([([], "count_all")])
+            columns = {group: counts[group] for group in groups} | {
+                "feature_name": pa.repeat(name, len(counts)),
+                "slot": counts["slot"],
+                "level": pa.nulls(len(counts), pa.string()) if name in cuts else counts["level"],
+                "row_count": counts["count_all"],
+            }
+            yield from pa.table(columns).to_batches()
 
 
 def _listed(names: Sequence[str | float | date]) -> str:
     return ", ".join(f"'{name}'" for name in names)
+
+
+# Tasks then carry this code with them, and executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
