@@ -10,3 +10,6 @@ SERIES = ["customer", "business_unit", "category", "zipcode"]
 
 ACCOUNT_WEEK = [*ACCOUNT, "snapshot_dt"]
 SERIES_WEEK = [*SERIES, "snapshot_dt"]
+
+# The keys of a series in the order in which rows are sorted: a location's accounts together, and an account's series.
+SERIES_ORDER = [*LOCATION, "business_unit", "category"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.dates import is_monday
 from ebbwatch.functions.text import is_filled
-from ebbwatch.grains import SERIES, SERIES_WEEK
+from ebbwatch.grains import SERIES, SERIES_ORDER, SERIES_WEEK
 
 HISTORY_COLUMNS = [*SERIES_WEEK, "p_14", "scoring_run_id", "rowseq"]
 MOVEMENTS = ("INCREASED", "DECREASED", "NEW", "DROPPED", "NO CHANGE")
@@ -41,7 +41,9 @@ def merge_scores(scores: DataFrame, stored: DataFrame | None = None) -> DataFram
     if stored is not None:
         rows = rows.union(stored.selectExpr(*HISTORY_COLUMNS, "false"))
     newest = F.expr("max(struct(rowseq, incoming, p_14, scoring_run_id)) AS newest")
-    return rows.groupBy(*SERIES_WEEK).agg(newest).selectExpr(*SERIES_WEEK, "newest.*").select(*HISTORY_COLUMNS)
+    # Few scores are repeated, so merging before the shuffle as well would only sort all of them twice.
+    merged = rows.repartition(*SERIES).groupBy(*SERIES_ORDER, "snapshot_dt").agg(newest)
+    return merged.selectExpr(*SERIES_WEEK, "newest.*").select(*HISTORY_COLUMNS)
 
 
 def unseen_scores(scores: DataFrame, stored: DataFrame) -> DataFrame:
