@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 _POISSON = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(count) for count in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
 ).astype(np.uint8)
-_WEIGHTS_AT_ONCE = 1 << 16
+_WEIGHTS_AT_ONCE, _BLOCK_ROWS = 1 << 16, 256
 _SUMS = ("positives", "negatives", "wins")
 
 
@@ -66,12 +66,14 @@ def account_weights(accounts: np.ndarray, draws: int) -> np.ndarray:
 
 def _sum_range(batches: Iterator[pa.RecordBatch], draws: int) -> Iterator[pa.RecordBatch]:
     """For each group in a sorted range and each draw: the weight of both classes, and of the pairs in right order."""
-    for _, blocks in groupby(_blocks(batches, max(_WEIGHTS_AT_ONCE // draws, 1)), itemgetter(0)):
+    for _, blocks in groupby(_blocks(batches, min(max(_WEIGHTS_AT_ONCE // draws, 1), _BLOCK_ROWS)), itemgetter(0)):
         positives, negatives, wins = np.zeros((len(_SUMS), draws + 1))
         for _, block in blocks:
             weights, is_positive = account_weights(block["account"].to_numpy(), draws), block["side"].to_numpy() != 0
-            passed = np.cumsum(weights * ~is_positive[:, None], axis=0, dtype=np.int32)
-            wins += (weights[is_positive] * (negatives + passed[is_positive])).sum(axis=0)
+            # Negatives are summed only up to each positive and to the end. Such small whole numbers stay exact.
+            ends = np.append(np.flatnonzero(is_positive), len(block))
+            passed = ((np.arange(len(block)) < ends[:, None]) & ~is_positive) @ weights.astype(np.float32)
+            wins += (weights[is_positive] * (negatives + passed[:-1])).sum(axis=0)
             positives += weights[is_positive].sum(axis=0)
             negatives += passed[-1]
         keys = block[:1].drop_columns(["side", "account"])
