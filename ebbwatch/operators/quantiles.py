@@ -107,8 +107,8 @@ def estimated_deciles(rows: DataFrame, columns: Sequence[str], rank_error: float
 
 def _stacked(rows: DataFrame, columns: dict[int, str]) -> DataFrame:
     """The values of the numbered columns, one per row, in sorted runs."""
-    values = rows.selectExpr(*(f"double({name}) AS column_{no}" for no, name in columns.items()))
-    runs = values.mapInArrow(partial(_sorted_runs, list(columns)), "column_no bigint, run array<double>")
+    sort = partial(_sorted_runs, list(columns))
+    runs = map_numbers(rows, [], list(columns.values()), sort, "column_no bigint, run array<double>")
     return runs.selectExpr("int(column_no) AS column_no", "explode(run) AS value")
 
 
@@ -131,9 +131,9 @@ def _histogram(rows: DataFrame, columns: dict[int, str], cut: Callable, group: s
 
     `cut` takes a column's number and sorted values. It yields groups: a number, its values and their rising buckets.
     """
-    values = rows.selectExpr(*(f"double({name}) AS column_{no}" for no, name in columns.items()))
     schema = f"{group} bigint, {bucket} bigint, size bigint, low double, high double"
-    counts = values.mapInArrow(partial(_counted, list(columns), cut, [group, bucket, "size", "low", "high"]), schema)
+    count = partial(_counted, list(columns), cut, [group, bucket, "size", "low", "high"])
+    counts = map_numbers(rows, [], list(columns.values()), count, schema)
     sums = "sum(size) AS size", "min(low) AS low", "max(high) AS high"
     return counts.groupBy(group, bucket).agg(*map(F.expr, sums))
 
@@ -152,6 +152,22 @@ def _counted(
                     yield pa.record_batch(list(counts), names)
 
 
+def map_numbers(rows: DataFrame, kept: list[str], numbers: list[str], function: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` over the `kept` columns and then the `numbers`, as doubles.
+
+    Spark measures every column of a batch after each row, so the numbers cross to Python as one array.
+    """
+    packed = f"CAST(array({', '.join(f'double({name})' for name in numbers)}) AS ARRAY<DOUBLE>) AS numbers"
+    return rows.selectExpr(*kept, packed).mapInArrow(lambda batches: function(_unpacked(numbers, batches)), schema)
+
+
+def _unpacked(numbers: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values, firsts = batch.columns[-1].flatten(), np.arange(len(batch)) * len(numbers)
+        columns = [values.take(firsts + place) for place in range(len(numbers))]
+        yield pa.RecordBatch.from_arrays(batch.columns[:-1] + columns, batch.schema.names[:-1] + numbers)
+
+
 def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """A task's batches, put together into tables of a few million values."""
     waiting = []
