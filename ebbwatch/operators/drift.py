@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbwatch.errors import MissingInputError
 from ebbwatch.functions.numbers import denoised, least_reaching
 from ebbwatch.grains import SERIES, SERIES_WEEK
-from ebbwatch.operators.quantiles import exact_quantiles, gathered
+from ebbwatch.operators.quantiles import exact_quantiles, gathered, map_numbers
 from ebbwatch.operators.ranking import with_small_rank
 from ebbwatch.operators.splits import Split
 from ebbwatch.settings import DEFAULTS, Settings
@@ -220,10 +220,10 @@ def _slot_counts(
     its `level`. A null has neither.
     """
     cuts = {name: [*map(least_reaching, edges.get(name, ()))] for name in features if name not in CATEGORICAL}
-    values = (f"{'double' if name in cuts else 'string'}({name}) AS {name}" for name in features)
+    texts = [f"string({name}) AS {name}" for name in features if name not in cuts]
     schema = [f"{name} {kind}" for name, kind in rows.select(*groups).dtypes]
     schema.append("feature_name string, slot int, level string, row_count bigint")
-    counts = rows.selectExpr(*groups, *values).mapInArrow(partial(_counted, groups, cuts), ", ".join(schema))
+    counts = map_numbers(rows, groups + texts, list(cuts), partial(_counted, groups, cuts), ", ".join(schema))
     return counts.groupBy(*groups, "feature_name", "slot", "level").agg(F.sum("row_count").alias("row_count"))
 
 

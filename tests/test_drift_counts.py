@@ -1,6 +1,7 @@
 """Counting values into the bins of a baseline."""
 
 import math
+import re
 from collections import Counter
 
 from ebbwatch.functions.numbers import denoised, least_reaching
@@ -23,3 +24,11 @@ def test_values_next_to_an_edge_count_as_their_rounded_selves_without_a_row_for_
     counts = drift._slot_counts(rows.repartition(3), ["week"], ["x", "mgrl1"], {"x": EDGES})
     assert "Generate" not in physical_plan(counts)
     assert {row[:-1]: row.row_count for row in counts.collect()} == expected
+
+
+def test_numeric_features_cross_to_python_as_one_column(spark):
+    rows = literal_frame(spark, [(1.0, None), (3.0, 4)], "x double, y int")
+    counts = drift._slot_counts(rows, [], ["x", "y"], {"x": [2.0], "y": [2.0]})
+    assert re.search(r"MapInArrow .*\(numbers#\d+\)", physical_plan(counts))
+    found = {(row.feature_name, row.slot): row.row_count for row in counts.collect()}
+    assert found == {("x", 0): 1, ("x", 1): 1, ("y", None): 1, ("y", 1): 1}
